@@ -471,3 +471,173 @@ def income_versions_as_of(spark: SparkSession, tables_dir: str,
 def income_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "income_versions").select(*LOG_COLUMNS)
     return version_changes(log, "age", "update_version", "batch_id", "average_income")
+
+
+# ------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# table names) that state what the jobs above return.  Tests compare each
+# job with its statement.
+
+def _capture_sql(key: str) -> str:
+    return f"""coalesce(regexp_extract(text, '"{key}":\\s*([0-9.]+)', 1), '') AS {key}"""
+
+
+def _integer_sql(x: str) -> str:
+    return (f"CASE WHEN {x} <> '' AND length({x}) - length(replace({x}, '.', '')) <= 1 "
+            f"THEN TRY_CAST('0' || split_part({x}, '.', 1) AS INTEGER) END")
+
+
+def _float_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]*\\.?[0-9]*') AND regexp_matches({x}, '[0-9]') "
+            f"THEN TRY_CAST({x} AS FLOAT) END")
+
+
+_CAPTURED_MESSAGES_SQL = f"""
+msg AS (SELECT DISTINCT * FROM customer_messages),
+txt AS (SELECT topic, partition, "offset", "timestamp", decode(value) AS text FROM msg),
+cap AS (SELECT partition, "offset", "timestamp",
+               {', '.join(_capture_sql(k) for k in FIELDS)} FROM txt),
+conformed AS (SELECT partition, "offset", "timestamp",
+               {', '.join((_integer_sql(k) if k in INTEGER_FIELDS else _float_sql(k)) + ' AS ' + s
+                          for k, s in zip(FIELDS, STORED))} FROM cap),
+stored AS (SELECT partition, "offset", "timestamp",
+               CAST(Number AS BIGINT) AS Number,
+               CAST(CASE WHEN Age BETWEEN 0 AND 255 THEN Age END AS SMALLINT) AS Age,
+               CAST(Income AS DOUBLE) AS Income,
+               CAST(Spending_Score AS DOUBLE) AS Spending_Score,
+               CAST(CASE WHEN Membership_Years BETWEEN 0 AND 255 THEN Membership_Years END
+                    AS SMALLINT) AS Membership_Years,
+               CAST(Purchase_Frequency AS DOUBLE) AS Purchase_Frequency,
+               CAST(Last_Purchase_Amount AS DOUBLE) AS Last_Purchase_Amount
+        FROM conformed)"""
+
+_CHECKED_EXTRACT_SQL = """
+dups AS (SELECT number FROM customer_extract WHERE number IS NOT NULL
+         GROUP BY number HAVING count(*) > 1),
+checked AS (
+  SELECT e.*,
+    CASE WHEN d.number IS NOT NULL THEN 'duplicate_key'
+         WHEN e.number IS NULL OR e.age IS NULL OR e.income IS NULL OR e.spending_score IS NULL
+           OR e.membership_years IS NULL OR e.purchase_frequency IS NULL
+           OR e.last_purchase_amount IS NULL THEN 'null_value'
+         WHEN e.age NOT BETWEEN 0 AND 255 OR e.membership_years NOT BETWEEN 0 AND 255
+           THEN 'out_of_range' END AS reason
+  FROM customer_extract e LEFT JOIN dups d ON e.number = d.number)"""
+
+ACCEPTED_CUSTOMERS_SQL = f"""WITH {_CHECKED_EXTRACT_SQL}
+SELECT {', '.join(FIELDS)} FROM checked WHERE reason IS NULL"""
+
+REJECTED_CUSTOMERS_SQL = f"""WITH {_CHECKED_EXTRACT_SQL}
+SELECT {', '.join(FIELDS)}, reason FROM checked WHERE reason IS NOT NULL"""
+
+CUSTOMER_KEY_CONFLICTS_SQL = """
+SELECT number, sum(n)::BIGINT AS copies, count(*)::BIGINT AS variants
+FROM (SELECT number, age, income, spending_score, membership_years, purchase_frequency,
+             last_purchase_amount, count(*) AS n
+      FROM customer_extract WHERE number IS NOT NULL
+      GROUP BY ALL)
+GROUP BY number HAVING sum(n) >= 2"""
+
+ALL_CUSTOMER_ROWS_SQL = "SELECT * FROM customer_extract"
+
+COMPLETE_CUSTOMER_ROWS_SQL = \
+    "SELECT * FROM customer_extract WHERE age IS NOT NULL AND income IS NOT NULL"
+
+MEAN_INCOME_BY_AGE_SQL = """
+SELECT age AS Age, avg(income)::DOUBLE AS AverageIncome FROM customer_extract
+WHERE age IS NOT NULL AND income IS NOT NULL GROUP BY age"""
+
+CUSTOMER_PROFILE_BY_AGE_SQL = """
+SELECT age, count(*)::BIGINT AS customers, avg(income)::DOUBLE AS mean_income,
+       avg(spending_score)::DOUBLE AS mean_spending_score,
+       avg(membership_years)::DOUBLE AS mean_membership_years,
+       avg(purchase_frequency)::DOUBLE AS mean_purchase_frequency,
+       avg(last_purchase_amount)::DOUBLE AS mean_last_purchase_amount
+FROM customer_extract WHERE age IS NOT NULL GROUP BY age"""
+
+MESSAGE_TEXT_SQL = """
+SELECT DISTINCT topic, partition, "offset", "timestamp", decode(value) AS text
+FROM {table}"""
+
+CUSTOMER_CAPTURES_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL}
+SELECT partition, "offset", {', '.join(FIELDS)} FROM cap"""
+
+CUSTOMER_ROUNDTRIP_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL}
+SELECT partition, "offset", concat_ws(' ', {', '.join(FIELDS)}) AS packed, {', '.join(FIELDS)}
+FROM cap"""
+
+CUSTOMER_CONFORM_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL}
+SELECT partition, "offset", {', '.join(STORED)} FROM conformed"""
+
+STORED_CUSTOMERS_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL}
+SELECT {', '.join(STORED)} FROM stored"""
+
+CUSTOMER_MESSAGE_DEFECTS_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL},
+both_ AS (SELECT cap.*, {', '.join(f'conformed.{s} AS t_{k}' for k, s in zip(FIELDS, STORED))}
+          FROM cap JOIN conformed USING (partition, "offset"))
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{k}' AS field, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE {k} = '')::BIGINT AS empty,
+       count(*) FILTER (WHERE {k} <> '' AND t_{k} IS NULL)::BIGINT AS untyped FROM both_"""
+    for k in FIELDS)
+
+CUSTOMER_CURRENT_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL}
+SELECT {', '.join(STORED)}, "timestamp" AS last_timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY Number
+                               ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn
+  FROM stored WHERE Number IS NOT NULL) WHERE rn = 1"""
+
+CUSTOMER_CHANGES_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL},
+ordered AS (
+  SELECT *, {', '.join(f'lag({s}) OVER w AS p_{s}' for s in STORED[1:])},
+         row_number() OVER w AS rn
+  FROM stored WHERE Number IS NOT NULL
+  WINDOW w AS (PARTITION BY Number ORDER BY "timestamp", partition, "offset"))
+SELECT partition, "offset", "timestamp", {', '.join(STORED)},
+       CASE WHEN rn = 1 THEN 'insert' ELSE 'update' END AS change_kind
+FROM ordered
+WHERE rn = 1 OR {' OR '.join(f'{s} IS DISTINCT FROM p_{s}' for s in STORED[1:])}"""
+
+INCOME_BY_AGE_BACKFILL_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL},
+runs AS (SELECT range AS d FROM range(14))
+SELECT CAST(Age AS INTEGER) AS Age, avg(Income) AS AverageIncome,
+       (epoch(TIMESTAMPTZ '2025-03-01 00:00:00+00') + (d + 1) * 86400)::BIGINT AS UpdateVersion
+FROM stored, runs
+WHERE Age IS NOT NULL AND Income IS NOT NULL
+  AND "timestamp" < TIMESTAMPTZ '2025-03-01 00:00:00+00' + to_days(CAST(d + 1 AS INTEGER))
+GROUP BY Age, d"""
+
+INCOME_BY_AGE_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL},
+run AS (SELECT CAST(Age AS INTEGER) AS age, avg(Income) AS average_income,
+               1742000000::BIGINT AS update_version,
+               (SELECT coalesce(max(batch_id), -1) + 1 FROM income_versions) AS batch_id
+        FROM stored WHERE Age IS NOT NULL AND Income IS NOT NULL GROUP BY Age),
+log AS (SELECT age, average_income, update_version, batch_id FROM income_versions
+        UNION ALL SELECT * FROM run)
+SELECT age AS Age, arg_max(average_income, (update_version, batch_id)) AS AverageIncome,
+       max(update_version) AS UpdateVersion
+FROM log GROUP BY age"""
+
+INCOME_QUANTILE_ROWS_SQL = None  # approximate: checked against exact ranks in tests
+
+INCOME_VERSIONS_COMPACT_SQL = """
+SELECT age, average_income, update_version, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY age ORDER BY update_version DESC, batch_id DESC) AS rn
+  FROM income_versions ) WHERE rn = 1"""
+
+INCOME_VERSIONS_AS_OF_SQL = """
+SELECT age, average_income, update_version, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY age ORDER BY update_version DESC, batch_id DESC) AS rn
+  FROM income_versions WHERE update_version <= 1741392000) WHERE rn = 1"""
+
+INCOME_VERSION_CHANGES_SQL = """
+SELECT age, update_version, batch_id, average_income,
+       lag(average_income) OVER w AS previous_income,
+       average_income - lag(average_income) OVER w AS change
+FROM (SELECT DISTINCT * FROM income_versions)
+WINDOW w AS (PARTITION BY age ORDER BY update_version, batch_id)"""
+
+CUSTOMER_FEED_SQL = f"""WITH {_CHECKED_EXTRACT_SQL}
+SELECT age AS Age, avg(CAST(CAST(income AS FLOAT) AS DOUBLE)) AS AverageIncome,
+       1742000000::BIGINT AS UpdateVersion
+FROM checked WHERE reason IS NULL AND income >= 0 GROUP BY age"""

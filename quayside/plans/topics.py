@@ -39,3 +39,23 @@ def topic_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"),
         F.sum(F.col("value").isNull().cast("long")).alias("null_values"))
+
+
+# ------------------------------------------------------ reference SQL
+
+_LANDED_SQL = """
+landed AS (SELECT * FROM customer_messages UNION ALL SELECT * FROM weather_messages)"""
+
+TOPIC_OFFSETS_SQL = f"""WITH {_LANDED_SQL}
+SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset")::BIGINT AS messages,
+       (count(*) - count(DISTINCT "offset"))::BIGINT AS copies,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS missing,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM landed GROUP BY topic, partition"""
+
+TOPIC_HOURLY_RATES_SQL = f"""WITH {_LANDED_SQL}
+SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*)::BIGINT AS messages,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values
+FROM (SELECT DISTINCT * FROM landed) GROUP BY ALL"""

@@ -475,3 +475,159 @@ def weather_feed(spark: SparkSession, tables_dir: str, rows_per_file: int = 100_
     store = ingested_store(spark, base, f"{folder}/ingest")
     export_json_arrays(export_rows(store), f"{folder}/export", "id", rows_per_file)
     return read_json_arrays(spark, f"{folder}/export", EXPORT_SCHEMA).select(*STORE_COLUMNS)
+
+
+# ------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# table names) that state what the jobs above return.  Tests compare each
+# job with its statement.
+
+_NUMBER_JSON_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+
+_DECODED_MESSAGES_SQL = f"""
+msg AS (SELECT DISTINCT * FROM weather_messages),
+txt AS (SELECT partition, "offset", "timestamp", decode(value) AS text FROM msg),
+js AS (SELECT *, CASE WHEN json_valid(text) THEN CAST(text AS JSON) END AS j FROM txt),
+judged AS (
+  SELECT *,
+    CASE WHEN text IS NULL THEN 'null_value'
+         WHEN regexp_full_match(text, '\\s*') THEN 'empty'
+         WHEN j IS NULL THEN 'not_json'
+         WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+         WHEN NOT (json_exists(j, '$.city') AND json_exists(j, '$.temperature')
+                   AND json_exists(j, '$.condition')) THEN 'missing_key'
+         WHEN json_type(j, '$.city') NOT IN ('VARCHAR', 'NULL')
+           OR json_type(j, '$.temperature') NOT IN {_NUMBER_JSON_TYPES[:-1]}, 'NULL')
+           OR json_type(j, '$.condition') NOT IN ('VARCHAR', 'NULL') THEN 'wrong_type'
+    END AS reason
+  FROM js),
+valid AS (
+  SELECT partition, "offset", "timestamp", j->>'$.city' AS city,
+         CAST(j->>'$.temperature' AS DOUBLE) AS temperature, j->>'$.condition' AS condition
+  FROM judged WHERE reason IS NULL)"""
+
+VALID_WEATHER_MESSAGES_SQL = f"WITH {_DECODED_MESSAGES_SQL}\nSELECT * FROM valid"
+
+REJECTED_WEATHER_MESSAGES_SQL = f"""WITH {_DECODED_MESSAGES_SQL}
+SELECT partition, "offset", "timestamp", text, reason FROM judged WHERE reason IS NOT NULL"""
+
+WEATHER_IDS_SQL = f"""WITH {_DECODED_MESSAGES_SQL}
+SELECT (SELECT coalesce(max(id), 0) FROM weather_store)
+         + row_number() OVER (ORDER BY partition, "offset") AS id,
+       partition, "offset", city, temperature, condition
+FROM valid"""
+
+_FLAT_REPLIES_SQL = f"""
+flat AS (
+  SELECT *,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+          AND json_type(body, '$.main.temp') IN {_NUMBER_JSON_TYPES}
+         THEN CAST(json_extract_string(body, '$.main.temp') AS DOUBLE) END AS temperature,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+          AND json_type(body, '$.weather[0].description') = 'VARCHAR'
+         THEN json_extract_string(body, '$.weather[0].description') END AS condition
+  FROM weather_responses)"""
+
+FLAT_REPLIES_SQL = f"""WITH {_FLAT_REPLIES_SQL}
+SELECT fetch_id, poll_round, city, temperature, condition FROM flat"""
+
+PUBLISHED_REPLIES_SQL = f"""WITH {_FLAT_REPLIES_SQL}
+SELECT fetch_id, city, temperature, condition,
+       encode(json_object('city', city, 'temperature', temperature,
+                          'condition', condition)::VARCHAR) AS value
+FROM flat WHERE status = 200 AND temperature IS NOT NULL AND condition IS NOT NULL"""
+
+POLL_ERRORS_SQL = f"""WITH {_FLAT_REPLIES_SQL}
+SELECT city, status, count(*)::BIGINT AS failures, max(requested_at) AS last_failed_at
+FROM flat
+WHERE NOT coalesce(status = 200 AND temperature IS NOT NULL AND condition IS NOT NULL, false)
+GROUP BY city, status"""
+
+ROUND_COVERAGE_SQL = f"""WITH {_FLAT_REPLIES_SQL}
+SELECT poll_round, count(DISTINCT city)::BIGINT AS requested,
+       count(DISTINCT city) FILTER (WHERE status = 200 AND temperature IS NOT NULL
+                                    AND condition IS NOT NULL)::BIGINT AS answered,
+       (count(*) - count(DISTINCT city))::BIGINT AS retries
+FROM flat GROUP BY poll_round"""
+
+FIRST_REPLY_PER_ROUND_SQL = """
+SELECT fetch_id, poll_round, city, requested_at, status, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY poll_round, city ORDER BY fetch_id) AS rn
+  FROM weather_responses) WHERE rn = 1"""
+
+LATE_WEATHER_MESSAGES_SQL = """
+SELECT partition, "offset", "timestamp", high,
+       (epoch_us(high) - epoch_us("timestamp")) / 1e6 AS lag_seconds
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+      FROM (SELECT DISTINCT partition, "offset", "timestamp" FROM weather_messages))
+WHERE epoch_us(high) - epoch_us("timestamp") > 60000000"""
+
+CITY_KEY_AUDIT_SQL = """
+WITH keyed AS (SELECT city_id, name, lower(upper(trim(name))) AS k FROM cities),
+dup AS (SELECT k FROM keyed WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1)
+SELECT city_id, name,
+       CASE WHEN name IS NULL THEN 'null_name'
+            WHEN trim(name) <> name THEN 'padded'
+            WHEN k IN (SELECT k FROM dup) THEN 'duplicate' END AS problem
+FROM keyed"""
+
+STORE_ROWS_SQL = "SELECT id, city, temperature, condition, \"timestamp\" FROM weather_store"
+
+EXPORTED_STORE_SQL = """
+SELECT id, city, temperature, condition, strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp"
+FROM weather_store"""
+
+STORE_BY_DATE_SQL = """
+SELECT id, city, temperature, condition, "timestamp", CAST("timestamp" AS DATE) AS obs_date
+FROM weather_store"""
+
+LATEST_PER_CITY_SQL = """
+SELECT id, city, temperature, condition, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY id DESC) AS rn
+  FROM weather_store WHERE city IS NOT NULL) WHERE rn = 1"""
+
+CITY_STATS_SQL = """
+SELECT city, count(*)::BIGINT AS readings, count(temperature)::BIGINT AS temps,
+       avg(temperature) AS mean_temp, min(temperature) AS min_temp, max(temperature) AS max_temp,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM weather_store WHERE city IS NOT NULL GROUP BY city"""
+
+DAILY_CITY_STATS_SQL = """
+SELECT city, CAST("timestamp" AS DATE) AS day, count(*)::BIGINT AS readings,
+       avg(temperature) AS mean_temp, min(temperature) AS min_temp, max(temperature) AS max_temp
+FROM weather_store WHERE city IS NOT NULL GROUP BY ALL"""
+
+WEATHER_CHANGES_SQL = """
+SELECT id, city, temperature, condition, "timestamp" FROM (
+  SELECT *, row_number() OVER w AS rn, lag(temperature) OVER w AS pt, lag(condition) OVER w AS pc
+  FROM weather_store WHERE city IS NOT NULL
+  WINDOW w AS (PARTITION BY city ORDER BY id))
+WHERE rn = 1 OR temperature IS DISTINCT FROM pt OR condition IS DISTINCT FROM pc"""
+
+CITY_OUTAGES_SQL = """
+SELECT city, id AS from_id, next_id AS to_id, "timestamp" AS gap_start, next_ts AS gap_end,
+       CAST(epoch(next_ts) - epoch("timestamp") AS BIGINT) AS gap_seconds
+FROM (SELECT *, lead(id) OVER w AS next_id, lead("timestamp") OVER w AS next_ts
+      FROM weather_store WHERE city IS NOT NULL WINDOW w AS (PARTITION BY city ORDER BY id))
+WHERE epoch(next_ts) - epoch("timestamp") > 3600"""
+
+CONDITION_COUNTS_SQL = """
+SELECT city, condition, count(*)::BIGINT AS readings,
+       count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM weather_store GROUP BY city, condition"""
+
+STORE_WITH_CITY_SQL = """
+SELECT s.id, s.city, s.temperature, s.condition, s."timestamp", c.city_id, c.country,
+       c.latitude, c.longitude
+FROM weather_store s LEFT JOIN cities c ON s.city = c.name"""
+
+CITY_STATS_STREAM_SQL = f"""WITH {_DECODED_MESSAGES_SQL}
+SELECT city, count(*)::BIGINT AS readings, count(temperature)::BIGINT AS temps,
+       avg(temperature) AS mean_temp, max("timestamp") AS last_time
+FROM valid WHERE city IS NOT NULL GROUP BY city"""
+
+HOURLY_CITY_STATS_SQL = f"""WITH {_DECODED_MESSAGES_SQL}
+SELECT city, date_trunc('hour', "timestamp") AS hour, count(*)::BIGINT AS readings,
+       avg(temperature) AS mean_temp, min(temperature) AS min_temp, max(temperature) AS max_temp
+FROM valid WHERE city IS NOT NULL AND temperature IS NOT NULL GROUP BY ALL"""
