@@ -148,8 +148,11 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     Micro-batch sinks call this with a folder per batch id: a batch that a
     restart replays finds its own complete output and keeps it, and a
-    half-written attempt of the same batch is replaced."""
+    half-written attempt of the same batch is replaced.  A kept batch is
+    still computed (into the no-op sink), because a streaming batch must
+    run its plan for the query's state stores to commit the batch."""
     spark = df.sparkSession
     if path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.format("noop").mode("overwrite").save()
         return
     df.write.mode("overwrite").format(fmt).save(path)

@@ -116,7 +116,7 @@ def publish(df: DataFrame, topic: Topic, value: str | Column = "value",
     if topic.is_kafka:
         (msgs.write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
          .option("topic", topic.name).save())
-        return int(observed.get["rows"])
+        return _observed_rows(observed)
     ends = F.broadcast(end_offsets(spark, topic))  # one row per partition
     stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
     spread = msgs.repartition(topic.partitions).select(
@@ -128,4 +128,14 @@ def publish(df: DataFrame, topic: Topic, value: str | Column = "value",
         (F.col("next_offset") + F.col("__pos")).alias("offset"),
         stamp.alias("timestamp"), F.lit(0).alias("timestampType"))
     records.write.mode("append").parquet(topic.path)
-    return int(observed.get["rows"])
+    return _observed_rows(observed)
+
+
+def _observed_rows(observed: Observation) -> int:
+    """Rows counted by the write's observation.  When the optimizer proves
+    the input empty it removes the whole plan, observation included, and
+    no metrics arrive: the count is then 0."""
+    try:
+        return int(observed.get["rows"])
+    except Exception:
+        return 0
