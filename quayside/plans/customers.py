@@ -29,7 +29,8 @@ from quayside.operators.validation import key_conflicts, load_checked
 from quayside.operators.versions import as_of, latest_per_key, stamp_version, version_changes
 from quayside.session import read_table, work_folder
 from quayside.sources.tables import scan_table, write_once
-from quayside.sources.topics import Topic, publish, read_topic, read_topic_stream
+from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
+                                     read_topic_stream)
 from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink,
                                       run_to_end, stream_to_table)
 
@@ -96,7 +97,8 @@ def typed_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFra
 def stored_customers(spark: SparkSession, topic: Topic) -> DataFrame:
     """The rows ingest stores from a topic: each distinct message once,
     typed, repeated snapshots kept."""
-    return typed_messages(read_topic(spark, topic), keep=()).select(*STORED)
+    typed = typed_messages(read_topic(spark, topic), keep=POSITION)
+    return one_per_message(typed).select(*STORED)
 
 
 # ------------------------------------------------------- source table
@@ -251,7 +253,7 @@ def customer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_fields_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = message_text(read_topic(spark, landed_topic(tables_dir)))
-    return captures(texts)
+    return one_per_message(captures(texts, keep=POSITION)).drop("topic")
 
 
 def customer_fields_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +270,7 @@ def customer_message_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field: messages, empty captures and captures that do not type.
     One aggregate pass, then the seven counters are unpivoted."""
     texts = message_text(read_topic(spark, landed_topic(tables_dir)))
-    both = captures(texts).select(
+    both = one_per_message(captures(texts, keep=POSITION)).select(
         *FIELDS, *[((integer_from_capture(F.col(k)) if k in INTEGER_FIELDS
                      else float_from_capture(F.col(k)))).alias(f"__t_{k}") for k in FIELDS])
     aggs = [F.count(F.lit(1)).alias("messages")]
@@ -307,15 +309,16 @@ def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = typed_messages(read_topic(spark, landed_topic(tables_dir), distinct=False), keep=())
+    # Landed copies repeat a number, so they leave the distinct count alone.
+    typed = typed_messages(read_topic(spark, landed_topic(tables_dir)), keep=())
     return typed.agg(approx_distinct("Number").cast("long").alias("numbers"))
 
 
 def customer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose typed values differ from the same number's previous
     message, ordered by producer time, partition and offset."""
-    typed = typed_messages(read_topic(spark, landed_topic(tables_dir)),
-                           keep=("partition", "offset", "timestamp")) \
+    typed = one_per_message(typed_messages(read_topic(spark, landed_topic(tables_dir)),
+                                           keep=(*POSITION, "timestamp"))) \
         .where(F.col("Number").isNotNull())
     order = ["timestamp", "partition", "offset"]
     hour = F.expr("unix_micros(timestamp) div 3600000000")
@@ -385,7 +388,8 @@ def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14)
     each day's end.  One pass computes per-(age, day) sums and counts; each
     partial is then added into every later day, a table of at most
     ages x days x days rows."""
-    typed = typed_messages(read_topic(spark, landed_topic(tables_dir)), keep=("timestamp",))
+    typed = one_per_message(typed_messages(read_topic(spark, landed_topic(tables_dir)),
+                                           keep=(*POSITION, "timestamp")))
     rows = drop_incomplete(typed, ["Age", "Income"])
     start = int(SPAN_START.timestamp())
     day = F.floor((F.unix_seconds("timestamp") - F.lit(start)) / 86400)

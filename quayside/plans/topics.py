@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.topics import Topic, read_topic
+from quayside.sources.topics import POSITION, Topic, one_per_message, read_topic
 
 
-def landed_topics(spark: SparkSession, tables_dir: str, distinct: bool) -> DataFrame:
+def landed_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both landed topics as one table of records, copies included."""
     topics = [Topic("customers", path=tables_dir, file_glob="customer_messages.parquet"),
               Topic("weather", path=tables_dir, file_glob="weather_messages.parquet")]
-    frames = [read_topic(spark, t, distinct=distinct) for t in topics]
+    frames = [read_topic(spark, t) for t in topics]
     return frames[0].unionByName(frames[1])
 
 
@@ -19,7 +20,7 @@ def topic_offsets_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: offset range, distinct messages, landed copies,
     offsets missing inside the range and the producer-time span.  Copies
     are counted per offset first, so no task sees a partition's rows."""
-    rows = landed_topics(spark, tables_dir, distinct=False)
+    rows = landed_topics(spark, tables_dir).select(*POSITION, "timestamp")
     per_offset = rows.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))
     out = per_offset.groupBy("topic", "partition").agg(
@@ -34,11 +35,14 @@ def topic_offsets_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = landed_topics(spark, tables_dir, distinct=True)
+    sizes = landed_topics(spark, tables_dir).select(
+        *POSITION, "timestamp", F.octet_length("value").alias("bytes"),
+        F.col("value").isNull().alias("null_value"))
+    rows = one_per_message(sizes)
     return rows.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"),
-        F.sum(F.col("value").isNull().cast("long")).alias("null_values"))
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
+        F.sum(F.col("null_value").cast("long")).alias("null_values"))
 
 
 # ------------------------------------------------------ reference SQL

@@ -26,7 +26,8 @@ from quayside.session import read_table, work_folder
 from quayside.sources.polling import PollDataSource, fetch_per_key, write_poll_keys
 from quayside.sources.tables import (export_json_arrays, export_jsonl, read_json_arrays,
                                      scan_table, write_by_date, write_once)
-from quayside.sources.topics import Topic, publish, read_topic, read_topic_stream
+from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
+                                     read_topic_stream)
 from quayside.streaming.sinks import batch_folder, foreach_batch, read_sink, run_to_end
 
 MESSAGE_FIELDS = {"city": "string", "temperature": "number", "condition": "string"}
@@ -54,20 +55,26 @@ def store_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Validate and decode weather messages; ``reason`` is NULL for valid
     ones (see ``decode_json``)."""
-    texts = messages.select("partition", "offset", "timestamp", utf8_text("value").alias("text"))
-    return decode_json(texts, "text", MESSAGE_FIELDS, keep=("partition", "offset", "timestamp"))
+    keep = ("topic", "partition", "offset", "timestamp")
+    texts = messages.select(*keep, utf8_text("value").alias("text"))
+    return decode_json(texts, "text", MESSAGE_FIELDS, keep=keep)
 
 
-def weather_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded valid messages, one per message position."""
     decoded = decode_messages(read_topic(spark, landed_topic(tables_dir)))
-    return decoded.where(F.col("reason").isNull()).select(
-        "partition", "offset", "timestamp", "city", "temperature", "condition")
+    return one_per_message(decoded.where(F.col("reason").isNull()).select(
+        *POSITION, "timestamp", "city", "temperature", "condition")).drop("topic")
+
+
+def weather_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return valid_messages(spark, tables_dir)
 
 
 def weather_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decode_messages(read_topic(spark, landed_topic(tables_dir)))
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "timestamp", "text", "reason")
+    return one_per_message(decoded.where(F.col("reason").isNotNull()).select(
+        *POSITION, "timestamp", "text", "reason")).drop("topic")
 
 
 def weather_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +95,7 @@ def assign_ids(valid: DataFrame, after: int) -> DataFrame:
 
 
 def weather_assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = weather_decode(spark, tables_dir)
+    valid = valid_messages(spark, tables_dir)
     numbered = assign_ids(valid, max_store_id(store_table(spark, tables_dir)))
     return numbered.select("id", "partition", "offset", "city", "temperature", "condition")
 
@@ -144,7 +151,8 @@ def weather_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_late_messages(spark: SparkSession, tables_dir: str, lag_s: int = 60) -> DataFrame:
-    msgs = read_topic(spark, landed_topic(tables_dir)).select("partition", "offset", "timestamp")
+    msgs = one_per_message(read_topic(spark, landed_topic(tables_dir))
+                           .select(*POSITION, "timestamp")).drop("topic")
     marked = with_running_max_before(msgs, ["partition"], ["offset"], block_of("offset", BLOCK),
                                      "timestamp", "high")
     lag = F.unix_micros("high") - F.unix_micros("timestamp")
@@ -205,9 +213,8 @@ def weather_hourly_watermarked(spark: SparkSession, tables_dir: str,
     end; later messages for a closed hour are dropped.  State stays bounded
     by the open hours."""
     folder = work_folder(spark, "weather-hourly-final")
-    msgs = (read_topic_stream(spark, landed_topic(tables_dir), distinct=False)
-            .withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    msgs = read_topic_stream(spark, landed_topic(tables_dir), dedupe="watermark",
+                             horizon=lateness)
     valid = decode_messages(msgs).where(F.col("reason").isNull() & F.col("city").isNotNull()
                                         & F.col("temperature").isNotNull())
     hourly = valid.groupBy("city", F.window("timestamp", "1 hour").alias("w")).agg(

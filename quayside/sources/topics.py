@@ -11,6 +11,7 @@ the readers here.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -45,9 +46,9 @@ class Topic:
         return self.servers is not None
 
 
-def read_topic(spark: SparkSession, topic: Topic, distinct: bool = True) -> DataFrame:
-    """All records of a topic as a batch, one row per message when
-    ``distinct``."""
+def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
+    """All records of a topic as a batch, landed copies included; see
+    ``one_per_message``."""
     if topic.is_kafka:
         df = (spark.read.format("kafka").option("kafka.bootstrap.servers", topic.servers)
               .option("subscribe", topic.name).option("startingOffsets", "earliest").load()
@@ -57,19 +58,40 @@ def read_topic(spark: SparkSession, topic: Topic, distinct: bool = True) -> Data
         if topic.file_glob:
             reader = reader.option("pathGlobFilter", topic.file_glob)
         df = reader.parquet(topic.path)
-    # Landed copies are identical records, so a plain distinct removes them
-    # with a hash aggregate (de-duplicating on the position alone would need
-    # a sort aggregate to carry the binary value).
-    return df.distinct() if distinct else df
+    return df
 
 
-def read_topic_stream(spark: SparkSession, topic: Topic, distinct: bool = True,
+def one_per_message(df: DataFrame) -> DataFrame:
+    """Drop landed copies: one row per (topic, partition, offset).
+
+    Copies are identical records, so any projection that keeps the position
+    columns keeps them identical, and a distinct over the projected rows
+    leaves one row per message.  Apply it after projecting (decoding,
+    typing): the shuffle then carries the few projected columns instead of
+    whole message bodies, and it stays a hash aggregate."""
+    missing = [c for c in POSITION if c not in df.columns]
+    if missing:
+        raise ValueError(f"one_per_message needs the position columns; missing {missing}")
+    return df.distinct()
+
+
+def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = None,
+                      horizon: str = "1 day",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic as a stream from the earliest offset.
 
-    With ``distinct``, a message whose (topic, partition, offset) was
-    already seen is dropped, using keyed streaming state (kept in the
-    query's checkpoint), so a landed copy is never processed twice.
+    ``dedupe`` chooses how a landed copy of a record is kept out:
+
+    - 'state': every seen (topic, partition, offset) is kept in the query's
+      state store.  Exact however far apart a record and its copy land, but
+      the state grows with the number of messages.
+    - 'watermark': positions are kept for ``horizon`` of producer time behind
+      the newest message, so state stays bounded; a message older than
+      the horizon is dropped as late.
+    - 'none': every record passes.  Right for Kafka, which never delivers a
+      position twice to a query running from its checkpoint.
+
+    The default is 'none' for Kafka and 'state' for file topics.
     """
     if topic.is_kafka:
         df = (spark.readStream.format("kafka")
@@ -83,59 +105,87 @@ def read_topic_stream(spark: SparkSession, topic: Topic, distinct: bool = True,
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         df = reader.parquet(topic.path)
-    return df.dropDuplicates(POSITION) if distinct else df
+    mode = dedupe or ("none" if topic.is_kafka else "state")
+    if mode == "state":
+        return df.dropDuplicates(POSITION)
+    if mode == "watermark":
+        return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(POSITION)
+    if mode == "none":
+        return df
+    raise ValueError(f"unknown dedupe mode {mode!r}")
+
 
+ENDS = "_ends"
 
-def end_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Next offset per partition (0 for an empty partition), one row per
-    partition 0..partitions-1."""
-    parts = spark.range(topic.partitions).select(F.col("id").cast("int").alias("partition"))
+
+def end_offsets(spark: SparkSession, topic: Topic) -> list[int]:
+    """Next offset of each partition 0..partitions-1.
+
+    Every publish records its partitions' new ends in a small manifest
+    (``_ends``, hidden from record readers by its leading underscore), so
+    this reads a few rows per earlier publish rather than the topic.  A
+    folder of landed records without a manifest is scanned once."""
+    ends = [0] * topic.partitions
     if topic.path is None or not path_exists(spark, topic.path):
-        return parts.withColumn("next_offset", F.lit(0).cast("long"))
-    ends = read_topic(spark, topic, distinct=False).groupBy("partition").agg(
-        (F.max("offset") + 1).alias("next_offset"))
-    return parts.join(ends, "partition", "left").select(
-        "partition", F.coalesce("next_offset", F.lit(0)).cast("long").alias("next_offset"))
+        return ends
+    if path_exists(spark, f"{topic.path}/{ENDS}"):
+        found = spark.read.parquet(f"{topic.path}/{ENDS}").groupBy("partition").agg(
+            F.max("next_offset").alias("next_offset"))
+    else:
+        found = read_topic(spark, topic).groupBy("partition").agg(
+            (F.max("offset") + 1).alias("next_offset"))
+    for row in found.collect():  # one row per partition
+        if row["partition"] is not None and 0 <= row["partition"] < topic.partitions:
+            ends[row["partition"]] = int(row["next_offset"])
+    return ends
 
 
 def publish(df: DataFrame, topic: Topic, value: str | Column = "value",
             at: datetime | None = None) -> int:
     """Publish one keyless message per row and return how many were sent.
 
-    The count comes from an observed metric of the write itself, so there
-    is no second pass, and an empty input reports 0.  For a file topic,
+    Counts come from metrics observed during the write itself, so there is
+    no second pass, and an empty input reports 0.  For a file topic,
     messages are spread round-robin over the partitions and get consecutive
-    offsets after each partition's current end; one publisher writes a
-    file topic at a time.  ``at`` fixes the producer time (default: now).
+    offsets after each partition's current end; the observed per-partition
+    counts then extend the offsets manifest.  One publisher writes a file
+    topic at a time.  ``at`` fixes the producer time (default: now).
     """
     spark = df.sparkSession
     val = (F.col(value) if isinstance(value, str) else value).cast("binary")
-    observed = Observation(f"publish_{topic.name}")
     msgs = df.select(F.lit(None).cast("binary").alias("key"), val.alias("value"))
-    msgs = msgs.observe(observed, F.count(F.lit(1)).alias("rows"))
+    observed = Observation(f"publish_{topic.name}_{uuid.uuid4().hex[:8]}")
     if topic.is_kafka:
+        msgs = msgs.observe(observed, F.count(F.lit(1)).alias("rows"))
         (msgs.write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
          .option("topic", topic.name).save())
-        return _observed_rows(observed)
-    ends = F.broadcast(end_offsets(spark, topic))  # one row per partition
+        return _observed(observed).get("rows", 0)
+    ends = end_offsets(spark, topic)
     stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    spread = msgs.repartition(topic.partitions).select(
-        "key", "value", F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id()
-         - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("__pos"))
-    records = spread.join(ends, "partition").select(
-        "key", "value", F.lit(topic.name).alias("topic"), "partition",
-        (F.col("next_offset") + F.col("__pos")).alias("offset"),
+    part = F.spark_partition_id()
+    start = F.element_at(F.array(*[F.lit(e).cast("long") for e in ends]), part + 1)
+    records = msgs.repartition(topic.partitions).select(
+        "key", "value", F.lit(topic.name).alias("topic"), part.alias("partition"),
+        (start + F.monotonically_increasing_id()
+         - F.shiftleft(part.cast("long"), 33)).alias("offset"),
         stamp.alias("timestamp"), F.lit(0).alias("timestampType"))
-    records.write.mode("append").parquet(topic.path)
-    return _observed_rows(observed)
-
-
-def _observed_rows(observed: Observation) -> int:
-    """Rows counted by the write's observation.  When the optimizer proves
-    the input empty it removes the whole plan, observation included, and
-    no metrics arrive: the count is then 0."""
+    counts = [F.count(F.lit(1)).alias("rows")] + [
+        F.sum((F.col("partition") == p).cast("long")).alias(f"p{p}") for p in range(topic.partitions)]
+    records.observe(observed, *counts).write.mode("append").parquet(topic.path)
+    got = _observed(observed)
+    sent = got.get("rows", 0)
+    if sent:
+        new_ends = [(p, ends[p] + int(got.get(f"p{p}") or 0)) for p in range(topic.partitions)]
+        (spark.createDataFrame(new_ends, "partition int, next_offset bigint").coalesce(1)
+         .write.parquet(f"{topic.path}/{ENDS}/publish={uuid.uuid4().hex}"))
+    return sent
+
+
+def _observed(observed: Observation) -> dict:
+    """Metrics observed during a write.  When the optimizer proves the input
+    empty it removes the whole plan, observation included, and no metrics
+    arrive: every count is then 0."""
     try:
-        return int(observed.get["rows"])
+        return {k: (0 if v is None else int(v)) for k, v in observed.get.items()}
     except Exception:
-        return 0
+        return {}

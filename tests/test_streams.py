@@ -41,7 +41,7 @@ def _land_copy(spark, topic, rows):
 
 
 def _customer_messages(spark, sf_dir):
-    return read_topic(spark, C.landed_topic(sf_dir), distinct=False)
+    return read_topic(spark, C.landed_topic(sf_dir))
 
 
 def _split(df, n):
@@ -76,7 +76,7 @@ def test_customer_ingest_survives_restart_and_crash(spark, sf_dir):
 
 def test_weather_ingest_ids_continue_across_restarts(spark, sf_dir):
     topic = _topic(spark, "weather")
-    msgs = read_topic(spark, W.landed_topic(sf_dir), distinct=False)
+    msgs = read_topic(spark, W.landed_topic(sf_dir))
     parts = _split(msgs, 2)
     parts[0].write.parquet(topic.path)
     base = W.store_table(spark, sf_dir)
