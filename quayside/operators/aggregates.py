@@ -42,8 +42,9 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                       *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(quantiles)])
 
 
-def approx_distinct(column: str, relative_error: float = 0.008):
-    """HyperLogLog++ distinct count.  The default standard error of 0.8%
-    keeps the estimate within 2% of the exact count with probability above
-    0.95; small counts are exact."""
+def approx_distinct(column: str, relative_error: float = 0.01):
+    """HyperLogLog++ distinct count.  A requested error of 1% gives 2^14
+    registers, a standard error of 0.86%, so the estimate is within 2% of
+    the exact count with probability about 0.98; the sketch per group and
+    task is a fixed 12 KiB whatever the input size."""
     return F.approx_count_distinct(column, relative_error)

@@ -11,9 +11,10 @@ the store for summaries, change feeds and monitoring.
 from __future__ import annotations
 
 import json as _json
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.json import decode_json, encode_json, flatten_json
@@ -109,32 +110,39 @@ def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
 
     Per micro-batch: invalid messages go to ``quarantine``; valid ones get
     ids continuing after the highest id of the base store and of earlier
-    batches (a one-row-per-batch ledger records each batch's last id), the
-    batch's ingest clock, and are appended to ``store``.  A replayed batch
-    recomputes the same ids from the same ledger."""
+    batches, the batch's ingest clock, and are appended to ``store``.  A
+    one-row-per-batch ledger records each batch's last id, so a replayed
+    batch recomputes the same ids from the same ledger.  The decoded batch
+    is cached once for the two writes."""
     base_max = max_store_id(base_store)
     ledger = f"{folder}/ledger"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch)
-        write_once(decoded.where(F.col("reason").isNotNull())
-                   .select("partition", "offset", "timestamp", "text", "reason"),
-                   batch_folder(f"{folder}/quarantine", batch_id))
-        earlier = read_sink(spark, ledger, "last_id bigint") \
-            .where(F.col("batch_id") < batch_id).agg(F.max("last_id")).first()[0]
-        after = max(base_max, 0 if earlier is None else int(earlier))
-        at = datetime.now(timezone.utc)
-        valid = decoded.where(F.col("reason").isNull())
-        rows = stamp_ingest_time(assign_ids(valid, after), at) \
-            .select(*STORE_COLUMNS, "partition", "offset")
-        write_once(rows, batch_folder(f"{folder}/store", batch_id))
-        written = spark.read.parquet(batch_folder(f"{folder}/store", batch_id))
-        last = written.agg(F.max("id")).first()[0]
-        write_once(spark.createDataFrame([(after if last is None else int(last),)], "last_id bigint"),
-                   batch_folder(ledger, batch_id))
+        decoded = decode_messages(batch).persist()
+        try:
+            write_once(decoded.where(F.col("reason").isNotNull())
+                       .select("partition", "offset", "timestamp", "text", "reason"),
+                       batch_folder(f"{folder}/quarantine", batch_id))
+            earlier = read_sink(spark, ledger, "last_id bigint") \
+                .where(F.col("batch_id") < batch_id).agg(F.max("last_id")).first()[0]
+            after = max(base_max, 0 if earlier is None else int(earlier))
+            valid = decoded.where(F.col("reason").isNull())
+            rows = stamp_ingest_time(assign_ids(valid, after), datetime.now(timezone.utc)) \
+                .select(*STORE_COLUMNS, "partition", "offset")
+            stored = Observation(f"ingest_{batch_id}_{uuid.uuid4().hex[:8]}")
+            write_once(rows.observe(stored, F.count(F.lit(1)).alias("n")),
+                       batch_folder(f"{folder}/store", batch_id))
+            try:
+                n = int(stored.get["n"])
+            except Exception:  # no metrics: the batch's output was kept from before
+                n = spark.read.parquet(batch_folder(f"{folder}/store", batch_id)).count()
+            write_once(spark.createDataFrame([(after + n,)], "last_id bigint").coalesce(1),
+                       batch_folder(ledger, batch_id))
+        finally:
+            decoded.unpersist()
 
     stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(foreach_batch(stream, f"{folder}/checkpoint", ingest), timeout_s)
+    run_to_end(foreach_batch(stream, f"{folder}/checkpoint", ingest, cache=False), timeout_s)
 
 
 def ingested_store(spark: SparkSession, base_store: DataFrame, folder: str) -> DataFrame:
@@ -288,32 +296,42 @@ def weather_round_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("retries"))
 
 
-def publishable(flat: DataFrame) -> DataFrame:
-    """Replies to publish, with the message body as ``value``."""
-    ok = flat.where(_answered())
-    return ok.select("fetch_id", "city", "temperature", "condition",
-                     encode_json(ok, ["city", "temperature", "condition"]).cast("binary").alias("value"))
-
-
-def poll_publish(spark: SparkSession, replies: DataFrame, topic: Topic, rejects_path: str) -> int:
-    """Flatten replies, keep the rejected ones with a reason, publish the
-    rest to the weather topic and return the number of messages sent."""
+def poll_publish(spark: SparkSession, replies: DataFrame, topic: Topic, folder: str) -> str:
+    """Flatten replies once into a staging table split by outcome
+    (``outcome=published`` with the message body, ``outcome=rejected``
+    with a reason), then publish the published part to the weather topic.
+    Returns the staging folder."""
     flat = flatten_replies(replies)
+    ok = F.coalesce(_answered(), F.lit(False))
     reason = (F.when(F.col("status") != 200, "status")
+              .when(F.col("status").isNull(), "status")
               .when(F.col("temperature").isNull(), "missing_temperature")
               .when(F.col("condition").isNull(), "missing_condition"))
-    flat.where(~F.coalesce(_answered(), F.lit(False))).select(
-        "fetch_id", "poll_round", "city", "status", reason.alias("reason")).write.parquet(rejects_path)
-    return publish(publishable(flat), topic, value="value")
+    value = encode_json(flat, ["city", "temperature", "condition"]).cast("binary")
+    staged = flat.select("fetch_id", "poll_round", "city", "status", "temperature", "condition",
+                         F.when(ok, value).alias("value"), F.when(~ok, reason).alias("reason"),
+                         F.when(ok, "published").otherwise("rejected").alias("outcome"))
+    staging = f"{folder}/replies"
+    staged.write.partitionBy("outcome").parquet(staging)
+    from quayside.sources.files import path_exists
+    if path_exists(spark, f"{staging}/outcome=published"):
+        published = spark.read.parquet(f"{staging}/outcome=published")
+        publish(published, topic, value="value")
+    return staging
 
 
 def weather_poll_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies published to a weather topic: fetch id, flattened fields and
-    the message body."""
+    the message body, read back from the staging table."""
     folder = work_folder(spark, "weather-publish")
     replies = read_table(spark, tables_dir, "weather_responses")
-    poll_publish(spark, replies, Topic("weather", path=f"{folder}/topic"), f"{folder}/rejects")
-    return publishable(flatten_replies(replies))
+    staging = poll_publish(spark, replies, Topic("weather", path=f"{folder}/topic"), folder)
+    from quayside.sources.files import path_exists
+    if not path_exists(spark, f"{staging}/outcome=published"):
+        return spark.createDataFrame(
+            [], "fetch_id bigint, city string, temperature double, condition string, value binary")
+    return spark.read.parquet(f"{staging}/outcome=published").select(
+        "fetch_id", "city", "temperature", "condition", "value")
 
 
 def weather_fetch_per_key(spark: SparkSession, tables_dir: str, fetch, round_no: int = 0,
@@ -474,10 +492,10 @@ def weather_feed(spark: SparkSession, tables_dir: str, rows_per_file: int = 100_
     store as JSON arrays; returns the exported records."""
     folder = work_folder(spark, "weather-feed")
     topic = Topic("weather", path=f"{folder}/topic")
-    sent = poll_publish(spark, read_table(spark, tables_dir, "weather_responses"), topic,
-                        f"{folder}/rejected_replies")
+    poll_publish(spark, read_table(spark, tables_dir, "weather_responses"), topic, folder)
     base = store_table(spark, tables_dir)
-    if sent > 0:
+    from quayside.sources.files import path_exists
+    if path_exists(spark, topic.path):
         run_weather_ingest(spark, topic, base, f"{folder}/ingest")
     store = ingested_store(spark, base, f"{folder}/ingest")
     export_json_arrays(export_rows(store), f"{folder}/export", "id", rows_per_file)

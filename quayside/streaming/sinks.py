@@ -27,14 +27,18 @@ def batch_folder(table: str, batch_id: int) -> str:
 
 def foreach_batch(stream: DataFrame, checkpoint: str, handler: BatchHandler,
                   output_mode: str = "append", available_now: bool = True,
-                  processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None, name: str | None = None,
+                  cache: bool = False) -> StreamingQuery:
     """Start a query calling ``handler(batch, batch_id)`` per micro-batch.
 
-    The batch is cached for the handler, so writing several outputs
-    (table, quarantine, ledger) reads the source once.  Errors raised by the
-    handler fail the query; nothing is swallowed.
+    With ``cache``, the batch is cached for the handler, for handlers that
+    read it more than once.  Errors raised by the handler fail the query;
+    nothing is swallowed.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
+        if not cache:
+            handler(batch, batch_id)
+            return
         batch.persist()
         try:
             handler(batch, batch_id)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.plans import customers as C
 from quayside.plans import topics as TP
@@ -70,3 +71,23 @@ def test_job_matches_sql(spark, data_root, variant, job, sql):
     if not os.path.isdir(tables):
         pytest.skip(f"no {variant} tables")
     assert_same_rows(job(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("variant", ["sf0.01", "odd"])
+def test_published_replies_match_sql(spark, data_root, variant):
+    tables = os.path.join(data_root, variant)
+    cols = ["fetch_id", "city", "temperature", "condition"]
+    assert_same_rows(W.weather_poll_publish(spark, tables), duck(tables), W.PUBLISHED_REPLIES_SQL, cols)
+
+
+@pytest.mark.parametrize("variant", ["sf0.01", "odd"])
+def test_weather_feed_exports_store_plus_published(spark, data_root, variant):
+    tables = os.path.join(data_root, variant)
+    con = duck(tables)
+    got = W.weather_feed(spark, tables)
+    old = got.where(F.col("id") <= W.max_store_id(W.store_table(spark, tables)))
+    assert_same_rows(old, con, W.EXPORTED_STORE_SQL)
+    new = got.where(F.col("id") > W.max_store_id(W.store_table(spark, tables)))
+    assert_same_rows(new, con, W.PUBLISHED_REPLIES_SQL, ["city", "temperature", "condition"])
+    ids = sorted(r.id for r in new.select("id").collect())
+    assert ids == list(range(ids[0], ids[0] + len(ids)))
