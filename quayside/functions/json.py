@@ -51,19 +51,41 @@ def encode_json(df: DataFrame, columns: Sequence[str] | None = None,
     return F.concat(*parts)
 
 
+def _wrapped(text: Column) -> Column:
+    """VARIANT of ``[text, marker]``: the text as the first element of an
+    array closed by a marker element."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END_MARK}"]')))
+
+
+def _single(wrapped: Column) -> Column:
+    """Whether the wrapped text was exactly one JSON value: trailing content
+    (which a plain parse would ignore) makes the array invalid or moves the
+    marker."""
+    marker = F.try_variant_get(wrapped, "$[1]", "string")
+    return F.coalesce(marker.eqNullSafe(F.lit("\u0000quayside-end"))
+                      & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), F.lit(False))
+
+
+def _in_first(path: str) -> str:
+    """A JSON path of the text rewritten to address it inside the wrapper."""
+    return "$[0]" + path[1:]
+
+
+def _key_path(key: str) -> str:
+    return "$[0][" + json.dumps(key).replace("'", "\\'").replace('"', "'", 1)[:-1] + "']"
+
+
 def parse_single_json(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON value, surrounding
-    white space allowed; NULL for invalid, cut-off or trailing text.
+    white space allowed; NULL for invalid, cut-off or trailing text."""
+    wrapped = _wrapped(text)
+    return F.when(_single(wrapped), F.try_variant_get(wrapped, "$[0]", "variant"))
 
-    The text is parsed as the first element of an array closed by a marker
-    element, so trailing content (which a plain parse would ignore) makes
-    the array invalid or moves the marker.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END_MARK}"]')))
-    marker = F.try_variant_get(wrapped, "$[1]", "string")
-    single = marker.eqNullSafe(F.lit("\u0000quayside-end")) \
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+def _starts_object(text: Column) -> Column:
+    """For a text known to hold exactly one JSON value: whether that value
+    is an object, read from its first character after JSON white space."""
+    return text.rlike(r"^[ \t\r\n]*\{")
 
 
 def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -100,24 +122,24 @@ def decode_json(df: DataFrame, text_col: str, fields: Mapping[str, str],
     Split on ``reason`` to get the valid rows and the quarantine.
 
     The text is parsed once, in its own projection, and every check reads
-    the parsed value.
+    the parsed value; the fields are read in place, without copying the
+    object out of the parse.
     """
     keys = list(fields)
-    parsed = evaluate_once(df.select(*keep, text_col), "__v", parse_single_json(F.col(text_col)))
+    text = F.col(text_col)
+    parsed = evaluate_once(df.select(*keep, text_col), "__w", _wrapped(text))
     probed = parsed.select(
-        *keep, text_col, "__v", _kind(F.col("__v")).alias("__kind"),
-        *[F.variant_get("__v", f"$.{k}", "variant").alias(f"__f{i}") for i, k in enumerate(keys)])
+        *keep, text_col, _single(F.col("__w")).alias("__one"),
+        *[F.variant_get("__w", _key_path(k), "variant").alias(f"__f{i}") for i, k in enumerate(keys)])
     kinds = probed.select(
-        *keep, text_col, "__kind", *[f"__f{i}" for i in range(len(keys))],
-        *[_kind(F.col(f"__f{i}")).alias(f"__k{i}") for i in range(len(keys))],
-        F.col("__v").isNull().alias("__bad"))
-    text = F.col(text_col)
+        *keep, text_col, "__one", *[f"__f{i}" for i in range(len(keys))],
+        *[_kind(F.col(f"__f{i}")).alias(f"__k{i}") for i in range(len(keys))])
     present = [F.col(f"__f{i}").isNotNull() for i in range(len(keys))]
     typed_ok = [_kind_ok(F.col(f"__k{i}"), fields[k]) for i, k in enumerate(keys)]
     reason = (F.when(text.isNull(), "null_value")
               .when(text.rlike(r"(?U)^\s*$"), "empty")
-              .when(F.col("__bad"), "not_json")
-              .when(~F.coalesce(F.col("__kind").startswith("OBJECT<"), F.lit(False)), "not_object")
+              .when(~F.col("__one"), "not_json")
+              .when(~_starts_object(text), "not_object")
               .when(~_all(present), "missing_key")
               .when(~_all(typed_ok), "wrong_type"))
     checked = kinds.select("*", reason.alias("reason"))
@@ -150,10 +172,11 @@ def flatten_json(df: DataFrame, text_col: str,
     ignored, and an empty array gives NULL.
     """
     cols = df.columns
-    parsed = evaluate_once(df, "__v", parse_single_json(F.col(text_col)))
-    obj = parsed.select(*cols, F.when(is_json_object(F.col("__v")), F.col("__v")).alias("__o"))
-    at = obj.select(*cols, *[F.variant_get("__o", path, "variant").alias(f"__p{i}")
-                             for i, (path, _) in enumerate(paths.values())])
+    text = F.col(text_col)
+    parsed = evaluate_once(df, "__w", _wrapped(text))
+    usable = _single(F.col("__w")) & _starts_object(text)
+    at = parsed.select(*cols, *[F.when(usable, F.variant_get("__w", _in_first(path), "variant"))
+                                .alias(f"__p{i}") for i, (path, _) in enumerate(paths.values())])
     out = []
     for i, (name, (_, kind)) in enumerate(paths.items()):
         v = F.col(f"__p{i}")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.capture import capture_number, pack_fields, unpack_fields
-from quayside.functions.json import encode_json
+from quayside.functions.json import encode_json, evaluate_once
 from quayside.functions.text import utf8_text
 from quayside.functions.typing import float_from_capture, in_range, integer_from_capture
 from quayside.operators.aggregates import (approx_distinct, approx_quantiles,
@@ -62,8 +62,12 @@ def message_text(messages: DataFrame) -> DataFrame:
 
 
 def captures(texts: DataFrame, keep=("partition", "offset")) -> DataFrame:
+    """The seven captures of each message text, computed once per row (see
+    ``evaluate_once``) so that typing and filters read plain columns."""
     text = F.col("text")
-    return texts.select(*keep, *[capture_number(text, k).alias(k) for k in FIELDS])
+    caught = evaluate_once(texts.select(*keep, "text"), "__c",
+                           F.struct(*[capture_number(text, k).alias(k) for k in FIELDS]))
+    return caught.select(*keep, *[F.col("__c")[k].alias(k) for k in FIELDS])
 
 
 def conform(captured: DataFrame, keep=("partition", "offset")) -> DataFrame:
@@ -94,6 +98,7 @@ def typed_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFra
     return to_stored(conform(captures(texts, keep), keep), keep)
 
 
+
 def stored_customers(spark: SparkSession, topic: Topic) -> DataFrame:
     """The rows ingest stores from a topic: each distinct message once,
     typed, repeated snapshots kept."""

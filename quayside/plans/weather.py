@@ -23,7 +23,7 @@ from quayside.operators.aggregates import approx_distinct, approx_quantiles
 from quayside.operators.sequences import (block_of, number_rows, with_neighbour,
                                           with_running_max_before)
 from quayside.operators.versions import first_per_key, latest_per_key, stamp_ingest_time
-from quayside.session import read_table, work_folder
+from quayside.session import read_table, spread, work_folder
 from quayside.sources.polling import PollDataSource, fetch_per_key, write_poll_keys
 from quayside.sources.tables import (export_json_arrays, export_jsonl, read_json_arrays,
                                      scan_table, write_by_date, write_once)
@@ -258,7 +258,8 @@ def city_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_replies(replies: DataFrame) -> DataFrame:
-    return flatten_json(replies, "body", REPLY_PATHS)
+    """Replies with the flattened temperature and condition."""
+    return flatten_json(spread(replies), "body", REPLY_PATHS)
 
 
 def weather_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:

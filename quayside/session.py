@@ -62,3 +62,17 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_tasks`` tasks (default: the
+    cluster's parallelism) before expensive per-row work, when the input
+    arrives in fewer partitions, as a table stored in one large file or row
+    group does.  A scan that already yields enough tasks is left alone, so
+    on large inputs this adds no shuffle.  Deciding needs only the physical
+    plan; nothing is executed."""
+    spark = df.sparkSession
+    target = min_tasks or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import spread
 from quayside.sources.files import path_exists
 
 ENVELOPE = ("key binary, value binary, topic string, partition int, offset bigint, "
@@ -48,7 +49,9 @@ class Topic:
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """All records of a topic as a batch, landed copies included; see
-    ``one_per_message``."""
+    ``one_per_message``.  Records are spread over the cluster's tasks when
+    the topic's files yield too few scan tasks (see ``spread``), since
+    readers decode every message."""
     if topic.is_kafka:
         df = (spark.read.format("kafka").option("kafka.bootstrap.servers", topic.servers)
               .option("subscribe", topic.name).option("startingOffsets", "earliest").load()
@@ -58,7 +61,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
         if topic.file_glob:
             reader = reader.option("pathGlobFilter", topic.file_glob)
         df = reader.parquet(topic.path)
-    return df
+    return spread(df)
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
