@@ -98,3 +98,23 @@ def test_snapshot_publish_decodes_to_accepted_rows(spark, sf_dir):
     assert decoded.exceptAll(accepted).isEmpty() and accepted.exceptAll(decoded).isEmpty()
     count = C.customer_publish_count(spark, sf_dir).first()
     assert (count.rows, count.status) == (accepted.count(), "sent")
+
+
+def test_source_table_files_hold_disjoint_number_ranges(spark, sf_dir):
+    folder = work_folder(spark, "test-load")
+    accepted, rejected = C.load_source(spark.read.parquet(os.path.join(sf_dir, "customer_extract.parquet")),
+                                       folder)
+    ranges = []
+    for f in glob.glob(f"{accepted}/*.parquet"):
+        vals = pq.read_table(f).column("number").to_pylist()
+        if vals:
+            assert vals == sorted(vals)
+            ranges.append((vals[0], vals[-1]))
+    ranges.sort()
+    assert ranges and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    everything = spark.read.parquet(accepted)
+    lo, hi = ranges[0]
+    in_range = everything.where(F.col("number").between(lo, hi))
+    assert in_range.count() == pq.read_table(
+        [f for f in glob.glob(f"{accepted}/*.parquet")
+         if pq.read_table(f).num_rows and pq.read_table(f).column("number")[0].as_py() == lo][0]).num_rows
