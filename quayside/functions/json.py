@@ -104,6 +104,7 @@ def _kind(variant: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
+    """Whether a VARIANT holds a JSON object."""
     return F.coalesce(_kind(value).startswith("OBJECT<"), F.lit(False))
 
 

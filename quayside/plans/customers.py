@@ -57,6 +57,7 @@ def landed_topic(tables_dir: str) -> Topic:
 # ---------------------------------------------------------------- typing
 
 def message_text(messages: DataFrame) -> DataFrame:
+    """Topic position, producer time and the value decoded as UTF-8 text."""
     return messages.select("topic", "partition", "offset", "timestamp",
                            utf8_text("value").alias("text"))
 
@@ -157,6 +158,8 @@ def customer_source_clustered(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def customer_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer numbers delivered more than once, with copies and distinct row versions, to
+    see what the load will refuse and why."""
     extract = read_table(spark, tables_dir, "customer_extract")
     return key_conflicts(extract, "number")
 
@@ -168,15 +171,21 @@ def customer_source_scan(spark: SparkSession, tables_dir: str, splits: int = 4)
 
 
 def drop_incomplete_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows with both an age and an income: the only rows the mean-income
+    aggregate can use."""
     return drop_incomplete(read_table(spark, tables_dir, "customer_extract"), ["age", "income"])
 
 
 def income_mean_by_age_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean income per age over the delivered rows as they are, repeats counted, no
+    validation: the aggregate computed at the source, for comparison with the ingested
+    result."""
     rows = drop_incomplete(read_table(spark, tables_dir, "customer_extract"), ["age", "income"])
     return grouped_mean(rows, ["age"], "income", "AverageIncome").withColumnRenamed("age", "Age")
 
 
 def customer_profile_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-age row count and mean of each money and activity measure over the delivered rows."""
     rows = read_table(spark, tables_dir, "customer_extract").where(F.col("age").isNotNull())
     means = [F.avg(c).cast("double").alias(f"mean_{c}") for c in
              ["income", "spending_score", "membership_years", "purchase_frequency",
@@ -185,6 +194,7 @@ def customer_profile_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_rows_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered row as the JSON message text that publishing sends."""
     extract = read_table(spark, tables_dir, "customer_extract")
     return extract.select(encode_json(extract, FIELDS).alias("value"))
 
@@ -257,17 +267,22 @@ def customer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_fields_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven key-colon-number captures of each distinct customers message."""
     texts = message_text(read_topic(spark, landed_topic(tables_dir)))
     return one_per_message(captures(texts, keep=POSITION)).drop("topic")
 
 
 def customer_fields_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures packed into one space-separated text and split back by slot; every field
+    keeps its slot."""
     captured = customer_fields_extract(spark, tables_dir)
     packed = captured.select("partition", "offset", pack_fields(FIELDS).alias("packed"))
     return packed.select("partition", "offset", "packed", *unpack_fields(F.col("packed"), FIELDS))
 
 
 def customer_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures typed as ingest types them: three 32-bit integers and four single-precision
+    floats."""
     return conform(customer_fields_extract(spark, tables_dir))
 
 
@@ -315,6 +330,7 @@ def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Landed copies repeat a number, so they leave the distinct count alone.
+    """Approximate number of distinct customer numbers seen in the topic."""
     typed = typed_messages(read_topic(spark, landed_topic(tables_dir)), keep=())
     return typed.agg(approx_distinct("Number").cast("long").alias("numbers"))
 
@@ -434,6 +450,7 @@ def income_by_age_stream(spark: SparkSession, tables_dir: str, base_version: int
 
 
 def income_quantiles_by_age_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact row count and approximate income quartiles per age over the stored customer rows."""
     rows = drop_incomplete(stored_customers(spark, landed_topic(tables_dir)), ["Age", "Income"])
     return approx_quantiles(rows, ["Age"], "Income",
                             {"p25": 0.25, "p50": 0.5, "p75": 0.75}, "rows")
@@ -473,11 +490,14 @@ def income_versions_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def income_versions_as_of(spark: SparkSession, tables_dir: str,
                           version: int = 1741392000) -> DataFrame:
+    """The versioned income table as it stood at ``version``: per age, its latest row at or
+    before it."""
     log = read_table(spark, tables_dir, "income_versions").select(*LOG_COLUMNS)
     return as_of(log, ["age"], "update_version", "batch_id", version).select(*LOG_COLUMNS)
 
 
 def income_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per age and run, the mean income, the previous run's mean and the change."""
     log = read_table(spark, tables_dir, "income_versions").select(*LOG_COLUMNS)
     return version_changes(log, "age", "update_version", "batch_id", "average_income")
 

@@ -35,6 +35,8 @@ def topic_offsets_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, value bytes and NULL values per topic and hour of producer time, each
+    message once."""
     sizes = landed_topics(spark, tables_dir).select(
         *POSITION, "timestamp", F.octet_length("value").alias("bytes"),
         F.col("value").isNull().alias("null_value"))

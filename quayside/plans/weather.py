@@ -48,6 +48,7 @@ def landed_topic(tables_dir: str) -> Topic:
 
 
 def store_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation store as delivered in ``tables_dir``."""
     return read_table(spark, tables_dir, "weather_store")
 
 
@@ -69,10 +70,12 @@ def valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid weather messages decoded to city, temperature and condition, each message once."""
     return valid_messages(spark, tables_dir)
 
 
 def weather_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid weather messages with their text and the reason they were refused."""
     decoded = decode_messages(read_topic(spark, landed_topic(tables_dir)))
     return one_per_message(decoded.where(F.col("reason").isNotNull()).select(
         *POSITION, "timestamp", "text", "reason")).drop("topic")
@@ -85,6 +88,7 @@ def weather_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def max_store_id(store: DataFrame) -> int:
+    """Highest id in a store, 0 when it is empty."""
     top = store.agg(F.max("id")).first()[0]
     return 0 if top is None else int(top)
 
@@ -96,6 +100,7 @@ def assign_ids(valid: DataFrame, after: int) -> DataFrame:
 
 
 def weather_assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages numbered in (partition, offset) order after the store's highest id."""
     valid = valid_messages(spark, tables_dir)
     numbered = assign_ids(valid, max_store_id(store_table(spark, tables_dir)))
     return numbered.select("id", "partition", "offset", "city", "temperature", "condition")
@@ -146,6 +151,7 @@ def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
 
 
 def ingested_store(spark: SparkSession, base_store: DataFrame, folder: str) -> DataFrame:
+    """The base store plus every row the ingest under ``folder`` appended."""
     new = read_sink(spark, f"{folder}/store", STORE_SCHEMA + ", partition int, offset bigint")
     return base_store.select(*STORE_COLUMNS).unionByName(new.select(*STORE_COLUMNS))
 
@@ -159,6 +165,8 @@ def weather_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_late_messages(spark: SparkSession, tables_dir: str, lag_s: int = 60) -> DataFrame:
+    """Messages whose producer time lags more than ``lag_s`` seconds behind an earlier
+    offset of the same partition."""
     msgs = one_per_message(read_topic(spark, landed_topic(tables_dir))
                            .select(*POSITION, "timestamp")).drop("topic")
     marked = with_running_max_before(msgs, ["partition"], ["offset"], block_of("offset", BLOCK),
@@ -204,6 +212,8 @@ def weather_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_city_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-city counts, mean temperature and last producer time, kept in streaming
+    state."""
     valid = _valid_stream(spark, tables_dir)
     stats = valid.groupBy("city").agg(
         F.count(F.lit(1)).alias("readings"), F.count("temperature").alias("temps"),
@@ -263,11 +273,14 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
 
 
 def weather_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reply flattened to its requested city, temperature and condition."""
     replies = read_table(spark, tables_dir, "weather_responses")
     return flatten_replies(replies).select("fetch_id", "poll_round", "city", "temperature", "condition")
 
 
 def weather_responses_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reply per poll round and city, the first fetched, so retries do not enter the
+    feed twice."""
     replies = read_table(spark, tables_dir, "weather_responses")
     once = first_per_key(replies, ["poll_round", "city"], ["fetch_id"],
                          ["fetch_id", "requested_at", "status", "body"])
@@ -279,6 +292,7 @@ def _answered() -> F.Column:
 
 
 def weather_poll_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed or unflattenable replies per city and status, with the last failure time."""
     flat = flatten_replies(read_table(spark, tables_dir, "weather_responses"))
     failed = flat.where(~F.coalesce(_answered(), F.lit(False)))
     return failed.groupBy("city", "status").agg(
@@ -374,6 +388,7 @@ def poll_stream(spark: SparkSession, keys: DataFrame, folder: str, fetch_factory
 # ------------------------------------------------------------- store
 
 def weather_store_scan(spark: SparkSession, tables_dir: str, splits: int = 4) -> DataFrame:
+    """The observation store read as ``splits`` id ranges in parallel."""
     return scan_table(spark, f"{tables_dir.rstrip('/')}/weather_store.parquet",
                       split_column="id", splits=splits)
 
@@ -386,18 +401,21 @@ def export_rows(store: DataFrame) -> DataFrame:
 
 def weather_export_json(spark: SparkSession, tables_dir: str,
                         rows_per_file: int = 100_000) -> DataFrame:
+    """Export the store as JSON array documents over bounded id runs and read the records back."""
     path = f"{work_folder(spark, 'weather-export')}/json"
     export_json_arrays(export_rows(store_table(spark, tables_dir)), path, "id", rows_per_file)
     return read_json_arrays(spark, path, EXPORT_SCHEMA).select(*STORE_COLUMNS)
 
 
 def weather_export_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the store as JSON Lines and read the records back."""
     path = f"{work_folder(spark, 'weather-export')}/jsonl"
     export_jsonl(export_rows(store_table(spark, tables_dir)), path)
     return spark.read.schema(EXPORT_SCHEMA).json(path)
 
 
 def weather_store_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the store with one folder per storage date and read it back."""
     path = f"{work_folder(spark, 'weather-by-date')}/store"
     dated = store_table(spark, tables_dir).withColumn("obs_date", F.to_date("timestamp"))
     write_by_date(dated, path, "obs_date", "id")
@@ -409,12 +427,15 @@ def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, the stored row with the highest id: current conditions."""
     latest = latest_per_key(_named(spark, tables_dir), ["city"], ["id"],
                             ["id", "temperature", "condition", "timestamp"])
     return latest.select(*STORE_COLUMNS)
 
 
 def weather_city_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-city reading counts, temperature mean, minimum and maximum, and first and last
+    storage time."""
     return _named(spark, tables_dir).groupBy("city").agg(
         F.count(F.lit(1)).alias("readings"), F.count("temperature").alias("temps"),
         F.avg("temperature").alias("mean_temp"), F.min("temperature").alias("min_temp"),
@@ -423,6 +444,7 @@ def weather_city_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_daily_city_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and storage date: readings and temperature mean, minimum and maximum."""
     return _named(spark, tables_dir).groupBy("city", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("mean_temp"),
         F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"))
@@ -475,12 +497,14 @@ def weather_with_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_temperature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: exact count and approximate 10th, 50th and 90th temperature percentiles."""
     rows = _named(spark, tables_dir).where(F.col("temperature").isNotNull())
     return approx_quantiles(rows, ["city"], "temperature",
                             {"p10": 0.1, "p50": 0.5, "p90": 0.9}, "temps")
 
 
 def weather_distinct_cities_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per storage date: approximate distinct cities and the exact row count."""
     return store_table(spark, tables_dir).groupBy(F.to_date("timestamp").alias("day")).agg(
         approx_distinct("city").cast("long").alias("cities"), F.count(F.lit(1)).alias("rows"))
 

@@ -64,6 +64,7 @@ def fetch_per_key(keys: DataFrame, key_col: str, fetch: Fetch, keep: Sequence[st
 
 
 def load_factory(path: str) -> Callable[..., Fetch]:
+    """Import a transport factory named as 'module:function'."""
     module, _, attr = path.partition(":")
     return getattr(importlib.import_module(module), attr)
 
@@ -77,6 +78,7 @@ def write_poll_keys(keys: DataFrame, path: str, id_col: str, key_col: str, shard
 
 
 class PollPartition(InputPartition):
+    """One source partition: one shard of the keys for one round."""
     def __init__(self, round_no: int, shard: int):
         self.round_no = round_no
         self.shard = shard

@@ -22,6 +22,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def batch_folder(table: str, batch_id: int) -> str:
+    """The folder holding one micro-batch's output of a sink table."""
     return f"{table}/batch_id={int(batch_id)}"
 
 
