@@ -118,3 +118,19 @@ def test_streaming_aggregate_equals_batch_after_restart(spark, sf_dir):
     assert set(got) == set(want)
     for age, (_, mean) in got.items():
         assert abs(mean - want[age]) <= 1e-9 * abs(want[age])
+
+
+def test_empty_source_publishes_nothing(spark):
+    topic = _topic(spark, "customers")
+    missing_source = f"{work_folder(spark, 'test-empty')}/accepted"
+    assert C.publish_snapshot(spark, missing_source, topic) == 0
+    from quayside.sources.files import path_exists
+    assert not path_exists(spark, f"{topic.path}/_ends")
+
+
+def test_same_snapshot_twice_gives_same_means(spark, sf_dir):
+    stored = C.stored_customers(spark, C.landed_topic(sf_dir))
+    once = {r.Age: r.AverageIncome for r in C.income_by_age_run(stored, 1).collect()}
+    twice = {r.Age: r.AverageIncome for r in C.income_by_age_run(stored.unionAll(stored), 1).collect()}
+    assert once.keys() == twice.keys()
+    assert all(abs(once[a] - twice[a]) <= 1e-9 * abs(once[a]) for a in once)
