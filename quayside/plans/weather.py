@@ -25,8 +25,8 @@ from quayside.operators.sequences import (block_of, number_rows, with_neighbour,
 from quayside.operators.versions import first_per_key, latest_per_key, stamp_ingest_time
 from quayside.session import read_table, spread, work_folder
 from quayside.sources.polling import PollDataSource, fetch_per_key, write_poll_keys
-from quayside.sources.tables import (export_json_arrays, export_jsonl, read_json_arrays,
-                                     scan_table, write_by_date, write_once)
+from quayside.sources.tables import (export_json_arrays, export_jsonl, footer_bounds,
+                                     read_json_arrays, scan_table, write_by_date, write_once)
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
                                      read_topic_stream)
 from quayside.streaming.sinks import batch_folder, foreach_batch, read_sink, run_to_end
@@ -93,6 +93,14 @@ def max_store_id(store: DataFrame) -> int:
     return 0 if top is None else int(top)
 
 
+def stored_max_id(spark: SparkSession, tables_dir: str) -> int:
+    """Highest id of the delivered store, answered from Parquet footers."""
+    bounds = footer_bounds(spark, f"{tables_dir.rstrip('/')}/weather_store.parquet", "id")
+    if bounds is None:
+        return max_store_id(store_table(spark, tables_dir))
+    return 0 if bounds["hi"] is None else int(bounds["hi"])
+
+
 def assign_ids(valid: DataFrame, after: int) -> DataFrame:
     """Ids after+1, after+2, ... in (partition, offset) order."""
     block = F.struct("partition", block_of("offset", BLOCK))
@@ -102,7 +110,7 @@ def assign_ids(valid: DataFrame, after: int) -> DataFrame:
 def weather_assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages numbered in (partition, offset) order after the store's highest id."""
     valid = valid_messages(spark, tables_dir)
-    numbered = assign_ids(valid, max_store_id(store_table(spark, tables_dir)))
+    numbered = assign_ids(valid, stored_max_id(spark, tables_dir))
     return numbered.select("id", "partition", "offset", "city", "temperature", "condition")
 
 
@@ -110,7 +118,7 @@ def weather_assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
                        folder: str, max_files_per_trigger: int | None = None,
-                       timeout_s: float = 1800) -> None:
+                       timeout_s: float = 1800, base_max: int | None = None) -> None:
     """Stream a weather topic into the store kept under ``folder``.
 
     Per micro-batch: invalid messages go to ``quarantine``; valid ones get
@@ -119,7 +127,8 @@ def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
     one-row-per-batch ledger records each batch's last id, so a replayed
     batch recomputes the same ids from the same ledger.  The decoded batch
     is cached once for the two writes."""
-    base_max = max_store_id(base_store)
+    if base_max is None:
+        base_max = max_store_id(base_store)
     ledger = f"{folder}/ledger"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -160,7 +169,8 @@ def weather_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observation store after streaming the whole weather topic into it."""
     folder = work_folder(spark, "weather-ingest")
     base = store_table(spark, tables_dir)
-    run_weather_ingest(spark, landed_topic(tables_dir), base, folder)
+    run_weather_ingest(spark, landed_topic(tables_dir), base, folder,
+                       base_max=stored_max_id(spark, tables_dir))
     return ingested_store(spark, base, folder)
 
 
@@ -521,7 +531,8 @@ def weather_feed(spark: SparkSession, tables_dir: str, rows_per_file: int = 100_
     base = store_table(spark, tables_dir)
     from quayside.sources.files import path_exists
     if path_exists(spark, topic.path):
-        run_weather_ingest(spark, topic, base, f"{folder}/ingest")
+        run_weather_ingest(spark, topic, base, f"{folder}/ingest",
+                           base_max=stored_max_id(spark, tables_dir))
     store = ingested_store(spark, base, f"{folder}/ingest")
     export_json_arrays(export_rows(store), f"{folder}/export", "id", rows_per_file)
     return read_json_arrays(spark, f"{folder}/export", EXPORT_SCHEMA).select(*STORE_COLUMNS)

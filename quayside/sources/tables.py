@@ -62,7 +62,12 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
         base = spark.read.format(fmt).load(source)
     if not split_column or splits <= 1:
         return base
-    bounds = base.agg(F.min(split_column).alias("lo"), F.max(split_column).alias("hi")).first()
+    if jdbc_properties is None and fmt == "parquet":
+        bounds = footer_bounds(spark, source, split_column)
+    else:
+        bounds = base.agg(F.min(split_column).alias("lo"), F.max(split_column).alias("hi")).first()
+    if bounds is None:
+        bounds = base.agg(F.min(split_column).alias("lo"), F.max(split_column).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return base
     preds = range_predicates(split_column, int(bounds["lo"]), int(bounds["hi"]), splits)
@@ -71,6 +76,32 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
     return reduce(DataFrame.unionAll, [base.where(F.expr(p)) for p in preds])
 
 
+def footer_bounds(spark: SparkSession, path: str, column: str):
+    """MIN and MAX of a Parquet column answered from file footers.
+
+    The version-2 Parquet reader pushes MIN/MAX into the footers' column
+    statistics, so no data page is read; the two settings that enable it are
+    restored afterwards.  Files without statistics fall back to reading the
+    column.  The bounds only balance the splits (the first and last split
+    are open-ended), so they need not be exact."""
+    keys = {"spark.sql.sources.useV1SourceList": None, "spark.sql.parquet.aggregatePushdown": "true"}
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    v1 = [f for f in (saved["spark.sql.sources.useV1SourceList"] or "").split(",")
+          if f.strip() and f.strip().lower() != "parquet"]
+    spark.conf.set("spark.sql.sources.useV1SourceList", ",".join(v1))
+    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    try:
+        return spark.read.parquet(path).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    except Exception:
+        return None
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def append_table(df: DataFrame, target: str, fmt: str = "parquet",
                  jdbc_properties: dict | None = None, batch_size: int = 10_000) -> None:
     """Append rows to a file table, or to a JDBC table in insert batches."""
