@@ -64,3 +64,14 @@ def version_changes(df: DataFrame, key: str, version: str, tiebreak: str,
     prev = F.lag(value).over(w)
     return runs.select(key, version, tiebreak, value, prev.alias("previous_income"),
                        (F.col(value) - prev).alias("change"))
+
+
+def compact(log: DataFrame, keys: Sequence[str], order: Sequence[str], target: str,
+            columns: Sequence[str] | None = None) -> None:
+    """Write the latest row per key of a change log to a new location.
+
+    A keyed table kept as an append-only change log is merged on read by
+    ``latest_per_key``; compaction materializes that merge so readers scan
+    one row per key, and later batches are merged on top of it.  The log is
+    left intact."""
+    latest_per_key(log, keys, order, columns).write.parquet(target)

@@ -26,7 +26,8 @@ from quayside.operators.aggregates import (approx_distinct, approx_quantiles,
                                            drop_incomplete, grouped_mean)
 from quayside.operators.sequences import with_neighbour
 from quayside.operators.validation import key_conflicts, load_checked
-from quayside.operators.versions import as_of, latest_per_key, stamp_version, version_changes
+from quayside.operators.versions import (as_of, compact, latest_per_key, stamp_version,
+                                         version_changes)
 from quayside.session import read_table, work_folder
 from quayside.sources.tables import scan_table, write_once
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
@@ -308,9 +309,11 @@ def customer_message_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state per customer number, upserted from the stream.
 
-    Each micro-batch appends its latest message per number to a change log;
-    the current table is the latest row per number over the log, which any
-    order or batch split of the messages leaves the same."""
+    Each micro-batch merges its messages into the keyed table's change log:
+    the batch's latest message per number, appended once per batch id.  The
+    log is merged on read (latest row per number), which any order or batch
+    split of the messages leaves the same, and compacted into the
+    current-state table that this job returns."""
     folder = work_folder(spark, "customer-current")
     stream = read_topic_stream(spark, landed_topic(tables_dir))
     typed = typed_messages(stream, keep=("partition", "offset", "timestamp")) \
@@ -324,7 +327,9 @@ def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_sink(spark, f"{folder}/changes",
                     f"Number bigint, timestamp timestamp, partition int, offset bigint, "
                     f"{STORED_SCHEMA.split(', ', 1)[1]}")
-    current = latest_per_key(log, ["Number"], ["timestamp", "partition", "offset"])
+    compact(log.drop("batch_id"), ["Number"], ["timestamp", "partition", "offset"],
+            f"{folder}/current")
+    current = spark.read.parquet(f"{folder}/current")
     return current.select(*STORED, F.col("timestamp").alias("last_timestamp"))
 
 
