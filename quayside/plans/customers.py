@@ -374,8 +374,12 @@ def refresh_income_by_age(spark: SparkSession, stored: DataFrame, log: DataFrame
                           log_path: str, version: int) -> DataFrame:
     """Append one refresh run to the versioned income log under a batch id
     above all logged ones, and return the current per-age state."""
-    top = log.agg(F.max("batch_id")).first()[0]
-    batch_id = 0 if top is None else int(top) + 1
+    from quayside.sources.files import path_exists
+    tops = [log.agg(F.max("batch_id")).first()[0]]
+    if path_exists(spark, log_path):
+        tops.append(spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0])
+    tops = [int(t) for t in tops if t is not None]
+    batch_id = max(tops) + 1 if tops else 0
     run = income_by_age_run(stored, version).select(
         F.col("Age").alias("age"), F.col("AverageIncome").alias("average_income"),
         F.col("UpdateVersion").alias("update_version"), F.lit(batch_id).cast("long").alias("batch_id"))
@@ -395,18 +399,23 @@ def income_by_age(spark: SparkSession, tables_dir: str, version: int = 174200000
     return refresh_income_by_age(spark, stored, log, work_folder(spark, "income-log"), version)
 
 
-def refresh_forever(spark: SparkSession, tables_dir: str, period_s: float = 60.0,
-                    runs: int | None = None) -> None:
-    """Refresh on a fixed period, each run versioned by its clock."""
+def refresh_periodically(spark: SparkSession, tables_dir: str, log_path: str, checkpoint: str,
+                         period: str = "60 seconds"):
+    """Refresh mean income per age on a fixed period, each run a new version.
+
+    A processing-time trigger does the timing: every micro-batch of a rate
+    source runs one refresh, versioned by the run's clock in epoch seconds,
+    and the query's checkpoint records which runs completed.  Returns the
+    running query; stop it to end the refreshes."""
     import time
-    log_path = work_folder(spark, "income-log")
-    done = 0
-    while runs is None or done < runs:
+
+    def refresh(_: DataFrame, batch_id: int) -> None:
         stored = stored_customers(spark, landed_topic(tables_dir))
         log = read_table(spark, tables_dir, "income_versions")
         refresh_income_by_age(spark, stored, log, log_path, int(time.time()))
-        done += 1
-        time.sleep(period_s)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return foreach_batch(ticks, checkpoint, refresh, processing_time=period)
 
 
 def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceStreamReader,
                                     InputPartition)
 
+from quayside.session import spread
+
 Fetch = Callable[[str, int], tuple]
 RESULT_FIELDS = "status int, body string, error string"
 
@@ -45,7 +47,9 @@ def fetch_per_key(keys: DataFrame, key_col: str, fetch: Fetch, keep: Sequence[st
                   round_no: int = 0, partitions: int | None = None) -> DataFrame:
     """One fetch per key row, run on executors; returns ``keep`` columns,
     ``key`` and status, body and error.  ``partitions`` sets how many
-    tasks (and so concurrent transports) share the keys."""
+    tasks (and so concurrent transports) share the keys; by default a key
+    table arriving in fewer partitions than the cluster has cores is spread
+    over them."""
     cols = [*keep, key_col]
     fields = [f for f in keys.schema.fields if f.name in cols]
     schema = ", ".join(f"`{f.name if f.name != key_col else 'key'}` {f.dataType.simpleString()}"
@@ -58,8 +62,7 @@ def fetch_per_key(keys: DataFrame, key_col: str, fetch: Fetch, keep: Sequence[st
             yield pd.concat([out, got], axis=1)
 
     src = keys.select(*cols)
-    if partitions:
-        src = src.repartition(partitions)
+    src = src.repartition(partitions) if partitions else spread(src)
     return src.mapInPandas(run, schema)
 
 

@@ -134,3 +134,20 @@ def test_same_snapshot_twice_gives_same_means(spark, sf_dir):
     twice = {r.Age: r.AverageIncome for r in C.income_by_age_run(stored.unionAll(stored), 1).collect()}
     assert once.keys() == twice.keys()
     assert all(abs(once[a] - twice[a]) <= 1e-9 * abs(once[a]) for a in once)
+
+
+def test_periodic_refresh_appends_versioned_runs(spark, sf_dir):
+    import time
+    folder = work_folder(spark, "test-refresh")
+    query = C.refresh_periodically(spark, sf_dir, f"{folder}/log", f"{folder}/ck", period="2 seconds")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and len(query.recentProgress) < 2:
+            time.sleep(1)
+    finally:
+        query.stop()
+    log = spark.read.parquet(f"{folder}/log")
+    batches = sorted(r.batch_id for r in log.select("batch_id").distinct().collect())
+    logged = spark.read.parquet(f"{sf_dir}/income_versions.parquet").agg(F.max("batch_id")).first()[0]
+    assert len(batches) >= 2 and batches[0] == logged + 1
+    assert batches == list(range(batches[0], batches[0] + len(batches)))
