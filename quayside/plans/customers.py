@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.capture import capture_number, pack_fields, unpack_fields
-from quayside.functions.json import encode_json, evaluate_once
+from quayside.functions.json_codec import encode_json, evaluate_once
 from quayside.functions.text import utf8_text
-from quayside.functions.typing import float_from_capture, in_range, integer_from_capture
+from quayside.functions.casting import float_from_capture, in_range, integer_from_capture
 from quayside.operators.aggregates import (approx_distinct, approx_quantiles,
                                            drop_incomplete, grouped_mean)
 from quayside.operators.sequences import with_neighbour

@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.json import decode_json, encode_json, flatten_json
+from quayside.functions.json_codec import decode_json, encode_json, flatten_json
 from quayside.functions.text import fold_case, strip_unicode_space, utf8_text
 from quayside.operators.aggregates import approx_distinct, approx_quantiles
 from quayside.operators.sequences import (block_of, number_rows, with_neighbour,

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.capture import capture_number, pack_fields, unpack_fields
-from quayside.functions.json import decode_json, encode_json, flatten_json
+from quayside.functions.json_codec import decode_json, encode_json, flatten_json
 from quayside.functions.text import utf8_text
-from quayside.functions.typing import float_from_capture, integer_from_capture
+from quayside.functions.casting import float_from_capture, integer_from_capture
 
 # (message text, expected capture of "age", expected 32-bit integer)
 AGE_CASES = [

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayside.functions.capture import capture_number
-from quayside.functions.json import decode_json
+from quayside.functions.json_codec import decode_json
 
 KEYS = ["age", "income", "Age", "ages"]
 pieces = st.one_of(
