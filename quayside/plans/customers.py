@@ -502,6 +502,16 @@ def income_versions_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
+def income_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versioned mean-income table as analysts read it: per age, the row
+    with the highest version (ties to the later run), without refreshing or
+    writing anything."""
+    log = read_table(spark, tables_dir, "income_versions").select(*LOG_COLUMNS)
+    current = latest_per_key(log, ["age"], ["update_version", "batch_id"])
+    return current.select(F.col("age").alias("Age"), F.col("average_income").alias("AverageIncome"),
+                          F.col("update_version").alias("UpdateVersion"))
+
+
 def income_versions_as_of(spark: SparkSession, tables_dir: str,
                           version: int = 1741392000) -> DataFrame:
     """The versioned income table as it stood at ``version``: per age, its latest row at or
@@ -668,6 +678,11 @@ SELECT age, average_income, update_version, batch_id FROM (
   SELECT *, row_number() OVER (PARTITION BY age ORDER BY update_version DESC, batch_id DESC) AS rn
   FROM income_versions ) WHERE rn = 1"""
 
+CURRENT_INCOME_BY_AGE_SQL = """
+SELECT age AS Age, average_income AS AverageIncome, update_version AS UpdateVersion FROM (
+  SELECT *, row_number() OVER (PARTITION BY age ORDER BY update_version DESC, batch_id DESC) AS rn
+  FROM income_versions) WHERE rn = 1"""
+
 INCOME_VERSIONS_AS_OF_SQL = """
 SELECT age, average_income, update_version, batch_id FROM (
   SELECT *, row_number() OVER (PARTITION BY age ORDER BY update_version DESC, batch_id DESC) AS rn

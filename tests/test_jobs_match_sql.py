@@ -33,6 +33,7 @@ CASES = [
     (C.income_by_age_backfill, C.INCOME_BY_AGE_BACKFILL_SQL),
     (C.income_by_age, C.INCOME_BY_AGE_SQL),
     (C.income_versions_compact, C.INCOME_VERSIONS_COMPACT_SQL),
+    (C.income_current, C.CURRENT_INCOME_BY_AGE_SQL),
     (C.income_versions_as_of, C.INCOME_VERSIONS_AS_OF_SQL),
     (C.income_version_changes, C.INCOME_VERSION_CHANGES_SQL),
     (C.customer_feed, C.CUSTOMER_FEED_SQL),
