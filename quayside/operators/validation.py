@@ -1,4 +1,4 @@
-"""Validating loads: accept rows that satisfy a table contract and
+"""Validating loads: accept rows that satisfy a table's constraints and
 quarantine the rest with a reason, instead of failing the whole load."""
 
 from __future__ import annotations

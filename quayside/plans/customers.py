@@ -13,10 +13,12 @@ doubles and keeps age and membership years within 0-255.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.capture import capture_number, pack_fields, unpack_fields
 from quayside.functions.json_codec import encode_json, evaluate_once
@@ -28,7 +30,9 @@ from quayside.operators.sequences import with_neighbour
 from quayside.operators.validation import key_conflicts, load_checked
 from quayside.operators.versions import (as_of, compact, latest_per_key, stamp_version,
                                          version_changes)
+from quayside.plans.topics import stream_text
 from quayside.session import read_table, work_folder
+from quayside.sources.files import path_exists
 from quayside.sources.tables import scan_table, write_once
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
                                      read_topic_stream)
@@ -127,7 +131,6 @@ def load_source(extract: DataFrame, folder: str) -> tuple[str, str]:
 
 
 def _read_part(spark: SparkSession, path: str, columns, schema: str) -> DataFrame:
-    from quayside.sources.files import path_exists
     if path_exists(spark, path):
         return spark.read.parquet(path).select(*columns)
     return spark.createDataFrame([], schema)
@@ -205,7 +208,6 @@ def customer_rows_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_snapshot(spark: SparkSession, source_path: str, topic: Topic,
                      at: datetime | None = None) -> int:
     """Publish every row of the source table as one JSON message."""
-    from quayside.sources.files import path_exists
     if path_exists(spark, source_path):
         source = spark.read.parquet(source_path).select(*FIELDS)
     else:
@@ -248,16 +250,7 @@ def run_ingest(spark: SparkSession, topic: Topic, store: str, checkpoint: str,
 
 def customer_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customers topic streamed into a text table, each message once."""
-    return _stream_text(spark, landed_topic(tables_dir), "customer-text")
-
-
-def _stream_text(spark: SparkSession, topic: Topic, label: str) -> DataFrame:
-    folder = work_folder(spark, label)
-    texts = message_text(read_topic_stream(spark, topic))
-    run_to_end(stream_to_table(texts, f"{folder}/table", f"{folder}/checkpoint"))
-    return read_sink(spark, f"{folder}/table",
-                     "topic string, partition int, offset bigint, timestamp timestamp, text string"
-                     ).drop("batch_id")
+    return stream_text(spark, landed_topic(tables_dir), "customer-text")
 
 
 def customer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,7 +367,6 @@ def refresh_income_by_age(spark: SparkSession, stored: DataFrame, log: DataFrame
                           log_path: str, version: int) -> DataFrame:
     """Append one refresh run to the versioned income log under a batch id
     above all logged ones, and return the current per-age state."""
-    from quayside.sources.files import path_exists
     tops = [log.agg(F.max("batch_id")).first()[0]]
     if path_exists(spark, log_path):
         tops.append(spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0])
@@ -400,15 +392,13 @@ def income_by_age(spark: SparkSession, tables_dir: str, version: int = 174200000
 
 
 def refresh_periodically(spark: SparkSession, tables_dir: str, log_path: str, checkpoint: str,
-                         period: str = "60 seconds"):
+                         period: str = "60 seconds") -> StreamingQuery:
     """Refresh mean income per age on a fixed period, each run a new version.
 
     A processing-time trigger does the timing: every micro-batch of a rate
     source runs one refresh, versioned by the run's clock in epoch seconds,
     and the query's checkpoint records which runs completed.  Returns the
     running query; stop it to end the refreshes."""
-    import time
-
     def refresh(_: DataFrame, batch_id: int) -> None:
         stored = stored_customers(spark, landed_topic(tables_dir))
         log = read_table(spark, tables_dir, "income_versions")
@@ -480,7 +470,6 @@ def customer_feed(spark: SparkSession, tables_dir: str, version: int = 174200000
     accepted, _ = load_source(read_table(spark, tables_dir, "customer_extract"), f"{folder}/source")
     topic = Topic("customers", path=f"{folder}/topic")
     publish_snapshot(spark, accepted, topic)
-    from quayside.sources.files import path_exists
     store = f"{folder}/store"
     if path_exists(spark, topic.path):
         run_ingest(spark, topic, store, f"{folder}/checkpoint")

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.topics import POSITION, Topic, one_per_message, read_topic
+from quayside.functions.text import utf8_text
+from quayside.session import work_folder
+from quayside.sources.topics import (POSITION, Topic, one_per_message, read_topic,
+                                     read_topic_stream)
+from quayside.streaming.sinks import read_sink, run_to_end, stream_to_table
 
 
 def landed_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,6 +51,19 @@ def topic_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("null_value").cast("long")).alias("null_values"))
 
 
+def stream_text(spark: SparkSession, topic: Topic, label: str) -> DataFrame:
+    """Stream a topic into a table of message texts with their topic
+    position, each message once, and read the table back."""
+    folder = work_folder(spark, label)
+    texts = read_topic_stream(spark, topic).select(
+        "topic", "partition", "offset", "timestamp", utf8_text("value").alias("text"))
+    run_to_end(stream_to_table(texts, f"{folder}/table", f"{folder}/checkpoint"))
+    return read_sink(spark, f"{folder}/table",
+                     "topic string, partition int, offset bigint, timestamp timestamp, text string"
+                     ).drop("batch_id")
+
+
+
 # ------------------------------------------------------ reference SQL
 
 _LANDED_SQL = """

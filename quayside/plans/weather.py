@@ -23,7 +23,9 @@ from quayside.operators.aggregates import approx_distinct, approx_quantiles
 from quayside.operators.sequences import (block_of, number_rows, with_neighbour,
                                           with_running_max_before)
 from quayside.operators.versions import first_per_key, latest_per_key, stamp_ingest_time
+from quayside.plans.topics import stream_text
 from quayside.session import read_table, spread, work_folder
+from quayside.sources.files import path_exists
 from quayside.sources.polling import PollDataSource, fetch_per_key, write_poll_keys
 from quayside.sources.tables import (export_json_arrays, export_jsonl, footer_bounds,
                                      read_json_arrays, scan_table, write_by_date, write_once)
@@ -83,8 +85,7 @@ def weather_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather topic streamed into a text table, each message once."""
-    from quayside.plans.customers import _stream_text
-    return _stream_text(spark, landed_topic(tables_dir), "weather-text")
+    return stream_text(spark, landed_topic(tables_dir), "weather-text")
 
 
 def max_store_id(store: DataFrame) -> int:
@@ -338,7 +339,6 @@ def poll_publish(spark: SparkSession, replies: DataFrame, topic: Topic, folder:
                          F.when(ok, "published").otherwise("rejected").alias("outcome"))
     staging = f"{folder}/replies"
     staged.write.partitionBy("outcome").parquet(staging)
-    from quayside.sources.files import path_exists
     if path_exists(spark, f"{staging}/outcome=published"):
         published = spark.read.parquet(f"{staging}/outcome=published")
         publish(published, topic, value="value")
@@ -351,7 +351,6 @@ def weather_poll_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_folder(spark, "weather-publish")
     replies = read_table(spark, tables_dir, "weather_responses")
     staging = poll_publish(spark, replies, Topic("weather", path=f"{folder}/topic"), folder)
-    from quayside.sources.files import path_exists
     if not path_exists(spark, f"{staging}/outcome=published"):
         return spark.createDataFrame(
             [], "fetch_id bigint, city string, temperature double, condition string, value binary")
@@ -376,7 +375,6 @@ def poll_stream(spark: SparkSession, keys: DataFrame, folder: str, fetch_factory
     checkpoint makes a restart resume at the first uncommitted round."""
     spark.dataSource.register(PollDataSource)
     keys_path = f"{folder}/keys"
-    from quayside.sources.files import path_exists
     if not path_exists(spark, keys_path):
         write_poll_keys(keys, keys_path, "city_id", "name", shards)
     reader = (spark.readStream.format("key_poll").option("keys_path", keys_path)
@@ -529,7 +527,6 @@ def weather_feed(spark: SparkSession, tables_dir: str, rows_per_file: int = 100_
     topic = Topic("weather", path=f"{folder}/topic")
     poll_publish(spark, read_table(spark, tables_dir, "weather_responses"), topic, folder)
     base = store_table(spark, tables_dir)
-    from quayside.sources.files import path_exists
     if path_exists(spark, topic.path):
         run_weather_ingest(spark, topic, base, f"{folder}/ingest",
                            base_max=stored_max_id(spark, tables_dir))

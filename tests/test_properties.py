@@ -1,4 +1,4 @@
-"""Generated inputs against plain-Python references: the capture rule
+"""Generated inputs against plain-Python versions: the capture rule
 against Python's regex search, and the JSON validation against the
 standard library parser."""
 
@@ -23,7 +23,7 @@ pieces = st.one_of(
 texts = st.lists(pieces, max_size=12).map("".join)
 
 
-def reference_capture(text, key):
+def python_capture(text, key):
     m = re.search('"' + re.escape(key) + r'":[ \t\n\r\f\v]*([0-9.]+)', text)
     return m.group(1) if m else ""
 
@@ -33,7 +33,7 @@ def reference_capture(text, key):
 def test_capture_matches_python_regex(spark, batch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
     got = [r.c for r in df.select("i", capture_number(F.col("t"), "age").alias("c")).orderBy("i").collect()]
-    assert got == [reference_capture(t, "age") for t in batch]
+    assert got == [python_capture(t, "age") for t in batch]
 
 
 scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
@@ -51,7 +51,7 @@ def messages():
                      st.sampled_from(["", "", "", "}", " x", "{}"]))
 
 
-def reference_reason(text):
+def python_reason(text):
     if text.strip(" \t\n\r") == "":
         return "empty"
     try:
@@ -76,7 +76,7 @@ def test_decode_matches_python_json(spark, batch):
     fields = {"city": "string", "temperature": "number", "condition": "string"}
     rows = decode_json(df, "text", fields, keep=("i",)).orderBy("i").collect()
     for row, text in zip(rows, batch):
-        assert row.reason == reference_reason(text), text
+        assert row.reason == python_reason(text), text
         if row.reason is None:
             v = json.loads(text)
             assert row.city == v["city"] and row.condition == v["condition"]
