@@ -117,7 +117,8 @@ def stored_customers(spark: SparkSession, topic: Topic) -> DataFrame:
 RANGES = {"age": BYTE_RANGE, "membership_years": BYTE_RANGE}
 
 
-def load_source(extract: DataFrame, folder: str) -> tuple[str, str]:
+def load_source(extract: DataFrame, folder: str,
+                max_records_per_file: int = 5_000_000) -> tuple[str, str]:
     """Validate delivered rows and write, in one pass, the keyed source
     table (accepted rows, files clustered by number) and the quarantine
     (rejected rows with their reason).  Returns both paths."""
@@ -126,7 +127,8 @@ def load_source(extract: DataFrame, folder: str) -> tuple[str, str]:
     (checked.withColumn("outcome", outcome)
      .repartitionByRange("number")
      .sortWithinPartitions("outcome", "number")
-     .write.partitionBy("outcome").parquet(folder))
+     .write.option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy("outcome").parquet(folder))
     return f"{folder}/outcome=accepted", f"{folder}/outcome=rejected"
 
 
