@@ -48,7 +48,8 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
     """Read a whole table, optionally as ``splits`` key ranges read in parallel.
 
     ``source`` is a file path, or a table name when ``jdbc_properties``
-    holds at least a ``url``.  The bounds come from one MIN/MAX aggregate.
+    holds at least a ``url``.  The bounds come from a MIN/MAX query run by
+    the database, or from Parquet footers.
     For JDBC each range is one partition of the database read.  For files
     each range is a scan whose predicate is pushed into the Parquet reader,
     so on a table written by ``write_clustered`` a split only opens the row
@@ -62,7 +63,12 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
         base = spark.read.format(fmt).load(source)
     if not split_column or splits <= 1:
         return base
-    if jdbc_properties is None and fmt == "parquet":
+    if jdbc_properties is not None:
+        # The database computes the bounds; only one row comes back.
+        bounds = spark.read.jdbc(
+            url, f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {source}) b",
+            properties=props).first()
+    elif fmt == "parquet":
         bounds = footer_bounds(spark, source, split_column)
     else:
         bounds = base.agg(F.min(split_column).alias("lo"), F.max(split_column).alias("hi")).first()
