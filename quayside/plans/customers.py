@@ -31,13 +31,13 @@ from quayside.operators.validation import key_conflicts, load_checked
 from quayside.operators.versions import (as_of, compact, latest_per_key, stamp_version,
                                          version_changes)
 from quayside.plans.topics import stream_text
-from quayside.session import read_table, work_folder
+from quayside.session import read_table, spread, work_folder
 from quayside.sources.files import path_exists
 from quayside.sources.tables import scan_table, write_once
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
                                      read_topic_stream)
-from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink,
-                                      run_to_end, stream_to_table)
+from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink, run_to_end,
+                                      unseen_messages)
 
 # Message keys, in publishing order, and the stored column each becomes.
 FIELDS = ["number", "age", "income", "spending_score", "membership_years",
@@ -244,10 +244,21 @@ def customer_publish_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ingest(spark: SparkSession, topic: Topic, store: str, checkpoint: str,
                max_files_per_trigger: int | None = None, timeout_s: float = 1800) -> None:
-    """Stream the topic into the stored customer table until caught up."""
-    stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
-    typed = typed_messages(stream, keep=())
-    run_to_end(stream_to_table(typed, store, checkpoint), timeout_s)
+    """Stream the topic into the stored customer table until caught up.
+
+    The ingest keeps no streaming state: each micro-batch types its
+    messages, drops copies within the batch and positions that earlier
+    batches stored (see ``unseen_messages``), and writes its rows sorted by
+    position, with the position kept beside the seven stored columns."""
+    stream = read_topic_stream(spark, topic, dedupe="none",
+                               max_files_per_trigger=max_files_per_trigger)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        typed = one_per_message(typed_messages(spread(batch), keep=POSITION)).drop("topic")
+        fresh = unseen_messages(typed, batch_id, [store])
+        write_once(fresh.sortWithinPartitions("partition", "offset"), batch_folder(store, batch_id))
+
+    run_to_end(foreach_batch(stream, checkpoint, ingest), timeout_s)
 
 
 def customer_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:

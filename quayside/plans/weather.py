@@ -31,7 +31,8 @@ from quayside.sources.tables import (export_json_arrays, export_jsonl, footer_bo
                                      read_json_arrays, scan_table, write_by_date, write_once)
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
                                      read_topic_stream)
-from quayside.streaming.sinks import batch_folder, foreach_batch, read_sink, run_to_end
+from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink, run_to_end,
+                                      unseen_messages)
 
 MESSAGE_FIELDS = {"city": "string", "temperature": "number", "condition": "string"}
 REPLY_PATHS = {"temperature": ("$.main.temp", "number"),
@@ -126,17 +127,22 @@ def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
     ids continuing after the highest id of the base store and of earlier
     batches, the batch's ingest clock, and are appended to ``store``.  A
     one-row-per-batch ledger records each batch's last id, so a replayed
-    batch recomputes the same ids from the same ledger.  The decoded batch
+    batch recomputes the same ids from the same ledger.  No streaming state
+    is kept: copies within a batch are dropped after decoding, and positions
+    stored by earlier batches through ``unseen_messages``.  The decoded batch
     is cached once for the two writes."""
     if base_max is None:
         base_max = max_store_id(base_store)
     ledger = f"{folder}/ledger"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
+        decoded = unseen_messages(
+            one_per_message(decode_messages(spread(batch))).drop("topic"), batch_id,
+            [f"{folder}/store", f"{folder}/quarantine"]).persist()
         try:
             write_once(decoded.where(F.col("reason").isNotNull())
-                       .select("partition", "offset", "timestamp", "text", "reason"),
+                       .select("partition", "offset", "timestamp", "text", "reason")
+                       .sortWithinPartitions("partition", "offset"),
                        batch_folder(f"{folder}/quarantine", batch_id))
             earlier = read_sink(spark, ledger, "last_id bigint") \
                 .where(F.col("batch_id") < batch_id).agg(F.max("last_id")).first()[0]
@@ -145,7 +151,8 @@ def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
             rows = stamp_ingest_time(assign_ids(valid, after), datetime.now(timezone.utc)) \
                 .select(*STORE_COLUMNS, "partition", "offset")
             stored = Observation(f"ingest_{batch_id}_{uuid.uuid4().hex[:8]}")
-            write_once(rows.observe(stored, F.count(F.lit(1)).alias("n")),
+            write_once(rows.observe(stored, F.count(F.lit(1)).alias("n"))
+                       .sortWithinPartitions("partition", "offset"),
                        batch_folder(f"{folder}/store", batch_id))
             try:
                 n = int(stored.get["n"])
@@ -156,8 +163,9 @@ def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
         finally:
             decoded.unpersist()
 
-    stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(foreach_batch(stream, f"{folder}/checkpoint", ingest, cache=False), timeout_s)
+    stream = read_topic_stream(spark, topic, dedupe="none",
+                               max_files_per_trigger=max_files_per_trigger)
+    run_to_end(foreach_batch(stream, f"{folder}/checkpoint", ingest), timeout_s)
 
 
 def ingested_store(spark: SparkSession, base_store: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.sources.files import path_exists
@@ -88,3 +89,32 @@ def read_sink(spark: SparkSession, table: str, schema: str | None = None) -> Dat
     if schema is None:
         raise FileNotFoundError(table)
     return spark.createDataFrame([], f"{schema}, batch_id int")
+
+
+def unseen_messages(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
+    """Rows of a micro-batch whose (partition, offset) no earlier batch of
+    ``tables`` holds, for sinks that store each message position once.
+
+    Only stored rows inside this batch's offset range of each partition are
+    read (at most one range per topic partition is collected), and the sinks
+    write their files sorted by (partition, offset), so Parquet statistics
+    skip the rest of the table.  Batches from ``batch_id`` on are ignored, so
+    a replayed batch does not see its own earlier attempt.  Copies within the
+    batch must already be dropped (``one_per_message``).
+    """
+    spark = batch.sparkSession
+    ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"),
+                                             F.max("offset").alias("hi")).collect()
+    stored = [t for t in tables if path_exists(spark, t)]
+    if not ranges or not stored:
+        return batch
+    in_range = F.lit(False)
+    for r in ranges:
+        in_range = in_range | ((F.col("partition") == r["partition"])
+                               & F.col("offset").between(r["lo"], r["hi"]))
+    seen = None
+    for t in stored:
+        got = (spark.read.parquet(t).where((F.col("batch_id") < batch_id) & in_range)
+               .select("partition", "offset"))
+        seen = got if seen is None else seen.unionAll(got)
+    return batch.join(seen, ["partition", "offset"], "left_anti")

@@ -151,3 +151,19 @@ def test_periodic_refresh_appends_versioned_runs(spark, sf_dir):
     logged = spark.read.parquet(f"{sf_dir}/income_versions.parquet").agg(F.max("batch_id")).first()[0]
     assert len(batches) >= 2 and batches[0] == logged + 1
     assert batches == list(range(batches[0], batches[0] + len(batches)))
+
+
+def test_unseen_messages_drops_positions_of_earlier_batches(spark):
+    from quayside.streaming.sinks import batch_folder, unseen_messages
+    table = f"{work_folder(spark, 'test-unseen')}/t"
+    schema = "partition int, offset bigint, v string"
+    spark.createDataFrame([(0, 0, "a"), (0, 1, "b"), (1, 5, "c")], schema) \
+        .write.parquet(batch_folder(table, 0))
+    spark.createDataFrame([(0, 2, "d")], schema).write.parquet(batch_folder(table, 1))
+    batch = spark.createDataFrame([(0, 1, "b"), (0, 2, "d"), (0, 3, "e"), (1, 5, "c"), (2, 0, "f")],
+                                  schema)
+    # Batch 1 replayed: its own earlier output must not hide its rows.
+    got = sorted(tuple(r) for r in unseen_messages(batch, 1, [table]).collect())
+    assert got == [(0, 2, "d"), (0, 3, "e"), (2, 0, "f")]
+    got = sorted(tuple(r) for r in unseen_messages(batch, 2, [table]).collect())
+    assert got == [(0, 3, "e"), (2, 0, "f")]
