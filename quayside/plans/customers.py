@@ -321,15 +321,17 @@ def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     split of the messages leaves the same, and compacted into the
     current-state table that this job returns."""
     folder = work_folder(spark, "customer-current")
-    stream = read_topic_stream(spark, landed_topic(tables_dir))
-    typed = typed_messages(stream, keep=("partition", "offset", "timestamp")) \
-        .where(F.col("Number").isNotNull())
+    # A landed copy has the same position and values as its original, so it
+    # cannot change the latest row of a number: no de-duplication is needed.
+    stream = read_topic_stream(spark, landed_topic(tables_dir), dedupe="none")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["Number"], ["timestamp", "partition", "offset"])
+        typed = typed_messages(spread(batch), keep=("partition", "offset", "timestamp")) \
+            .where(F.col("Number").isNotNull())
+        latest = latest_per_key(typed, ["Number"], ["timestamp", "partition", "offset"])
         write_once(latest, batch_folder(f"{folder}/changes", batch_id))
 
-    run_to_end(foreach_batch(typed, f"{folder}/checkpoint", upsert))
+    run_to_end(foreach_batch(stream, f"{folder}/checkpoint", upsert))
     log = read_sink(spark, f"{folder}/changes",
                     f"Number bigint, timestamp timestamp, partition int, offset bigint, "
                     f"{STORED_SCHEMA.split(', ', 1)[1]}")
