@@ -71,8 +71,9 @@ def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     group does.  A scan that already yields enough tasks is left alone, so
     on large inputs this adds no shuffle.  Deciding needs only the physical
     plan; nothing is executed."""
-    spark = df.sparkSession
-    target = min_tasks or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
         return df
-    return df.repartition(target)
+    return df if tasks >= target else df.repartition(target)
