@@ -5,6 +5,7 @@ code generation and never start a Python worker."""
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +73,12 @@ def _in_first(path: str) -> str:
 
 
 def _key_path(key: str) -> str:
-    return "$[0][" + json.dumps(key).replace("'", "\\'").replace('"', "'", 1)[:-1] + "']"
+    """Path of an object key of the wrapped text's value."""
+    if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", key):
+        return f"$[0].{key}"
+    if "'" in key:
+        raise ValueError(f"key {key!r} cannot be addressed in a JSON path")
+    return f"$[0]['{key}']"
 
 
 def parse_single_json(text: Column) -> Column:
