@@ -19,6 +19,14 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def conform_schema(df: DataFrame, mapping: dict[str, tuple[str, str]]) -> DataFrame:
+    """Select, rename and cast in one projection: ``mapping`` maps each
+    output name to (input column, SQL type).  Casts never raise, whatever
+    the session's cast setting: a value that does not fit becomes NULL."""
+    return df.select(*[F.col(src).try_cast(dtype).alias(name)
+                       for name, (src, dtype) in mapping.items()])
+
+
 def grouped_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """Unrounded mean of ``value`` per key as a double, NULL values skipped.
 

@@ -24,7 +24,7 @@ from quayside.functions.capture import capture_number, pack_fields, unpack_field
 from quayside.functions.json_codec import encode_json, evaluate_once
 from quayside.functions.text import utf8_text
 from quayside.functions.casting import float_from_capture, in_range, integer_from_capture
-from quayside.operators.aggregates import (approx_distinct, approx_quantiles,
+from quayside.operators.aggregates import (approx_distinct, approx_quantiles, conform_schema,
                                            drop_incomplete, grouped_mean)
 from quayside.operators.sequences import with_neighbour
 from quayside.operators.validation import key_conflicts, load_checked
@@ -374,8 +374,8 @@ def income_by_age_run(stored: DataFrame, version: int) -> DataFrame:
     run's version."""
     rows = drop_incomplete(stored, ["Age", "Income"])
     means = grouped_mean(rows, ["Age"], "Income", "AverageIncome")
-    return stamp_version(means.select(F.col("Age").cast("int").alias("Age"), "AverageIncome"),
-                         version)
+    typed = conform_schema(means, {"Age": ("Age", "int"), "AverageIncome": ("AverageIncome", "double")})
+    return stamp_version(typed, version)
 
 
 def refresh_income_by_age(spark: SparkSession, stored: DataFrame, log: DataFrame,
