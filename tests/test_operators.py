@@ -108,3 +108,11 @@ def test_latest_per_key_ties_and_vanished_keys(spark):
 def test_latest_keeps_null_fields(spark):
     df = spark.createDataFrame([(1, 5.0, 1), (1, None, 2)], "k int, x double, t int")
     assert latest_per_key(df, ["k"], ["t"]).first().x is None
+
+
+def test_conform_schema_renames_and_casts_without_raising(spark):
+    from quayside.operators.aggregates import conform_schema
+    df = spark.createDataFrame([("41", "1.5"), ("x", "2e3"), (None, "")], "a string, b string")
+    out = conform_schema(df, {"Age": ("a", "int"), "Income": ("b", "double")})
+    assert out.columns == ["Age", "Income"]
+    assert [tuple(r) for r in out.collect()] == [(41, 1.5), (None, 2000.0), (None, None)]
