@@ -36,8 +36,8 @@ from quayside.sources.files import path_exists
 from quayside.sources.tables import scan_table, write_once
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
                                      read_topic_stream)
-from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink, run_to_end,
-                                      unseen_messages)
+from quayside.streaming.landing import land_messages, stream_landed
+from quayside.streaming.sinks import batch_folder, foreach_batch, read_sink, run_to_end
 
 # Message keys, in publishing order, and the stored column each becomes.
 FIELDS = ["number", "age", "income", "spending_score", "membership_years",
@@ -246,19 +246,13 @@ def run_ingest(spark: SparkSession, topic: Topic, store: str, checkpoint: str,
                max_files_per_trigger: int | None = None, timeout_s: float = 1800) -> None:
     """Stream the topic into the stored customer table until caught up.
 
-    The ingest keeps no streaming state: each micro-batch types its
-    messages, drops copies within the batch and positions that earlier
-    batches stored (see ``unseen_messages``), and writes its rows sorted by
-    position, with the position kept beside the seven stored columns."""
-    stream = read_topic_stream(spark, topic, dedupe="none",
-                               max_files_per_trigger=max_files_per_trigger)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        typed = one_per_message(typed_messages(spread(batch), keep=POSITION)).drop("topic")
-        fresh = unseen_messages(typed, batch_id, [store])
-        write_once(fresh.sortWithinPartitions("partition", "offset"), batch_folder(store, batch_id))
-
-    run_to_end(foreach_batch(stream, checkpoint, ingest), timeout_s)
+    The ingest keeps no streaming state (see ``land_messages``): each
+    micro-batch types its messages and stores those whose position no
+    earlier batch stored, keeping the position beside the seven stored
+    columns."""
+    land_messages(spark, topic, store, checkpoint,
+                  lambda batch: typed_messages(batch, keep=POSITION),
+                  max_files_per_trigger=max_files_per_trigger, timeout_s=timeout_s)
 
 
 def customer_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,15 +438,19 @@ def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14)
                        (F.lit(start) + (F.col("run") + 1) * 86400).cast("long").alias("UpdateVersion"))
 
 
-def income_by_age_stream(spark: SparkSession, tables_dir: str, base_version: int = 1742000000) -> DataFrame:
+def income_by_age_stream(spark: SparkSession, tables_dir: str,
+                         base_version: int = 1742000000) -> DataFrame:
     """Mean income per age maintained by a streaming aggregate.
 
-    The per-age sum and count live in the query's state store; after each
+    The topic is first landed into the stored customer table (each message
+    once, no state); the stored table is then streamed into the aggregate,
+    whose state store keeps one sum and count per age.  After each
     micro-batch the changed ages are appended to the version log with
     version ``base_version + batch_id``, so later batches never tie."""
     folder = work_folder(spark, "income-stream")
-    typed = typed_messages(read_topic_stream(spark, landed_topic(tables_dir)), keep=())
-    sums = (drop_incomplete(typed, ["Age", "Income"])
+    run_ingest(spark, landed_topic(tables_dir), f"{folder}/store", f"{folder}/ingest-checkpoint")
+    stored = stream_landed(spark, f"{folder}/store", "partition int, offset bigint, " + STORED_SCHEMA)
+    sums = (drop_incomplete(stored, ["Age", "Income"])
             .groupBy(F.col("Age").cast("int").alias("Age"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("Income").alias("income_sum")))
 

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import utf8_text
-from quayside.session import spread, work_folder
-from quayside.sources.tables import write_once
-from quayside.sources.topics import (POSITION, Topic, one_per_message, read_topic,
-                                     read_topic_stream)
-from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink, run_to_end,
-                                      unseen_messages)
+from quayside.session import work_folder
+from quayside.sources.topics import POSITION, Topic, one_per_message, read_topic
+from quayside.streaming.landing import land_messages
+from quayside.streaming.sinks import read_sink
 
 
 def landed_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,24 +53,16 @@ def topic_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, topic: Topic, label: str) -> DataFrame:
     """Stream a topic into a table of message texts with their topic
-    position, each message once, and read the table back.
-
-    No streaming state is kept: each micro-batch drops its own copies and
-    the positions earlier batches stored (see ``unseen_messages``)."""
+    position, each message once and without streaming state (see
+    ``land_messages``), and read the table back."""
     folder = work_folder(spark, label)
     table = f"{folder}/table"
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        texts = one_per_message(spread(batch).select(
-            *POSITION, "timestamp", utf8_text("value").alias("text")))
-        fresh = unseen_messages(texts, batch_id, [table])
-        write_once(fresh.sortWithinPartitions("partition", "offset"), batch_folder(table, batch_id))
-
-    stream = read_topic_stream(spark, topic, dedupe="none")
-    run_to_end(foreach_batch(stream, f"{folder}/checkpoint", land))
-    return read_sink(spark, table,
-                     "topic string, partition int, offset bigint, timestamp timestamp, text string"
-                     ).drop("batch_id")
+    land_messages(spark, topic, table, f"{folder}/checkpoint",
+                  lambda batch: batch.select(*POSITION, "timestamp",
+                                             utf8_text("value").alias("text")))
+    texts = read_sink(spark, table,
+                      "partition int, offset bigint, timestamp timestamp, text string")
+    return texts.select(F.lit(topic.name).alias("topic"), "partition", "offset", "timestamp", "text")
 
 
 # ------------------------------------------------------ reference SQL

@@ -31,6 +31,7 @@ from quayside.sources.tables import (export_json_arrays, export_jsonl, footer_bo
                                      read_json_arrays, scan_table, write_by_date, write_once)
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
                                      read_topic_stream)
+from quayside.streaming.landing import land_messages, stream_landed
 from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink, run_to_end,
                                       unseen_messages)
 
@@ -197,16 +198,35 @@ def weather_late_messages(spark: SparkSession, tables_dir: str, lag_s: int = 60)
 
 # --------------------------------------------------------- streaming
 
-def _valid_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = decode_messages(read_topic_stream(spark, landed_topic(tables_dir)))
-    return decoded.where(F.col("reason").isNull() & F.col("city").isNotNull())
+VALID_SCHEMA = ("partition int, offset bigint, timestamp timestamp, city string, "
+                "temperature double, condition string")
 
 
-def _maintained(spark: SparkSession, aggregated: DataFrame, keys, label: str,
+def land_valid_messages(spark: SparkSession, topic: Topic, folder: str) -> str:
+    """Land the valid decoded messages of a topic into ``folder/valid``,
+    each message once and without streaming state; returns the table."""
+    table = f"{folder}/valid"
+
+    def valid(batch: DataFrame) -> DataFrame:
+        decoded = decode_messages(batch)
+        return decoded.where(F.col("reason").isNull()).select(
+            *POSITION, "timestamp", "city", "temperature", "condition")
+
+    land_messages(spark, topic, table, f"{folder}/landing-checkpoint", valid)
+    return table
+
+
+def _valid_stream(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Valid messages with a city as a stream over their landed table, so
+    the aggregates downstream keep state per group only."""
+    table = land_valid_messages(spark, landed_topic(tables_dir), folder)
+    return stream_landed(spark, table, VALID_SCHEMA).where(F.col("city").isNotNull())
+
+
+def _maintained(spark: SparkSession, aggregated: DataFrame, keys, folder: str,
                 schema: str) -> DataFrame:
     """Run an update-mode streaming aggregate whose changed groups each
     micro-batch appends to a log; return the latest row per group."""
-    folder = work_folder(spark, label)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, batch_folder(f"{folder}/log", batch_id))
@@ -218,12 +238,14 @@ def _maintained(spark: SparkSession, aggregated: DataFrame, keys, label: str,
 
 def weather_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly temperature per city, kept in streaming state without a
-    watermark, so a late message still updates its own hour."""
-    valid = _valid_stream(spark, tables_dir).where(F.col("temperature").isNotNull())
+    watermark, so a late message still updates its own hour.  Messages are
+    landed once first, so the state holds one row per city and hour."""
+    folder = work_folder(spark, "weather-hourly")
+    valid = _valid_stream(spark, tables_dir, folder).where(F.col("temperature").isNotNull())
     hourly = valid.groupBy("city", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temp_sum"),
         F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"))
-    cur = _maintained(spark, hourly, ["city", "hour"], "weather-hourly",
+    cur = _maintained(spark, hourly, ["city", "hour"], folder,
                       "city string, hour timestamp, readings bigint, temp_sum double, "
                       "min_temp double, max_temp double")
     return cur.select("city", "hour", "readings", (F.col("temp_sum") / F.col("readings")).alias("mean_temp"),
@@ -233,11 +255,12 @@ def weather_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_city_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-city counts, mean temperature and last producer time, kept in streaming
     state."""
-    valid = _valid_stream(spark, tables_dir)
+    folder = work_folder(spark, "weather-city-stream")
+    valid = _valid_stream(spark, tables_dir, folder)
     stats = valid.groupBy("city").agg(
         F.count(F.lit(1)).alias("readings"), F.count("temperature").alias("temps"),
         F.sum("temperature").alias("temp_sum"), F.max("timestamp").alias("last_time"))
-    cur = _maintained(spark, stats, ["city"], "weather-city-stream",
+    cur = _maintained(spark, stats, ["city"], folder,
                       "city string, readings bigint, temps bigint, temp_sum double, last_time timestamp")
     return cur.select("city", "readings", "temps",
                       (F.col("temp_sum") / F.col("temps")).alias("mean_temp"), "last_time")
@@ -250,10 +273,8 @@ def weather_hourly_watermarked(spark: SparkSession, tables_dir: str,
     end; later messages for a closed hour are dropped.  State stays bounded
     by the open hours."""
     folder = work_folder(spark, "weather-hourly-final")
-    msgs = read_topic_stream(spark, landed_topic(tables_dir), dedupe="watermark",
-                             horizon=lateness)
-    valid = decode_messages(msgs).where(F.col("reason").isNull() & F.col("city").isNotNull()
-                                        & F.col("temperature").isNotNull())
+    valid = (_valid_stream(spark, tables_dir, folder).where(F.col("temperature").isNotNull())
+             .withWatermark("timestamp", lateness))
     hourly = valid.groupBy("city", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("mean_temp"),
         F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"))
