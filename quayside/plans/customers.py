@@ -438,17 +438,18 @@ def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14)
                        (F.lit(start) + (F.col("run") + 1) * 86400).cast("long").alias("UpdateVersion"))
 
 
-def income_by_age_stream(spark: SparkSession, tables_dir: str,
-                         base_version: int = 1742000000) -> DataFrame:
-    """Mean income per age maintained by a streaming aggregate.
+def maintain_income_by_age(spark: SparkSession, topic: Topic, folder: str,
+                           base_version: int = 1742000000) -> DataFrame:
+    """Bring the streaming mean income per age up to date with ``topic``.
 
     The topic is first landed into the stored customer table (each message
     once, no state); the stored table is then streamed into the aggregate,
     whose state store keeps one sum and count per age.  After each
     micro-batch the changed ages are appended to the version log with
-    version ``base_version + batch_id``, so later batches never tie."""
-    folder = work_folder(spark, "income-stream")
-    run_ingest(spark, landed_topic(tables_dir), f"{folder}/store", f"{folder}/ingest-checkpoint")
+    version ``base_version + batch_id``, so later batches never tie.  Calling
+    it again with the same ``folder`` resumes both streams from their
+    checkpoints.  Returns the current state read from the log."""
+    run_ingest(spark, topic, f"{folder}/store", f"{folder}/ingest-checkpoint")
     stored = stream_landed(spark, f"{folder}/store", "partition int, offset bigint, " + STORED_SCHEMA)
     sums = (drop_incomplete(stored, ["Age", "Income"])
             .groupBy(F.col("Age").cast("int").alias("Age"))
@@ -466,6 +467,14 @@ def income_by_age_stream(spark: SparkSession, tables_dir: str,
                           "UpdateVersion")
 
 
+def income_by_age_stream(spark: SparkSession, tables_dir: str,
+                         base_version: int = 1742000000) -> DataFrame:
+    """Mean income per age maintained incrementally from the customers
+    topic (see ``maintain_income_by_age``)."""
+    return maintain_income_by_age(spark, landed_topic(tables_dir),
+                                  work_folder(spark, "income-stream"), base_version)
+
+
 def income_quantiles_by_age_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact row count and approximate income quartiles per age over the stored customer rows."""
     rows = drop_incomplete(stored_customers(spark, landed_topic(tables_dir)), ["Age", "Income"])

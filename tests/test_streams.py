@@ -109,15 +109,24 @@ def test_weather_ingest_ids_continue_across_restarts(spark, sf_dir):
 def test_streaming_aggregate_equals_batch_after_restart(spark, sf_dir):
     topic = _topic(spark, "customers")
     msgs = _customer_messages(spark, sf_dir)
-    for part in _split(msgs, 3):
-        part.write.mode("append").parquet(topic.path)
-    stream_result = C.income_by_age_stream(spark, sf_dir)
-    batch = C.income_by_age_run(C.stored_customers(spark, C.landed_topic(sf_dir)), 0)
-    got = {r.Age: (r.rows, r.AverageIncome) for r in stream_result.collect()}
+    parts = _split(msgs, 3)
+    folder = work_folder(spark, "test-income-stream")
+    parts[0].write.parquet(topic.path)
+    first = {r.Age: r.UpdateVersion for r in C.maintain_income_by_age(spark, topic, folder).collect()}
+    parts[1].write.mode("append").parquet(topic.path)
+    _land_copy(spark, topic, parts[0].limit(30))
+    parts[2].write.mode("append").parquet(topic.path)
+    result = C.maintain_income_by_age(spark, topic, folder).collect()
+    batch = C.income_by_age_run(C.typed_messages(msgs.distinct(), keep=()), 0)
     want = {r.Age: r.AverageIncome for r in batch.collect()}
+    rows = dict(C.typed_messages(msgs.distinct(), keep=()).where("Age IS NOT NULL AND Income IS NOT NULL")
+                .groupBy(F.col("Age").cast("int")).count().collect())
+    got = {r.Age: (r.rows, r.AverageIncome, r.UpdateVersion) for r in result}
     assert set(got) == set(want)
-    for age, (_, mean) in got.items():
+    for age, (n, mean, version) in got.items():
+        assert n == rows[age]
         assert abs(mean - want[age]) <= 1e-9 * abs(want[age])
+        assert version >= first.get(age, version)
 
 
 def test_empty_source_publishes_nothing(spark):
