@@ -575,7 +575,7 @@ _DECODED_MESSAGES_SQL = f"""
 msg AS (SELECT DISTINCT * FROM weather_messages),
 txt AS (SELECT partition, "offset", "timestamp", decode(value) AS text FROM msg),
 js AS (SELECT *, CASE WHEN json_valid(text) THEN CAST(text AS JSON) END AS j FROM txt),
-judged AS (
+classified AS (
   SELECT *,
     CASE WHEN text IS NULL THEN 'null_value'
          WHEN regexp_full_match(text, '\\s*') THEN 'empty'
@@ -591,12 +591,12 @@ judged AS (
 valid AS (
   SELECT partition, "offset", "timestamp", j->>'$.city' AS city,
          CAST(j->>'$.temperature' AS DOUBLE) AS temperature, j->>'$.condition' AS condition
-  FROM judged WHERE reason IS NULL)"""
+  FROM classified WHERE reason IS NULL)"""
 
 VALID_WEATHER_MESSAGES_SQL = f"WITH {_DECODED_MESSAGES_SQL}\nSELECT * FROM valid"
 
 REJECTED_WEATHER_MESSAGES_SQL = f"""WITH {_DECODED_MESSAGES_SQL}
-SELECT partition, "offset", "timestamp", text, reason FROM judged WHERE reason IS NOT NULL"""
+SELECT partition, "offset", "timestamp", text, reason FROM classified WHERE reason IS NOT NULL"""
 
 WEATHER_IDS_SQL = f"""WITH {_DECODED_MESSAGES_SQL}
 SELECT (SELECT coalesce(max(id), 0) FROM weather_store)
