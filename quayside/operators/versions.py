@@ -33,7 +33,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Per key, the row with the greatest ``order`` tuple (compared left to
     right).  A partial then final aggregate: each task pre-reduces its own
-    rows, so a hot key costs no more than any other."""
+    rows, so a hot key costs no more than any other.  The struct-valued
+    buffer makes Spark run it as a sort-based aggregate (each task sorts its
+    rows by key, spilling as needed) rather than a hash aggregate."""
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*cols), F.struct(*order)).alias("__best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("__best")[c].alias(c) for c in cols])

@@ -81,3 +81,35 @@ def test_decode_matches_python_json(spark, batch):
             v = json.loads(text)
             assert row.city == v["city"] and row.condition == v["condition"]
             assert row.temperature == (None if v["temperature"] is None else float(v["temperature"]))
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 50)),
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows_strategy, st.integers(1, 40), st.booleans())
+def test_blocked_neighbours_match_brute_force(spark, raw, block, previous):
+    from quayside.operators.sequences import block_of, with_neighbour
+    rows = [(i * 3 + 1, k, v) for i, (k, v) in enumerate(raw)]
+    df = spark.createDataFrame(rows, "id bigint, k string, v int").repartition(3)
+    out = with_neighbour(df, ["k"], ["id"], block_of("id", block), ["v"], previous=previous, prefix="n_")
+    got = {r.id: (r.n_id, r.n_v) for r in out.collect()}
+    want = {}
+    for key in {r[1] for r in rows}:
+        seq = [r for r in rows if r[1] == key]
+        for pos, r in enumerate(seq):
+            j = pos - 1 if previous else pos + 1
+            want[r[0]] = (seq[j][0], seq[j][2]) if 0 <= j < len(seq) else (None, None)
+    assert got == want
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows_strategy, st.integers(1, 40), st.integers(0, 10**6))
+def test_blocked_numbering_matches_brute_force(spark, raw, block, start):
+    from quayside.operators.sequences import block_of, number_rows
+    rows = [(i * 7 + 2, k, v) for i, (k, v) in enumerate(raw)]
+    df = spark.createDataFrame(rows, "id bigint, k string, v int").repartition(4)
+    got = {r.id: r.n for r in number_rows(df, ["id"], block_of("id", block), start, "n").collect()}
+    assert got == {r[0]: start + 1 + pos for pos, r in enumerate(rows)}
