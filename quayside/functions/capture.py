@@ -30,9 +30,15 @@ def capture_number(text: Column, key: str) -> Column:
 
 def extract_numeric_fields(df: DataFrame, text_col: str, keys: Sequence[str],
                            keep: Sequence[str] = ()) -> DataFrame:
-    """One string column per key holding its capture (see ``capture_number``)."""
+    """One string column per key holding its capture (see ``capture_number``).
+
+    The captures are computed once per row, behind a one-row generator, so
+    that typing and filters downstream read plain columns instead of
+    repeating the pattern match."""
     text = F.col(text_col)
-    return df.select(*keep, *[capture_number(text, k).alias(k) for k in keys])
+    caught = df.select(*keep, text_col, F.inline(F.array(F.struct(
+        F.struct(*[capture_number(text, k).alias(k) for k in keys]).alias("__c")))))
+    return caught.select(*keep, *[F.col("__c")[k].alias(k) for k in keys])
 
 
 def pack_fields(columns: Sequence[str], sep: str = " ") -> Column:

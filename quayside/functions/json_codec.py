@@ -109,11 +109,6 @@ def _kind(variant: Column) -> Column:
     return F.schema_of_variant(variant)
 
 
-def is_json_object(value: Column) -> Column:
-    """Whether a VARIANT holds a JSON object."""
-    return F.coalesce(_kind(value).startswith("OBJECT<"), F.lit(False))
-
-
 _SPARK_TYPES = {"string": "string", "number": "double"}
 
 

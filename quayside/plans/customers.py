@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.capture import capture_number, pack_fields, unpack_fields
-from quayside.functions.json_codec import encode_json, evaluate_once
+from quayside.functions.capture import extract_numeric_fields, pack_fields, unpack_fields
+from quayside.functions.json_codec import encode_json
 from quayside.functions.text import utf8_text
 from quayside.functions.casting import float_from_capture, in_range, integer_from_capture
 from quayside.operators.aggregates import (approx_distinct, approx_quantiles, conform_schema,
@@ -68,12 +68,8 @@ def message_text(messages: DataFrame) -> DataFrame:
 
 
 def captures(texts: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """The seven captures of each message text, computed once per row (see
-    ``evaluate_once``) so that typing and filters read plain columns."""
-    text = F.col("text")
-    caught = evaluate_once(texts.select(*keep, "text"), "__c",
-                           F.struct(*[capture_number(text, k).alias(k) for k in FIELDS]))
-    return caught.select(*keep, *[F.col("__c")[k].alias(k) for k in FIELDS])
+    """The seven captures of each message text."""
+    return extract_numeric_fields(texts, "text", FIELDS, keep)
 
 
 def conform(captured: DataFrame, keep=("partition", "offset")) -> DataFrame:

@@ -33,7 +33,7 @@ from quayside.sources.topics import (POSITION, Topic, one_per_message, publish,
                                      read_topic_stream)
 from quayside.streaming.landing import land_messages, stream_landed
 from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink, run_to_end,
-                                      unseen_messages)
+                                      stream_to_table, unseen_messages)
 
 MESSAGE_FIELDS = {"city": "string", "temperature": "number", "condition": "string"}
 REPLY_PATHS = {"temperature": ("$.main.temp", "number"),
@@ -281,10 +281,7 @@ def weather_hourly_watermarked(spark: SparkSession, tables_dir: str,
     out = hourly.select("city", F.col("w.start").alias("hour"), "readings", "mean_temp",
                         "min_temp", "max_temp")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, batch_folder(f"{folder}/hours", batch_id))
-
-    run_to_end(foreach_batch(out, f"{folder}/checkpoint", append, output_mode="append"))
+    run_to_end(stream_to_table(out, f"{folder}/hours", f"{folder}/checkpoint"))
     return read_sink(spark, f"{folder}/hours",
                      "city string, hour timestamp, readings bigint, mean_temp double, "
                      "min_temp double, max_temp double").drop("batch_id")

@@ -118,3 +118,13 @@ def test_source_table_files_hold_disjoint_number_ranges(spark, sf_dir):
     assert in_range.count() == pq.read_table(
         [f for f in glob.glob(f"{accepted}/*.parquet")
          if pq.read_table(f).num_rows and pq.read_table(f).column("number")[0].as_py() == lo][0]).num_rows
+
+
+def test_append_table_accumulates_like_union_all(spark):
+    from quayside.sources.tables import append_table
+    path = f"{work_folder(spark, 'test-append')}/t"
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    append_table(rows, path)
+    append_table(rows, path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == \
+        [(1, "a"), (1, "a"), (2, None), (2, None)]
