@@ -137,9 +137,9 @@ def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
     ledger = f"{folder}/ledger"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        decoded = unseen_messages(
-            one_per_message(decode_messages(spread(batch))).drop("topic"), batch_id,
-            [f"{folder}/store", f"{folder}/quarantine"]).persist()
+        rows = one_per_message(decode_messages(spread(batch))).drop("topic").persist()
+        decoded = unseen_messages(rows, batch_id,
+                                  [f"{folder}/store", f"{folder}/quarantine"]).persist()
         try:
             write_once(decoded.where(F.col("reason").isNotNull())
                        .select("partition", "offset", "timestamp", "text", "reason")
@@ -163,6 +163,7 @@ def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
                        batch_folder(ledger, batch_id))
         finally:
             decoded.unpersist()
+            rows.unpersist()
 
     stream = read_topic_stream(spark, topic, dedupe="none",
                                max_files_per_trigger=max_files_per_trigger)
