@@ -176,3 +176,23 @@ def test_unseen_messages_drops_positions_of_earlier_batches(spark):
     assert got == [(0, 2, "d"), (0, 3, "e"), (2, 0, "f")]
     got = sorted(tuple(r) for r in unseen_messages(batch, 2, [table]).collect())
     assert got == [(0, 3, "e"), (2, 0, "f")]
+
+
+def test_stream_dedupe_modes_drop_landed_copies(spark, sf_dir):
+    from quayside.sources.topics import read_topic_stream
+    from quayside.streaming.sinks import foreach_batch, run_to_end, stream_to_table
+    topic = _topic(spark, "weather")
+    msgs = read_topic(spark, W.landed_topic(sf_dir))
+    first, second = _split(msgs, 2)
+    first.write.parquet(topic.path)
+    _land_copy(spark, topic, first.limit(25))
+    second.write.mode("append").parquet(topic.path)
+    distinct = msgs.select("partition", "offset").distinct().count()
+    for mode in ("state", "watermark"):
+        folder = work_folder(spark, f"test-dedupe-{mode}")
+        stream = read_topic_stream(spark, topic, dedupe=mode, horizon="30 days",
+                                   max_files_per_trigger=2)
+        run_to_end(stream_to_table(stream.select("partition", "offset"), f"{folder}/t", f"{folder}/ck"))
+        got = read_sink(spark, f"{folder}/t")
+        assert got.count() == distinct, mode
+        assert got.select("partition", "offset").distinct().count() == distinct, mode
