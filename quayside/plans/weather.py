@@ -217,10 +217,10 @@ def land_valid_messages(spark: SparkSession, topic: Topic, folder: str) -> str:
     return table
 
 
-def _valid_stream(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+def _valid_stream(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     """Valid messages with a city as a stream over their landed table, so
     the aggregates downstream keep state per group only."""
-    table = land_valid_messages(spark, landed_topic(tables_dir), folder)
+    table = land_valid_messages(spark, topic, folder)
     return stream_landed(spark, table, VALID_SCHEMA).where(F.col("city").isNotNull())
 
 
@@ -237,12 +237,14 @@ def _maintained(spark: SparkSession, aggregated: DataFrame, keys, folder: str,
     return latest_per_key(log, keys, ["batch_id"])
 
 
-def weather_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly temperature per city, kept in streaming state without a
-    watermark, so a late message still updates its own hour.  Messages are
-    landed once first, so the state holds one row per city and hour."""
-    folder = work_folder(spark, "weather-hourly")
-    valid = _valid_stream(spark, tables_dir, folder).where(F.col("temperature").isNotNull())
+def maintain_hourly_temperatures(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
+    """Bring the hourly temperature per city up to date with ``topic``.
+
+    Kept in streaming state without a watermark, so a late message still
+    updates its own hour.  Messages are landed once first, so the state
+    holds one row per city and hour.  Calling it again with the same
+    ``folder`` resumes from the checkpoints."""
+    valid = _valid_stream(spark, topic, folder).where(F.col("temperature").isNotNull())
     hourly = valid.groupBy("city", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temp_sum"),
         F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"))
@@ -253,11 +255,18 @@ def weather_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "min_temp", "max_temp")
 
 
+def weather_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean, minimum and maximum temperature per city over the
+    weather topic (see ``maintain_hourly_temperatures``)."""
+    return maintain_hourly_temperatures(spark, landed_topic(tables_dir),
+                                        work_folder(spark, "weather-hourly"))
+
+
 def weather_city_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-city counts, mean temperature and last producer time, kept in streaming
     state."""
     folder = work_folder(spark, "weather-city-stream")
-    valid = _valid_stream(spark, tables_dir, folder)
+    valid = _valid_stream(spark, landed_topic(tables_dir), folder)
     stats = valid.groupBy("city").agg(
         F.count(F.lit(1)).alias("readings"), F.count("temperature").alias("temps"),
         F.sum("temperature").alias("temp_sum"), F.max("timestamp").alias("last_time"))
@@ -274,7 +283,8 @@ def weather_hourly_watermarked(spark: SparkSession, tables_dir: str,
     end; later messages for a closed hour are dropped.  State stays bounded
     by the open hours."""
     folder = work_folder(spark, "weather-hourly-final")
-    valid = (_valid_stream(spark, tables_dir, folder).where(F.col("temperature").isNotNull())
+    valid = (_valid_stream(spark, landed_topic(tables_dir), folder)
+             .where(F.col("temperature").isNotNull())
              .withWatermark("timestamp", lateness))
     hourly = valid.groupBy("city", F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("mean_temp"),

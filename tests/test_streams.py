@@ -196,3 +196,26 @@ def test_stream_dedupe_modes_drop_landed_copies(spark, sf_dir):
         got = read_sink(spark, f"{folder}/t")
         assert got.count() == distinct, mode
         assert got.select("partition", "offset").distinct().count() == distinct, mode
+
+
+def test_hourly_aggregate_survives_restart(spark, sf_dir):
+    topic = _topic(spark, "weather")
+    msgs = read_topic(spark, W.landed_topic(sf_dir))
+    first, second = _split(msgs, 2)
+    folder = work_folder(spark, "test-hourly")
+    first.write.parquet(topic.path)
+    W.maintain_hourly_temperatures(spark, topic, folder).count()
+    _land_copy(spark, topic, first.limit(40))
+    second.write.mode("append").parquet(topic.path)
+    got = {(r.city, r.hour): (r.readings, r.mean_temp, r.min_temp, r.max_temp)
+           for r in W.maintain_hourly_temperatures(spark, topic, folder).collect()}
+    valid = W.decode_messages(msgs.distinct()).where(
+        "reason IS NULL AND city IS NOT NULL AND temperature IS NOT NULL")
+    want = {(r.city, r.hour): (r.n, r.m, r.lo, r.hi) for r in valid.groupBy(
+        "city", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("m"),
+        F.min("temperature").alias("lo"), F.max("temperature").alias("hi")).collect()}
+    assert set(got) == set(want)
+    for k, (n, m, lo, hi) in got.items():
+        wn, wm, wlo, whi = want[k]
+        assert (n, lo, hi) == (wn, wlo, whi) and abs(m - wm) <= 1e-9 * max(1.0, abs(wm))
