@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def stamp_version(df: DataFrame, version: int | Column, name: str = "UpdateVersion") -> DataFrame:
@@ -29,14 +30,30 @@ def stamp_ingest_time(df: DataFrame, at, name: str = "timestamp") -> DataFrame:
     return df.withColumn(name, F.lit(naive).cast("timestamp_ntz"))
 
 
+_FIXED = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+          T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _fixed_width(dtype: T.DataType) -> bool:
+    return isinstance(dtype, _FIXED) or (isinstance(dtype, T.DecimalType) and dtype.precision <= 18)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   columns: Sequence[str] | None = None) -> DataFrame:
+                   columns: Sequence[str] | None = None, unique_order: bool = False) -> DataFrame:
     """Per key, the row with the greatest ``order`` tuple (compared left to
     right).  A partial then final aggregate: each task pre-reduces its own
     rows, so a hot key costs no more than any other.  The struct-valued
     buffer makes Spark run it as a sort-based aggregate (each task sorts its
-    rows by key, spilling as needed) rather than a hash aggregate."""
+    rows by key, spilling as needed).  When ``unique_order`` promises that
+    the single order column never ties within a key and every column is
+    fixed-width, each column is taken by its own ``max_by`` instead, which
+    Spark runs as a hash aggregate."""
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if unique_order and len(order) == 1 and all(_fixed_width(types[c]) for c in [*cols, *order]):
+        (o,) = order
+        picks = [(F.max(o) if c == o else F.max_by(c, o)).alias(c) for c in cols]
+        return df.groupBy(*keys).agg(*picks).select(*keys, *cols)
     best = F.max_by(F.struct(*cols), F.struct(*order)).alias("__best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("__best")[c].alias(c) for c in cols])
 

@@ -458,7 +458,8 @@ def maintain_income_by_age(spark: SparkSession, topic: Topic, folder: str,
     run_to_end(foreach_batch(sums, f"{folder}/checkpoint", write_versions, output_mode="update"))
     log = read_sink(spark, f"{folder}/log",
                     "Age int, rows bigint, income_sum double, UpdateVersion bigint")
-    current = latest_per_key(log, ["Age"], ["UpdateVersion"])
+    # Each batch logs a changed age once under its own version.
+    current = latest_per_key(log, ["Age"], ["UpdateVersion"], unique_order=True)
     return current.select("Age", "rows", (F.col("income_sum") / F.col("rows")).alias("AverageIncome"),
                           "UpdateVersion")
 

@@ -234,7 +234,8 @@ def _maintained(spark: SparkSession, aggregated: DataFrame, keys, folder: str,
 
     run_to_end(foreach_batch(aggregated, f"{folder}/checkpoint", append, output_mode="update"))
     log = read_sink(spark, f"{folder}/log", schema)
-    return latest_per_key(log, keys, ["batch_id"])
+    # Each batch logs a changed group once, so batch ids never tie per group.
+    return latest_per_key(log, keys, ["batch_id"], unique_order=True)
 
 
 def maintain_hourly_temperatures(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:

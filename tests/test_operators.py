@@ -116,3 +116,12 @@ def test_conform_schema_renames_and_casts_without_raising(spark):
     out = conform_schema(df, {"Age": ("a", "int"), "Income": ("b", "double")})
     assert out.columns == ["Age", "Income"]
     assert [tuple(r) for r in out.collect()] == [(41, 1.5), (None, 2000.0), (None, None)]
+
+
+def test_latest_per_key_hash_path_matches_struct_path(spark):
+    rows = [(k % 5, float(i), i, None if i % 7 == 0 else i * 2) for i, k in enumerate(range(200))]
+    df = spark.createDataFrame(rows, "k int, x double, b bigint, y bigint")
+    fast = latest_per_key(df, ["k"], ["b"], unique_order=True)
+    slow = latest_per_key(df, ["k"], ["b"])
+    assert "SortAggregate" not in fast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
