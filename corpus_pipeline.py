@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import languages, packing, quality, spans
+from quayside.llm import languages, packing, quality, similarity, spans
 from quayside.session import read_table, work_folder
 
 
@@ -28,6 +28,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return _keep(docs, quality.judge_quality(docs, quality.trusted_documents(spark, sf_dir)).where("kept"))
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: that with the smallest id."""
+    return _keep(docs, similarity.link_similar_texts(docs).where("doc_id = component_id"))
+
+
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has."""
     clean = spans.remove_repeated_spans(docs).select("doc_id", "text")
@@ -46,6 +51,7 @@ def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 STAGES = [
     ("language ID", known_language),
     ("quality rules", good_quality),
+    ("n-gram Jaccard join", one_of_each_group),
     ("substring dedup", without_repeated_passages),
     ("best-fit packing", training_sequences),
 ]
