@@ -26,7 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from quayside.llm.batches import id_and_text, map_texts, text_slices
 from quayside.llm.components import connected_components
@@ -40,9 +40,7 @@ FREQUENT = 16
 # Frequent tokens sent to all tasks; beyond that, the threshold doubles until they fit.
 MAX_FREQUENT = 1 << 20
 
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BASE = 0x9E3779B97F4A7C15
-_BYTE = np.array([xxhash.xxh3_64_intdigest(bytes([b])) | 1 for b in range(256)], np.uint64)
+_FIRST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)  # masks for the first k bytes
 _PLACE = np.array([xxhash.xxh3_64_intdigest(f"place {k}") | 1 for k in range(SHINGLE)], np.uint64)
 
 
@@ -51,29 +49,35 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def _word_hashes(data: bytes) -> np.ndarray:
+    """Hash of each word, from all its bytes, eight at a time."""
+    a = np.frombuffer(data, np.uint8)
+    space = np.ones(len(a) + 2, bool)
+    np.logical_or(a == 32, a - np.uint8(9) < 5, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    length = ends - starts
+    eight = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    out = _mix((eight[starts] & _FIRST[np.minimum(length, 8)]) + length.astype(np.uint64) * _PLACE[0])
+    done, longer = 8, np.flatnonzero(length > 8)
+    while len(longer):
+        at = np.minimum(starts[longer] + done, ends[longer] - 8)
+        out[longer] = _mix(out[longer] * _PLACE[1] + eight[at])
+        done += 8
+        longer = longer[length[longer] > done]
+    return out
 
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles, A-Z in lower case.
     A text with fewer words is one shingle; one without words has none."""
-    data = (text or "").encode().lower()
-    a = np.frombuffer(data, np.uint8)
-    space = np.concatenate([[True], _SPACE[a], [True]])
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    # Polynomial hash of each word from running sums, shifted back to the text's start.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[a] * _powers(len(a), _BASE), dtype=np.uint64)])
-    words = _mix((sums[ends] - sums[starts]) * _powers(len(a), pow(_BASE, -1, 1 << 64))[starts]
-                 + (ends - starts).astype(np.uint64))
+    words = _word_hashes((text or "").encode().lower())
+    if not len(words):
+        return words
     size = min(SHINGLE, len(words))
     joined = sum(words[k:len(words) - size + 1 + k] * _PLACE[k] for k in range(size))
-    return np.unique(_mix(joined + np.uint64(size)))
+    ordered = np.sort(_mix(joined + np.uint64(size)))
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
 
 def set_key(tokens: np.ndarray) -> int:
@@ -216,79 +220,102 @@ def shared_entries(rows: DataFrame, classes: np.ndarray, levels: np.ndarray) ->
     return rows.sparkSession.read.parquet(path)
 
 
-def similar_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) whose sets link, by their whole sets.
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    path = work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    Sets are built again from the texts; a bitmap of the wanted keys, 2 MB at
-    most, keeps the others out of the join.
-    """
-    spark = pairs.sparkSession
-    path = work_folder(spark, "candidates")
-    pairs.write.parquet(path)
-    pairs = spark.read.parquet(path)
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("k")).select(
-        F.expr("CAST(k & 16777215 AS INT)").alias("slot")).distinct().toPandas()["slot"].to_numpy()
+
+def whole_sets(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All tokens of the sets in ``keys`` (key, tokens), built again from the
+    texts.  A bitmap of the wanted keys, 2 MB at most, leaves others out;
+    a few that share a bit may come along."""
+    slots = keys.select(F.expr("CAST(key & 16777215 AS INT)").alias("slot")).distinct().toPandas()["slot"].to_numpy()
     bitmap = np.zeros(1 << 24, bool)
     bitmap[slots] = True
-    wanted = spark.sparkContext.broadcast(np.packbits(bitmap))
+    wanted = rows.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
 
     def build(batches):
         chosen = np.unpackbits(wanted.value).view(bool)
+        found, sets = [], []
+
+        def flush():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.ListArray.from_arrays(
+                    np.cumsum([0] + [len(s) for s in sets]).astype(np.int32), np.concatenate(sets).view(np.int64))],
+                names=["key", "tokens"])
         for key, tokens in _new_sets(batches):
             if chosen[key & (1 << 24) - 1]:
-                yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([tokens.tobytes()])], names=["key", "tokens"])
+                found.append(key)
+                sets.append(tokens)
+                if len(found) == 512:
+                    yield flush()
+                    found, sets = [], []
+        if found:
+            yield flush()
 
-    sets = rows.select("text").mapInArrow(build, StructType(
-        [StructField("key", LongType()), StructField("tokens", BinaryType())])).dropDuplicates(["key"])
+    return rows.select("text").mapInArrow(build, "key long, tokens array<long>")
 
-    @F.pandas_udf("boolean")
-    def link(x: pd.Series, y: pd.Series) -> pd.Series:
-        def one(a, b):
-            both = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-            return 4 * both >= 3 * (len(a) // 8 + len(b) // 8 - both)
-        return pd.Series([one(a, b) for a, b in zip(x, y)], dtype=bool)
 
-    return (pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a").where(link("x", "y")).select("a", "b"))
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Size of the intersection for each pair (a, b, both, linked)."""
+    sets = sets.dropDuplicates(["key"])
+    return (pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
+            .withColumn("both", F.size(F.array_intersect("x", "y")))
+            .select("a", "b", "both", F.expr("4 * both >= 3 * (size(x) + size(y) - both)").alias("linked")))
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _pair(x: str, y: str) -> list:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
 def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFrame:
     """Component of each set that links to a different one (node, component)."""
     entries = shared_entries(rows, *frequent_tokens(rows, total, frequent))
     # Rare tokens that no other set has limit how large a partner can be.
-    alone = entries.groupBy("key").agg(F.first("n").alias("n"), F.first("n_rare").alias("n_rare"),
+    known = entries.groupBy("key").agg(F.first("n").alias("n"), F.first("n_rare").alias("n_rare"),
                                        F.sum(F.col("rare").cast("int")).alias("shared"))
-    limits = alone.select("key", (F.col("n_rare") - F.col("shared")).alias("alone"),
+    limits = known.select("key", "n_rare", (F.col("n_rare") - F.col("shared")).alias("alone"),
                           F.expr("7 * (n - n_rare + shared) DIV 3 - n").alias("most")).where("4 * most >= 3 * n")
     nodes = _stored(entries.select("entry", "key", "n").join(limits, "key"), "nodes")
+    sets = _stored(whole_sets(rows, nodes.select("key")), "sets")
 
-    typical = nodes.groupBy("entry").agg(F.min(F.struct("alone", "key", "n", "most")).alias("t"))
-    first = nodes.join(typical, "entry").where(
-        "key <> t.key AND n <= t.most AND t.n <= most AND 4 * n >= 3 * t.n AND 4 * t.n >= 3 * n").select(
-        F.least("key", "t.key").alias("a"), F.greatest("key", "t.key").alias("b")).distinct()
-    links = _stored(similar_pairs(first, rows), "links")
+    # First, each entry's sets are compared with its most typical one.
+    typical = _stored(nodes.groupBy("entry").agg(F.min(F.struct("n_rare", "alone", "key", "n", "most")).alias("t")).select(
+        "entry", F.col("t.key").alias("hub"), F.col("t.n").alias("hub_n"), F.col("t.most").alias("hub_most")), "typical")
+    near = nodes.join(typical, "entry").where(
+        "key <> hub AND n <= hub_most AND hub_n <= most AND 4 * n >= 3 * hub_n AND 4 * hub_n >= 3 * n")
+    first = _stored(compare(near.select(*_pair("key", "hub")).distinct(), sets), "compared")
+    links = first.where("linked").select("a", "b")
 
+    # Then only entries whose sets aren't connected yet are looked at.
     groups = connected_components(links).toDF("key", "component")
     placed = nodes.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     split = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    apart = _stored(placed.join(split.select("entry"), "entry", "left_semi"), "apart")
-    # Partners are looked up by narrow bands of size, from 3/4 of a set's own size to its limit.
+    # What two sets share lies in the typical set, or is neither there nor alone:
+    # within and outside bound these parts.
+    apart = placed.join(split.select("entry"), "entry", "left_semi").join(typical, "entry")
+    apart = apart.withColumns({"a": F.least("key", "hub"), "b": F.greatest("key", "hub")}).join(
+        first.select("a", "b", "both"), ["a", "b"], "left").withColumn(
+        "within", F.expr("CASE WHEN key = hub THEN n ELSE coalesce(both, least(n, hub_n)) END"))
+    apart = _stored(apart.select("hub", "key", "n", "most", "component", "within", F.expr(
+        "CASE WHEN key <> hub AND both IS NULL THEN n - alone ELSE greatest(n - within - alone, 0) END").alias("outside")).distinct(),
+        "apart")
+
+    # Sets that share an entry also share its typical set, which few entries differ in.
+    # Partners are looked up there by narrow bands of size, from 3/4 of a set's own size to its limit.
     def band(size):
         return F.floor(F.log(size) / math.log(1.02)).cast("int")
 
-    small = apart.select("entry", band(F.col("n")).alias("band"), *[F.col(c).alias(f"{c}_b") for c in (
-        "key", "n", "most", "component")])
+    small = apart.select("hub", band(F.col("n")).alias("band"), *[F.col(c).alias(f"{c}_b") for c in (
+        "key", "n", "most", "component", "within", "outside")])
     large = apart.withColumn("band", F.explode(F.sequence(
         band(F.ceil(F.col("n") * SIMILARITY)), band(F.least("n", "most")))))
-    rest = large.join(small, ["entry", "band"]).where(
+    rest = large.join(small, ["hub", "band"]).where(
         "component <> component_b AND n_b <= least(n, most) AND 4 * n_b >= 3 * n AND n <= most_b"
-        " AND (n_b < n OR key_b < key)").select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b"))
-    more = similar_pairs(rest.distinct().join(first, ["a", "b"], "left_anti"), rows)
+        " AND (n_b < n OR key_b < key)"
+        " AND 7 * (least(within, within_b) + least(outside, outside_b)) >= 3 * (n + n_b)")
+    more = compare(rest.select(*_pair("key", "key_b")).distinct(), sets).where("linked").select("a", "b")
     return connected_components(links.union(more))
 
 
