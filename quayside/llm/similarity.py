@@ -257,9 +257,13 @@ def whole_sets(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.select("text").mapInArrow(build, "key long, tokens array<long>")
 
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Size of the intersection for each pair (a, b, both, linked)."""
-    sets = sets.dropDuplicates(["key"])
+def compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Size of the intersection for each pair of sets (a, b, both, linked)."""
+    pairs = _stored(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs.select("a", "b", F.lit(0).alias("both"), F.lit(False).alias("linked"))
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    sets = _stored(whole_sets(rows, keys).dropDuplicates(["key"]), "sets")
     return (pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
             .withColumn("both", F.size(F.array_intersect("x", "y")))
             .select("a", "b", "both", F.expr("4 * both >= 3 * (size(x) + size(y) - both)").alias("linked")))
@@ -278,14 +282,13 @@ def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFram
     limits = known.select("key", "n_rare", (F.col("n_rare") - F.col("shared")).alias("alone"),
                           F.expr("7 * (n - n_rare + shared) DIV 3 - n").alias("most")).where("4 * most >= 3 * n")
     nodes = _stored(entries.select("entry", "key", "n").join(limits, "key"), "nodes")
-    sets = _stored(whole_sets(rows, nodes.select("key")), "sets")
 
     # First, each entry's sets are compared with its most typical one.
     typical = _stored(nodes.groupBy("entry").agg(F.min(F.struct("n_rare", "alone", "key", "n", "most")).alias("t")).select(
         "entry", F.col("t.key").alias("hub"), F.col("t.n").alias("hub_n"), F.col("t.most").alias("hub_most")), "typical")
     near = nodes.join(typical, "entry").where(
         "key <> hub AND n <= hub_most AND hub_n <= most AND 4 * n >= 3 * hub_n AND 4 * hub_n >= 3 * n")
-    first = _stored(compare(near.select(*_pair("key", "hub")).distinct(), sets), "compared")
+    first = _stored(compare(near.select(*_pair("key", "hub")).distinct(), rows), "compared")
     links = first.where("linked").select("a", "b")
 
     # Then only entries whose sets aren't connected yet are looked at.
@@ -315,7 +318,7 @@ def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFram
         "component <> component_b AND n_b <= least(n, most) AND 4 * n_b >= 3 * n AND n <= most_b"
         " AND (n_b < n OR key_b < key)"
         " AND 7 * (least(within, within_b) + least(outside, outside_b)) >= 3 * (n + n_b)")
-    more = compare(rest.select(*_pair("key", "key_b")).distinct(), sets).where("linked").select("a", "b")
+    more = compare(rest.select(*_pair("key", "key_b")).distinct(), rows).where("linked").select("a", "b")
     return connected_components(links.union(more))
 
 
