@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Texts handed to a function at once: bounds a worker's memory when rows are long.
-SLICE_BYTES = 16 << 20
+# Texts handed to a function at once: bounds a worker's memory.
+SLICE_BYTES, SLICE_ROWS = 4 << 20, 1_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text,
-    and one row at least."""
+    """Cut record batches so that each holds at most ``SLICE_ROWS`` rows and
+    ``SLICE_BYTES`` of text, or a single longer one."""
     for batch in batches:
         start, held = 0, 0
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
         for i, size in enumerate(sizes):
-            if held and held + size > SLICE_BYTES:
+            if i - start == SLICE_ROWS or held and held + size > SLICE_BYTES:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size

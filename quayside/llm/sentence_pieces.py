@@ -210,7 +210,6 @@ def decode_ids(encoded: DataFrame, model_dir: str) -> DataFrame:
                 "text": [t[1:] if part == 0 else t for t, part in zip(texts, batch["part"])]}
         return apply
 
-    # map_texts cuts batches by a text column; here the ids stand for it.
     return map_texts(encoded.withColumn("text", F.lit("")), make, TEXT_SCHEMA)
 
 
