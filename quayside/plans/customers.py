@@ -239,7 +239,7 @@ def customer_publish_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- ingest
 
 def run_ingest(spark: SparkSession, topic: Topic, store: str, checkpoint: str,
-               max_files_per_trigger: int | None = None, timeout_s: float = 1800) -> None:
+               max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> None:
     """Stream the topic into the stored customer table until caught up.
 
     The ingest keeps no streaming state (see ``land_messages``): each

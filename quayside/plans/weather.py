@@ -121,7 +121,7 @@ def weather_assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_weather_ingest(spark: SparkSession, topic: Topic, base_store: DataFrame,
                        folder: str, max_files_per_trigger: int | None = None,
-                       timeout_s: float = 1800, base_max: int | None = None) -> None:
+                       timeout_s: float | None = None, base_max: int | None = None) -> None:
     """Stream a weather topic into the store kept under ``folder``.
 
     Per micro-batch: invalid messages go to ``quarantine``; valid ones get
@@ -407,7 +407,7 @@ def weather_fetch_per_key(spark: SparkSession, tables_dir: str, fetch, round_no:
 
 def poll_stream(spark: SparkSession, keys: DataFrame, folder: str, fetch_factory: str,
                 fetch_options: dict, rounds: int | None = None, shards: int = 4,
-                timeout_s: float = 1800) -> DataFrame:
+                timeout_s: float | None = None) -> DataFrame:
     """Poll every key once per round through the ``key_poll`` streaming
     source, landing each round in a table before anything reads it; the
     checkpoint makes a restart resume at the first uncommitted round."""

@@ -26,6 +26,11 @@ ENVELOPE = ("key binary, value binary, topic string, partition int, offset bigin
 POSITION = ["topic", "partition", "offset"]
 
 
+# File streams skip files dated further back than this behind the newest one
+# they have seen (a week unless set).  No landed file may be skipped.
+ANY_AGE = "36500d"
+
+
 @dataclass(frozen=True)
 class Topic:
     """Where a topic lives.
@@ -102,7 +107,7 @@ def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = No
               .option("subscribe", topic.name).option("startingOffsets", "earliest").load()
               .select(*[c.split()[0] for c in ENVELOPE.split(", ")]))
     else:
-        reader = spark.readStream.schema(ENVELOPE)
+        reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", ANY_AGE)
         if topic.file_glob:
             reader = reader.option("pathGlobFilter", topic.file_glob)
         if max_files_per_trigger:

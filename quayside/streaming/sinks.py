@@ -69,10 +69,13 @@ def stream_to_table(stream: DataFrame, table: str, checkpoint: str,
     return foreach_batch(stream, checkpoint, handler, output_mode=output_mode, **kwargs)
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 1800) -> None:
-    """Wait for an available-now query to finish; raise its error, or stop
-    it and raise if it runs past ``timeout_s``."""
-    finished = query.awaitTermination(timeout_s)
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an available-now query to finish and raise its error.  There
+    is no time limit unless ``timeout_s`` sets one; past it, the query is
+    stopped and an error raised."""
+    if timeout_s is None:
+        query.awaitTermination()
+    finished = timeout_s is None or query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} ran past {timeout_s}s")

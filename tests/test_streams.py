@@ -219,3 +219,20 @@ def test_hourly_aggregate_survives_restart(spark, sf_dir):
     for k, (n, m, lo, hi) in got.items():
         wn, wm, wlo, whi = want[k]
         assert (n, lo, hi) == (wn, wlo, whi) and abs(m - wm) <= 1e-9 * max(1.0, abs(wm))
+
+
+def test_files_dated_long_ago_are_stored_after_a_restart(spark, sf_dir):
+    topic = _topic(spark, "customers")
+    parts = _split(_customer_messages(spark, sf_dir), 2)
+    folder = work_folder(spark, "test-old-files")
+    store, ck = f"{folder}/store", f"{folder}/ck"
+    parts[0].write.parquet(topic.path)
+    C.run_ingest(spark, topic, store, ck)
+    known = set(glob.glob(f"{topic.path}/*.parquet"))
+    parts[1].write.mode("append").parquet(topic.path)
+    for path in set(glob.glob(f"{topic.path}/*.parquet")) - known:
+        ten_days_back = os.path.getmtime(path) - 10 * 86400
+        os.utime(path, (ten_days_back, ten_days_back))
+    C.run_ingest(spark, topic, store, ck)
+    stored = read_sink(spark, store).select("partition", "offset").distinct().count()
+    assert stored == read_topic(spark, topic).select("partition", "offset").distinct().count()
