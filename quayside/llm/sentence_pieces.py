@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -34,6 +35,9 @@ SPACE = "▁"
 _NO_PREFIX = bytes([0x1A, 2, 0x18, 0])
 # Text passed along on both sides of a chunk; no piece may be longer.
 MARGIN = 64
+# Words that a task remembers, before those of its current texts.
+MAX_WORDS = 200_000
+_WORD = re.compile(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+")
 _WORD_END = re.compile(f"[^{SPACE}](?={SPACE})")
 
 
@@ -49,6 +53,17 @@ class PieceModel:
         if self.longest > MARGIN or any(map(_WORD_END.search, self.pieces)):
             raise ValueError("pieces must be short and must not reach over the end of a word")
         self.apart = lru_cache(1 << 20)(self._apart)
+        self.words: dict[str, list[int]] = {}
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text.  Words are encoded apart, as no piece reaches over
+        their ends, and those of recent texts are remembered."""
+        split = [_WORD.findall(t) for t in texts]
+        if len(self.words) > MAX_WORDS:
+            self.words.clear()
+        new = list({w for words in split for w in words}.difference(self.words))
+        self.words.update(zip(new, self.encoder.encode(new, num_threads=1)))
+        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
 
     def _apart(self, left: str, right: str) -> bool:
         return self.encoder.encode(left + right) == self.encoder.encode(left) + self.encoder.encode(right)
@@ -139,7 +154,7 @@ def encode_texts(docs: DataFrame, model_dir: str, id_col: str = "doc_id", text_c
 
         def apply(batch):
             texts = [SPACE + t if t else "" for t in batch["text"]]
-            return {"doc_id": batch["doc_id"], "part": [0] * len(texts), "ids": model.encoder.encode(texts, num_threads=1)}
+            return {"doc_id": batch["doc_id"], "part": [0] * len(texts), "ids": model.encode(texts)}
         return apply
 
     short = map_texts(rows.where(f"text IS NULL OR length(text) <= {chunk}"), whole, ID_SCHEMA)
@@ -186,7 +201,7 @@ def encode_texts(docs: DataFrame, model_dir: str, id_col: str = "doc_id", text_c
 
         def apply(batch):
             own = [t[s - at:e - at] for t, s, e, at in zip(batch["text"], batch["start"], batch["end"], batch["at"])]
-            return {"doc_id": batch["doc_id"], "part": batch["part"], "ids": model.encoder.encode(own, num_threads=1)}
+            return {"doc_id": batch["doc_id"], "part": batch["part"], "ids": model.encode(own)}
         return apply
 
     return short.union(map_texts(chunks.join(spans, ["row", "part"]), between, ID_SCHEMA))
