@@ -24,9 +24,13 @@ def _json_value_text(col: Column, dtype: T.DataType) -> Column:
     ``null`` for NULL, otherwise Spark's own JSON writer."""
     if isinstance(dtype, (T.DecimalType, T.ByteType, T.ShortType, T.IntegerType,
                           T.LongType)):
-        # Casting a decimal to text never uses an exponent, unlike to_json,
-        # which writes 0.0000001 as 1.00E-7.
-        return F.coalesce(col.cast("string"), F.lit("null"))
+        text = col.cast("string")
+        if isinstance(dtype, T.DecimalType) and dtype.scale > 6:
+            # Without ANSI casts, values this small would get an exponent.
+            digits = F.to_char(F.abs(col), F.lit("0." + "0" * dtype.scale))
+            tiny = F.concat(F.when(col < 0, "-").otherwise(""), F.trim(digits))
+            text = F.when(F.abs(col) < F.lit(0.000001), tiny).otherwise(text)
+        return F.coalesce(text, F.lit("null"))
     wrapped = F.to_json(F.struct(col.alias("v")), {"ignoreNullFields": "false"})
     # Strip the '{"v":' prefix and the closing brace.
     return F.substring(wrapped, F.lit(6), F.length(wrapped) - 6)
@@ -52,10 +56,17 @@ def encode_json(df: DataFrame, columns: Sequence[str] | None = None,
     return F.concat(*parts)
 
 
+# Strict JSON, with strings of any length.
+_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
+
+
 def _wrapped(text: Column) -> Column:
     """VARIANT of ``[text, marker]``: the text as the first element of an
-    array closed by a marker element."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END_MARK}"]')))
+    array closed by a marker element.  Of a repeated key, the last value
+    counts; that needs ``spark.sql.variant.allowDuplicateKeys`` (one of the
+    session's recommended settings), else such a text is invalid."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END_MARK}"]')), "variant", _JSON_OPTIONS)
 
 
 def _single(wrapped: Column) -> Column:

@@ -33,9 +33,9 @@ from quayside.operators.versions import (as_of, compact, latest_per_key, stamp_v
 from quayside.plans.topics import stream_text
 from quayside.session import read_table, spread, work_folder
 from quayside.sources.files import path_exists
-from quayside.sources.tables import scan_table, write_once
+from quayside.sources.tables import scan_table, write_clustered, write_once
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
-                                     read_topic_stream)
+                                     read_topic_stream, report_sent)
 from quayside.streaming.landing import land_messages, stream_landed
 from quayside.streaming.sinks import batch_folder, foreach_batch, read_sink, run_to_end
 
@@ -115,17 +115,20 @@ RANGES = {"age": BYTE_RANGE, "membership_years": BYTE_RANGE}
 
 def load_source(extract: DataFrame, folder: str,
                 max_records_per_file: int = 5_000_000) -> tuple[str, str]:
-    """Validate delivered rows and write, in one pass, the keyed source
-    table (accepted rows, files clustered by number) and the quarantine
-    (rejected rows with their reason).  Returns both paths."""
+    """Validate delivered rows and write the keyed source table (accepted
+    rows, files clustered by number) and the quarantine (rejected rows with
+    their reason).  Only accepted rows, whose numbers are unique, are dealt by
+    number: copies of one number and NULLs stay where they were read.
+    Returns both paths."""
     checked = load_checked(extract, "number", RANGES)
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    (checked.withColumn("outcome", outcome)
-     .repartitionByRange("number")
-     .sortWithinPartitions("outcome", "number")
-     .write.option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy("outcome").parquet(folder))
-    return f"{folder}/outcome=accepted", f"{folder}/outcome=rejected"
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{folder}/checked")
+    accepted, rejected = f"{folder}/checked/outcome=accepted", f"{folder}/checked/outcome=rejected"
+    spark = extract.sparkSession
+    if path_exists(spark, accepted):
+        write_clustered(spark.read.parquet(accepted).drop("reason"), f"{folder}/accepted", ["number"],
+                        max_records_per_file=max_records_per_file)
+    return f"{folder}/accepted", rejected
 
 
 def _read_part(spark: SparkSession, path: str, columns, schema: str) -> DataFrame:
@@ -213,27 +216,24 @@ def publish_snapshot(spark: SparkSession, source_path: str, topic: Topic,
     return publish(source.select(encode_json(source, FIELDS).alias("value")), topic, at=at)
 
 
-def _publish_run(spark: SparkSession, tables_dir: str) -> tuple[Topic, int]:
+def _publish_run(spark: SparkSession, tables_dir: str) -> tuple[Topic, DataFrame]:
+    """Publish the accepted rows; the topic and the run's stored report."""
     folder = work_folder(spark, "customer-publish")
     accepted, _ = load_source(read_table(spark, tables_dir, "customer_extract"),
                               f"{folder}/load")
     topic = Topic("customers", path=f"{folder}/topic")
-    return topic, publish_snapshot(spark, accepted, topic)
+    return topic, report_sent(spark, publish_snapshot(spark, accepted, topic), f"{folder}/report")
 
 
 def customer_snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of one snapshot publish, read back from the topic."""
-    topic, sent = _publish_run(spark, tables_dir)
-    if sent == 0:
-        return spark.createDataFrame([], "key binary, value binary")
+    topic, _ = _publish_run(spark, tables_dir)
     return read_topic(spark, topic).select("key", "value")
 
 
 def customer_publish_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows sent by one snapshot publish, and 'sent' or 'empty'."""
-    _, sent = _publish_run(spark, tables_dir)
-    return spark.createDataFrame([(sent, "sent" if sent > 0 else "empty")],
-                                 "rows bigint, status string")
+    return _publish_run(spark, tables_dir)[1]
 
 
 # ------------------------------------------------------------- ingest
@@ -253,7 +253,7 @@ def run_ingest(spark: SparkSession, topic: Topic, store: str, checkpoint: str,
 
 def customer_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customers topic streamed into a text table, each message once."""
-    return stream_text(spark, landed_topic(tables_dir), "customer-text")
+    return stream_text(spark, landed_topic(tables_dir), work_folder(spark, "customer-text"))
 
 
 def customer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,33 +302,53 @@ def customer_message_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.coalesce("untyped", F.lit(0)).cast("long").alias("untyped"))
 
 
+NEWEST = ["timestamp", "partition", "offset"]
+CURRENT_SCHEMA = STORED_SCHEMA + ", timestamp timestamp, partition int, offset bigint"
+
+
+def maintain_current_customers(spark: SparkSession, topic: Topic, folder: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the current-state table, one row per customer number, up to date
+    with ``topic`` and return it.
+
+    Each micro-batch merges its latest message per number into the table and
+    writes the result as the table's next version, so a replayed batch merges
+    into the same version as before.  Any order or batch split of the
+    messages gives the same table.  Calling it again with the same
+    ``folder`` resumes from the checkpoint."""
+    table = f"{folder}/current"
+
+    def newest_version(before: int | None = None) -> DataFrame:
+        versions = read_sink(spark, table, CURRENT_SCHEMA)
+        if before is not None:
+            versions = versions.where(F.col("batch_id") < before)
+        last = versions.agg(F.max("batch_id")).first()[0]
+        return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # A landed copy equals its original, so it can't change the latest row.
+        typed = typed_messages(spread(batch), keep=NEWEST).where(F.col("Number").isNotNull())
+        both = newest_version(batch_id).unionByName(typed)
+        write_once(latest_per_key(both, ["Number"], NEWEST), batch_folder(table, batch_id))
+
+    stream = read_topic_stream(spark, topic, dedupe="none", max_files_per_trigger=max_files_per_trigger)
+    run_to_end(foreach_batch(stream, f"{folder}/checkpoint", merge))
+    return newest_version().select(*STORED, F.col("timestamp").alias("last_timestamp"))
+
+
 def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state per customer number, upserted from the stream.
-
-    Each micro-batch merges its messages into the keyed table's change log:
-    the batch's latest message per number, appended once per batch id.  The
-    log is merged on read (latest row per number), which any order or batch
-    split of the messages leaves the same, and compacted into the
-    current-state table that this job returns."""
-    folder = work_folder(spark, "customer-current")
-    # A landed copy has the same position and values as its original, so it
-    # cannot change the latest row of a number: no de-duplication is needed.
-    stream = read_topic_stream(spark, landed_topic(tables_dir), dedupe="none")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_messages(spread(batch), keep=("partition", "offset", "timestamp")) \
-            .where(F.col("Number").isNotNull())
-        latest = latest_per_key(typed, ["Number"], ["timestamp", "partition", "offset"])
-        write_once(latest, batch_folder(f"{folder}/changes", batch_id))
-
-    run_to_end(foreach_batch(stream, f"{folder}/checkpoint", upsert))
-    log = read_sink(spark, f"{folder}/changes",
-                    f"Number bigint, timestamp timestamp, partition int, offset bigint, "
-                    f"{STORED_SCHEMA.split(', ', 1)[1]}")
-    compact(log.drop("batch_id"), ["Number"], ["timestamp", "partition", "offset"],
-            f"{folder}/current")
-    current = spark.read.parquet(f"{folder}/current")
-    return current.select(*STORED, F.col("timestamp").alias("last_timestamp"))
+    """Current state per customer number, merged from the stream (see
+    ``maintain_current_customers``)."""
+    return maintain_current_customers(spark, landed_topic(tables_dir), work_folder(spark, "customer-current"))
+
+
+def customer_current_as_of(spark: SparkSession, tables_dir: str,
+                           at: datetime = datetime(2025, 3, 8, 9, 30, tzinfo=timezone.utc)) -> DataFrame:
+    """The current-state table as it stood at producer time ``at``, for audits
+    of what its readers saw then."""
+    messages = read_topic(spark, landed_topic(tables_dir)).where(F.col("timestamp") <= F.lit(at))
+    typed = typed_messages(messages, keep=NEWEST).where(F.col("Number").isNotNull())
+    return latest_per_key(typed, ["Number"], NEWEST).select(*STORED, F.col("timestamp").alias("last_timestamp"))
 
 
 def customer_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +434,7 @@ def refresh_periodically(spark: SparkSession, tables_dir: str, log_path: str, ch
 
 
 def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
-    """Daily versions of mean income per age over the rows stamped before
+    """Append to the versioned income table, each under its own version, daily versions of mean income per age over the rows stamped before
     each day's end.  One pass computes per-(age, day) sums and counts; each
     partial is then added into every later day, a table of at most
     ages x days x days rows."""
@@ -430,8 +450,11 @@ def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14)
     spread = partial.select("Age", "s", "n",
                             F.explode(F.sequence("first_run", F.lit(days - 1))).alias("run"))
     runs = spread.groupBy("Age", "run").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    return runs.select("Age", (F.col("s") / F.col("n")).alias("AverageIncome"),
-                       (F.lit(start) + (F.col("run") + 1) * 86400).cast("long").alias("UpdateVersion"))
+    log = work_folder(spark, "income-backfill")
+    versions = runs.select("Age", (F.col("s") / F.col("n")).alias("AverageIncome"),
+                           (F.lit(start) + (F.col("run") + 1) * 86400).cast("long").alias("UpdateVersion"))
+    versions.write.mode("append").partitionBy("UpdateVersion").parquet(log)
+    return spark.read.schema("Age int, AverageIncome double, UpdateVersion bigint").parquet(log)
 
 
 def maintain_income_by_age(spark: SparkSession, topic: Topic, folder: str,
@@ -648,6 +671,9 @@ SELECT {', '.join(STORED)}, "timestamp" AS last_timestamp FROM (
                                ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn
   FROM stored WHERE Number IS NOT NULL) WHERE rn = 1"""
 
+CUSTOMER_AS_OF_SQL = CUSTOMER_CURRENT_SQL.replace(
+    "WHERE Number IS NOT NULL", """WHERE Number IS NOT NULL AND "timestamp" <= TIMESTAMPTZ '2025-03-08 09:30:00+00'""")
+
 CUSTOMER_CHANGES_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL},
 ordered AS (
   SELECT *, {', '.join(f'lag({s}) OVER w AS p_{s}' for s in STORED[1:])},
@@ -679,7 +705,6 @@ SELECT age AS Age, arg_max(average_income, (update_version, batch_id)) AS Averag
        max(update_version) AS UpdateVersion
 FROM log GROUP BY age"""
 
-INCOME_QUANTILE_ROWS_SQL = None  # approximate: checked against exact ranks in tests
 
 INCOME_VERSIONS_COMPACT_SQL = """
 SELECT age, average_income, update_version, batch_id FROM (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import utf8_text
-from quayside.session import work_folder
+from quayside.session import read_table
 from quayside.sources.topics import POSITION, Topic, one_per_message, read_topic
 from quayside.streaming.landing import land_messages
 from quayside.streaming.sinks import read_sink
@@ -51,18 +51,30 @@ def topic_hourly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("null_value").cast("long")).alias("null_values"))
 
 
-def stream_text(spark: SparkSession, topic: Topic, label: str) -> DataFrame:
+def topic_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each streaming job is behind: per partition of the topics it
+    reads, its last committed offset against the landed end."""
+    commits = read_table(spark, tables_dir, "topic_commits")
+    known = F.when(F.col("next_offset").isNotNull(), F.col("commit_id"))
+    done = commits.groupBy("job", "topic", "partition").agg(
+        F.max_by("next_offset", known).alias("committed_offset"), F.max_by("committed_at", known).alias("committed_at"))
+    landed = landed_topics(spark, tables_dir).groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset"))
+    readable = commits.select("job", "topic").distinct().join(landed, "topic")
+    return readable.join(done, ["job", "topic", "partition"], "full").select(
+        "job", "topic", "partition", "committed_offset", "committed_at", "end_offset",
+        (F.col("end_offset") - F.coalesce("committed_offset", "first_offset")).alias("lag"))
+
+
+def stream_text(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     """Stream a topic into a table of message texts with their topic
     position, each message once and without streaming state (see
-    ``land_messages``), and read the table back."""
-    folder = work_folder(spark, label)
-    table = f"{folder}/table"
-    land_messages(spark, topic, table, f"{folder}/checkpoint",
-                  lambda batch: batch.select(*POSITION, "timestamp",
-                                             utf8_text("value").alias("text")))
-    texts = read_sink(spark, table,
-                      "partition int, offset bigint, timestamp timestamp, text string")
-    return texts.select(F.lit(topic.name).alias("topic"), "partition", "offset", "timestamp", "text")
+    ``land_messages``), and read the table back.  Calling it again with the
+    same ``folder`` resumes from the checkpoint there."""
+    land_messages(spark, topic, f"{folder}/table", f"{folder}/checkpoint",
+                  lambda batch: batch.select(*POSITION, "timestamp", utf8_text("value").alias("text")))
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, text string"
+    return read_sink(spark, f"{folder}/table", schema).drop("batch_id")
 
 
 # ------------------------------------------------------ reference SQL
@@ -83,3 +95,13 @@ SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*)::BIGINT AS messa
        coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes,
        count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values
 FROM (SELECT DISTINCT * FROM landed) GROUP BY ALL"""
+
+TOPIC_CONSUMER_LAG_SQL = f"""WITH {_LANDED_SQL},
+ends AS (SELECT topic, partition, min("offset") AS lo, max("offset") + 1 AS hi FROM landed GROUP BY ALL),
+done AS (SELECT job, topic, partition, arg_max(next_offset, commit_id) AS o, arg_max(committed_at, commit_id) AS t
+         FROM topic_commits WHERE next_offset IS NOT NULL GROUP BY ALL),
+places AS (SELECT job, topic, partition FROM topic_commits
+           UNION SELECT c.job, c.topic, e.partition FROM topic_commits c JOIN ends e USING (topic))
+SELECT job, topic, partition, o AS committed_offset, t AS committed_at, hi AS end_offset,
+       hi - coalesce(o, lo) AS lag
+FROM places LEFT JOIN done USING (job, topic, partition) LEFT JOIN ends USING (topic, partition)"""

@@ -10,8 +10,9 @@ the store for summaries, change feeds and monitoring.
 
 from __future__ import annotations
 
-import json as _json
+import time
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,11 +27,11 @@ from quayside.operators.versions import first_per_key, latest_per_key, stamp_ing
 from quayside.plans.topics import stream_text
 from quayside.session import read_table, spread, work_folder
 from quayside.sources.files import path_exists
-from quayside.sources.polling import PollDataSource, fetch_per_key, write_poll_keys
+from quayside.sources.polling import Fetch, RoundSource, fetch_per_key
 from quayside.sources.tables import (export_json_arrays, export_jsonl, footer_bounds,
                                      read_json_arrays, scan_table, write_by_date, write_once)
 from quayside.sources.topics import (POSITION, Topic, one_per_message, publish, read_topic,
-                                     read_topic_stream)
+                                     read_topic_stream, report_sent)
 from quayside.streaming.landing import land_messages, stream_landed
 from quayside.streaming.sinks import (batch_folder, foreach_batch, read_sink, run_to_end,
                                       stream_to_table, unseen_messages)
@@ -87,7 +88,7 @@ def weather_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather topic streamed into a text table, each message once."""
-    return stream_text(spark, landed_topic(tables_dir), "weather-text")
+    return stream_text(spark, landed_topic(tables_dir), work_folder(spark, "weather-text"))
 
 
 def max_store_id(store: DataFrame) -> int:
@@ -264,10 +265,15 @@ def weather_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_city_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running per-city counts, mean temperature and last producer time, kept in streaming
-    state."""
-    folder = work_folder(spark, "weather-city-stream")
-    valid = _valid_stream(spark, landed_topic(tables_dir), folder)
+    """Running per-city statistics over the weather topic (see ``maintain_city_stats``)."""
+    return maintain_city_stats(spark, landed_topic(tables_dir), work_folder(spark, "weather-city-stream"))
+
+
+def maintain_city_stats(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
+    """Bring per-city counts, mean temperature and last producer time, kept in
+    streaming state, up to date with ``topic``.  Calling it again with the
+    same ``folder`` resumes from the checkpoints."""
+    valid = _valid_stream(spark, topic, folder)
     stats = valid.groupBy("city").agg(
         F.count(F.lit(1)).alias("readings"), F.count("temperature").alias("temps"),
         F.sum("temperature").alias("temp_sum"), F.max("timestamp").alias("last_time"))
@@ -279,12 +285,16 @@ def weather_city_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def weather_hourly_watermarked(spark: SparkSession, tables_dir: str,
                                lateness: str = "2 hours") -> DataFrame:
+    """Final hourly temperatures of the weather topic (see ``finalize_hours``)."""
+    return finalize_hours(spark, landed_topic(tables_dir), work_folder(spark, "weather-hourly-final"), lateness)
+
+
+def finalize_hours(spark: SparkSession, topic: Topic, folder: str, lateness: str = "2 hours") -> DataFrame:
     """Hourly temperature per city, each hour emitted once when the
     watermark (greatest producer time seen minus ``lateness``) passes its
     end; later messages for a closed hour are dropped.  State stays bounded
-    by the open hours."""
-    folder = work_folder(spark, "weather-hourly-final")
-    valid = (_valid_stream(spark, landed_topic(tables_dir), folder)
+    by the open hours.  Calling it again with the same ``folder`` resumes."""
+    valid = (_valid_stream(spark, topic, folder)
              .where(F.col("temperature").isNotNull())
              .withWatermark("timestamp", lateness))
     hourly = valid.groupBy("city", F.window("timestamp", "1 hour").alias("w")).agg(
@@ -360,11 +370,14 @@ def weather_round_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("retries"))
 
 
-def poll_publish(spark: SparkSession, replies: DataFrame, topic: Topic, folder: str) -> str:
+def poll_publish(spark: SparkSession, replies: DataFrame, topic: Topic, folder: str,
+                 run: str | None = None) -> str:
     """Flatten replies once into a staging table split by outcome
     (``outcome=published`` with the message body, ``outcome=rejected``
-    with a reason), then publish the published part to the weather topic.
-    Returns the staging folder."""
+    with a reason), then publish the published part to the weather topic
+    and write the number of messages sent to ``folder/report``.  Repeating it
+    with the same ``folder`` and ``run`` sends nothing new.  Returns the
+    staging folder."""
     flat = flatten_replies(replies)
     ok = F.coalesce(_answered(), F.lit(False))
     reason = (F.when(F.col("status") != 200, "status")
@@ -376,10 +389,12 @@ def poll_publish(spark: SparkSession, replies: DataFrame, topic: Topic, folder:
                          F.when(ok, value).alias("value"), F.when(~ok, reason).alias("reason"),
                          F.when(ok, "published").otherwise("rejected").alias("outcome"))
     staging = f"{folder}/replies"
-    staged.write.partitionBy("outcome").parquet(staging)
+    write_once(staged, staging, partition_by=["outcome"])
+    sent = 0
     if path_exists(spark, f"{staging}/outcome=published"):
         published = spark.read.parquet(f"{staging}/outcome=published")
-        publish(published, topic, value="value")
+        sent = publish(published, topic, value="value", run=run)
+    report_sent(spark, sent, f"{folder}/report")
     return staging
 
 
@@ -405,30 +420,64 @@ def weather_fetch_per_key(spark: SparkSession, tables_dir: str, fetch, round_no:
     return got.select("city_id", "key", "status", "body", "error")
 
 
-def poll_stream(spark: SparkSession, keys: DataFrame, folder: str, fetch_factory: str,
-                fetch_options: dict, rounds: int | None = None, shards: int = 4,
+def poll_stream(spark: SparkSession, keys: DataFrame, folder: str, fetch: Fetch,
+                rounds: int | None = None, period_s: float = 60,
+                after_round: Callable[[DataFrame, int], None] | None = None,
                 timeout_s: float | None = None) -> DataFrame:
-    """Poll every key once per round through the ``key_poll`` streaming
-    source, landing each round in a table before anything reads it; the
-    checkpoint makes a restart resume at the first uncommitted round."""
-    spark.dataSource.register(PollDataSource)
-    keys_path = f"{folder}/keys"
-    if not path_exists(spark, keys_path):
-        write_poll_keys(keys, keys_path, "city_id", "name", shards)
-    reader = (spark.readStream.format("key_poll").option("keys_path", keys_path)
-              .option("shards", str(shards)).option("fetch_factory", fetch_factory)
-              .option("fetch_options", _json.dumps(fetch_options)))
+    """Poll every key once per round and land each round in a table.
+
+    With ``rounds``, that many are polled; without, a new round opens every
+    ``period_s`` seconds after the first start, until the query is stopped.
+    ``after_round(replies, round)`` is called once a round has landed.  Calling
+    this again with the same ``folder`` resumes at the first uncommitted round;
+    if that one had landed, its replies are kept and not fetched again."""
+    spark.dataSource.register(RoundSource)
+    write_once(spark.range(1).select(F.lit(time.time()).alias("start")), f"{folder}/start")
+    start = spark.read.parquet(f"{folder}/start").first()[0]
+    reader = spark.readStream.format("poll_rounds").option("start_epoch", start).option("period_s", period_s)
     if rounds is not None:
-        reader = reader.option("rounds", str(rounds))
-    polled = reader.load()
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, batch_folder(f"{folder}/rounds", batch_id))
-
-    run_to_end(foreach_batch(polled, f"{folder}/checkpoint", land), timeout_s)
-    landed = read_sink(spark, f"{folder}/rounds",
-                       "round bigint, key_id bigint, key string, status int, body string, error string")
-    return landed.select("round", F.col("key_id").alias("city_id"), "key", "status", "body", "error")
+        reader = reader.option("rounds", rounds)
+
+    def poll(batch: DataFrame, batch_id: int) -> None:
+        for number in sorted(r["round"] for r in batch.collect()):
+            path = batch_folder(f"{folder}/rounds", number)
+            if not path_exists(spark, f"{path}/_SUCCESS"):
+                got = fetch_per_key(keys, "name", fetch, keep=("city_id",), round_no=number)
+                write_once(got.select(F.lit(number).cast("bigint").alias("round"), "city_id", "key",
+                                      "status", "body", "error"), path)
+            if after_round:
+                after_round(spark.read.parquet(path), number)
+
+    schedule = {} if rounds is not None else {"processing_time": f"{period_s} seconds"}
+    while True:
+        run_to_end(foreach_batch(reader.load(), f"{folder}/checkpoint", poll, **schedule), timeout_s)
+        # A run that repeats a batch after a stop ends there; the rounds after it are still open.
+        if not rounds or path_exists(spark, f"{batch_folder(f'{folder}/rounds', rounds - 1)}/_SUCCESS"):
+            break
+    return read_sink(spark, f"{folder}/rounds", REPLY_SCHEMA).drop("batch_id")
+
+
+REPLY_SCHEMA = "round bigint, city_id bigint, key string, status int, body string, error string"
+
+
+def poll_to_topic(spark: SparkSession, keys: DataFrame, folder: str, fetch: Fetch, topic: Topic,
+                  rounds: int | None = None, period_s: float = 60) -> DataFrame:
+    """Poll every key once per round and publish each usable reply to ``topic``.
+
+    Rejected replies with their reason and the number of messages sent are
+    kept per round under ``folder/published``.  A round that is repeated after
+    a stop publishes at the offsets it had reserved, so each reply stays one
+    message.  Returns the topic's messages, decoded."""
+    def send(replies: DataFrame, number: int) -> None:
+        usable = F.when(F.col("error").isNull(), F.col("status")).alias("status")
+        poll_publish(spark, replies.select(F.col("city_id").alias("fetch_id"), F.col("round").alias("poll_round"),
+                                           F.col("key").alias("city"), usable, "body"),
+                     topic, f"{folder}/published/{number}", run=f"round-{number}")
+
+    poll_stream(spark, keys, folder, fetch, rounds, period_s, after_round=send)
+    sent = one_per_message(read_topic(spark, topic).select(*POSITION, F.col("value").cast("string").alias("text")))
+    message = F.from_json("text", "city string, temperature double, condition string")
+    return sent.select(message.alias("m")).select("m.*")
 
 
 # ------------------------------------------------------------- store

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job in this library relies on: UTC wall clock for the
 # timestamp columns, adaptive execution for runtime re-planning (partition
 # coalescing, skew-join splitting, broadcast conversion after a size check),
+# JSON objects with a repeated key read as their last value,
 # and RocksDB for streaming state that can outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
@@ -69,8 +71,8 @@ def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
     cluster's parallelism) before expensive per-row work, when the input
     arrives in fewer partitions, as a table stored in one large file or row
     group does.  A scan that already yields enough tasks is left alone, so
-    on large inputs this adds no shuffle.  Deciding needs only the physical
-    plan; nothing is executed."""
+    on large inputs this adds no shuffle.  Use it directly on scans: behind a
+    shuffle, counting the partitions runs the stages before it."""
     try:
         target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
         tasks = df.rdd.getNumPartitions()

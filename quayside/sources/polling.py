@@ -1,18 +1,14 @@
 """Polling an endpoint per key: as a batch enrichment of a key table, and
-as a streaming source where each round of polls is one offset.
+once per round of a stream of rounds, where each round is one offset.
 
-Fetches run on executors inside ``mapInPandas`` tasks, one transport per
-task.  The transport is injected: a callable ``fetch(key, round) ->
-(status, body)`` for the batch form, and the import path of a factory
-building one from string options for the streaming source (data source
-options are strings and executors must be able to import it).  A failed
+Fetches run on executors inside ``mapInPandas`` tasks.  The transport is
+injected: a callable ``fetch(key, round) -> (status, body)``.  A failed
 fetch becomes a row with its error text; it never fails other keys.
 """
 
 from __future__ import annotations
 
-import importlib
-import json
+import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -66,85 +62,56 @@ def fetch_per_key(keys: DataFrame, key_col: str, fetch: Fetch, keep: Sequence[st
     return src.mapInPandas(run, schema)
 
 
-def load_factory(path: str) -> Callable[..., Fetch]:
-    """Import a transport factory named as 'module:function'."""
-    module, _, attr = path.partition(":")
-    return getattr(importlib.import_module(module), attr)
+class RoundPartition(InputPartition):
+    """The rounds of one micro-batch, from ``first`` up to ``end``."""
+    def __init__(self, first: int, end: int):
+        self.first = first
+        self.end = end
 
 
-def write_poll_keys(keys: DataFrame, path: str, id_col: str, key_col: str, shards: int) -> None:
-    """Store the key table split into ``shards`` folders for the polling
-    source; each source partition reads one shard."""
-    (keys.select(F.col(id_col).cast("long").alias("key_id"), F.col(key_col).alias("key"),
-                 F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int").alias("shard"))
-     .repartition(shards, "shard").write.partitionBy("shard").parquet(path))
-
-
-class PollPartition(InputPartition):
-    """One source partition: one shard of the keys for one round."""
-    def __init__(self, round_no: int, shard: int):
-        self.round_no = round_no
-        self.shard = shard
-
-
-class PollStreamReader(DataSourceStreamReader):
-    """Offsets are round numbers: a batch covering rounds [start, end)
-    polls every key once per round.  ``rounds`` caps the rounds available
-    (a fixed schedule); without it, one new round opens every
-    ``period_s`` seconds after ``start_epoch``."""
+class RoundReader(DataSourceStreamReader):
+    """Offsets are round numbers.  ``rounds`` sets how many there are (a fixed
+    schedule); without it, a round opens every ``period_s`` seconds from
+    ``start_epoch`` on."""
 
     def __init__(self, options: dict):
-        self.options = options
-        self.shards = int(options.get("shards", "4"))
-
-    def _available(self) -> int:
-        import time
-        if "rounds" in self.options:
-            return int(self.options["rounds"])
-        start = float(self.options.get("start_epoch", "0"))
-        period = float(self.options.get("period_s", "60"))
-        return int((time.time() - start) // period) + 1
+        self.rounds = options.get("rounds")
+        self.start = float(options.get("start_epoch", "0"))
+        self.period = float(options.get("period_s", "60"))
 
     def initialOffset(self) -> dict:
         return {"round": 0}
 
     def latestOffset(self) -> dict:
-        return {"round": self._available()}
+        if self.rounds is not None:
+            return {"round": int(self.rounds)}
+        return {"round": int((time.time() - self.start) // self.period) + 1}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        return [PollPartition(r, s) for r in range(start["round"], end["round"])
-                for s in range(self.shards)]
-
-    def read(self, partition: PollPartition):
-        import pyarrow.dataset as ds
-        keys = ds.dataset(f"{self.options['keys_path']}/shard={partition.shard}",
-                          format="parquet").to_table(columns=["key_id", "key"]).to_pandas()
-        factory = load_factory(self.options["fetch_factory"])
-        fetch = factory(**json.loads(self.options.get("fetch_options", "{}")))
-        got = _fetch_rows(keys["key"], fetch, partition.round_no)
-        for i in range(len(keys)):
-            s = got["status"].iloc[i]
-            yield (partition.round_no, int(keys["key_id"].iloc[i]), keys["key"].iloc[i],
-                   None if pd.isna(s) else int(s), got["body"].iloc[i], got["error"].iloc[i])
+        return [RoundPartition(start["round"], end["round"])]
+
+    def read(self, partition: RoundPartition):
+        for number in range(partition.first, partition.end):
+            yield (number,)
 
     def commit(self, end: dict) -> None:
         return None
 
 
-class PollDataSource(DataSource):
-    """``spark.readStream.format("key_poll")`` with options keys_path,
-    shards, fetch_factory ('module:function'), fetch_options (JSON) and
-    either rounds or start_epoch and period_s."""
+class RoundSource(DataSource):
+    """``spark.readStream.format("poll_rounds")``: one row per open round,
+    with the options rounds, or start_epoch and period_s.  What a round polls is
+    up to the job that reads it."""
 
     @classmethod
     def name(cls) -> str:
-        return "key_poll"
+        return "poll_rounds"
 
     def schema(self) -> str:
-        return "round bigint, key_id bigint, key string, " + RESULT_FIELDS
+        return "round bigint"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return PollStreamReader(self.options)
+        return RoundReader(self.options)
 
 
 def http_weather_fetch(base_url: str, api_key: str, units: str = "metric",

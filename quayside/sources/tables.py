@@ -19,14 +19,14 @@ from quayside.operators.sequences import block_of, number_rows
 from quayside.sources.files import path_exists
 
 
-def range_predicates(column: str, low: int, high: int, splits: int) -> list[str]:
+def range_predicates(column: str, low: int, high: int, splits: int, quote: str = "`") -> list[str]:
     """SQL predicates cutting [low, high] of an integer column into
     ``splits`` contiguous ranges.  The first also takes NULLs and values
     below ``low`` and the last values above ``high``, so the predicates
     cover every row exactly once whatever the bounds."""
     splits = max(1, int(splits))
     step = max(1, math.ceil((high - low + 1) / splits))
-    c = f"`{column}`"
+    c = f"{quote}{column}{quote}"
     preds = []
     for i in range(splits):
         lo, hi = low + i * step, low + (i + 1) * step
@@ -42,6 +42,11 @@ def range_predicates(column: str, low: int, high: int, splits: int) -> list[str]
     return preds
 
 
+def quote_of(url: str) -> str:
+    """Quote for column names in the SQL of a JDBC database."""
+    return "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+
+
 def scan_table(spark: SparkSession, source: str, split_column: str | None = None,
                splits: int = 1, fmt: str = "parquet",
                jdbc_properties: dict | None = None) -> DataFrame:
@@ -63,10 +68,13 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
         base = spark.read.format(fmt).load(source)
     if not split_column or splits <= 1:
         return base
+    quote = "`"
     if jdbc_properties is not None:
+        quote = quote_of(url)
+        name = f"{quote}{split_column}{quote}"
         # The database computes the bounds; only one row comes back.
         bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {source}) b",
+            url, f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {source}) b",
             properties=props).first()
     elif fmt == "parquet":
         bounds = footer_bounds(spark, source, split_column)
@@ -76,7 +84,7 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
         bounds = base.agg(F.min(split_column).alias("lo"), F.max(split_column).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return base
-    preds = range_predicates(split_column, int(bounds["lo"]), int(bounds["hi"]), splits)
+    preds = range_predicates(split_column, int(bounds["lo"]), int(bounds["hi"]), splits, quote)
     if jdbc_properties is not None:
         return spark.read.jdbc(url, source, predicates=preds, properties=props)
     return reduce(DataFrame.unionAll, [base.where(F.expr(p)) for p in preds])
@@ -86,26 +94,14 @@ def footer_bounds(spark: SparkSession, path: str, column: str):
     """MIN and MAX of a Parquet column answered from file footers.
 
     The version-2 Parquet reader pushes MIN/MAX into the footers' column
-    statistics, so no data page is read; the two settings that enable it are
-    restored afterwards.  Files without statistics fall back to reading the
-    column.  The bounds only balance the splits (the first and last split
-    are open-ended), so they need not be exact."""
-    keys = {"spark.sql.sources.useV1SourceList": None, "spark.sql.parquet.aggregatePushdown": "true"}
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    v1 = [f for f in (saved["spark.sql.sources.useV1SourceList"] or "").split(",")
-          if f.strip() and f.strip().lower() != "parquet"]
-    spark.conf.set("spark.sql.sources.useV1SourceList", ",".join(v1))
-    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-    try:
-        return spark.read.parquet(path).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    except Exception:
-        return None
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    statistics, so no data page is read; it is switched on in a session of
+    its own.  Files without statistics are read.  The bounds only balance the
+    splits (the first and last split are open-ended), so they need not be
+    exact."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.sources.useV1SourceList", "")
+    own.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return own.read.parquet(path).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
 
 
 def append_table(df: DataFrame, target: str, fmt: str = "parquet",
@@ -180,7 +176,7 @@ def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write a folder unless a complete earlier attempt already did.
 
     Micro-batch sinks call this with a folder per batch id: a batch that a
@@ -192,4 +188,4 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if path_exists(spark, f"{path}/_SUCCESS"):
         df.write.format("noop").mode("overwrite").save()
         return
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)

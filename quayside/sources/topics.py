@@ -15,11 +15,12 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.session import spread
+from quayside.session import spread, work_folder
 from quayside.sources.files import path_exists
+from quayside.sources.tables import write_once
 
 ENVELOPE = ("key binary, value binary, topic string, partition int, offset bigint, "
             "timestamp timestamp, timestampType int")
@@ -29,6 +30,8 @@ POSITION = ["topic", "partition", "offset"]
 # File streams skip files dated further back than this behind the newest one
 # they have seen (a week unless set).  No landed file may be skipped.
 ANY_AGE = "36500d"
+# The most a micro-batch takes, unless a single file is larger.
+BATCH_BYTES, BATCH_MESSAGES = 64 << 30, 500_000_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,6 @@ def one_per_message(df: DataFrame) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = None,
-                      horizon: str = "1 day",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic as a stream from the earliest offset.
 
@@ -93,16 +95,16 @@ def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = No
     - 'state': every seen (topic, partition, offset) is kept in the query's
       state store.  Exact however far apart a record and its copy land, but
       the state grows with the number of messages.
-    - 'watermark': positions are kept for ``horizon`` of producer time behind
-      the newest message, so state stays bounded; a message older than
-      the horizon is dropped as late.
     - 'none': every record passes.  Right for Kafka, which never delivers a
       position twice to a query running from its checkpoint.
 
-    The default is 'none' for Kafka and 'state' for file topics.
+    The default is 'none' for Kafka and 'state' for file topics.  A
+    micro-batch takes up to ``BATCH_BYTES`` of files (or the given number of
+    files), or ``BATCH_MESSAGES`` of a Kafka topic; the rest follows in the
+    next ones.
     """
     if topic.is_kafka:
-        df = (spark.readStream.format("kafka")
+        df = (spark.readStream.format("kafka").option("maxOffsetsPerTrigger", BATCH_MESSAGES)
               .option("kafka.bootstrap.servers", topic.servers)
               .option("subscribe", topic.name).option("startingOffsets", "earliest").load()
               .select(*[c.split()[0] for c in ENVELOPE.split(", ")]))
@@ -112,12 +114,12 @@ def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = No
             reader = reader.option("pathGlobFilter", topic.file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         df = reader.parquet(topic.path)
     mode = dedupe or ("none" if topic.is_kafka else "state")
     if mode == "state":
         return df.dropDuplicates(POSITION)
-    if mode == "watermark":
-        return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(POSITION)
     if mode == "none":
         return df
     raise ValueError(f"unknown dedupe mode {mode!r}")
@@ -126,74 +128,85 @@ def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = No
 ENDS = "_ends"
 
 
+RESERVED = "task int, partition int, rows bigint, start bigint, next_offset bigint, timestamp timestamp"
+
+
 def end_offsets(spark: SparkSession, topic: Topic) -> list[int]:
     """Next offset of each partition 0..partitions-1.
 
-    Every publish records its partitions' new ends in a small manifest
-    (``_ends``, hidden from record readers by its leading underscore), so
-    this reads a few rows per earlier publish rather than the topic.  A
-    folder of landed records without a manifest is scanned once."""
+    Every publish reserves its offsets in a small manifest (``_ends``, hidden
+    from record readers by its leading underscore), so this reads a few rows
+    per earlier publish rather than the topic.  A folder of landed records
+    without a finished manifest is scanned once."""
     ends = [0] * topic.partitions
     if topic.path is None or not path_exists(spark, topic.path):
         return ends
+    found = []
     if path_exists(spark, f"{topic.path}/{ENDS}"):
-        found = spark.read.parquet(f"{topic.path}/{ENDS}").groupBy("partition").agg(
-            F.max("next_offset").alias("next_offset"))
-    else:
+        found = (spark.read.schema(RESERVED).option("recursiveFileLookup", "true")
+                 .parquet(f"{topic.path}/{ENDS}").groupBy("partition")
+                 .agg(F.max("next_offset").alias("next_offset")).collect())  # one row per partition
+    if not found:
         found = read_topic(spark, topic).groupBy("partition").agg(
-            (F.max("offset") + 1).alias("next_offset"))
-    for row in found.collect():  # one row per partition
+            (F.max("offset") + 1).alias("next_offset")).collect()
+    for row in found:
         if row["partition"] is not None and 0 <= row["partition"] < topic.partitions:
             ends[row["partition"]] = int(row["next_offset"])
     return ends
 
 
 def publish(df: DataFrame, topic: Topic, value: str | Column = "value",
-            at: datetime | None = None) -> int:
+            at: datetime | None = None, run: str | None = None) -> int:
     """Publish one keyless message per row and return how many were sent.
 
-    Counts come from metrics observed during the write itself, so there is
-    no second pass, and an empty input reports 0.  For a file topic,
-    messages are spread round-robin over the partitions and get consecutive
-    offsets after each partition's current end; the observed per-partition
-    counts then extend the offsets manifest.  One publisher writes a file
-    topic at a time.  ``at`` fixes the producer time (default: now).
+    The messages are first staged by all tasks of the input and counted.  For
+    a file topic, they are dealt over its partitions, their offsets are
+    reserved in the manifest, and only then are the records written.  A
+    publisher that dies on the way leaves a gap at most: no later one gets
+    its offsets.  Repeating a publish with the same ``run`` name sends the same
+    messages at the same offsets, which readers take as copies.  One publisher
+    writes a file topic at a time.  ``at`` fixes the producer time (default: now).
     """
-    spark = df.sparkSession
+    spark, run = df.sparkSession, run or uuid.uuid4().hex
     val = (F.col(value) if isinstance(value, str) else value).cast("binary")
-    msgs = df.select(F.lit(None).cast("binary").alias("key"), val.alias("value"))
-    observed = Observation(f"publish_{topic.name}_{uuid.uuid4().hex[:8]}")
+    task = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
+    staging = work_folder(spark, "publish") if topic.is_kafka else f"{topic.path}/_staged/{run}"
+    write_once(df.select(val.alias("value"), task.alias("task"), place.alias("place")), staging)
+    staged = spark.read.schema("value binary, task int, place bigint").parquet(staging)
+    sent = staged.count()
+    if not sent:
+        return 0
     if topic.is_kafka:
-        msgs = msgs.observe(observed, F.count(F.lit(1)).alias("rows"))
-        (msgs.write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
+        (staged.select("value").write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
          .option("topic", topic.name).save())
-        return _observed(observed).get("rows", 0)
-    ends = end_offsets(spark, topic)
-    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    part = F.spark_partition_id()
-    start = F.element_at(F.array(*[F.lit(e).cast("long") for e in ends]), part + 1)
-    records = msgs.repartition(topic.partitions).select(
-        "key", "value", F.lit(topic.name).alias("topic"), part.alias("partition"),
-        (start + F.monotonically_increasing_id()
-         - F.shiftleft(part.cast("long"), 33)).alias("offset"),
-        stamp.alias("timestamp"), F.lit(0).alias("timestampType"))
-    counts = [F.count(F.lit(1)).alias("rows")] + [
-        F.sum((F.col("partition") == p).cast("long")).alias(f"p{p}") for p in range(topic.partitions)]
-    records.observe(observed, *counts).write.mode("append").parquet(topic.path)
-    got = _observed(observed)
-    sent = got.get("rows", 0)
-    if sent:
-        new_ends = [(p, ends[p] + int(got.get(f"p{p}") or 0)) for p in range(topic.partitions)]
-        (spark.createDataFrame(new_ends, "partition int, next_offset bigint").coalesce(1)
-         .write.parquet(f"{topic.path}/{ENDS}/publish={uuid.uuid4().hex}"))
+        return sent
+    staged = staged.withColumn("partition", F.pmod(F.col("task") + F.col("place"), F.lit(topic.partitions)).cast("int"))
+    reserved = _reserve(staged, topic, run, at)
+    records = staged.join(reserved, ["task", "partition"]).select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic.name).alias("topic"), "partition",
+        (F.col("start") + F.floor(F.col("place") / topic.partitions)).alias("offset"),
+        "timestamp", F.lit(0).alias("timestampType"))
+    records.write.mode("append").parquet(topic.path)
     return sent
 
 
-def _observed(observed: Observation) -> dict:
-    """Metrics observed during a write.  When the optimizer proves the input
-    empty it removes the whole plan, observation included, and no metrics
-    arrive: every count is then 0."""
-    try:
-        return {k: (0 if v is None else int(v)) for k, v in observed.get.items()}
-    except Exception:
-        return {}
+def _reserve(staged: DataFrame, topic: Topic, run: str, at: datetime | None) -> DataFrame:
+    """Reserve offsets for staged messages: one row per task and partition,
+    kept as they are when the run already reserved them."""
+    spark, path = staged.sparkSession, f"{topic.path}/{ENDS}/{run}"
+    ends = F.array(*[F.lit(e).cast("long") for e in end_offsets(spark, topic)])
+    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    upto = F.element_at(ends, F.col("partition") + 1) + F.sum("rows").over(
+        Window.partitionBy("partition").orderBy("task"))
+    counts = staged.groupBy("task", "partition").agg(F.count(F.lit(1)).alias("rows"))
+    write_once(counts.select("task", "partition", "rows", (upto - F.col("rows")).alias("start"),
+                             upto.alias("next_offset"), stamp.alias("timestamp")).coalesce(1), path)
+    return spark.read.schema(RESERVED).parquet(path)
+
+
+def report_sent(spark: SparkSession, sent: int, path: str) -> DataFrame:
+    """Write and return a publish's report: rows sent, and 'sent' or 'empty'."""
+    report = spark.range(1).select(F.lit(sent).cast("bigint").alias("rows"), F.lit("sent" if sent else "empty").alias("status"))
+    write_once(report, path)
+    return spark.read.parquet(path)

@@ -95,8 +95,9 @@ def read_sink(spark: SparkSession, table: str, schema: str | None = None) -> Dat
 
 
 def unseen_messages(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
-    """Rows of a micro-batch whose (partition, offset) no earlier batch of
-    ``tables`` holds, for sinks that store each message position once.
+    """Rows of a micro-batch whose position no earlier batch of ``tables``
+    holds, for sinks that store each message once.  A position is topic (if
+    the batch has that column), partition and offset.
 
     Only stored rows inside this batch's offset range of each partition are
     read (at most one range per topic partition is collected), and the sinks
@@ -106,18 +107,21 @@ def unseen_messages(batch: DataFrame, batch_id: int, tables: list[str]) -> DataF
     batch must already be dropped (``one_per_message``).
     """
     spark = batch.sparkSession
-    ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"),
+    source = [c for c in ("topic", "partition") if c in batch.columns]
+    ranges = batch.groupBy(*source).agg(F.min("offset").alias("lo"),
                                              F.max("offset").alias("hi")).collect()
     stored = [t for t in tables if path_exists(spark, t)]
     if not ranges or not stored:
         return batch
     in_range = F.lit(False)
     for r in ranges:
-        in_range = in_range | ((F.col("partition") == r["partition"])
-                               & F.col("offset").between(r["lo"], r["hi"]))
+        own = F.col("offset").between(r["lo"], r["hi"])
+        for c in source:
+            own = own & (F.col(c) == r[c])
+        in_range = in_range | own
     seen = None
     for t in stored:
         got = (spark.read.parquet(t).where((F.col("batch_id") < batch_id) & in_range)
-               .select("partition", "offset"))
+               .select(*source, "offset"))
         seen = got if seen is None else seen.unionAll(got)
-    return batch.join(seen, ["partition", "offset"], "left_anti")
+    return batch.join(seen, [*source, "offset"], "left_anti")

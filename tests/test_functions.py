@@ -133,3 +133,25 @@ def test_flatten_reads_first_item_only(spark):
     got = [(r.temperature, r.condition) for r in flatten_json(df, "body", paths).orderBy("i").collect()]
     assert got == [(2.0, "a"), (-1.5, None), (None, None), (None, None), (None, None),
                    (None, None), (None, None)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_small_decimals_have_no_exponent(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.sql("""SELECT explode(array(0.000000100, -0.000000001, 0, 12.345678901, -0.5, NULL)) AS v""")
+        df = df.select(F.col("v").cast("decimal(11,9)").alias("v"))
+        got = [r[0] for r in df.select(encode_json(df)).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == [f'{{"v":{v}}}' for v in (
+        "0.000000100", "-0.000000001", "0.000000000", "12.345678901", "-0.500000000", "null")]
+
+
+def test_decode_accepts_long_texts_and_repeated_keys(spark):
+    df = spark.range(1).select(F.explode(F.array(
+        F.concat(F.lit('{"a": "'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}')),
+        F.lit('{"a": "1", "a": "2"}'), F.lit("{'a': '1'}"))).alias("t"))
+    got = decode_json(df, "t", {"a": "string"}).select(F.length("a"), F.right("a", F.lit(1)), "reason").collect()
+    assert [tuple(r) for r in got] == [(21_000_000, "x", None), (1, "2", None), (None, None, "not_json")]

@@ -29,6 +29,7 @@ CASES = [
     (C.customer_ingest, C.STORED_CUSTOMERS_SQL),
     (C.customer_message_defects, C.CUSTOMER_MESSAGE_DEFECTS_SQL),
     (C.customer_current, C.CUSTOMER_CURRENT_SQL),
+    (C.customer_current_as_of, C.CUSTOMER_AS_OF_SQL),
     (C.customer_changes, C.CUSTOMER_CHANGES_SQL),
     (C.income_by_age_backfill, C.INCOME_BY_AGE_BACKFILL_SQL),
     (C.income_by_age, C.INCOME_BY_AGE_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (C.customer_feed, C.CUSTOMER_FEED_SQL),
     (TP.topic_offsets_report, TP.TOPIC_OFFSETS_SQL),
     (TP.topic_hourly_rates, TP.TOPIC_HOURLY_RATES_SQL),
+    (TP.topic_consumer_lag, TP.TOPIC_CONSUMER_LAG_SQL),
     (W.weather_message_text, C.MESSAGE_TEXT_SQL.format(table="weather_messages")),
     (W.weather_decode, W.VALID_WEATHER_MESSAGES_SQL),
     (W.weather_decode_rejects, W.REJECTED_WEATHER_MESSAGES_SQL),

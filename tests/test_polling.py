@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import functions as F
 
 from quayside.plans import weather as W
 from quayside.session import work_folder
-from quayside.sources.polling import fetch_per_key
+from quayside.sources.polling import RoundReader, fetch_per_key
+from quayside.sources.topics import Topic
 
 
 def fake_fetch(key, round_no):
@@ -27,18 +31,13 @@ def test_fetch_per_key_turns_failures_into_rows(spark):
     assert got[3].key == " Bergen " and '"temp": 10' in got[3].body
 
 
-def fake_factory():
-    return fake_fetch
-
-
 def test_poll_stream_resumes_at_first_uncommitted_round(spark):
     keys = spark.createDataFrame([(i, f"city{i}") for i in range(20)] + [(99, "Nowhere")],
                                  "city_id bigint, name string")
     folder = f"{work_folder(spark, 'test-poll')}/poll"
-    factory = "tests.test_polling:fake_factory"
-    first = W.poll_stream(spark, keys, folder, factory, {}, rounds=2, shards=3)
+    first = W.poll_stream(spark, keys, folder, fake_fetch, rounds=2)
     assert sorted({r.round for r in first.collect()}) == [0, 1]
-    both = W.poll_stream(spark, keys, folder, factory, {}, rounds=3, shards=3).collect()
+    both = W.poll_stream(spark, keys, folder, fake_fetch, rounds=3).collect()
     assert len(both) == 3 * 21
     assert len({(r.round, r.city_id) for r in both}) == len(both)
     errors = [r for r in both if r.city_id == 99]
@@ -47,6 +46,32 @@ def test_poll_stream_resumes_at_first_uncommitted_round(spark):
     assert '"temp": 7' in sample.body
 
 
+def test_one_key_is_polled(spark):
+    keys = spark.createDataFrame([(1, "Oslo")], "city_id bigint, name string")
+    got = W.poll_stream(spark, keys, work_folder(spark, "test-one-key"), fake_fetch, rounds=1).collect()
+    assert [(r.round, r.city_id, r.status) for r in got] == [(0, 1, 200)]
+
+
+def test_rounds_open_on_schedule():
+    now = time.time()
+    assert RoundReader({"start_epoch": str(now - 130), "period_s": "60"}).latestOffset() == {"round": 3}
+    assert RoundReader({"start_epoch": str(now)}).latestOffset() == {"round": 1}
+
+
+def test_repeated_round_publishes_each_reply_once(spark):
+    keys = spark.createDataFrame([(1, "Oslo"), (2, "Nowhere"), (3, "Bergen")], "city_id bigint, name string")
+    folder = work_folder(spark, "test-poll-topic")
+    topic = Topic("weather", path=f"{folder}/topic")
+    W.poll_to_topic(spark, keys, f"{folder}/poll", fake_fetch, topic, rounds=2)
+    # As after a crash before the last commit: the round runs again.
+    for name in os.listdir(f"{folder}/poll/checkpoint/commits"):
+        os.remove(f"{folder}/poll/checkpoint/commits/{name}")
+    got = W.poll_to_topic(spark, keys, f"{folder}/poll", fake_fetch, topic, rounds=3)
+    assert sorted((r.city, r.temperature) for r in got.collect()) == [
+        ("Bergen", 6.0), ("Bergen", 7.0), ("Bergen", 8.0), ("Oslo", 4.0), ("Oslo", 5.0), ("Oslo", 6.0)]
+    assert spark.read.parquet(f"{folder}/poll/published/2/report").first()["rows"] == 2
+
+
 def test_flattened_publish_round_trips(spark, sf_dir):
     published = W.weather_poll_publish(spark, sf_dir)
     back = published.select("city", "temperature", "condition",

@@ -6,12 +6,17 @@ from __future__ import annotations
 import glob
 import os
 import uuid
+from datetime import datetime, timezone
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.plans import customers as C
 from quayside.plans import weather as W
+from quayside.plans.topics import stream_text
 from quayside.session import work_folder
+from quayside.sources import topics
 from quayside.sources.topics import Topic, publish, read_topic
 from quayside.streaming.sinks import read_sink
 
@@ -188,10 +193,9 @@ def test_stream_dedupe_modes_drop_landed_copies(spark, sf_dir):
     _land_copy(spark, topic, first.limit(25))
     second.write.mode("append").parquet(topic.path)
     distinct = msgs.select("partition", "offset").distinct().count()
-    for mode in ("state", "watermark"):
+    for mode in ("state",):
         folder = work_folder(spark, f"test-dedupe-{mode}")
-        stream = read_topic_stream(spark, topic, dedupe=mode, horizon="30 days",
-                                   max_files_per_trigger=2)
+        stream = read_topic_stream(spark, topic, dedupe=mode, max_files_per_trigger=2)
         run_to_end(stream_to_table(stream.select("partition", "offset"), f"{folder}/t", f"{folder}/ck"))
         got = read_sink(spark, f"{folder}/t")
         assert got.count() == distinct, mode
@@ -236,3 +240,63 @@ def test_files_dated_long_ago_are_stored_after_a_restart(spark, sf_dir):
     C.run_ingest(spark, topic, store, ck)
     stored = read_sink(spark, store).select("partition", "offset").distinct().count()
     assert stored == read_topic(spark, topic).select("partition", "offset").distinct().count()
+
+
+@pytest.mark.parametrize("step", ["reserve", "records"])
+def test_publisher_that_dies_leaves_no_offset_to_reuse(spark, monkeypatch, step):
+    topic = _topic(spark, "t")
+    rows = spark.range(20).select(F.col("id").cast("string").alias("value"))
+    publish(rows, topic, run="first")
+
+    def die(*_, **__):
+        raise RuntimeError("made up for the test")
+    with monkeypatch.context() as m:
+        if step == "reserve":
+            m.setattr(topics, "_reserve", die)
+        else:  # the records are written, but the publisher never hears of it
+            write = DataFrameWriter.parquet
+            m.setattr(DataFrameWriter, "parquet", lambda self, path, *a: (write(self, path, *a), die()))
+        with pytest.raises(RuntimeError):
+            publish(rows, topic, run="second")
+    publish(rows, topic, run="third")
+    assert publish(rows, topic, run="second") == 20
+    sent = read_topic(spark, topic).distinct()
+    assert sent.count() == 60 == sent.select("partition", "offset").distinct().count()
+
+
+def test_publish_writes_with_the_tasks_of_its_input(spark):
+    topic = _topic(spark, "t")
+    publish(spark.range(0, 60_000, 1, 6).select(F.col("id").cast("string").alias("value")), topic)
+    assert len(glob.glob(f"{topic.path}/_staged/*/*.parquet")) == 6
+
+
+def test_current_customers_and_texts_resume(spark, sf_dir):
+    topic = _topic(spark, "customers")
+    msgs = _customer_messages(spark, sf_dir)
+    parts = _split(msgs, 2)
+    folder = work_folder(spark, "test-resume")
+    for part in parts:
+        part.write.mode("append").parquet(topic.path)
+        current = C.maintain_current_customers(spark, topic, f"{folder}/current", max_files_per_trigger=4)
+        texts = stream_text(spark, topic, f"{folder}/text")
+    want = C.latest_per_key(C.typed_messages(msgs, keep=C.NEWEST).where("Number IS NOT NULL"), ["Number"], C.NEWEST)
+    want = want.select(*C.STORED, F.col("timestamp").alias("last_timestamp"))
+    assert current.exceptAll(want).isEmpty() and want.exceptAll(current).isEmpty()
+    want = C.message_text(msgs).distinct()
+    assert texts.exceptAll(want.select(texts.columns)).isEmpty() and texts.count() == want.count()
+
+
+def test_closed_hours_appear_once_and_late_messages_are_dropped(spark):
+    topic = _topic(spark, "weather")
+    folder = work_folder(spark, "test-final-hours")
+
+    def send(hour, minute, temp):
+        value = F.lit(f'{{"city": "Oslo", "temperature": {temp}, "condition": "rain"}}')
+        publish(spark.range(1).select(value.alias("value")), topic, at=datetime(2025, 3, 1, hour, minute, tzinfo=timezone.utc))
+        return {r.hour.hour: (r.readings, r.mean_temp) for r in W.finalize_hours(spark, topic, folder).collect()}
+
+    assert send(1, 10, 4) == {}
+    assert send(1, 50, 6) == {}
+    assert send(5, 0, 9) == {1: (2, 5.0)}
+    assert send(1, 20, 50) == {1: (2, 5.0)}
+    assert send(9, 0, 1) == {1: (2, 5.0), 5: (1, 9.0)}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.plans import customers as C
 from quayside.plans import weather as W
 from quayside.session import work_folder
-from quayside.sources.tables import (export_json_arrays, range_predicates, scan_table,
+from quayside.sources.tables import (export_json_arrays, quote_of, range_predicates, scan_table,
                                      write_clustered)
 
 
@@ -128,3 +128,18 @@ def test_append_table_accumulates_like_union_all(spark):
     append_table(rows, path)
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == \
         [(1, "a"), (1, "a"), (2, None), (2, None)]
+
+
+def test_load_spreads_repeated_and_missing_numbers(spark):
+    path = work_folder(spark, "test-hot-load")
+    rows = spark.range(0, 40_000, 1, 8).select(
+        F.when(F.col("id") % 2 == 0, F.col("id")).alias("number"), F.lit(30).alias("age"), F.lit(3).alias("membership_years"))
+    accepted, rejected = C.load_source(rows, path)
+    sizes = [pq.read_metadata(f).num_rows for f in glob.glob(f"{rejected}/*.parquet")]
+    assert sum(sizes) == 20_000 and max(sizes) < 5_000
+    assert spark.read.parquet(accepted).count() == 20_000
+
+
+def test_names_are_quoted_for_the_database():
+    assert range_predicates("Number", 0, 9, 2, quote_of("jdbc:postgresql://db/x"))[1] == '"Number" >= 5'
+    assert quote_of("jdbc:mysql://db/x") == "`"
