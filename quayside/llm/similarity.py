@@ -190,12 +190,20 @@ def index_entries(tokens: np.ndarray, classes: np.ndarray, levels: np.ndarray) -
 
 
 _ENTRIES = StructType([StructField("entry", LongType()), StructField("key", LongType()), StructField("n", IntegerType()),
-                       StructField("n_rare", IntegerType()), StructField("rare", BooleanType())])
+                       StructField("reach", IntegerType()), StructField("rare", BooleanType())])
+# End of a set whose rare tokens are all indexed.
+_ALL = (1 << 31) - 1
+
+
+def index_reach(n: int, single: np.ndarray) -> int:
+    """How far the index covers a set's rare tokens: the top 31 bits of the
+    last one indexed, or -1 - their number if no others follow."""
+    return min(int(single[-1]) >> 33, _ALL - 1) if len(single) > n // 4 else -1 - len(single)
 
 
 def shared_entries(rows: DataFrame, classes: np.ndarray, levels: np.ndarray) -> DataFrame:
     """Index entries that at least two different sets have: entry, key, n,
-    n_rare (rare tokens indexed for the set) and rare."""
+    reach (see ``index_reach``) and rare."""
     known = rows.sparkSession.sparkContext.broadcast((classes, levels))
 
     def index(batches):
@@ -204,19 +212,19 @@ def shared_entries(rows: DataFrame, classes: np.ndarray, levels: np.ndarray) ->
                 single, pairs = index_entries(tokens, *known.value)
                 both = np.concatenate([single, pairs]).view(np.int64)
                 yield (both, np.full(len(both), key), np.full(len(both), len(tokens), np.int32),
-                       np.full(len(both), len(single), np.int32), np.arange(len(both)) < len(single))
+                       np.full(len(both), index_reach(len(tokens), single), np.int32), np.arange(len(both)) < len(single))
         yield from _in_batches(entries(), _ENTRIES)
 
     path = work_folder(rows.sparkSession, "shingle-index")
     found = rows.select("text").mapInArrow(index, _ENTRIES)
-    sets = F.collect_set(F.struct("key", "n", "n_rare"))  # a rare token is in few sets
-    rare = (found.where("rare").select("entry", "key", "n", "n_rare").repartition("entry").groupBy("entry")
+    sets = F.collect_set(F.struct("key", "n", "reach"))  # a rare token is in few sets
+    rare = (found.where("rare").select("entry", "key", "n", "reach").repartition("entry").groupBy("entry")
             .agg(sets.alias("own")).where(F.size("own") > 1).select("entry", F.inline("own"), F.lit(True).alias("rare")))
     rare.write.parquet(path)
     usual = found.where("NOT rare").distinct()
     several = usual.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b")
     usual.join(several.select("entry"), "entry", "left_semi").select(
-        "entry", "key", "n", "n_rare", "rare").write.mode("append").parquet(path)
+        "entry", "key", "n", "reach", "rare").write.mode("append").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -273,21 +281,31 @@ def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _ends_first(end: str, other: str) -> str:
+    """Condition: the index surely covers the other set up to this one's end."""
+    return f"({other} = {_ALL} OR {end} < {other})"
+
+
 def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFrame:
     """Component of each set that links to a different one (node, component)."""
     entries = shared_entries(rows, *frequent_tokens(rows, total, frequent))
-    # Rare tokens that no other set has limit how large a partner can be.
-    known = entries.groupBy("key").agg(F.first("n").alias("n"), F.first("n_rare").alias("n_rare"),
-                                       F.sum(F.col("rare").cast("int")).alias("shared"))
-    limits = known.select("key", "n_rare", (F.col("n_rare") - F.col("shared")).alias("alone"),
-                          F.expr("7 * (n - n_rare + shared) DIV 3 - n").alias("most")).where("4 * most >= 3 * n")
+    # A token that only this set has in the index is alone.  Another set may still
+    # hold it, but only behind its own last indexed token: of two sets, the one whose
+    # index ends first shares none of its alone tokens, which limits the other's size.
+    known = entries.groupBy("key").agg(F.first("n").alias("n"), F.first("reach").alias("reach"),
+                                       F.sum(F.col("rare").cast("int")).alias("shared")).withColumns({
+        "n_rare": F.expr("IF(reach < 0, -1 - reach, n DIV 4 + 1)"), "end": F.expr(f"IF(reach < 0, {_ALL}, reach)")})
+    limits = known.select("key", "n_rare", "end", F.expr("n_rare - shared").alias("alone"),
+                          F.expr("7 * (n - n_rare + shared) DIV 3 - n").alias("most"))
     nodes = _stored(entries.select("entry", "key", "n").join(limits, "key"), "nodes")
 
     # First, each entry's sets are compared with its most typical one.
-    typical = _stored(nodes.groupBy("entry").agg(F.min(F.struct("n_rare", "alone", "key", "n", "most")).alias("t")).select(
-        "entry", F.col("t.key").alias("hub"), F.col("t.n").alias("hub_n"), F.col("t.most").alias("hub_most")), "typical")
+    typical = _stored(nodes.groupBy("entry").agg(F.min(F.struct("n_rare", "alone", "key", "n", "most", "end")).alias("t")).select(
+        "entry", F.col("t.key").alias("hub"), F.col("t.n").alias("hub_n"), F.col("t.most").alias("hub_most"),
+        F.col("t.end").alias("hub_end")), "typical")
     near = nodes.join(typical, "entry").where(
-        "key <> hub AND n <= hub_most AND hub_n <= most AND 4 * n >= 3 * hub_n AND 4 * hub_n >= 3 * n")
+        f"key <> hub AND 4 * n >= 3 * hub_n AND 4 * hub_n >= 3 * n AND (hub_n <= most OR NOT {_ends_first('end', 'hub_end')})"
+        f" AND (n <= hub_most OR NOT {_ends_first('hub_end', 'end')})")
     first = _stored(compare(near.select(*_pair("key", "hub")).distinct(), rows), "compared")
     links = first.where("linked").select("a", "b")
 
@@ -295,29 +313,30 @@ def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFram
     groups = connected_components(links).toDF("key", "component")
     placed = nodes.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     split = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    # What two sets share lies in the typical set, or is neither there nor alone:
-    # within and outside bound these parts.
+    # What two sets share lies in the typical set or outside it: within and outside
+    # bound these parts, and beyond does so without the set's alone tokens.
     apart = placed.join(split.select("entry"), "entry", "left_semi").join(typical, "entry")
     apart = apart.withColumns({"a": F.least("key", "hub"), "b": F.greatest("key", "hub")}).join(
-        first.select("a", "b", "both"), ["a", "b"], "left").withColumn(
-        "within", F.expr("CASE WHEN key = hub THEN n ELSE coalesce(both, least(n, hub_n)) END"))
-    apart = _stored(apart.select("hub", "key", "n", "most", "component", "within", F.expr(
-        "CASE WHEN key <> hub AND both IS NULL THEN n - alone ELSE greatest(n - within - alone, 0) END").alias("outside")).distinct(),
+        first.select("a", "b", "both"), ["a", "b"], "left").withColumns({
+            "within": F.expr("CASE WHEN key = hub THEN n ELSE coalesce(both, least(n, hub_n)) END"),
+            "outside": F.expr("CASE WHEN key = hub THEN 0 ELSE n - coalesce(both, 0) END")})
+    apart = _stored(apart.select("hub", "key", "n", "most", "end", "component", "within", "outside", F.expr(
+        f"IF(key <> hub AND (both IS NULL OR {_ends_first('end', 'hub_end')}), outside - alone, outside)").alias("beyond")).distinct(),
         "apart")
 
     # Sets that share an entry also share its typical set, which few entries differ in.
-    # Partners are looked up there by narrow bands of size, from 3/4 of a set's own size to its limit.
+    # Partners are looked up there by narrow bands of size, from 3/4 of a set's own size to that size.
     def band(size):
         return F.floor(F.log(size) / math.log(1.02)).cast("int")
 
     small = apart.select("hub", band(F.col("n")).alias("band"), *[F.col(c).alias(f"{c}_b") for c in (
-        "key", "n", "most", "component", "within", "outside")])
-    large = apart.withColumn("band", F.explode(F.sequence(
-        band(F.ceil(F.col("n") * SIMILARITY)), band(F.least("n", "most")))))
+        "key", "n", "most", "end", "component", "within", "outside", "beyond")])
+    large = apart.withColumn("band", F.explode(F.sequence(band(F.ceil(F.col("n") * SIMILARITY)), band(F.col("n")))))
+    own, other = _ends_first("end", "end_b"), _ends_first("end_b", "end")
     rest = large.join(small, ["hub", "band"]).where(
-        "component <> component_b AND n_b <= least(n, most) AND 4 * n_b >= 3 * n AND n <= most_b"
-        " AND (n_b < n OR key_b < key)"
-        " AND 7 * (least(within, within_b) + least(outside, outside_b)) >= 3 * (n + n_b)")
+        "component <> component_b AND n_b <= n AND 4 * n_b >= 3 * n AND (n_b < n OR key_b < key)"
+        f" AND (n_b <= most OR NOT {own}) AND (n <= most_b OR NOT {other})"
+        f" AND 7 * (least(within, within_b) + least(IF({own}, beyond, outside), IF({other}, beyond_b, outside_b))) >= 3 * (n + n_b)")
     more = compare(rest.select(*_pair("key", "key_b")).distinct(), rows).where("linked").select("a", "b")
     return connected_components(links.union(more))
 
