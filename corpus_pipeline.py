@@ -4,6 +4,9 @@ Documents in an unknown or garbled language, of poor quality or nearly equal
 to another are left out, passages that repeat are cut, and what remains is
 packed into training sequences.  Each stage's result is written as Parquet
 in the session's shared folder before the next one reads it.
+
+Ids may be missing or repeated: each row is judged by its own text, and comes
+out once or not at all.
 """
 
 from __future__ import annotations
@@ -19,24 +22,33 @@ from quayside.session import read_table, work_folder
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text fits one of the corpus's languages."""
-    found = languages.identify_languages(docs, languages.fit_languages(docs))
-    return _keep(docs, found.where("NOT rejected"))
+    rows = _numbered(docs)
+    found = languages.identify_languages(rows, languages.fit_languages(rows), "row")
+    return _keep(rows, found.where("NOT rejected").select("doc_id"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _keep(docs, quality.judge_quality(docs, quality.trusted_documents(spark, sf_dir)).where("kept"))
+    rows = _numbered(docs)
+    trusted = rows.join(quality.trusted_documents(spark, sf_dir), "doc_id", "left_semi").select("row")
+    return _keep(rows, quality.judge_quality(rows, trusted, "row").where("kept").select("doc_id"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    return _keep(docs, similarity.link_similar_texts(docs).where("doc_id = component_id"))
+    """One row of each group of near duplicates: that with the smallest id,
+    or one without an id if the group has no other."""
+    rows = _numbered(docs)
+    groups = similarity.link_similar_texts(rows, "row").select(F.col("doc_id").alias("row"), "component_id")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return _keep(rows, first.select("first.row"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has."""
-    clean = spans.remove_repeated_spans(docs).select("doc_id", "text")
-    return docs.drop("text", "n_chars").join(clean, "doc_id").withColumn("n_chars", F.length("text")).select(docs.columns)
+    rows = _numbered(docs)
+    clean = spans.remove_repeated_spans(rows, row_col="row").select("row", "text")
+    return rows.drop("text", "n_chars").join(clean, "row").withColumn("n_chars", F.length("text")).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +56,16 @@ def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number each (row), stored so that it stays the same."""
+    path = work_folder(docs.sparkSession, "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The numbered rows whose number is in ``chosen`` (one column), without the number."""
+    return rows.join(chosen.toDF("row"), "row", "left_semi").drop("row")
 
 
 STAGES = [

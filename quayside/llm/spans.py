@@ -102,7 +102,8 @@ def sentence_runs(rows: DataFrame) -> DataFrame:
     return map_texts(rows, make, _RUNS)
 
 
-def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          row_col: str | None = None) -> DataFrame:
     """Each text without passages that occurred earlier (doc_id, text,
     n_sentences, n_removed), one row per input row.
 
@@ -111,25 +112,29 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are never dropped.  Texts of under three sentences stay as they are, a
     null text stays null.  Rows that share an id (or have none) count as
     one document: what repeats only among them stays if it stands at the
-    same place.
+    same place.  ``row_col`` names a whole number that comes back with each
+    row, to tell such rows apart.
     """
-    rows = id_and_text(docs, id_col, text_col)
+    rows, schema = id_and_text(docs, id_col, text_col), CLEAN_SCHEMA
     runs = sentence_runs(rows)
     place = F.struct("doc_id", "at")
     repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
     later = runs.join(repeated.select("run", "first"), "run").where(~place.eqNullSafe(F.col("first")))
     removed = later.groupBy("doc_id").agg(F.collect_set(F.struct("at", "run")).alias("removed"))
+    if row_col:
+        rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(row_col).alias("row"))
+        schema = StructType([*CLEAN_SCHEMA, StructField(row_col, LongType())])
     marked = rows.join(removed.withColumnRenamed("doc_id", "own"), F.col("doc_id").eqNullSafe(F.col("own")), "left")
 
     def make():
         def apply(batch):
             found = [(None, 0, 0) if t is None else drop_runs(t, {x["at"]: x["run"] for x in r or ()})
                      for t, r in zip(batch["text"], batch["removed"])]
-            return {"doc_id": batch["doc_id"]} | {
-                f: [x[i] for x in found] for i, f in enumerate(CLEAN_SCHEMA.names[1:])}
+            kept = {"doc_id": batch["doc_id"]} | ({row_col: batch["row"]} if row_col else {})
+            return kept | {f: [x[i] for x in found] for i, f in enumerate(CLEAN_SCHEMA.names[1:])}
         return apply
 
-    return map_texts(marked.select("doc_id", "text", "removed"), make, CLEAN_SCHEMA)
+    return map_texts(marked.drop("own"), make, schema)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
