@@ -1,12 +1,13 @@
 """Quality rules against plain counting, and the likelihood ratio's verdicts."""
 
+import random
 import re
 from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayside.llm.quality import judge_quality, text_counts
+from quayside.llm.quality import gram_log_ratios, judge_quality, text_counts
 
 # The texts of this file are made up for the tests.
 GOOD = "the quick brown fox jumps over the lazy dog near river number {} while birds sing softly"
@@ -49,3 +50,13 @@ def test_without_trusted_texts_only_counts_decide(spark):
     assert {r.doc_id: (r.kept, r.log_ratio) for r in judge_quality(docs, none).collect()} == {
         1: (True, 0.0), 2: (False, 0.0)}
     assert judge_quality(docs.limit(0), none).count() == 0
+
+
+def test_buckets_grow_with_the_corpus(spark):
+    rng = random.Random(7)
+    texts = ["".join(chr(rng.randint(33, 126)) for _ in range(5_000)) for _ in range(60)]
+    different = {t[i:i + 4] for t in texts for i in range(len(t) - 3)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    ratios = gram_log_ratios(docs, docs.select("doc_id").where("doc_id < 30"))
+    assert len(different) > 1 << 17 and len(different) <= len(ratios) < 2 * len(different)
+    assert (ratios != 0).sum() > len(different) / 2
