@@ -71,17 +71,19 @@ class Terms:
         return tuple(sorted((term, n.bit_length()) for term, n in often.items()))
 
 
-def choose_examples(labelled: DataFrame, limit: int = MAX_EXAMPLES) -> DataFrame:
-    """Up to ``limit`` different texts of ``labelled`` (doc_id, text, toxic),
-    in the order of their hashes, written to the shared folder.  Copies of a
-    text are one example with the smallest id, toxic if at least half are; rows
-    with a null are left out."""
-    path = work_folder(labelled.sparkSession, "examples")
-    rows = labelled.where("doc_id IS NOT NULL AND text IS NOT NULL AND toxic IS NOT NULL").withColumn("hash", F.xxhash64("text"))
-    chosen = rows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic")).orderBy("hash").limit(limit)
-    texts = rows.select("hash", "text").join(chosen.select("hash"), "hash", "left_semi").dropDuplicates(["hash"])
-    chosen.join(texts, "hash").select("doc_id", "toxic", "text").write.parquet(path)
-    return labelled.sparkSession.read.parquet(path)
+def choose_examples(docs: DataFrame, labels: DataFrame, limit: int = MAX_EXAMPLES) -> DataFrame:
+    """Up to ``limit`` different texts of ``docs`` (doc_id, text) that have a
+    label in ``labels`` (doc_id, toxic), in the order of their hashes, written to
+    the shared folder.  Copies of a text are one example with the smallest id,
+    toxic if at least half are; rows with a null are left out.  Only hashes
+    are shuffled for the choice, not texts."""
+    path = work_folder(docs.sparkSession, "examples")
+    hashes = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("hash"))
+    chosen = hashes.join(labels.where("toxic IS NOT NULL"), "doc_id").groupBy("hash").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic")).orderBy("hash").limit(limit)
+    docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), ["doc_id", "hash"]).dropDuplicates(
+        ["hash"]).select("doc_id", "toxic", "text").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def telling_terms(examples: DataFrame, toxic: int, clean: int, evidence: float = MIN_EVIDENCE) -> list[str]:
@@ -139,13 +141,16 @@ class ExampleIndex:
         self.terms, self.idf = terms, idf
         self.curve = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
         vectors = [self.weights(c) for c in counts]
-        # Examples with the same strongest term stand together, which keeps the bounds tight.
-        place = sorted(range(len(ids)), key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), float(vectors[i][1].max()), ids[i]))
+        # Examples with the same strong terms stand together, which keeps the
+        # bounds tight; equal vectors stand in the order of their ids.
+        place = sorted(range(len(ids)), key=lambda i: (vectors[i][0][np.argsort(-vectors[i][1], kind="stable")].tolist(),
+                                                       vectors[i][1].tolist(), ids[i]))
         self.ids, self.toxic = np.array(ids, np.int64)[place], np.array(toxic, bool)[place]
         self.term, self.weight = (np.concatenate([vectors[i][x] for i in place]) for x in (0, 1))
         sizes = [len(vectors[i][0]) for i in place]
         self.starts = np.concatenate([[0], np.cumsum(sizes)])
         self.highest = np.zeros((len(idf), -(-len(ids) // BLOCK)))
+        self.lowest_id = np.minimum.reduceat(self.ids, np.arange(0, len(ids), BLOCK))
         np.maximum.at(self.highest, (self.term, np.repeat(np.arange(len(ids)), sizes) // BLOCK), self.weight)
 
     def weights(self, counts) -> tuple[np.ndarray, np.ndarray]:
@@ -155,30 +160,29 @@ class ExampleIndex:
         return terms, weight / np.linalg.norm(weight)
 
     def nearest(self, counts, k: int = NEIGHBOURS, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest cosine and these cosines, exact.
-        Ties go to smaller ids; the example with the id ``without`` is passed over."""
+        """The ``k`` examples with the highest cosine and these cosines, exact to
+        six digits.  Ties go to smaller ids; the example with the id ``without``
+        is passed over."""
         terms, weight = self.weights(counts)
         query = np.zeros(len(self.idf))
         query[terms] = weight
-        bounds = weight @ self.highest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        found, scores, done, least = np.zeros(0, np.int64), np.zeros(0), 0, -1.0
-        while done < len(order) and bounds[order[done]] >= least:
-            some = order[done:2 * done + 4]  # more and more blocks at once
-            done += len(some)
-            for block in some[bounds[some] >= least].tolist():
-                first = block * BLOCK
-                starts = self.starts[first:first + BLOCK + 1]
-                own = slice(starts[0], self.starts[min(first + BLOCK, len(self.ids))])
-                cosines = np.add.reduceat(query[self.term[own]] * self.weight[own], starts[:BLOCK][:len(self.ids) - first] - starts[0])
-                keep = np.flatnonzero(cosines >= least)
-                found, scores = np.concatenate([found, first + keep]), np.concatenate([scores, cosines[keep]])
+        bounds = (weight @ self.highest[terms] + 1e-9).round(6)
+        order = np.lexsort((self.lowest_id, -bounds)).tolist()
+        found, scores, last = np.zeros(0, np.int64), np.zeros(0), None
+        for block in order:
+            if last and (-bounds[block], self.lowest_id[block]) > last:
+                break  # neither this block nor a later one has a better example
+            first, end = block * BLOCK, min((block + 1) * BLOCK, len(self.ids))
+            own = slice(self.starts[first], self.starts[end])
+            cosines = np.add.reduceat(query[self.term[own]] * self.weight[own], self.starts[first:end] - self.starts[first])
+            found, scores = np.append(found, np.arange(first, end)), np.append(scores, cosines.round(6))
             if without is not None:
                 others = self.ids[found] != without
                 found, scores = found[others], scores[others]
-            best = np.lexsort((self.ids[found], -scores.round(9)))[:k]
+            best = np.lexsort((self.ids[found], -scores))[:k]
             found, scores = found[best], scores[best]
-            least = scores[-1] - 1e-8 if len(found) == k else -1.0  # rounding must not hide a tie
+            if len(found) == k:
+                last = (-scores[-1], self.ids[found[-1]])
         return found, scores
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
@@ -201,10 +205,10 @@ def rising_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.n
     return total / n, np.maximum.accumulate((hits + toxic.mean()) / (n + 1))
 
 
-def fit_examples(labelled: DataFrame, docs: DataFrame, limit: int = MAX_EXAMPLES) -> ExampleIndex | None:
-    """Index of labelled examples (doc_id, text, toxic), with term frequencies
-    of all ``docs`` (text).  None if no labelled text has a word."""
-    examples = choose_examples(labelled, limit)
+def fit_examples(docs: DataFrame, labels: DataFrame, limit: int = MAX_EXAMPLES) -> ExampleIndex | None:
+    """Index of the labelled texts among ``docs`` (see ``choose_examples``), with
+    term frequencies of all of them.  None if no labelled text has a word."""
+    examples = choose_examples(docs, labels, limit)
     sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     terms = Terms(telling_terms(examples, sizes.get(True, 0), sizes.get(False, 0)))
     idf = inverse_frequencies(docs, terms)
@@ -275,5 +279,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    index = fit_examples(docs.select("doc_id", "text").join(labels, "doc_id"), docs)
+    index = fit_examples(docs, labels)
     return score_toxicity(docs, index).select("doc_id", held_out().alias("held_out"), "score", "predicted", "evidence", "similarities")

@@ -27,10 +27,10 @@ def test_index_finds_the_nearest_examples(monkeypatch):
     every = np.stack([dense(c) for c in counts])
     for query in (counts[5], counts[9], [(30, 7)], [(0, 1), (3, 2)]):
         cosines = every @ dense(query)
-        want = sorted((-round(s, 9), i) for s, i in zip(cosines, range(203, 0, -1)) if i != 198)[:15]
+        want = sorted((-round(s, 6), i) for s, i in zip(cosines, range(203, 0, -1)) if i != 198)[:15]
         found, scores = index.nearest(query, without=198)
         assert index.ids[found].tolist() == [i for _, i in want]
-        assert np.allclose(scores, [-s for s, _ in want])
+        assert np.allclose(scores, [-s for s, _ in want], atol=1e-6)
 
 
 def test_terms_of_a_text():
@@ -56,7 +56,7 @@ def test_odd_rows_have_a_defined_result(spark):
         + [(201, None, 1), (202, "", 0), (203, "12 !", 1), (204, CLEAN, None), (None, CLEAN, 0)], "doc_id long, text string, toxic int")
     texts = [None, "", "42 !?", CLEAN, "numpty, you blithering numpty", "bridge " * 50_000, "橋" * 9, CLEAN]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] * 2, "doc_id long, text string, score string")
-    index = fit_examples(labelled, docs)
+    index = fit_examples(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
     rows = score_toxicity(docs, index).collect()
     assert len(rows) == 2 * len(texts)
     got = {r.doc_id: r for r in rows}
@@ -64,7 +64,7 @@ def test_odd_rows_have_a_defined_result(spark):
     assert [len(got[i].evidence) > 0 for i in range(4)] == [False, False, False, True]
     assert all(0 <= r.score <= 1 for r in rows)
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
-    assert fit_examples(labelled.limit(0), docs) is None
+    assert fit_examples(docs, labelled.limit(0)) is None
     assert score_toxicity(docs.limit(0), index).count() == 0
 
 
