@@ -31,6 +31,8 @@ NEIGHBOURS = 15
 # Evidence that a term tells toxic from clean texts: the log-likelihood ratio
 # that chance exceeds once in two million terms.
 MIN_EVIDENCE = 25.0
+# Such a term is also this many times as common in one kind of text as in the other.
+MIN_CONTRAST = 2.0
 # Letters of a word beginning.
 BEGINNING = 5
 BLOCK = 64
@@ -112,7 +114,9 @@ def telling_terms(examples: DataFrame, toxic: int, clean: int, evidence: float =
         map(entropy, ("a + b", f"{every} - a - b", f"{toxic}", f"{clean}")))
     found = examples.select("text", "toxic").mapInArrow(count, "term string, toxic boolean, n long").groupBy("term").agg(
         F.sum(F.expr("IF(toxic, n, 0)")).alias("a"), F.sum(F.expr("IF(toxic, 0, n)")).alias("b"))
-    return sorted(r.term for r in found.where(f"2 * ({ratio}) >= {evidence}").select("term").collect())
+    shares = f"a * {clean}L", f"b * {toxic}L"
+    told = found.where(f"2 * ({ratio}) >= {evidence}").where(f"greatest({', '.join(shares)}) >= {MIN_CONTRAST} * least({', '.join(shares)})")
+    return sorted(r.term for r in told.select("term").collect())
 
 
 def inverse_frequencies(docs: DataFrame, terms: Terms) -> np.ndarray:
