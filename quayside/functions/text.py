@@ -19,9 +19,6 @@ def strip_unicode_space(text: Column) -> Column:
 
 
 def fold_case(text: Column) -> Column:
-    """Case-fold text for case-insensitive comparison.
-
-    Upper-casing first applies the full Unicode mappings (for example the
-    sharp s becomes 'SS'), so that lower-casing the result folds every case
-    variant of a word to the same text."""
-    return F.lower(F.upper(text))
+    """Case-fold text for case-insensitive comparison: lower case, the sharp s
+    as 'ss' and the final sigma as any other."""
+    return F.translate(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), "ς", "σ")

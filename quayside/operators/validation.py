@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import work_folder
+
 
 def load_checked(df: DataFrame, key: str, ranges: Mapping[str, tuple[int, int]],
                  not_null: Sequence[str] | None = None) -> DataFrame:
@@ -15,16 +17,18 @@ def load_checked(df: DataFrame, key: str, ranges: Mapping[str, tuple[int, int]],
     'duplicate_key' (a non-NULL key found in more than one row; every such
     row is refused since none is first), 'null_value' and 'out_of_range'.
 
-    Duplicates are found with a pre-aggregated count per key joined back,
-    so a key repeated a billion times is counted by many tasks and only
-    the small table of repeated keys is joined.
+    Repeated keys are counted before the shuffle and stored; only this small
+    table is joined back.  Since both sides of that join are then plain rows,
+    adaptive execution can split a key that very many rows share.  Rows with a
+    NULL key match nothing and are dealt out evenly.
     """
     required = list(not_null) if not_null is not None else list(df.columns)
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.count(F.lit(1)).alias("__copies"))
-                .where(F.col("__copies") > 1)
-                .select(F.col(key).alias("__dup_key"), F.lit(True).alias("__dup")))
-    flagged = df.join(repeated, df[key] == repeated["__dup_key"], "left")
+    path = work_folder(df.sparkSession, "repeated-keys")
+    (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__copies")).where("__copies > 1")
+     .select(F.col(key).alias("__dup_key"), F.lit(0).cast("long").alias("__dup")).write.parquet(path))
+    repeated = df.sparkSession.read.parquet(path)
+    dealt = df.withColumn("__deal", F.when(F.col(key).isNull(), F.monotonically_increasing_id()).otherwise(0))
+    flagged = dealt.join(repeated, (dealt[key] == repeated["__dup_key"]) & (dealt["__deal"] == repeated["__dup"]), "left")
     any_null = F.lit(False)
     for c in required:
         any_null = any_null | F.col(c).isNull()

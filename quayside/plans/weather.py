@@ -709,7 +709,7 @@ FROM (SELECT *, max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
 WHERE epoch_us(high) - epoch_us("timestamp") > 60000000"""
 
 CITY_KEY_AUDIT_SQL = """
-WITH keyed AS (SELECT city_id, name, lower(upper(trim(name))) AS k FROM cities),
+WITH keyed AS (SELECT city_id, name, translate(replace(lower(trim(name)), 'ß', 'ss'), 'ς', 'σ') AS k FROM cities),
 dup AS (SELECT k FROM keyed WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1)
 SELECT city_id, name,
        CASE WHEN name IS NULL THEN 'null_name'

@@ -88,7 +88,10 @@ class RoundReader(DataSourceStreamReader):
         return {"round": int((time.time() - self.start) // self.period) + 1}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        return [RoundPartition(start["round"], end["round"])]
+        # Weather can't be fetched for a time that has passed: after a stop, the
+        # rounds missed meanwhile are left out.  A fixed schedule has no clock.
+        first = start["round"] if self.rounds is not None else max(start["round"], end["round"] - 1)
+        return [RoundPartition(first, end["round"])]
 
     def read(self, partition: RoundPartition):
         for number in range(partition.first, partition.end):

@@ -90,18 +90,18 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
     return reduce(DataFrame.unionAll, [base.where(F.expr(p)) for p in preds])
 
 
-def footer_bounds(spark: SparkSession, path: str, column: str):
+def footer_bounds(spark: SparkSession, path: str, column: str, schema: str | None = None):
     """MIN and MAX of a Parquet column answered from file footers.
 
     The version-2 Parquet reader pushes MIN/MAX into the footers' column
     statistics, so no data page is read; it is switched on in a session of
-    its own.  Files without statistics are read.  The bounds only balance the
-    splits (the first and last split are open-ended), so they need not be
-    exact."""
+    its own.  Files without statistics are read.  ``schema`` is needed if
+    the folder may hold no file yet."""
     own = spark.newSession()
     own.conf.set("spark.sql.sources.useV1SourceList", "")
     own.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-    return own.read.parquet(path).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    reader = own.read.option("recursiveFileLookup", "true")
+    return (reader.schema(schema) if schema else reader).parquet(path).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
 
 
 def append_table(df: DataFrame, target: str, fmt: str = "parquet",

@@ -15,12 +15,12 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.session import spread, work_folder
+from quayside.session import spread
 from quayside.sources.files import path_exists
-from quayside.sources.tables import write_once
+from quayside.sources.tables import footer_bounds, write_once
 
 ENVELOPE = ("key binary, value binary, topic string, partition int, offset bigint, "
             "timestamp timestamp, timestampType int")
@@ -65,7 +65,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
               .option("subscribe", topic.name).option("startingOffsets", "earliest").load()
               .select(*[c.split()[0] for c in ENVELOPE.split(", ")]))
     else:
-        reader = spark.read.schema(ENVELOPE)
+        reader = spark.read.schema(ENVELOPE).option("recursiveFileLookup", not topic.file_glob)
         if topic.file_glob:
             reader = reader.option("pathGlobFilter", topic.file_glob)
         df = reader.parquet(topic.path)
@@ -109,7 +109,8 @@ def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = No
               .option("subscribe", topic.name).option("startingOffsets", "earliest").load()
               .select(*[c.split()[0] for c in ENVELOPE.split(", ")]))
     else:
-        reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", ANY_AGE)
+        reader = (spark.readStream.schema(ENVELOPE).option("maxFileAge", ANY_AGE)
+                  .option("recursiveFileLookup", not topic.file_glob))
         if topic.file_glob:
             reader = reader.option("pathGlobFilter", topic.file_glob)
         if max_files_per_trigger:
@@ -125,84 +126,41 @@ def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = No
     raise ValueError(f"unknown dedupe mode {mode!r}")
 
 
-ENDS = "_ends"
-
-
-RESERVED = "task int, partition int, rows bigint, start bigint, next_offset bigint, timestamp timestamp"
-
-
-def end_offsets(spark: SparkSession, topic: Topic) -> list[int]:
-    """Next offset of each partition 0..partitions-1.
-
-    Every publish reserves its offsets in a small manifest (``_ends``, hidden
-    from record readers by its leading underscore), so this reads a few rows
-    per earlier publish rather than the topic.  A folder of landed records
-    without a finished manifest is scanned once."""
-    ends = [0] * topic.partitions
-    if topic.path is None or not path_exists(spark, topic.path):
-        return ends
-    found = []
-    if path_exists(spark, f"{topic.path}/{ENDS}"):
-        found = (spark.read.schema(RESERVED).option("recursiveFileLookup", "true")
-                 .parquet(f"{topic.path}/{ENDS}").groupBy("partition")
-                 .agg(F.max("next_offset").alias("next_offset")).collect())  # one row per partition
-    if not found:
-        found = read_topic(spark, topic).groupBy("partition").agg(
-            (F.max("offset") + 1).alias("next_offset")).collect()
-    for row in found:
-        if row["partition"] is not None and 0 <= row["partition"] < topic.partitions:
-            ends[row["partition"]] = int(row["next_offset"])
-    return ends
+def next_offset(spark: SparkSession, topic: Topic) -> int:
+    """One above every offset of a file topic, answered from Parquet footers."""
+    if not path_exists(spark, topic.path):
+        return 0
+    last = footer_bounds(spark, topic.path, "offset", ENVELOPE)["hi"]
+    return 0 if last is None else int(last) + 1
 
 
 def publish(df: DataFrame, topic: Topic, value: str | Column = "value",
             at: datetime | None = None, run: str | None = None) -> int:
     """Publish one keyless message per row and return how many were sent.
 
-    The messages are first staged by all tasks of the input and counted.  For
-    a file topic, they are dealt over its partitions, their offsets are
-    reserved in the manifest, and only then are the records written.  A
-    publisher that dies on the way leaves a gap at most: no later one gets
-    its offsets.  Repeating a publish with the same ``run`` name sends the same
-    messages at the same offsets, which readers take as copies.  One publisher
-    writes a file topic at a time.  ``at`` fixes the producer time (default: now).
+    Kafka assigns its own offsets.  In a file topic, each run's messages go
+    into a folder named after the run: repeating a run that was completed
+    changes nothing, and one that died on the way is replaced.  Their offsets
+    are Spark's row ids, above all earlier offsets; they are unique and rise
+    with the order of the rows, but have gaps.  One publisher writes a file
+    topic at a time.  ``at`` fixes the producer time (default: now).
     """
-    spark, run = df.sparkSession, run or uuid.uuid4().hex
-    val = (F.col(value) if isinstance(value, str) else value).cast("binary")
-    task = F.spark_partition_id()
-    place = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
-    staging = work_folder(spark, "publish") if topic.is_kafka else f"{topic.path}/_staged/{run}"
-    write_once(df.select(val.alias("value"), task.alias("task"), place.alias("place")), staging)
-    staged = spark.read.schema("value binary, task int, place bigint").parquet(staging)
-    sent = staged.count()
-    if not sent:
-        return 0
+    spark = df.sparkSession
+    val = (F.col(value) if isinstance(value, str) else value).cast("binary").alias("value")
     if topic.is_kafka:
-        (staged.select("value").write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
-         .option("topic", topic.name).save())
-        return sent
-    staged = staged.withColumn("partition", F.pmod(F.col("task") + F.col("place"), F.lit(topic.partitions)).cast("int"))
-    reserved = _reserve(staged, topic, run, at)
-    records = staged.join(reserved, ["task", "partition"]).select(
-        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic.name).alias("topic"), "partition",
-        (F.col("start") + F.floor(F.col("place") / topic.partitions)).alias("offset"),
-        "timestamp", F.lit(0).alias("timestampType"))
-    records.write.mode("append").parquet(topic.path)
-    return sent
-
-
-def _reserve(staged: DataFrame, topic: Topic, run: str, at: datetime | None) -> DataFrame:
-    """Reserve offsets for staged messages: one row per task and partition,
-    kept as they are when the run already reserved them."""
-    spark, path = staged.sparkSession, f"{topic.path}/{ENDS}/{run}"
-    ends = F.array(*[F.lit(e).cast("long") for e in end_offsets(spark, topic)])
-    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    upto = F.element_at(ends, F.col("partition") + 1) + F.sum("rows").over(
-        Window.partitionBy("partition").orderBy("task"))
-    counts = staged.groupBy("task", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    write_once(counts.select("task", "partition", "rows", (upto - F.col("rows")).alias("start"),
-                             upto.alias("next_offset"), stamp.alias("timestamp")).coalesce(1), path)
-    return spark.read.schema(RESERVED).parquet(path)
+        sent = Observation()
+        (df.select(val).observe(sent, F.count(F.lit(1)).alias("rows")).write.format("kafka")
+         .option("kafka.bootstrap.servers", topic.servers).option("topic", topic.name).save())
+        return int(sent.get["rows"])
+    folder = f"{topic.path}/{run or uuid.uuid4().hex}"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        write_once(df.select(
+            F.lit(None).cast("binary").alias("key"), val, F.lit(topic.name).alias("topic"),
+            F.pmod(F.spark_partition_id(), F.lit(topic.partitions)).alias("partition"),
+            (F.lit(next_offset(spark, topic)) + F.monotonically_increasing_id()).alias("offset"),
+            (F.current_timestamp() if at is None else F.lit(at).cast("timestamp")).alias("timestamp"),
+            F.lit(0).alias("timestampType")), folder)
+    return spark.read.schema(ENVELOPE).parquet(folder).count()
 
 
 def report_sent(spark: SparkSession, sent: int, path: str) -> DataFrame:

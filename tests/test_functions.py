@@ -155,3 +155,9 @@ def test_decode_accepts_long_texts_and_repeated_keys(spark):
         F.lit('{"a": "1", "a": "2"}'), F.lit("{'a': '1'}"))).alias("t"))
     got = decode_json(df, "t", {"a": "string"}).select(F.length("a"), F.right("a", F.lit(1)), "reason").collect()
     assert [tuple(r) for r in got] == [(21_000_000, "x", None), (1, "2", None), (None, None, "not_json")]
+
+
+def test_case_folding_joins_all_spellings(spark):
+    from quayside.functions.text import fold_case
+    rows = spark.createDataFrame([(x,) for x in ("Gießen", "GIESSEN", "giessen", "GIEẞEN", "ΟΔΟΣ", "οδός", None)], "name string")
+    assert [r[0] for r in rows.select(fold_case(F.col("name"))).collect()] == ["giessen"] * 4 + ["οδοσ", "οδόσ", None]

@@ -58,6 +58,13 @@ def test_rounds_open_on_schedule():
     assert RoundReader({"start_epoch": str(now)}).latestOffset() == {"round": 1}
 
 
+def test_rounds_missed_during_a_stop_are_left_out():
+    (open_round,) = RoundReader({"start_epoch": "0"}).partitions({"round": 3}, {"round": 1443})
+    assert [n for n, in RoundReader({}).read(open_round)] == [1442]
+    (every,) = RoundReader({"rounds": "5"}).partitions({"round": 3}, {"round": 5})
+    assert [n for n, in RoundReader({}).read(every)] == [3, 4]
+
+
 def test_repeated_round_publishes_each_reply_once(spark):
     keys = spark.createDataFrame([(1, "Oslo"), (2, "Nowhere"), (3, "Bergen")], "city_id bigint, name string")
     folder = work_folder(spark, "test-poll-topic")

@@ -16,7 +16,6 @@ from quayside.plans import customers as C
 from quayside.plans import weather as W
 from quayside.plans.topics import stream_text
 from quayside.session import work_folder
-from quayside.sources import topics
 from quayside.sources.topics import Topic, publish, read_topic
 from quayside.streaming.sinks import read_sink
 
@@ -25,7 +24,7 @@ def _topic(spark, name):
     return Topic(name, path=f"{work_folder(spark, 'test-topic')}/{name}", partitions=3)
 
 
-def test_publish_assigns_consecutive_offsets(spark):
+def test_published_messages_have_rising_offsets_of_their_own(spark):
     topic = _topic(spark, "t")
     first = spark.range(10).select(F.col("id").cast("string").alias("value"))
     second = spark.range(10, 17).select(F.col("id").cast("string").alias("value"))
@@ -35,9 +34,8 @@ def test_publish_assigns_consecutive_offsets(spark):
     msgs = read_topic(spark, topic).collect()
     assert sorted(int(bytes(m.value)) for m in msgs) == list(range(17))
     assert all(m.key is None and m.topic == "t" for m in msgs)
-    for p in {m.partition for m in msgs}:
-        offsets = sorted(m.offset for m in msgs if m.partition == p)
-        assert offsets == list(range(len(offsets)))
+    assert [int(bytes(m.value)) for m in sorted(msgs, key=lambda m: m.offset)] == list(range(17))
+    assert len({m.offset for m in msgs}) == 17
 
 
 def _land_copy(spark, topic, rows):
@@ -138,8 +136,7 @@ def test_empty_source_publishes_nothing(spark):
     topic = _topic(spark, "customers")
     missing_source = f"{work_folder(spark, 'test-empty')}/accepted"
     assert C.publish_snapshot(spark, missing_source, topic) == 0
-    from quayside.sources.files import path_exists
-    assert not path_exists(spark, f"{topic.path}/_ends")
+    assert read_topic(spark, topic).isEmpty()
 
 
 def test_same_snapshot_twice_gives_same_means(spark, sf_dir):
@@ -242,32 +239,30 @@ def test_files_dated_long_ago_are_stored_after_a_restart(spark, sf_dir):
     assert stored == read_topic(spark, topic).select("partition", "offset").distinct().count()
 
 
-@pytest.mark.parametrize("step", ["reserve", "records"])
-def test_publisher_that_dies_leaves_no_offset_to_reuse(spark, monkeypatch, step):
+@pytest.mark.parametrize("written", [True, False])
+def test_repeated_run_sends_each_message_once(spark, monkeypatch, written):
     topic = _topic(spark, "t")
     rows = spark.range(20).select(F.col("id").cast("string").alias("value"))
     publish(rows, topic, run="first")
+    write = DataFrameWriter.save
 
-    def die(*_, **__):
+    def die(self, path, *a):
+        if written:  # the publisher dies before it hears of its success
+            write(self, path, *a)
         raise RuntimeError("made up for the test")
-    with monkeypatch.context() as m:
-        if step == "reserve":
-            m.setattr(topics, "_reserve", die)
-        else:  # the records are written, but the publisher never hears of it
-            write = DataFrameWriter.parquet
-            m.setattr(DataFrameWriter, "parquet", lambda self, path, *a: (write(self, path, *a), die()))
-        with pytest.raises(RuntimeError):
-            publish(rows, topic, run="second")
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(DataFrameWriter, "save", die)
+        publish(rows, topic, run="second")
     publish(rows, topic, run="third")
     assert publish(rows, topic, run="second") == 20
-    sent = read_topic(spark, topic).distinct()
+    sent = read_topic(spark, topic)
     assert sent.count() == 60 == sent.select("partition", "offset").distinct().count()
 
 
 def test_publish_writes_with_the_tasks_of_its_input(spark):
     topic = _topic(spark, "t")
     publish(spark.range(0, 60_000, 1, 6).select(F.col("id").cast("string").alias("value")), topic)
-    assert len(glob.glob(f"{topic.path}/_staged/*/*.parquet")) == 6
+    assert len(glob.glob(f"{topic.path}/*/*.parquet")) == 6
 
 
 def test_current_customers_and_texts_resume(spark, sf_dir):

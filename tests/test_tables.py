@@ -140,6 +140,29 @@ def test_load_spreads_repeated_and_missing_numbers(spark):
     assert spark.read.parquet(accepted).count() == 20_000
 
 
+def test_load_without_broadcasts_splits_a_hot_number(spark):
+    path = work_folder(spark, "test-hot-load")
+    rows = spark.range(0, 60_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, 7).alias("number"),
+        F.lit(30).alias("age"), F.lit(3).alias("membership_years"))
+    # No side is broadcast, and a few kB count as skewed.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        accepted, rejected = C.load_source(rows, path)
+    finally:
+        for name in conf:
+            spark.conf.unset(name)
+    numbers = [pq.read_table(f).column("number") for f in glob.glob(f"{rejected}/*.parquet")]
+    hot, missing = [len(n) - n.null_count for n in numbers], [n.null_count for n in numbers]
+    assert sum(hot) == sum(missing) == 20_000
+    assert max(hot) < 15_000 and max(missing) < 15_000  # several tasks share either
+    assert spark.read.parquet(accepted).count() == 20_000
+
+
 def test_names_are_quoted_for_the_database():
     assert range_predicates("Number", 0, 9, 2, quote_of("jdbc:postgresql://db/x"))[1] == '"Number" >= 5'
     assert quote_of("jdbc:mysql://db/x") == "`"
