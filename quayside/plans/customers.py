@@ -16,6 +16,8 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -236,6 +238,47 @@ def customer_publish_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish_run(spark, tables_dir)[1]
 
 
+def changed_customers(accepted: DataFrame, current: DataFrame) -> DataFrame:
+    """Accepted rows that are new ('insert') or differ ('update') from the
+    current state, with their message text: row, text, change_kind.
+
+    Rows are compared as the ingest would store them.  A row whose number
+    the ingest can't read is always new; such rows are dealt out by their
+    own numbers, made negative, which no stored number is."""
+    texts = accepted.select(F.struct(*FIELDS).alias("row"), encode_json(accepted, FIELDS).alias("text"))
+    typed = to_stored(conform(captures(texts, ("row", "text")), ("row", "text")), ("row", "text"))
+    stored = current.select(*[F.col(c).alias(f"stored_{c}") for c in STORED])
+    key = F.coalesce("Number", -1 - F.abs("row.number"))
+    both = typed.withColumn("key", key).join(stored, F.col("key") == F.col("stored_Number"), "left")
+    changed = F.lit(False)
+    for c in STORED[1:]:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"stored_{c}"))
+    kind = F.when(F.col("stored_Number").isNull(), "insert").when(changed, "update")
+    return both.select("row", "text", kind.alias("change_kind")).where("change_kind IS NOT NULL")
+
+
+def publish_changes(accepted: DataFrame, current: DataFrame, topic: Topic, folder: str) -> DataFrame:
+    """Publish the changed rows to ``topic`` and return them with their
+    change_kind.  They are first kept under ``folder``, so that repeating the
+    call with the same folder sends the same messages, each once; the number
+    sent is reported there too."""
+    spark = accepted.sparkSession
+    if not path_exists(spark, f"{folder}/changes/_SUCCESS"):
+        write_once(changed_customers(accepted, current), f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    report_sent(spark, publish(changes, topic, "text", run=folder.rsplit("/", 1)[-1]), f"{folder}/report")
+    return changes.select("row.*", "change_kind")
+
+
+def customer_publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted customers that are new or changed since their last message,
+    published to the customers topic instead of the whole table."""
+    folder = work_folder(spark, "customer-changes")
+    accepted = customer_source_load(spark, tables_dir)
+    current = maintain_current_customers(spark, landed_topic(tables_dir), f"{folder}/current")
+    return publish_changes(accepted, current, Topic("customers", path=f"{folder}/topic"), f"{folder}/run")
+
+
 # ------------------------------------------------------------- ingest
 
 def run_ingest(spark: SparkSession, topic: Topic, store: str, checkpoint: str,
@@ -245,9 +288,9 @@ def run_ingest(spark: SparkSession, topic: Topic, store: str, checkpoint: str,
     The ingest keeps no streaming state (see ``land_messages``): each
     micro-batch types its messages and stores those whose position no
     earlier batch stored, keeping the position beside the seven stored
-    columns."""
+    columns, and the producer time."""
     land_messages(spark, topic, store, checkpoint,
-                  lambda batch: typed_messages(batch, keep=POSITION),
+                  lambda batch: typed_messages(batch, keep=(*POSITION, "timestamp")),
                   max_files_per_trigger=max_files_per_trigger, timeout_s=timeout_s)
 
 
@@ -256,11 +299,15 @@ def customer_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_text(spark, landed_topic(tables_dir), work_folder(spark, "customer-text"))
 
 
+def ingested_customers(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
+    """The stored customer table under ``folder``, brought up to date with the topic."""
+    run_ingest(spark, topic, f"{folder}/store", f"{folder}/checkpoint")
+    return read_sink(spark, f"{folder}/store", STORED_SCHEMA + ", timestamp timestamp")
+
+
 def customer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored customer table after streaming the whole topic."""
-    folder = work_folder(spark, "customer-ingest")
-    run_ingest(spark, landed_topic(tables_dir), f"{folder}/store", f"{folder}/checkpoint")
-    return read_sink(spark, f"{folder}/store", STORED_SCHEMA).select(*STORED)
+    return ingested_customers(spark, landed_topic(tables_dir), work_folder(spark, "customer-ingest")).select(*STORED)
 
 
 def customer_fields_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,9 +436,10 @@ def income_by_age_run(stored: DataFrame, version: int) -> DataFrame:
 
 
 def refresh_income_by_age(spark: SparkSession, stored: DataFrame, log: DataFrame,
-                          log_path: str, version: int) -> DataFrame:
+                          log_path: str, version: int, stored_rows: int | None = None) -> DataFrame:
     """Append one refresh run to the versioned income log under a batch id
-    above all logged ones, and return the current per-age state."""
+    above all logged ones, and return the current per-age state.
+    ``stored_rows``, if known, is logged beside the run's rows."""
     tops = [log.agg(F.max("batch_id")).first()[0]]
     if path_exists(spark, log_path):
         tops.append(spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0])
@@ -399,7 +447,8 @@ def refresh_income_by_age(spark: SparkSession, stored: DataFrame, log: DataFrame
     batch_id = max(tops) + 1 if tops else 0
     run = income_by_age_run(stored, version).select(
         F.col("Age").alias("age"), F.col("AverageIncome").alias("average_income"),
-        F.col("UpdateVersion").alias("update_version"), F.lit(batch_id).cast("long").alias("batch_id"))
+        F.col("UpdateVersion").alias("update_version"), F.lit(batch_id).cast("long").alias("batch_id"),
+        F.lit(stored_rows).cast("long").alias("stored_rows"))
     write_once(run, batch_folder(log_path, batch_id))
     full = log.select(*LOG_COLUMNS).unionByName(
         spark.read.parquet(log_path).select(*LOG_COLUMNS))
@@ -411,50 +460,82 @@ def refresh_income_by_age(spark: SparkSession, stored: DataFrame, log: DataFrame
 def income_by_age(spark: SparkSession, tables_dir: str, version: int = 1742000000) -> DataFrame:
     """Refresh mean income per age from the stored customer table, append it
     to the version log and return the latest row per age."""
-    stored = stored_customers(spark, landed_topic(tables_dir))
+    folder = work_folder(spark, "income")
+    stored = ingested_customers(spark, landed_topic(tables_dir), folder)
     log = read_table(spark, tables_dir, "income_versions")
-    return refresh_income_by_age(spark, stored, log, work_folder(spark, "income-log"), version)
+    return refresh_income_by_age(spark, stored, log, f"{folder}/log", version)
 
 
-def refresh_periodically(spark: SparkSession, tables_dir: str, log_path: str, checkpoint: str,
+def refresh_if_grown(spark: SparkSession, store: str, log: DataFrame, log_path: str, version: int) -> bool:
+    """Refresh mean income per age unless the stored customer table still has
+    the rows of the last refresh.  Both numbers come from Parquet footers and
+    the small log, so an idle table is not read.  Returns whether a run was added."""
+    stored = read_sink(spark, store, STORED_SCHEMA)
+    rows, known = stored.count(), None
+    if path_exists(spark, log_path):
+        known = spark.read.parquet(log_path).agg(F.max("stored_rows")).first()[0]
+    if rows == (known or 0):
+        return False
+    refresh_income_by_age(spark, stored, log, log_path, version, rows)
+    return True
+
+
+def refresh_periodically(spark: SparkSession, store: str, log: DataFrame, log_path: str, checkpoint: str,
                          period: str = "60 seconds") -> StreamingQuery:
-    """Refresh mean income per age on a fixed period, each run a new version.
+    """Refresh mean income per age from the stored customer table ``store`` on
+    a fixed period, each run a new version; nothing is added while the table
+    doesn't grow (see ``refresh_if_grown``).
 
     A processing-time trigger does the timing: every micro-batch of a rate
     source runs one refresh, versioned by the run's clock in epoch seconds,
     and the query's checkpoint records which runs completed.  Returns the
     running query; stop it to end the refreshes."""
     def refresh(_: DataFrame, batch_id: int) -> None:
-        stored = stored_customers(spark, landed_topic(tables_dir))
-        log = read_table(spark, tables_dir, "income_versions")
-        refresh_income_by_age(spark, stored, log, log_path, int(time.time()))
+        refresh_if_grown(spark, store, log, log_path, int(time.time()))
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     return foreach_batch(ticks, checkpoint, refresh, processing_time=period)
 
 
-def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
-    """Append to the versioned income table, each under its own version, daily versions of mean income per age over the rows stamped before
-    each day's end.  One pass computes per-(age, day) sums and counts; each
-    partial is then added into every later day, a table of at most
-    ages x days x days rows."""
-    typed = one_per_message(typed_messages(read_topic(spark, landed_topic(tables_dir)),
-                                           keep=(*POSITION, "timestamp")))
-    rows = drop_incomplete(typed, ["Age", "Income"])
+def write_daily_versions(stored: DataFrame, log: str, days: int, only_grown: bool = False) -> DataFrame:
+    """Append to the versioned income table ``log``, for each of ``days``, the mean
+    income per age over the rows stamped before that day's end, and return the
+    table.  With ``only_grown``, days on which ``stored`` gained no row are left out.
+
+    One pass computes sums and counts per age and day; each partial is then
+    added into every later day, a table of at most ages x days x days rows."""
     start = int(SPAN_START.timestamp())
     day = F.floor((F.unix_seconds("timestamp") - F.lit(start)) / 86400)
-    first_run = F.greatest(day, F.lit(0)).cast("int")
-    partial = (rows.groupBy(F.col("Age").cast("int").alias("Age"), first_run.alias("first_run"))
-               .agg(F.sum("Income").alias("s"), F.count(F.lit(1)).alias("n"))
-               .where(F.col("first_run") < days))
-    spread = partial.select("Age", "s", "n",
-                            F.explode(F.sequence("first_run", F.lit(days - 1))).alias("run"))
-    runs = spread.groupBy("Age", "run").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    log = work_folder(spark, "income-backfill")
+    dated = stored.select("Age", "Income", F.greatest(day, F.lit(0)).cast("int").alias("first_run")).where(
+        F.col("first_run") < days)
+    complete = F.col("Age").isNotNull() & F.col("Income").isNotNull()
+    partial = dated.groupBy(F.col("Age").cast("int").alias("Age"), "first_run").agg(
+        F.sum(F.when(complete, F.col("Income"))).alias("s"), F.sum(complete.cast("long")).alias("n"))
+    runs = (partial.where("n > 0")
+            .select("Age", "s", "n", F.explode(F.sequence("first_run", F.lit(days - 1))).alias("run"))
+            .groupBy("Age", "run").agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+    if only_grown:
+        runs = runs.join(partial.select(F.col("first_run").alias("run")).distinct(), "run", "left_semi")
     versions = runs.select("Age", (F.col("s") / F.col("n")).alias("AverageIncome"),
                            (F.lit(start) + (F.col("run") + 1) * 86400).cast("long").alias("UpdateVersion"))
     versions.write.mode("append").partitionBy("UpdateVersion").parquet(log)
-    return spark.read.schema("Age int, AverageIncome double, UpdateVersion bigint").parquet(log)
+    return stored.sparkSession.read.schema("Age int, AverageIncome double, UpdateVersion bigint").parquet(log)
+
+
+def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """Rebuild the history of mean income per age: one version for each day,
+    over the messages sent by its end."""
+    typed = one_per_message(typed_messages(read_topic(spark, landed_topic(tables_dir)),
+                                           keep=(*POSITION, "timestamp")))
+    return write_daily_versions(typed, work_folder(spark, "income-backfill"), days)
+
+
+def income_refresh_on_change(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """Daily refreshes of mean income per age from the stored customer table;
+    a day on which the table gained no row adds no version."""
+    folder = work_folder(spark, "income-on-change")
+    stored = ingested_customers(spark, landed_topic(tables_dir), folder)
+    return write_daily_versions(stored, f"{folder}/log", days, only_grown=True)
 
 
 def maintain_income_by_age(spark: SparkSession, topic: Topic, folder: str,
@@ -502,6 +583,38 @@ def income_quantiles_by_age_approx(spark: SparkSession, tables_dir: str) -> Data
                             {"p25": 0.25, "p50": 0.5, "p75": 0.75}, "rows")
 
 
+# ---------------------------------------------------------- segments
+
+def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 4) -> DataFrame:
+    """Group customers by k-means over their six measures, each scaled to mean
+    0 and deviation 1: number and segment, numbered by rising mean income.
+
+    k-means can end in a poor split, so the best of several starts counts.
+    Each start passes over the cached rows until no centre moves noticeably."""
+    spark, measures = customers.sparkSession, FIELDS[1:]
+    stats = customers.agg(*[f(F.col(c).cast("double")).alias(f"{f.__name__}_{c}") for c in measures
+                            for f in (F.avg, F.stddev_pop, F.min, F.max)]).first()
+    if stats[f"min_{measures[0]}"] is None:
+        return spark.createDataFrame([], "number bigint, segment int")
+    scaled = [(F.col(c).cast("double") - stats[f"avg_{c}"]) / stats[f"stddev_pop_{c}"]
+              if stats[f"min_{c}"] < stats[f"max_{c}"] else F.lit(0.0) for c in measures]
+    rows = customers.select("number", "income", array_to_vector(F.array(*scaled)).alias("features")).persist()
+    try:
+        models = [KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3).fit(rows) for seed in range(tries)]
+        best = min(models, key=lambda m: (-len(m.clusterCenters()), m.summary.trainingCost))
+        placed = best.transform(rows).select("number", "income", "prediction")
+        incomes = placed.groupBy("prediction").agg(F.avg("income").alias("income")).orderBy("income", "prediction").collect()
+    finally:
+        rows.unpersist()
+    number = F.element_at(F.create_map(*[F.lit(x) for i, r in enumerate(incomes, 1) for x in (r.prediction, i)]), F.col("prediction"))
+    return placed.select("number", number.alias("segment"))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five segments of similar age, income, spending and loyalty among the accepted customers."""
+    return segment_customers(customer_source_load(spark, tables_dir))
+
+
 # ------------------------------------------------------ whole feed
 
 def customer_feed(spark: SparkSession, tables_dir: str, version: int = 1742000000) -> DataFrame:
@@ -694,6 +807,14 @@ WHERE Age IS NOT NULL AND Income IS NOT NULL
   AND "timestamp" < TIMESTAMPTZ '2025-03-01 00:00:00+00' + to_days(CAST(d + 1 AS INTEGER))
 GROUP BY Age, d"""
 
+# Each day's mean, for days on which at least one message was sent.
+INCOME_REFRESHED_ON_CHANGE_SQL = f"""{INCOME_BY_AGE_BACKFILL_SQL.split("GROUP BY Age, d")[0]}
+  AND (EXISTS (SELECT 1 FROM stored s
+               WHERE s."timestamp" >= TIMESTAMPTZ '2025-03-01 00:00:00+00' + to_days(CAST(d AS INTEGER))
+                 AND s."timestamp" < TIMESTAMPTZ '2025-03-01 00:00:00+00' + to_days(CAST(d + 1 AS INTEGER)))
+       OR d = 0)
+GROUP BY Age, d"""
+
 INCOME_BY_AGE_SQL = f"""WITH {_CAPTURED_MESSAGES_SQL},
 run AS (SELECT CAST(Age AS INTEGER) AS age, avg(Income) AS average_income,
                1742000000::BIGINT AS update_version,
@@ -732,3 +853,18 @@ CUSTOMER_FEED_SQL = f"""WITH {_CHECKED_EXTRACT_SQL}
 SELECT age AS Age, avg(CAST(CAST(income AS FLOAT) AS DOUBLE)) AS AverageIncome,
        1742000000::BIGINT AS UpdateVersion
 FROM checked WHERE reason IS NULL AND income >= 0 GROUP BY age"""
+
+# Accepted rows typed as stored: messages write integers plainly and drop no
+# digit, and the capture rule skips a minus sign, which leaves nothing.
+CUSTOMER_PUBLISHED_CHANGES_SQL = f"""WITH {_CHECKED_EXTRACT_SQL},
+current AS ({CUSTOMER_CURRENT_SQL}),
+typed AS (SELECT {', '.join(FIELDS)},
+                 CASE WHEN number BETWEEN 0 AND 2147483647 THEN number END AS t_Number,
+                 age AS t_Age, membership_years AS t_Membership_Years,
+                 {', '.join(f'CASE WHEN {k} >= 0 THEN CAST(CAST({k} AS FLOAT) AS DOUBLE) END AS t_{s}'
+                            for k, s in zip(FIELDS, STORED) if k not in INTEGER_FIELDS)}
+          FROM checked WHERE reason IS NULL)
+SELECT {', '.join(f't.{k}' for k in FIELDS)},
+       CASE WHEN c.Number IS NULL THEN 'insert' ELSE 'update' END AS change_kind
+FROM typed t LEFT JOIN current c ON t.t_Number = c.Number
+WHERE c.Number IS NULL OR {' OR '.join(f't_{s} IS DISTINCT FROM c.{s}' for s in STORED[1:])}"""

@@ -569,6 +569,69 @@ def weather_city_outages(spark: SparkSession, tables_dir: str, gap_s: int = 3600
         gap.cast("long").alias("gap_seconds"))
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def hourly_series(readings: DataFrame, hours_per_block: int = 10_000) -> DataFrame:
+    """A reading per city and full hour, without gaps: the last one known then.
+
+    ``readings`` has id, city, temperature, condition and timestamp.  A city's
+    series runs from its first reading to the last full hour of the table.
+    Readings are first reduced to the last one of each hour, by all tasks;
+    what remains of a city is a row per hour at most, scanned in blocks of
+    hours, and each row then fills the hours up to the next one."""
+    micros = F.unix_micros(F.col("timestamp").cast("timestamp"))
+    named = readings.where("city IS NOT NULL AND timestamp IS NOT NULL").withColumn("micros", micros)
+    top = named.agg(F.max("micros")).first()[0]
+    end = F.lit(0 if top is None else top // HOUR_MICROS).cast("long")
+    # The first full hour at or after the reading.
+    mark = F.expr(f"micros div {HOUR_MICROS} + IF(micros % {HOUR_MICROS} > 0, 1, 0)")
+    last = latest_per_key(named.withColumn("mark", mark).where(F.col("mark") <= end), ["city", "mark"], ["micros", "id"],
+                          ["micros", "temperature", "condition"])
+    upto = with_neighbour(last, ["city"], ["mark"], block_of("mark", hours_per_block), [], previous=False, prefix="next_")
+    filled = upto.withColumn("hour", F.explode(F.sequence("mark", F.coalesce(F.col("next_mark") - 1, end))))
+    at = F.col("hour") * HOUR_MICROS
+    return filled.select("city", F.timestamp_micros(at).cast("timestamp_ntz").alias("hour"), "temperature", "condition",
+                         F.floor((at - F.col("micros")) / 1_000_000).cast("long").alias("age_seconds"))
+
+
+def weather_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store as a regular hourly series per city, for charts and models."""
+    return hourly_series(store_table(spark, tables_dir))
+
+
+DAY_SECONDS = 86_400
+
+
+def recovered_replies(outages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Usable replies requested inside an outage of their city, the first
+    fetched of each round and city: fetch_id, city, temperature, condition,
+    requested_at.
+
+    Outages and replies meet by city and day, so that a busy city's replies
+    are spread over its days; a reply inside several outages comes back once."""
+    def day(time):
+        return F.floor(F.unix_seconds(F.col(time).cast("timestamp")) / DAY_SECONDS)
+
+    gaps = outages.select(F.col("city").alias("gap_city"), "gap_start", "gap_end",
+                          F.explode(F.sequence(day("gap_start"), day("gap_end"))).alias("gap_day"))
+    usable = flatten_replies(replies).where(_answered()).select(
+        "fetch_id", "poll_round", "city", "temperature", "condition", "requested_at", day("requested_at").alias("day"),
+        F.col("requested_at").cast("timestamp_ntz").alias("at"))
+    inside = usable.join(gaps, (F.col("city") == F.col("gap_city")) & (F.col("day") == F.col("gap_day"))
+                         & (F.col("at") > F.col("gap_start")) & (F.col("at") < F.col("gap_end")), "left_semi")
+    return first_per_key(inside, ["poll_round", "city"], ["fetch_id"], ["fetch_id", "temperature", "condition", "requested_at"]).select(
+        "fetch_id", "city", "temperature", "condition", "requested_at")
+
+
+def weather_recover_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations missing from the store, recovered from the polled replies
+    of its outages and written to a table of their own."""
+    path = f"{work_folder(spark, 'weather-recovered')}/observations"
+    recovered_replies(weather_city_outages(spark, tables_dir), read_table(spark, tables_dir, "weather_responses")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def weather_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per (city, condition) and their share of the city's rows.
     The city totals come from the small per-(city, condition) table."""
@@ -757,6 +820,25 @@ FROM (SELECT *, lead(id) OVER w AS next_id, lead("timestamp") OVER w AS next_ts
       FROM weather_store WHERE city IS NOT NULL WINDOW w AS (PARTITION BY city ORDER BY id))
 WHERE epoch(next_ts) - epoch("timestamp") > 3600"""
 
+HOURLY_SERIES_SQL = """
+WITH last AS (SELECT city, "timestamp", arg_max(struct_pack(t := temperature, c := condition), id) AS r
+              FROM weather_store WHERE city IS NOT NULL GROUP BY city, "timestamp"),
+ends AS (SELECT date_trunc('hour', max("timestamp")) AS top FROM last),
+marks AS (SELECT city, unnest(generate_series(date_trunc('hour', min("timestamp") + INTERVAL '59 minutes 59.999999 seconds'),
+                                              any_value(top), INTERVAL 1 HOUR)) AS hour
+          FROM last, ends GROUP BY city)
+SELECT m.city, m.hour, l.r.t AS temperature, l.r.c AS condition,
+       CAST(floor(epoch(m.hour) - epoch(l."timestamp")) AS BIGINT) AS age_seconds
+FROM marks m ASOF JOIN last l ON m.city = l.city AND m.hour >= l."timestamp"
+"""
+
+RECOVERED_OUTAGES_SQL = f"""WITH {_FLAT_REPLIES_SQL}, gaps AS ({CITY_OUTAGES_SQL}),
+inside AS (SELECT *, row_number() OVER (PARTITION BY poll_round, city ORDER BY fetch_id) AS rn FROM flat
+           WHERE status = 200 AND temperature IS NOT NULL AND condition IS NOT NULL
+             AND EXISTS (SELECT 1 FROM gaps g WHERE g.city = flat.city
+                         AND CAST(requested_at AS TIMESTAMP) > gap_start AND CAST(requested_at AS TIMESTAMP) < gap_end))
+SELECT fetch_id, city, temperature, condition, requested_at FROM inside WHERE rn = 1"""
+
 CONDITION_COUNTS_SQL = """
 SELECT city, condition, count(*)::BIGINT AS readings,
        count(*) / sum(count(*)) OVER (PARTITION BY city) AS share

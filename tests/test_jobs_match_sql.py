@@ -33,6 +33,8 @@ CASES = [
     (C.customer_changes, C.CUSTOMER_CHANGES_SQL),
     (C.income_by_age_backfill, C.INCOME_BY_AGE_BACKFILL_SQL),
     (C.income_by_age, C.INCOME_BY_AGE_SQL),
+    (C.income_refresh_on_change, C.INCOME_REFRESHED_ON_CHANGE_SQL),
+    (C.customer_publish_changes, C.CUSTOMER_PUBLISHED_CHANGES_SQL),
     (C.income_versions_compact, C.INCOME_VERSIONS_COMPACT_SQL),
     (C.income_current, C.CURRENT_INCOME_BY_AGE_SQL),
     (C.income_versions_as_of, C.INCOME_VERSIONS_AS_OF_SQL),
@@ -60,6 +62,8 @@ CASES = [
     (W.weather_daily_city_stats, W.DAILY_CITY_STATS_SQL),
     (W.weather_changes, W.WEATHER_CHANGES_SQL),
     (W.weather_city_outages, W.CITY_OUTAGES_SQL),
+    (W.weather_hourly_series, W.HOURLY_SERIES_SQL),
+    (W.weather_recover_outages, W.RECOVERED_OUTAGES_SQL),
     (W.weather_condition_counts, W.CONDITION_COUNTS_SQL),
     (W.weather_with_city, W.STORE_WITH_CITY_SQL),
     (W.weather_city_stats_stream, W.CITY_STATS_STREAM_SQL),

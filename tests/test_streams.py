@@ -147,21 +147,30 @@ def test_same_snapshot_twice_gives_same_means(spark, sf_dir):
     assert all(abs(once[a] - twice[a]) <= 1e-9 * abs(once[a]) for a in once)
 
 
-def test_periodic_refresh_appends_versioned_runs(spark, sf_dir):
+def test_periodic_refresh_adds_a_run_when_the_table_has_grown(spark, sf_dir):
     import time
+    topic = _topic(spark, "customers")
     folder = work_folder(spark, "test-refresh")
-    query = C.refresh_periodically(spark, sf_dir, f"{folder}/log", f"{folder}/ck", period="2 seconds")
+    parts = _split(_customer_messages(spark, sf_dir), 2)
+    log = spark.read.parquet(f"{sf_dir}/income_versions.parquet")
+    parts[0].write.parquet(topic.path)
+    C.ingested_customers(spark, topic, folder)
+    query = C.refresh_periodically(spark, f"{folder}/store", log, f"{folder}/log", f"{folder}/ck", period="1 seconds")
+
+    def wait_for_refreshes(n):
+        seen, deadline = query.lastProgress["batchId"] if query.lastProgress else -1, time.time() + 120
+        while time.time() < deadline and (query.lastProgress or {"batchId": -1})["batchId"] < seen + n:
+            time.sleep(0.5)
     try:
-        deadline = time.time() + 120
-        while time.time() < deadline and len(query.recentProgress) < 2:
-            time.sleep(1)
+        wait_for_refreshes(4)
+        parts[1].write.mode("append").parquet(topic.path)
+        C.ingested_customers(spark, topic, folder)
+        wait_for_refreshes(4)
     finally:
         query.stop()
-    log = spark.read.parquet(f"{folder}/log")
-    batches = sorted(r.batch_id for r in log.select("batch_id").distinct().collect())
-    logged = spark.read.parquet(f"{sf_dir}/income_versions.parquet").agg(F.max("batch_id")).first()[0]
-    assert len(batches) >= 2 and batches[0] == logged + 1
-    assert batches == list(range(batches[0], batches[0] + len(batches)))
+    batches = sorted(r.batch_id for r in spark.read.parquet(f"{folder}/log").select("batch_id").distinct().collect())
+    logged = log.agg(F.max("batch_id")).first()[0]
+    assert batches == [logged + 1, logged + 2]
 
 
 def test_unseen_messages_drops_positions_of_earlier_batches(spark):
