@@ -585,12 +585,13 @@ def income_quantiles_by_age_approx(spark: SparkSession, tables_dir: str) -> Data
 
 # ---------------------------------------------------------- segments
 
-def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 4) -> DataFrame:
+def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 3) -> DataFrame:
     """Group customers by k-means over their six measures, each scaled to mean
     0 and deviation 1: number and segment, numbered by rising mean income.
 
     k-means can end in a poor split, so the best of several starts counts.
-    Each start passes over the cached rows until no centre moves noticeably."""
+    Each start passes over the cached rows until no centre moves by a hundredth
+    of a deviation."""
     spark, measures = customers.sparkSession, FIELDS[1:]
     stats = customers.agg(*[f(F.col(c).cast("double")).alias(f"{f.__name__}_{c}") for c in measures
                             for f in (F.avg, F.stddev_pop, F.min, F.max)]).first()
@@ -600,7 +601,7 @@ def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 4) -
               if stats[f"min_{c}"] < stats[f"max_{c}"] else F.lit(0.0) for c in measures]
     rows = customers.select("number", "income", array_to_vector(F.array(*scaled)).alias("features")).persist()
     try:
-        models = [KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3).fit(rows) for seed in range(tries)]
+        models = [KMeans(k=segments, seed=seed, maxIter=200, tol=1e-2).fit(rows) for seed in range(tries)]
         best = min(models, key=lambda m: (-len(m.clusterCenters()), m.summary.trainingCost))
         placed = best.transform(rows).select("number", "income", "prediction")
         incomes = placed.groupBy("prediction").agg(F.avg("income").alias("income")).orderBy("income", "prediction").collect()
