@@ -208,11 +208,15 @@ def customer_rows_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ publish
 
-def publish_snapshot(spark: SparkSession, source_path: str, topic: Topic,
+def publish_snapshot(spark: SparkSession, source: str | DataFrame, topic: Topic,
                      at: datetime | None = None) -> int:
-    """Publish every row of the source table as one JSON message."""
-    if path_exists(spark, source_path):
-        source = spark.read.parquet(source_path).select(*FIELDS)
+    """Publish every row of the source table as one JSON message.  The source
+    is a Parquet path, or a table read otherwise, such as a database table
+    scanned in splits (see ``scan_table``)."""
+    if isinstance(source, DataFrame):
+        source = source.select(*FIELDS)
+    elif path_exists(spark, source):
+        source = spark.read.parquet(source).select(*FIELDS)
     else:
         source = spark.createDataFrame([], EXTRACT_SCHEMA)
     return publish(source.select(encode_json(source, FIELDS).alias("value")), topic, at=at)
@@ -353,34 +357,49 @@ NEWEST = ["timestamp", "partition", "offset"]
 CURRENT_SCHEMA = STORED_SCHEMA + ", timestamp timestamp, partition int, offset bigint"
 
 
+def current_state(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The current-state table, or what it was before a batch: each bucket as
+    the last batch that touched it wrote it."""
+    written = read_sink(spark, table, CURRENT_SCHEMA + ", bucket int")
+    if before is not None:
+        written = written.where(F.col("batch_id") < before)
+    newest = written.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()  # a row per bucket
+    chosen = F.lit(False)
+    for number in {r.batch_id for r in newest}:
+        own = [r.bucket for r in newest if r.batch_id == number]
+        chosen = chosen | ((F.col("batch_id") == number) & F.col("bucket").isin(own))
+    return written.where(chosen).drop("batch_id")
+
+
 def maintain_current_customers(spark: SparkSession, topic: Topic, folder: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
     """Bring the current-state table, one row per customer number, up to date
     with ``topic`` and return it.
 
-    Each micro-batch merges its latest message per number into the table and
-    writes the result as the table's next version, so a replayed batch merges
-    into the same version as before.  Any order or batch split of the
-    messages gives the same table.  Calling it again with the same
-    ``folder`` resumes from the checkpoint."""
+    The table is cut into ``buckets`` by number.  Each micro-batch merges its
+    latest message per number into the buckets it touches and writes only
+    these anew, under its own batch id, so that a replayed batch merges into
+    the same state as before.  Any order or batch split of the messages gives
+    the same table.  Calling it again with the same ``folder`` resumes from
+    the checkpoint; ``buckets`` must stay the same."""
     table = f"{folder}/current"
 
-    def newest_version(before: int | None = None) -> DataFrame:
-        versions = read_sink(spark, table, CURRENT_SCHEMA)
-        if before is not None:
-            versions = versions.where(F.col("batch_id") < before)
-        last = versions.agg(F.max("batch_id")).first()[0]
-        return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         # A landed copy equals its original, so it can't change the latest row.
         typed = typed_messages(spread(batch), keep=NEWEST).where(F.col("Number").isNotNull())
-        both = newest_version(batch_id).unionByName(typed)
-        write_once(latest_per_key(both, ["Number"], NEWEST), batch_folder(table, batch_id))
+        news = latest_per_key(typed, ["Number"], NEWEST).withColumn(
+            "bucket", F.pmod(F.xxhash64("Number"), F.lit(buckets)).cast("int")).persist()
+        try:
+            touched = [r.bucket for r in news.select("bucket").distinct().collect()]
+            both = current_state(spark, table, batch_id).where(F.col("bucket").isin(touched)).unionByName(news)
+            write_once(latest_per_key(both, ["bucket", "Number"], NEWEST).repartition("bucket"),
+                       batch_folder(table, batch_id), partition_by=["bucket"])
+        finally:
+            news.unpersist()
 
     stream = read_topic_stream(spark, topic, dedupe="none", max_files_per_trigger=max_files_per_trigger)
     run_to_end(foreach_batch(stream, f"{folder}/checkpoint", merge))
-    return newest_version().select(*STORED, F.col("timestamp").alias("last_timestamp"))
+    return current_state(spark, table).select(*STORED, F.col("timestamp").alias("last_timestamp"))
 
 
 def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ or exported as JSON documents.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,27 +18,15 @@ from quayside.operators.sequences import block_of, number_rows
 from quayside.sources.files import path_exists
 
 
-def range_predicates(column: str, low: int, high: int, splits: int, quote: str = "`") -> list[str]:
-    """SQL predicates cutting [low, high] of an integer column into
-    ``splits`` contiguous ranges.  The first also takes NULLs and values
-    below ``low`` and the last values above ``high``, so the predicates
-    cover every row exactly once whatever the bounds."""
-    splits = max(1, int(splits))
-    step = max(1, math.ceil((high - low + 1) / splits))
-    c = f"{quote}{column}{quote}"
-    preds = []
-    for i in range(splits):
-        lo, hi = low + i * step, low + (i + 1) * step
-        parts = []
-        if i > 0:
-            parts.append(f"{c} >= {lo}")
-        if i < splits - 1:
-            parts.append(f"{c} < {hi}")
-        pred = " AND ".join(parts) or "TRUE"
-        if i == 0:
-            pred = f"({pred} OR {c} IS NULL)"
-        preds.append(pred)
-    return preds
+def range_predicates(column: str, cuts: Sequence[int], quote: str = "`") -> list[str]:
+    """SQL predicates that cut an integer column into ranges at ``cuts``, each
+    the first value of its range.  The first range also takes NULLs and
+    everything below, so that the predicates cover every row exactly once."""
+    c, cuts = f"{quote}{column}{quote}", sorted(set(cuts))
+    if not cuts:
+        return ["TRUE"]
+    inner = [f"{c} >= {low} AND {c} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"({c} < {cuts[0]} OR {c} IS NULL)", *inner, f"{c} >= {cuts[-1]}"]
 
 
 def quote_of(url: str) -> str:
@@ -53,8 +40,9 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
     """Read a whole table, optionally as ``splits`` key ranges read in parallel.
 
     ``source`` is a file path, or a table name when ``jdbc_properties``
-    holds at least a ``url``.  The bounds come from a MIN/MAX query run by
-    the database, or from Parquet footers.
+    holds at least a ``url``.  The ranges hold about equally many rows, however
+    the keys are spread: a database numbers its rows by key, and for files the
+    key column is read once for approximate quantiles.
     For JDBC each range is one partition of the database read.  For files
     each range is a scan whose predicate is pushed into the Parquet reader,
     so on a table written by ``write_clustered`` a split only opens the row
@@ -63,31 +51,20 @@ def scan_table(spark: SparkSession, source: str, split_column: str | None = None
     if jdbc_properties is not None:
         props = dict(jdbc_properties)
         url = props.pop("url")
-        base = spark.read.jdbc(url, source, properties=props)
-    else:
-        base = spark.read.format(fmt).load(source)
-    if not split_column or splits <= 1:
-        return base
-    quote = "`"
-    if jdbc_properties is not None:
+        if not split_column or splits <= 1:
+            return spark.read.jdbc(url, source, properties=props)
         quote = quote_of(url)
         name = f"{quote}{split_column}{quote}"
-        # The database computes the bounds; only one row comes back.
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {source}) b",
-            properties=props).first()
-    elif fmt == "parquet":
-        bounds = footer_bounds(spark, source, split_column)
-    else:
-        bounds = base.agg(F.min(split_column).alias("lo"), F.max(split_column).alias("hi")).first()
-    if bounds is None:
-        bounds = base.agg(F.min(split_column).alias("lo"), F.max(split_column).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+        firsts = spark.read.jdbc(url, (
+            f"(SELECT MIN(k) AS cut FROM (SELECT {name} AS k, NTILE({splits}) OVER (ORDER BY {name}) AS part "
+            f"FROM {source} WHERE {name} IS NOT NULL) numbered GROUP BY part) cuts"), properties=props)
+        cuts = sorted(int(r[0]) for r in firsts.collect())[1:]  # a row per split
+        return spark.read.jdbc(url, source, predicates=range_predicates(split_column, cuts, quote), properties=props)
+    base = spark.read.format(fmt).load(source)
+    if not split_column or splits <= 1:
         return base
-    preds = range_predicates(split_column, int(bounds["lo"]), int(bounds["hi"]), splits, quote)
-    if jdbc_properties is not None:
-        return spark.read.jdbc(url, source, predicates=preds, properties=props)
-    return reduce(DataFrame.unionAll, [base.where(F.expr(p)) for p in preds])
+    cuts = base.agg(F.percentile_approx(split_column, [i / splits for i in range(1, splits)], 10_000)).first()[0]
+    return reduce(DataFrame.unionAll, [base.where(F.expr(p)) for p in range_predicates(split_column, cuts or [])])
 
 
 def footer_bounds(spark: SparkSession, path: str, column: str, schema: str | None = None):
@@ -116,6 +93,28 @@ def append_table(df: DataFrame, target: str, fmt: str = "parquet",
         df.write.mode("append").format(fmt).save(target)
 
 
+def append_batch(df: DataFrame, target: str, batch_id: int, keys: Sequence[str], fmt: str = "parquet",
+                 jdbc_properties: dict | None = None) -> None:
+    """Append a micro-batch with its number in a column ``batch_id``, each row once.
+
+    A database commits each task's rows on its own, so an interrupted attempt
+    may have stored some of them.  A repeated batch therefore first reads the
+    ``keys`` that the table holds under its number and appends only the rest.
+    A database table must exist and have the column."""
+    spark, stored = df.sparkSession, None
+    if jdbc_properties is not None:
+        props = dict(jdbc_properties)
+        url = props.pop("url")
+        q = quote_of(url)
+        stored = spark.read.jdbc(url, f"(SELECT {', '.join(q + k + q for k in keys)} FROM {target} "
+                                      f"WHERE {q}batch_id{q} = {int(batch_id)}) stored", properties=props)
+    elif path_exists(spark, target):
+        stored = spark.read.format(fmt).load(target).where(F.col("batch_id") == batch_id).select(*keys)
+    rows = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    append_table(rows if stored is None else rows.join(stored, list(keys), "left_anti").select(rows.columns),
+                 target, fmt, jdbc_properties)
+
+
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str],
                     partitions: int | None = None,
                     max_records_per_file: int = 5_000_000) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans import customers as C
 from quayside.session import work_folder
-from quayside.sources.topics import Topic, read_topic
+from quayside.sources.topics import Topic, publish, read_topic
 from quayside.streaming.sinks import batch_folder
 
 
@@ -63,6 +64,21 @@ def test_second_run_publishes_only_unreadable_numbers(spark, sf_dir):
     assert [(r.row.number, r.change_kind) for r in changes] == [(r.number, "update") for r in accepted.where("number = 3").collect()]
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark):
+    folder = work_folder(spark, "test-buckets")
+    topic = Topic("customers", path=f"{folder}/topic")
+
+    def send(numbers, age):
+        text = F.concat(F.lit('{"number": '), F.col("id").cast("string"), F.lit(f', "age": {age}}}'))
+        publish(spark.range(*numbers).select(text.alias("value")), topic)
+        return {r.Number: r.Age for r in C.maintain_current_customers(spark, topic, f"{folder}/state", buckets=8).collect()}
+    assert send((0, 100), 30) == dict.fromkeys(range(100), 30)
+    assert send((4, 5), 31) == dict.fromkeys(range(100), 30) | {4: 31}
+    assert send((200, 202), 50) == dict.fromkeys(range(100), 30) | {4: 31, 200: 50, 201: 50}
+    assert len(glob.glob(f"{folder}/state/current/batch_id=0/bucket=*")) == 8
+    assert len(glob.glob(f"{folder}/state/current/batch_id=1/bucket=*")) == 1
+
+
 def _best_split(points, k, tries=30):
     """Least sum of squares of many plain k-means runs."""
     rng, least = np.random.default_rng(0), np.inf

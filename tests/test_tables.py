@@ -9,13 +9,16 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.plans import customers as C
 from quayside.plans import weather as W
 from quayside.session import work_folder
-from quayside.sources.tables import (export_json_arrays, quote_of, range_predicates, scan_table,
+from quayside.sources.tables import (append_batch, export_json_arrays, quote_of, range_predicates, scan_table,
                                      write_clustered)
+from quayside.streaming.landing import mirror_landed
+from quayside.streaming.sinks import run_to_end
 
 
 @pytest.mark.parametrize("splits", [1, 2, 4, 7])
@@ -27,8 +30,67 @@ def test_scan_splits_read_every_row_once(spark, sf_dir, splits):
 
 
 def test_range_predicates_cover_outside_bounds():
-    preds = range_predicates("n", 10, 19, 3)
+    preds = range_predicates("n", [13, 16])
     assert preds[0].endswith("OR `n` IS NULL)") and "<" not in preds[-1]
+    assert range_predicates("n", []) == ["TRUE"]
+
+
+def test_an_outlying_key_leaves_the_splits_even(spark):
+    path = f"{work_folder(spark, 'test-outlier')}/t"
+    spark.range(4000).select(F.when(F.col("id") == 9, 10**12).otherwise(F.col("id")).alias("number")).write.parquet(path)
+    sizes = scan_table(spark, path, "number", 4).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 4000 and max(r["count"] for r in sizes) < 1100
+
+
+class Database:
+    """Made up for the test: keeps what Spark is asked to send to a database,
+    and answers each statement with a table of its own."""
+
+    def __init__(self, monkeypatch, answers):
+        self.read, self.written = [], []
+
+        def read(reader, url, table, predicates=None, properties=None, **_):
+            self.read.append((url, table, predicates, properties))
+            return next(df for part, df in answers.items() if part in table)
+
+        def write(writer, url, table, mode=None, properties=None):
+            self.written.append((url, table, properties, sorted(map(tuple, writer._df.collect()))))
+        monkeypatch.setattr(DataFrameReader, "jdbc", read)
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+
+
+def test_database_scan_asks_for_even_splits(spark, monkeypatch):
+    rows = spark.createDataFrame([(1,)], "Number int")
+    db = Database(monkeypatch, {"NTILE": spark.createDataFrame([(1,), (70,), (40,)], "cut int"), "customers": rows})
+    got = scan_table(spark, "customers", "Number", 3, jdbc_properties={"url": "jdbc:postgresql://db/x", "user": "me"})
+    assert got.columns == ["Number"]
+    (_, statement, _, _), (url, table, predicates, properties) = db.read
+    assert 'NTILE(3) OVER (ORDER BY "Number")' in statement
+    assert (url, table, properties) == ("jdbc:postgresql://db/x", "customers", {"user": "me"})
+    assert predicates == ['("Number" < 40 OR "Number" IS NULL)', '"Number" >= 40 AND "Number" < 70', '"Number" >= 70']
+
+
+def test_repeated_batch_adds_only_missing_rows_to_a_database(spark, monkeypatch):
+    db = Database(monkeypatch, {"batch_id": spark.createDataFrame([(0, 5)], "partition int, offset int")})
+    batch = spark.createDataFrame([(0, 5, "a"), (0, 6, "b")], "partition int, offset int, v string")
+    append_batch(batch, "stored", 7, ["partition", "offset"], jdbc_properties={"url": "jdbc:postgresql://db/x"})
+    assert db.read[0][1] == '(SELECT "partition", "offset" FROM stored WHERE "batch_id" = 7) stored'
+    assert db.written == [("jdbc:postgresql://db/x", "stored", {"batchsize": "10000"}, [(0, 6, "b", 7)])]
+
+
+def test_mirrored_table_holds_each_row_once_after_a_replay(spark):
+    folder = work_folder(spark, "test-mirror")
+
+    def mirror():
+        run_to_end(mirror_landed(spark, f"{folder}/t", "id bigint", f"{folder}/copy", f"{folder}/ck", ["id"]))
+        return sorted(r.id for r in spark.read.parquet(f"{folder}/copy").collect())
+    spark.range(5).write.parquet(f"{folder}/t/batch_id=0")
+    assert mirror() == list(range(5))
+    for name in os.listdir(f"{folder}/ck/commits"):  # as after a crash before the commit
+        os.remove(f"{folder}/ck/commits/{name}")
+    spark.range(5, 8).write.parquet(f"{folder}/t/batch_id=1")
+    mirror()
+    assert mirror() == list(range(8))
 
 
 def test_clustered_files_hold_disjoint_sorted_ranges(spark):
@@ -164,5 +226,5 @@ def test_load_without_broadcasts_splits_a_hot_number(spark):
 
 
 def test_names_are_quoted_for_the_database():
-    assert range_predicates("Number", 0, 9, 2, quote_of("jdbc:postgresql://db/x"))[1] == '"Number" >= 5'
+    assert range_predicates("Number", [5], quote_of("jdbc:postgresql://db/x"))[1] == '"Number" >= 5'
     assert quote_of("jdbc:mysql://db/x") == "`"
