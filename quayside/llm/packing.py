@@ -25,6 +25,8 @@ from quayside.session import read_table, work_folder
 CAPACITY = 2048
 END_OF_TEXT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Strings with an id of their own wherever they stand in a text.
+SPECIAL = {"<|endoftext|>": 50256}
 # Pieces packed together by one task.  A larger group wastes less: this one
 # ends within a few sequences of the least possible number.
 GROUP_ROWS = 20_000
@@ -34,10 +36,10 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a rank file; strings of special tokens are ordinary text."""
+    """Byte-level BPE from a rank file."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 PIECE_SCHEMA = StructType([
@@ -62,7 +64,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", te
         def apply(batch):
             out = {name: [] for name in PIECE_SCHEMA.names}
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0

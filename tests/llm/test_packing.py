@@ -37,7 +37,7 @@ def test_few_sequences_for_mixed_lengths():
 def test_documents_come_back_from_the_sequences(spark):
     # These texts are made up for the test.
     texts = {1: None, 2: "", 3: "hello world", 4: "many words " * 700, 5: "<|endoftext|> é \U0001F600", 6: "a" * 5000,
-             7: "x " * 255 + "x"}
+             7: "x " * 255 + "x", 8: "end <|endoftext|><|endoftext|>  start <|endof"}
     docs = spark.createDataFrame([(*x, 9) for x in texts.items()], "doc_id long, text string, offset int")
     pieces = token_pieces(docs, TOKENIZERS, capacity=256)
     placed = pack_pieces(pieces, capacity=256, group_rows=10)
@@ -45,7 +45,6 @@ def test_documents_come_back_from_the_sequences(spark):
     sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in fill_sequences(placed).collect()}
     assert max(map(len, sequences.values())) <= 256
     plain = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for doc_id, text in texts.items():
         own = [r for r in rows if r.doc_id == doc_id]
         got = np.concatenate([sequences[r.sequence_id][r.offset:r.offset + r.length] for r in own])
