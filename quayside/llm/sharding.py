@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.session import read_table, work_folder
@@ -44,11 +44,21 @@ def hilbert_index(cells: Sequence[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """Numbers as they are; texts by their first 7 bytes, which keeps their order."""
-    if dict(df.dtypes)[column] == "string":
-        return F.expr(f"CAST(conv(hex(rpad(substring(encode(`{column}`, 'UTF-8'), 1, 7), 7, X'00')), 16, 10) AS DOUBLE)")
-    return F.col(column).cast("double")
+def _with_numbers(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Add each dimension as a number, ``__d0`` and so on.  Texts are numbered
+    in the order of their different values, which are sorted by range and
+    written to the shared folder."""
+    types = dict(df.dtypes)
+    for i, column in enumerate(dimensions):
+        if types[column] != "string":
+            df = df.withColumn(f"__d{i}", F.col(column).cast("double"))
+            continue
+        path = work_folder(df.sparkSession, "values")
+        values = df.select(F.col(column).alias("__value")).where("__value IS NOT NULL").distinct()
+        (values.repartitionByRange("__value").sortWithinPartitions("__value")
+         .withColumn(f"__d{i}", F.monotonically_increasing_id().cast("double")).write.parquet(path))
+        df = df.join(df.sparkSession.read.parquet(path), F.col(column) == F.col("__value"), "left").drop("__value")
+    return df
 
 
 def with_curve(df: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> DataFrame:
@@ -57,9 +67,9 @@ def with_curve(df: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> Da
     Each dimension is cut at its approximate quantiles over all rows, so
     that its cells hold about equally many.  Nulls lie in the first cell.
     """
-    numbers = [_as_number(df, c) for c in dimensions]
+    numbered, numbers = _with_numbers(df, dimensions), [f"__d{i}" for i in range(len(dimensions))]
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
-    row = df.agg(*[F.percentile_approx(x, steps, 1000).alias(f"q{i}") for i, x in enumerate(numbers)]).first()
+    row = numbered.agg(*[F.percentile_approx(x, steps, 1000).alias(x) for x in numbers]).first()
     bounds = [np.array(q or [], float) for q in row]
 
     @F.pandas_udf("long")
@@ -68,7 +78,7 @@ def with_curve(df: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> Da
                  for i, b in enumerate(bounds)]
         return pd.Series(hilbert_index(cells, bits))
 
-    return df.withColumn("curve", place(F.struct(*[x.alias(f"d{i}") for i, x in enumerate(numbers)])))
+    return numbered.withColumn("curve", place(F.struct(*numbers))).drop(*numbers)
 
 
 def shard_by_curve(df: DataFrame, dimensions: Sequence[str], id_col: str, shards: int = SHARDS,

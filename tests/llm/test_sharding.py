@@ -32,6 +32,13 @@ def test_odd_rows(spark):
     assert sorted(r.slot for r in few) == [0, 0, 0]
 
 
+def test_texts_with_a_long_common_prefix_stay_apart(spark):
+    rows = [(i, f"https://www.example.org/{i % 8}") for i in range(800)]
+    got = shard_by_curve(spark.createDataFrame(rows, "id long, source string"), ["source"], "id", shards=8).collect()
+    assert len({(r.shard, r.source) for r in got}) == 8
+    assert sorted(r.source for r in got) == [r.source for r in sorted(got, key=lambda r: (r.shard, r.slot))]
+
+
 def test_shards_are_narrow_in_every_dimension(spark, sf_dir, tmp_path):
     found = sharded_documents(spark, sf_dir)
     sizes = found.groupBy("shard").count().toPandas()["count"]
