@@ -50,24 +50,42 @@ def plain_url(url: Column) -> Column:
                     F.when(wanted == "", "").otherwise(F.concat(F.lit("?"), wanted)))
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps carried out."""
+    return F.array_join(F.aggregate(
+        F.split(path, "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))), "/")
+
+
+def full_url(url: Column, target: Column) -> Column:
+    """Address that a link with ``target`` leads to from the page ``url``; null
+    for an empty one, a place on the same page and schemes like ``mailto:``."""
+    scheme = F.regexp_extract(url, r"(?s)^(.*?:)//", 1)
+    site = F.concat(scheme, F.lit("//"), url_host(url))
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_replace(F.when(url_path(url) == "", "/").otherwise(url_path(url)), r"[^/]*$", "")
+    return (F.when((target == "") | target.startswith("#"), None)
+            .when(target.contains("://"), target)
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(target.startswith("/"), F.concat(site, without_dots(path), rest))
+            .when(target.startswith("?"), F.concat(site, url_path(url), target))
+            .otherwise(F.concat(site, without_dots(F.concat(folder, path)), rest)))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Edges from each page's URL to where it redirects: its plain form, its
-    canonical link and its refresh target (columns src, dst).  Targets are
-    full URLs or start with ``/``; others are ignored."""
+    canonical link and its refresh target (columns src, dst)."""
     url, html = F.col(url_col), F.col(html_col)
     link = F.regexp_extract(html, r"(?is)(<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>)", 1)
     canonical = F.regexp_extract(link, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(
-        html, r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-
-    def full(target):
-        scheme = F.regexp_extract(url, r"(?s)^(.*?:)//", 1)
-        return (F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(scheme, target))
-                .when(target.startswith("/"), F.concat(scheme, F.lit("//"), url_host(url), target)))
-
-    found = pages.where(url.contains("://")).select(
-        url.alias("src"), F.explode(F.array_compact(F.array(url, full(canonical), full(refresh)))).alias("seen"))
-    return found.select("src", F.explode(F.array("seen", plain_url(F.col("seen")))).alias("dst")).where("src <> dst")
+    meta = F.regexp_extract(html, r"(?is)(<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>)", 1)
+    refresh = F.regexp_extract(meta, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    found = pages.where(url.contains("://")).select(url.alias("src"), canonical.alias("canonical"), refresh.alias("refresh"))
+    seen = found.select("src", F.explode(F.array_compact(F.array(
+        "src", full_url(F.col("src"), F.col("canonical")), full_url(F.col("src"), F.col("refresh"))))).alias("seen"))
+    return seen.select("src", F.explode(F.array("seen", plain_url(F.col("seen")))).alias("dst")).where("src <> dst")
 
 
 def matching_rules(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -103,9 +121,10 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, st
         "url IS NOT NULL").distinct()
     urls = urls.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = matching_rules(urls, rules).withColumn("node", F.xxhash64("url")).join(groups, "node", "left")
-    blocked = ruled.where("ruled = 'block' AND component IS NOT NULL").select("component").distinct().withColumn(
-        "alias_blocked", F.lit(True))
-    verdicts = ruled.join(blocked, "component", "left").select(
+    # A URL without links is a group of its own, so that these don't meet in one task.
+    ruled = ruled.withColumn("group", F.coalesce("component", "node"))
+    blocked = ruled.where("ruled = 'block'").select("group").distinct().withColumn("alias_blocked", F.lit(True))
+    verdicts = ruled.join(blocked, "group", "left").select(
         "url", "host", "path", "rule", F.col("component").alias("alias_of"),
         F.coalesce("ruled", F.when(F.col("alias_blocked"), "block"), F.lit("allow")).alias("verdict"))
     none = F.lit("")

@@ -1,9 +1,12 @@
 """URL filters and connected components against small searches by hand."""
 
 import random
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
-from quayside.llm.url_filters import RULES, judge_urls, page_links, page_verdicts
+from quayside.llm.url_filters import RULES, full_url, judge_urls, page_links, page_verdicts
 
 
 def test_components_match_a_plain_search(spark):
@@ -43,6 +46,9 @@ PAGES = [
     (7, "http://short.org/1", '<meta http-equiv="refresh" content="0; url=https://mirror.org/b">'),
     (8, "https://ok.com/2", '<link rel="canonical" href="http://x.net/es/b">'), (9, "ftp://net/es/", None),
     (10, "http://x.com", None), (11, "http://mirror.org/c", "<link rel='canonical' href='/d'>"), (5, "http://x.net/es/b", "<p>"),
+    (15, "https://rel.org/a/b/c.html?x=1", "<link rel=canonical href='../../es/b?q=1'>"),
+    (16, "https://rel.org/es/", '<META content="5; URL=./b?q=1" http-equiv=refresh>'), (17, "https://rel.org/es/b?q=1",
+     '<link rel=canonical href="http://x.net/es/b">'), (18, "https://rel.org/z", "<link rel=canonical href='mailto:a@x.net'>"),
     (12, "http://a.b\nc.net/fr/?q#://", None), (13, "http://" + "a." * 5000 + "net/fr/", None), (14, "http://?", None),
 ]
 
@@ -55,10 +61,18 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     for r in got:
         host, path, (rule, verdict) = judged(urls[r.page_id])
         assert (r.host, r.path, r.rule) == (host, path, rule)
-        assert r.verdict == (verdict or ("block" if r.page_id in (6, 7) else "allow"))
+        assert r.verdict == (verdict or ("block" if r.page_id in (6, 7, 15, 16, 17) else "allow"))
     assert judge_urls(pages.limit(0), page_links(pages.limit(0))).count() == 0
 
 
+def test_links_lead_where_a_browser_goes(spark):
+    page = "http://a.org/x/y/z.html?k=1#top"
+    targets = ["n.html", "../n", "./n/./m", "../../../n", "?p=2", "/r/../s?b#c", "//b.org/t", "https://c.org", "#here", "", "mailto:x@y.z"]
+    rows = spark.createDataFrame([(page, t) for t in targets], "url string, target string")
+    want = [urljoin(page, t) for t in targets[:8]] + [None] * 3
+    assert [r[0] for r in rows.select(full_url(F.col("url"), F.col("target"))).collect()] == want
+
+
 def test_every_page_has_its_rule(spark, sf_dir):
     urls = {r.page_id: r.url for r in spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url").collect()}
     rows = page_verdicts(spark, sf_dir).collect()
