@@ -69,45 +69,44 @@ def message_text(messages: DataFrame) -> DataFrame:
                            utf8_text("value").alias("text"))
 
 
-def captures(texts: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """The seven captures of each message text."""
-    return extract_numeric_fields(texts, "text", FIELDS, keep)
+def captures(texts: DataFrame, keep=("partition", "offset"), columns=STORED) -> DataFrame:
+    """The captures of each message text, for all seven stored ``columns`` or some."""
+    return extract_numeric_fields(texts, "text", [k for k, s in zip(FIELDS, STORED) if s in columns], keep)
 
 
-def conform(captured: DataFrame, keep=("partition", "offset")) -> DataFrame:
+def conform(captured: DataFrame, keep=("partition", "offset"), columns=STORED) -> DataFrame:
     """Three 32-bit integers and four single-precision floats."""
     typed = [(integer_from_capture(F.col(k)) if k in INTEGER_FIELDS
-              else float_from_capture(F.col(k))).alias(s) for k, s in zip(FIELDS, STORED)]
+              else float_from_capture(F.col(k))).alias(s) for k, s in zip(FIELDS, STORED) if s in columns]
     return captured.select(*keep, *typed)
 
 
-def to_stored(conformed: DataFrame, keep=()) -> DataFrame:
+def to_stored(conformed: DataFrame, keep=(), columns=STORED) -> DataFrame:
     """Stored column types: measures widened exactly to double, age and
     membership years NULL outside 0-255."""
     lo, hi = BYTE_RANGE
-    return conformed.select(
-        *keep,
-        F.col("Number").cast("bigint").alias("Number"),
-        in_range(F.col("Age"), lo, hi).cast("smallint").alias("Age"),
-        F.col("Income").cast("double").alias("Income"),
-        F.col("Spending_Score").cast("double").alias("Spending_Score"),
-        in_range(F.col("Membership_Years"), lo, hi).cast("smallint").alias("Membership_Years"),
-        F.col("Purchase_Frequency").cast("double").alias("Purchase_Frequency"),
-        F.col("Last_Purchase_Amount").cast("double").alias("Last_Purchase_Amount"))
-
-
-def typed_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """Messages typed as ingest stores them, with ``keep`` columns."""
-    texts = messages.select(*keep, utf8_text("value").alias("text"))
-    return to_stored(conform(captures(texts, keep), keep), keep)
 
+    def stored(name):
+        if name == "Number":
+            return F.col(name).cast("bigint")
+        if name in ("Age", "Membership_Years"):
+            return in_range(F.col(name), lo, hi).cast("smallint")
+        return F.col(name).cast("double")
+    return conformed.select(*keep, *[stored(s).alias(s) for s in STORED if s in columns])
+
+
+def typed_messages(messages: DataFrame, keep=("partition", "offset"), columns=STORED) -> DataFrame:
+    """Messages typed as ingest stores them, with ``keep`` columns.  Only the
+    named stored ``columns`` are captured: each costs a search of every text."""
+    texts = messages.select(*keep, utf8_text("value").alias("text"))
+    return to_stored(conform(captures(texts, keep, columns), keep, columns), keep, columns)
 
 
-def stored_customers(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The rows ingest stores from a topic: each distinct message once,
-    typed, repeated snapshots kept."""
-    typed = typed_messages(read_topic(spark, topic), keep=POSITION)
-    return one_per_message(typed).select(*STORED)
+def stored_customers(spark: SparkSession, topic: Topic, columns=STORED) -> DataFrame:
+    """The rows ingest stores from a topic, or some of their columns: each
+    distinct message once, typed, repeated snapshots kept."""
+    typed = typed_messages(read_topic(spark, topic), POSITION, columns)
+    return one_per_message(typed).select(*columns)
 
 
 # ------------------------------------------------------- source table
@@ -420,7 +419,7 @@ def customer_current_as_of(spark: SparkSession, tables_dir: str,
 def customer_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Landed copies repeat a number, so they leave the distinct count alone.
     """Approximate number of distinct customer numbers seen in the topic."""
-    typed = typed_messages(read_topic(spark, landed_topic(tables_dir)), keep=())
+    typed = typed_messages(read_topic(spark, landed_topic(tables_dir)), (), ["Number"])
     return typed.agg(approx_distinct("Number").cast("long").alias("numbers"))
 
 
@@ -545,7 +544,7 @@ def income_by_age_backfill(spark: SparkSession, tables_dir: str, days: int = 14)
     """Rebuild the history of mean income per age: one version for each day,
     over the messages sent by its end."""
     typed = one_per_message(typed_messages(read_topic(spark, landed_topic(tables_dir)),
-                                           keep=(*POSITION, "timestamp")))
+                                           (*POSITION, "timestamp"), ["Age", "Income"]))
     return write_daily_versions(typed, work_folder(spark, "income-backfill"), days)
 
 
@@ -597,7 +596,7 @@ def income_by_age_stream(spark: SparkSession, tables_dir: str,
 
 def income_quantiles_by_age_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact row count and approximate income quartiles per age over the stored customer rows."""
-    rows = drop_incomplete(stored_customers(spark, landed_topic(tables_dir)), ["Age", "Income"])
+    rows = drop_incomplete(stored_customers(spark, landed_topic(tables_dir), ["Age", "Income"]), ["Age", "Income"])
     return approx_quantiles(rows, ["Age"], "Income",
                             {"p25": 0.25, "p50": 0.5, "p75": 0.75}, "rows")
 
