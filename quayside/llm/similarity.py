@@ -13,7 +13,8 @@ expanded into all its pairs.  The steps:
    stand next to each other in both.
 4. Nodes that share an index entry are candidates.  Each is verified first
    against the entry's most typical node.  Only entries whose nodes are then
-   still in different components are compared further.
+   still in different components are compared further: small sketches rule
+   out most pairs, and no link.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from quayside.llm.batches import id_and_text, map_texts, text_slices
 from quayside.llm.components import connected_components
@@ -221,7 +222,7 @@ def shared_entries(rows: DataFrame, classes: np.ndarray, levels: np.ndarray) ->
     rare = (found.where("rare").select("entry", "key", "n", "reach").repartition("entry").groupBy("entry")
             .agg(sets.alias("own")).where(F.size("own") > 1).select("entry", F.inline("own"), F.lit(True).alias("rare")))
     rare.write.parquet(path)
-    usual = found.where("NOT rare").distinct()
+    usual = _stored(found.where("NOT rare").distinct(), "combinations")
     several = usual.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b")
     usual.join(several.select("entry"), "entry", "left_semi").select(
         "entry", "key", "n", "reach", "rare").write.mode("append").parquet(path)
@@ -234,17 +235,25 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def whole_sets(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All tokens of the sets in ``keys`` (key, tokens), built again from the
-    texts.  A bitmap of the wanted keys, 2 MB at most, leaves others out;
-    a few that share a bit may come along."""
-    slots = keys.select(F.expr("CAST(key & 16777215 AS INT)").alias("slot")).distinct().toPandas()["slot"].to_numpy()
-    bitmap = np.zeros(1 << 24, bool)
-    bitmap[slots] = True
-    wanted = rows.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+def _slot(column: str):
+    """Place of a number in a bitmap of 2**24 bits, from 1."""
+    return F.expr(f"(xxhash64({column}) & 16777215) + 1")
+
+
+def whole_sets(rows: DataFrame, members: DataFrame, keys: DataFrame) -> DataFrame:
+    """All tokens of the sets in ``keys`` (key, tokens), built again from one
+    text each.  A bitmap of the texts' ids, 2 MB large, leaves others out;
+    a few that share a bit may come along, and repeated rows repeat a set."""
+    chosen = members.join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    parts = chosen.select(_slot("doc_id").alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect()
+    bitmap = np.zeros((513, 4096), np.uint8)
+    for part, bits in parts:
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    wanted = rows.sparkSession.sparkContext.broadcast(bitmap[1:].ravel())
 
     def build(batches):
-        chosen = np.unpackbits(wanted.value).view(bool)
+        known = np.unpackbits(wanted.value, bitorder="little").view(bool)
         found, sets = [], []
 
         def flush():
@@ -252,33 +261,60 @@ def whole_sets(rows: DataFrame, keys: DataFrame) -> DataFrame:
                 [pa.array(found, pa.int64()), pa.ListArray.from_arrays(
                     np.cumsum([0] + [len(s) for s in sets]).astype(np.int32), np.concatenate(sets).view(np.int64))],
                 names=["key", "tokens"])
-        for key, tokens in _new_sets(batches):
-            if chosen[key & (1 << 24) - 1]:
-                found.append(key)
-                sets.append(tokens)
-                if len(found) == 512:
-                    yield flush()
-                    found, sets = [], []
+        few = (batch.filter(pa.array(known[batch.column("slot").to_numpy() - 1])) for batch in batches)
+        for key, tokens in _new_sets(few):
+            found.append(key)
+            sets.append(tokens)
+            if len(found) == 512:
+                yield flush()
+                found, sets = [], []
         if found:
             yield flush()
 
-    return rows.select("text").mapInArrow(build, "key long, tokens array<long>")
+    return rows.select("text", _slot("doc_id").alias("slot")).mapInArrow(build, "key long, tokens array<long>")
 
 
-def compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Size of the intersection for each pair of sets (a, b, both, linked)."""
-    pairs = _stored(pairs, "pairs")
+def compare(pairs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Size of the intersection for each pair of different sets (key, hub,
+    both, linked).  Sets that are the hub of many pairs are sent once."""
+    pairs = _stored(pairs.toDF("key", "hub"), "pairs")
     if pairs.isEmpty():
-        return pairs.select("a", "b", F.lit(0).alias("both"), F.lit(False).alias("linked"))
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    sets = _stored(whole_sets(rows, keys).dropDuplicates(["key"]), "sets")
-    return (pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
+        return pairs.select("key", "hub", F.lit(0).alias("both"), F.lit(False).alias("linked"))
+    hubs = pairs.select("hub").distinct()
+    sets = _stored(whole_sets(rows, members, pairs.select("key").union(hubs).distinct()), "sets")
+    return (pairs.join(sets.toDF("key", "x"), "key").join(sets.toDF("hub", "y").join(hubs, "hub", "left_semi"), "hub")
             .withColumn("both", F.size(F.array_intersect("x", "y")))
-            .select("a", "b", "both", F.expr("4 * both >= 3 * (size(x) + size(y) - both)").alias("linked")))
+            .select("key", "hub", "both", F.expr("4 * both >= 3 * (size(x) + size(y) - both)").alias("linked")).distinct())
+
+
+def parity_sketch(tokens: np.ndarray) -> bytes:
+    """Bitmap in which each token flips one bit, with two to four bits a token."""
+    bits = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    return np.packbits(np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1,
+                       bitorder="little").tobytes()
+
+
+def may_link(x: bytes, y: bytes, total: int) -> bool:
+    """Whether two sets of ``total`` tokens together can link.  Each bit in
+    which their sketches differ stands for a token that only one has."""
+    short, long = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+    differ = short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return 7 * int(np.bitwise_count(differ).sum()) <= total
 
 
-def _pair(x: str, y: str) -> list:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+def likely_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of sets (key, hub) whose sketches don't rule a link out."""
+    pairs = _stored(pairs.toDF("key", "hub"), "candidates")
+    keys = pairs.select("key").union(pairs.select("hub")).distinct()
+    sketches = _stored(members.join(keys, "key", "left_semi").groupBy("key").agg(
+        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "sketches")
+
+    def check(batches):
+        for batch in batches:
+            rows = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), batch.column("total").to_pylist())
+            yield batch.select(["key", "hub"]).filter(pa.array([may_link(*r) for r in rows], pa.bool_()))
+    return (pairs.join(sketches.toDF("key", "n", "x"), "key").join(sketches.toDF("hub", "m", "y"), "hub")
+            .select("key", "hub", "x", "y", F.expr("n + m").alias("total")).mapInArrow(check, "key long, hub long"))
 
 
 def _ends_first(end: str, other: str) -> str:
@@ -286,8 +322,12 @@ def _ends_first(end: str, other: str) -> str:
     return f"({other} = {_ALL} OR {end} < {other})"
 
 
-def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFrame:
-    """Component of each set that links to a different one (node, component)."""
+def link_sets(rows: DataFrame, members: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """Component of each set that links to a different one (node, component).
+
+    ``members`` has the key, size and sketch of each text's set by doc_id.
+    """
+    total = members.agg(F.sum("n_shingles")).first()[0] or 0
     entries = shared_entries(rows, *frequent_tokens(rows, total, frequent))
     # A token that only this set has in the index is alone.  Another set may still
     # hold it, but only behind its own last indexed token: of two sets, the one whose
@@ -306,8 +346,8 @@ def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFram
     near = nodes.join(typical, "entry").where(
         f"key <> hub AND 4 * n >= 3 * hub_n AND 4 * hub_n >= 3 * n AND (hub_n <= most OR NOT {_ends_first('end', 'hub_end')})"
         f" AND (n <= hub_most OR NOT {_ends_first('hub_end', 'end')})")
-    first = _stored(compare(near.select(*_pair("key", "hub")).distinct(), rows), "compared")
-    links = first.where("linked").select("a", "b")
+    first = _stored(compare(near.select("key", "hub").distinct(), rows, members), "compared")
+    links = first.where("linked").select("key", "hub")
 
     # Then only entries whose sets aren't connected yet are looked at.
     groups = connected_components(links).toDF("key", "component")
@@ -316,8 +356,7 @@ def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFram
     # What two sets share lies in the typical set or outside it: within and outside
     # bound these parts, and beyond does so without the set's alone tokens.
     apart = placed.join(split.select("entry"), "entry", "left_semi").join(typical, "entry")
-    apart = apart.withColumns({"a": F.least("key", "hub"), "b": F.greatest("key", "hub")}).join(
-        first.select("a", "b", "both"), ["a", "b"], "left").withColumns({
+    apart = apart.join(first.select("key", "hub", "both"), ["key", "hub"], "left").withColumns({
             "within": F.expr("CASE WHEN key = hub THEN n ELSE coalesce(both, least(n, hub_n)) END"),
             "outside": F.expr("CASE WHEN key = hub THEN 0 ELSE n - coalesce(both, 0) END")})
     apart = _stored(apart.select("hub", "key", "n", "most", "end", "component", "within", "outside", F.expr(
@@ -327,7 +366,7 @@ def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFram
     # Sets that share an entry also share its typical set, which few entries differ in.
     # Partners are looked up there by narrow bands of size, from 3/4 of a set's own size to that size.
     def band(size):
-        return F.floor(F.log(size) / math.log(1.02)).cast("int")
+        return F.floor(F.log(size) / math.log(1.08)).cast("int")
 
     small = apart.select("hub", band(F.col("n")).alias("band"), *[F.col(c).alias(f"{c}_b") for c in (
         "key", "n", "most", "end", "component", "within", "outside", "beyond")])
@@ -337,11 +376,13 @@ def link_sets(rows: DataFrame, total: int, frequent: int = FREQUENT) -> DataFram
         "component <> component_b AND n_b <= n AND 4 * n_b >= 3 * n AND (n_b < n OR key_b < key)"
         f" AND (n_b <= most OR NOT {own}) AND (n <= most_b OR NOT {other})"
         f" AND 7 * (least(within, within_b) + least(IF({own}, beyond, outside), IF({other}, beyond_b, outside_b))) >= 3 * (n + n_b)")
-    more = compare(rest.select(*_pair("key", "key_b")).distinct(), rows).where("linked").select("a", "b")
+    likely = likely_pairs(rest.select("key", "key_b").distinct(), members)
+    more = compare(likely, rows, members).where("linked").select("key", "hub")
     return connected_components(links.union(more))
 
 
-_MEMBERS = StructType([StructField("doc_id", LongType()), StructField("n_shingles", LongType()), StructField("key", LongType())])
+_MEMBERS = StructType([StructField("doc_id", LongType()), StructField("n_shingles", LongType()), StructField("key", LongType()),
+                       StructField("sketch", BinaryType())])
 
 
 def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -360,14 +401,16 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         def apply(batch):
             sets = [shingle_set(t) for t in batch["text"]]
             return {"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                    "key": [set_key(s) if len(s) else None for s in sets]}
+                    "key": [set_key(s) if len(s) else None for s in sets],
+                    "sketch": [parity_sketch(s) if len(s) else None for s in sets]}
         return apply
 
     members = _stored(map_texts(rows, make, _MEMBERS), "members")
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = link_sets(rows.where("doc_id IS NOT NULL"), total, frequent).toDF("key", "component")
-    placed = members.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    named = "doc_id IS NOT NULL"
+    groups = link_sets(rows.where(named), members.where(named), frequent).toDF("key", "component")
+    placed = members.drop("sketch").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    # Stored first, so that a very large component can be split over tasks.
+    smallest = _stored(placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest")
     return placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id"))
 
