@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -47,6 +48,17 @@ def map_texts(rows: DataFrame, make: Callable[[], Callable[[dict], dict]], schem
     return rows.mapInArrow(run, schema)
 
 
+def keep_texts(docs: DataFrame, make: Callable[[], Callable[[str | None], bool]], text_col: str = "text") -> DataFrame:
+    """Rows of ``docs``, with all their columns, whose text passes a test.
+    ``make()`` runs once per task and returns the test."""
+    def passes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        test = make()
+        for texts in batches:
+            yield pd.Series([bool(test(t)) for t in texts], dtype=bool)
+
+    return docs.where(F.pandas_udf(passes, "boolean")(F.col(text_col).cast("string")))
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, under fixed names, so that other columns of
     the input can neither clash nor be read."""

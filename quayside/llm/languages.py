@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from quayside.llm.batches import id_and_text, map_texts, text_slices
+from quayside.llm.batches import id_and_text, keep_texts, map_texts, text_slices
 from quayside.session import read_table
 
 ORDER, BITS = 4, 6
@@ -201,6 +201,27 @@ PREDICTION_SCHEMA = StructType([
     StructField("cross_entropy", DoubleType()), StructField("rejected", BooleanType())])
 
 
+def language_judge(known: LanguageModels | None):
+    """Function that gives a text's language, score, cross-entropy and whether it is rejected."""
+    places = known.index() if known else None
+
+    def judge(text):
+        codes = gram_codes(text)
+        if known is None or not len(codes):
+            return UNKNOWN, 0.0, None, True
+        at = places[codes]
+        rare = codes[at < 0]
+        total = known.logs[-1][at[at >= 0]].sum(axis=0, dtype=np.float64)
+        if len(rare):
+            total = total + known.log_probabilities(rare.astype(np.int64)).sum(axis=0, dtype=np.float64)
+        cost = -total / len(codes)
+        best = int(np.argmin(cost))
+        limit = known.mean[best] + MARGIN + STANDARD_ERRORS * known.deviation[best] / np.sqrt(len(codes))
+        return (known.languages[best], float(1 / np.exp(cost[best] - cost).sum()), float(cost[best]),
+                bool(cost[best] > limit))
+    return judge
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels | None, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Most likely language of each whole text, one row per input row.
@@ -214,23 +235,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, id_col: s
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def make():
-        known = shared.value
-        places = known.index() if known else None
-
-        def judge(text):
-            codes = gram_codes(text)
-            if known is None or not len(codes):
-                return UNKNOWN, 0.0, None, True
-            at = places[codes]
-            rare = codes[at < 0]
-            total = known.logs[-1][at[at >= 0]].sum(axis=0, dtype=np.float64)
-            if len(rare):
-                total = total + known.log_probabilities(rare.astype(np.int64)).sum(axis=0, dtype=np.float64)
-            cost = -total / len(codes)
-            best = int(np.argmin(cost))
-            limit = known.mean[best] + MARGIN + STANDARD_ERRORS * known.deviation[best] / np.sqrt(len(codes))
-            return (known.languages[best], float(1 / np.exp(cost[best] - cost).sum()), float(cost[best]),
-                    bool(cost[best] > limit))
+        judge = language_judge(shared.value)
 
         def apply(batch):
             found = [judge(t) for t in batch["text"]]
@@ -241,6 +246,16 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, id_col: s
     return map_texts(id_and_text(docs, id_col, text_col), make, PREDICTION_SCHEMA)
 
 
+def in_known_language(docs: DataFrame, models: LanguageModels | None, text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose text isn't rejected (see ``identify_languages``)."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def make():
+        judge = language_judge(shared.value)
+        return lambda text: not judge(text)[-1]
+    return keep_texts(docs, make, text_col)
+
+
 def held_out(id_col: str = "doc_id"):
     """Whether a row is kept from training: a fifth of the ids, by checksum."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
-from quayside.llm.batches import id_and_text, map_texts, text_slices
+from quayside.llm.batches import id_and_text, keep_texts, map_texts, text_slices
 from quayside.session import read_table, work_folder
 
 # Buckets at least; a larger corpus gets more, up to one for each possible 4-gram.
@@ -150,6 +150,19 @@ VERDICT_SCHEMA = StructType(
        StructField("log_ratio", DoubleType())])
 
 
+def quality_judge(ratios: np.ndarray, min_ratio: float):
+    """Function that gives a text's counts, ratio and verdict."""
+    shift = np.uint32(33 - len(ratios).bit_length())
+
+    def judge(text):
+        counts = text_counts(text)
+        buckets = gram_codes((text or "").encode()) >> shift
+        ratio = float(ratios[buckets].mean(dtype=np.float64)) if len(buckets) else 0.0
+        failed = counts["n_words"] < 10 or 100 * counts["n_repeat_words"] > 20 * counts["n_words"]
+        return counts | {"base_failed": failed, "kept": not failed and ratio >= min_ratio, "log_ratio": ratio}
+    return judge
+
+
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   min_ratio: float = MIN_RATIO) -> DataFrame:
     """Counts, likelihood ratio and verdict for each text, one row per row.
@@ -166,15 +179,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(gram_log_ratios(rows, trusted_ids))
 
     def make():
-        ratios = shared.value
-        shift = np.uint32(33 - len(ratios).bit_length())
-
-        def judge(text):
-            counts = text_counts(text)
-            buckets = gram_codes((text or "").encode()) >> shift
-            ratio = float(ratios[buckets].mean(dtype=np.float64)) if len(buckets) else 0.0
-            failed = counts["n_words"] < 10 or 100 * counts["n_repeat_words"] > 20 * counts["n_words"]
-            return counts | {"base_failed": failed, "kept": not failed and ratio >= min_ratio, "log_ratio": ratio}
+        judge = quality_judge(shared.value, min_ratio)
 
         def apply(batch):
             found = [judge(t) for t in batch["text"]]
@@ -184,6 +189,17 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
     return map_texts(rows, make, VERDICT_SCHEMA)
 
 
+def of_good_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    min_ratio: float = MIN_RATIO) -> DataFrame:
+    """Rows of ``docs`` that ``judge_quality`` keeps."""
+    shared = docs.sparkSession.sparkContext.broadcast(gram_log_ratios(id_and_text(docs, id_col, text_col), trusted_ids))
+
+    def make():
+        judge = quality_judge(shared.value, min_ratio)
+        return lambda text: judge(text)["kept"]
+    return keep_texts(docs, make, text_col)
+
+
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of documents labelled as good and not toxic."""
     return read_table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")

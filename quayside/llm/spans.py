@@ -8,13 +8,14 @@ earlier: in a document with a smaller id, or further up in the same one.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quayside.llm.batches import id_and_text, map_texts
-from quayside.session import read_table
+from quayside.llm.batches import id_and_text, map_texts, text_slices
+from quayside.session import read_table, work_folder
 
 RUN = 3
 # Shorter runs are common phrases rather than copied passages.
@@ -62,15 +63,15 @@ def run_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, words: np.ndar
     return at, np.array(hashes, np.uint64).view(np.int64)
 
 
-def drop_runs(text: str, removed: dict[int, int]) -> tuple[str, int, int]:
-    """Text without the sentences that ``removed`` runs cover (hash by first
-    sentence), with the numbers of sentences before and removed."""
+def drop_runs(text: str, removed: set[tuple[int, int]]) -> tuple[str, int, int]:
+    """Text without the sentences that ``removed`` runs cover (first sentence
+    and hash), with the numbers of sentences before and removed."""
     data = text.encode()
     starts, ends, words = sentence_bounds(data)
     at, hashes = run_hashes(data, starts, ends, words) if removed else ((), ())
     covered = np.zeros(len(starts), bool)
     for i, code in zip(at, hashes):
-        if removed.get(int(i)) == code:
+        if (int(i), int(code)) in removed:
             covered[i:i + RUN] = True
     if not covered.any():
         return text, len(starts), 0
@@ -103,7 +104,7 @@ def sentence_runs(rows: DataFrame) -> DataFrame:
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          row_col: str | None = None) -> DataFrame:
+                          others: bool = False) -> DataFrame:
     """Each text without passages that occurred earlier (doc_id, text,
     n_sentences, n_removed), one row per input row.
 
@@ -112,29 +113,38 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are never dropped.  Texts of under three sentences stay as they are, a
     null text stays null.  Rows that share an id (or have none) count as
     one document: what repeats only among them stays if it stands at the
-    same place.  ``row_col`` names a whole number that comes back with each
-    row, to tell such rows apart.
+    same place.  With ``others``, all columns but the text come back too, in
+    a struct of that name.
     """
-    rows, schema = id_and_text(docs, id_col, text_col), CLEAN_SCHEMA
+    rows = id_and_text(docs, id_col, text_col)
     runs = sentence_runs(rows)
     place = F.struct("doc_id", "at")
     repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
-    later = runs.join(repeated.select("run", "first"), "run").where(~place.eqNullSafe(F.col("first")))
-    removed = later.groupBy("doc_id").agg(F.collect_set(F.struct("at", "run")).alias("removed"))
-    if row_col:
-        rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(row_col).alias("row"))
-        schema = StructType([*CLEAN_SCHEMA, StructField(row_col, LongType())])
-    marked = rows.join(removed.withColumnRenamed("doc_id", "own"), F.col("doc_id").eqNullSafe(F.col("own")), "left")
-
-    def make():
-        def apply(batch):
-            found = [(None, 0, 0) if t is None else drop_runs(t, {x["at"]: x["run"] for x in r or ()})
-                     for t, r in zip(batch["text"], batch["removed"])]
-            kept = {"doc_id": batch["doc_id"]} | ({row_col: batch["row"]} if row_col else {})
-            return kept | {f: [x[i] for x in found] for i, f in enumerate(CLEAN_SCHEMA.names[1:])}
-        return apply
-
-    return map_texts(marked.drop("own"), make, schema)
+    # Both aggregates are stored before they are joined, so that frequent runs and ids can be split over tasks.
+    later = runs.join(_stored(repeated.select("run", "first"), "repeated-runs"), "run").where(~place.eqNullSafe(F.col("first")))
+    removed = _stored(later.groupBy(F.col("doc_id").alias("own")).agg(F.collect_set(F.struct("at", "run")).alias("removed")), "removed-runs")
+    schema = CLEAN_SCHEMA
+    if others:
+        kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("others")
+        rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), kept)
+        schema = StructType([*CLEAN_SCHEMA, rows.schema["others"]])
+    marked = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("own")), "left").drop("own")
+
+    def clean(batches):
+        for batch in text_slices(batches):
+            found = [(None, 0, 0) if t is None else drop_runs(t, {(x["at"], x["run"]) for x in r or ()})
+                     for t, r in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist())]
+            texts, before, gone = zip(*found)
+            columns = [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(before, pa.int64()), pa.array(gone, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns + ([batch.column("others")] if others else []), names=schema.names)
+
+    return marked.mapInArrow(clean, schema)
+
+
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    path = work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

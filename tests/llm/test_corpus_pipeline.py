@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -40,3 +41,20 @@ def test_one_row_of_each_group(spark, docs):
 def test_passages_are_cut_row_by_row(spark, docs):
     got = corpus_pipeline.without_repeated_passages(spark, docs, "")
     assert got.columns == docs.columns and got.count() == docs.count()
+
+
+def test_columns_with_clashing_names(spark, docs):
+    odd = docs.withColumns({"row": F.col("text"), "others": F.lit(1), "key": F.lit("k")})
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_each_group, corpus_pipeline.without_repeated_passages):
+        got = stage(spark, odd, "")
+        assert got.columns == odd.columns and got.where("row IS NULL OR others <> 1 OR key <> 'k'").count() == 0
+
+
+def test_all_stages_in_turn(spark, docs, tmp_path):
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    for name, rows in (("some", docs), ("none", docs.limit(0))):
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/some")
+    assert packed.where("offset + length > 2048").count() == 0 and packed.select("doc_id").distinct().count() == 4
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
