@@ -22,33 +22,30 @@ from quayside.session import read_table, work_folder
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text fits one of the corpus's languages."""
-    rows = _numbered(docs)
-    found = languages.identify_languages(rows, languages.fit_languages(rows), "row")
-    return _keep(rows, found.where("NOT rejected").select("doc_id"))
+    return languages.in_known_language(docs, languages.fit_languages(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rows = _numbered(docs)
-    trusted = rows.join(quality.trusted_documents(spark, sf_dir), "doc_id", "left_semi").select("row")
-    return _keep(rows, quality.judge_quality(rows, trusted, "row").where("kept").select("doc_id"))
+    return quality.of_good_quality(docs, quality.trusted_documents(spark, sf_dir))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest id,
     or one without an id if the group has no other."""
-    rows = _numbered(docs)
-    groups = similarity.link_similar_texts(rows, "row").select(F.col("doc_id").alias("row"), "component_id")
-    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(
+    # Each row gets a number, stored so that it stays the same; the struct keeps it apart from other columns.
+    rows = _stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = similarity.link_similar_texts(rows, "row", "doc.text").select(F.col("doc_id").alias("row"), "component_id")
+    first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
-    return _keep(rows, first.select("first.row"))
+    # Stored first: while its size is small, Spark sends the list to all tasks instead of shuffling texts.
+    return rows.join(_stored(first.select("first.row"), "chosen"), "row", "left_semi").select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has."""
-    rows = _numbered(docs)
-    clean = spans.remove_repeated_spans(rows, row_col="row").select("row", "text")
-    return rows.drop("text", "n_chars").join(clean, "row").withColumn("n_chars", F.length("text")).select(docs.columns)
+    clean = spans.remove_repeated_spans(docs, others=True).select("others.*", "text")
+    return clean.withColumn("n_chars", F.length("text")).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,16 +53,10 @@ def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique number each (row), stored so that it stays the same."""
-    path = work_folder(docs.sparkSession, "numbered")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def _keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The numbered rows whose number is in ``chosen`` (one column), without the number."""
-    return rows.join(chosen.toDF("row"), "row", "left_semi").drop("row")
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    path = work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 STAGES = [
