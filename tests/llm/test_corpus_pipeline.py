@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on rows whose ids are missing or repeated."""
 
+import os
 import random
 
 import pytest
@@ -50,6 +51,7 @@ def test_columns_with_clashing_names(spark, docs):
         assert got.columns == odd.columns and got.where("row IS NULL OR others <> 1 OR key <> 'k'").count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_all_stages_in_turn(spark, docs, tmp_path):
     labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
     for name, rows in (("some", docs), ("none", docs.limit(0))):
