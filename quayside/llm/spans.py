@@ -1,12 +1,18 @@
 """Remove passages that repeat across documents.
 
 Every run of three consecutive sentences is hashed.  Runs are compared over
-all documents, and a sentence is removed if any run that covers it occurred
+all documents, and a sentence is covered if any run that holds it occurred
 earlier: in a document with a smaller id, or further up in the same one.
+A covered stretch grows by the words around it that are the same where it
+occurred first, so that it ends where the copied passage does.  It is removed
+if it is long enough to be a copy rather than a common phrase.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -18,99 +24,164 @@ from quayside.llm.batches import id_and_text, map_texts, text_slices
 from quayside.session import read_table, work_folder
 
 RUN = 3
-# Shorter runs are common phrases rather than copied passages.
-MIN_WORDS = 8
-# Sentences are also cut after one word in this many, chosen by the word's
-# last bytes, so that long ones don't hide a passage that starts within them.
-CUT_EVERY = 12
+# Shorter repeated passages are common phrases; the usual limit for copies is 50 tokens, about so many words.
+MIN_WORDS = 35
+# Sentences of so many words or more are also cut within, at least once in as many words, so that
+# long ones don't hide a passage.  Also the number of words that a stretch can grow by on each side.
+WINDOW = 10
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _STOP = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+_WIDE_STOPS = [int.from_bytes(c.encode(), "big") for c in "。！？"]
 
 
-def sentence_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and word count of each sentence in a UTF-8 text.
+class Sentences(NamedTuple):
+    """Words and sentences of a text: start and end byte and hash of each
+    word, and the first word of each sentence, followed by the number of words."""
 
-    A sentence ends at a word that closes with ``.``, ``!`` or ``?``, before
-    a line break, or at a cut word.  Ends exclude the white space that follows.
-    """
-    a = np.frombuffer(data, np.uint8)
+    starts: np.ndarray
+    ends: np.ndarray
+    codes: np.ndarray
+    edges: np.ndarray
+
+
+def _words(low: bytes, a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word.  In scripts written without spaces
+    (Chinese, Japanese, Thai, Lao) each character is one."""
     space = np.concatenate([[True], _SPACE[a], [True]])
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    opens = space[:-1] & ~space[1:]
+    if not low.isascii():
+        b = np.append(a[1:], np.uint8(0))
+        wide = np.flatnonzero((a >= 0xE3) & (a <= 0xE9) | (a == 0xEF) & (b >= 0xBC) & (b <= 0xBD)
+                              | (a == 0xE0) & (b >= 0xB8) & (b <= 0xBB))
+        opens[wide] = True
+        opens[wide + 3] |= ~space[wide + 4]
+    return np.flatnonzero(opens), np.flatnonzero(~space[:-1] & (space[1:] | opens))
+
+
+def split_sentences(data: bytes) -> Sentences:
+    """Sentences of a UTF-8 text.
+
+    A sentence ends at a word that closes with a full stop, an exclamation or
+    a question mark, or before a line break.  Longer ones are cut after the
+    word with the lowest hash of each ``WINDOW`` words, which depends only on
+    the words around the cut.  A-Z count as lower case.
+    """
+    low = data.lower()
+    a = np.frombuffer(low, np.uint8)
+    starts, ends = _words(low, a)
     if not len(starts):
-        return starts, ends, starts
-    tail = sum(a[np.maximum(ends - k, 0)].astype(np.uint32) << np.uint32(8 * k - 8) for k in (1, 2, 3, 4))
-    lines = np.searchsorted(np.flatnonzero(a == 10), ends)
-    last = _STOP[a[ends - 1]] | ((tail * np.uint32(0x9E3779B1) >> np.uint32(8)) % CUT_EVERY == 0)
-    last[:-1] |= lines[1:] > np.searchsorted(np.flatnonzero(a == 10), starts[:-1])
+        return Sentences(starts, ends, starts, np.zeros(1, np.int64))
+    tail = [np.where(ends - k >= starts, a[np.maximum(ends - k, 0)], 0).astype(np.uint32) for k in (1, 2, 3, 4)]
+    codes = (tail[0] | tail[1] << np.uint32(8) | tail[2] << np.uint32(16) | tail[3] << np.uint32(24)) * np.uint32(0x9E3779B1)
+    codes ^= codes >> np.uint32(15)
+    last = _STOP[a[ends - 1]]
+    if not low.isascii():
+        last |= np.isin(tail[2] << np.uint32(16) | tail[1] << np.uint32(8) | tail[0], _WIDE_STOPS)
+    line = np.searchsorted(np.flatnonzero(a == 10), starts)
+    last[:-1] |= line[1:] > line[:-1]
     last[-1] = True
-    closing = np.flatnonzero(last)
-    opening = np.concatenate([[0], closing[:-1] + 1])
-    return starts[opening], ends[closing], closing - opening + 1
-
-
-def run_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First sentence and hash of each run of ``RUN`` sentences that has
-    ``MIN_WORDS`` words or more; A-Z count as lower case."""
-    if len(starts) < RUN:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    total = sum(words[k:len(words) - RUN + 1 + k] for k in range(RUN))
-    at = np.flatnonzero(total >= MIN_WORDS)
-    low = data.lower()
-    digest = xxhash.xxh3_64_intdigest
-    hashes = [digest(low[s:e]) for s, e in zip(starts[at].tolist(), ends[at + RUN - 1].tolist())]
-    return at, np.array(hashes, np.uint64).view(np.int64)
+    n = len(starts) - WINDOW + 1
+    if n > 0:
+        sentence = np.cumsum(last) - last
+        order = codes.astype(np.uint64) << np.uint64(32) | np.arange(len(codes), dtype=np.uint64)
+        lowest = reduce(np.minimum, (order[k:n + k] for k in range(WINDOW)))[sentence[WINDOW - 1:] == sentence[:n]]
+        cuts = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        last[cuts[(cuts == 0) | (codes[cuts] != codes[cuts - 1])]] = True  # a word that only repeats is no cut
+    return Sentences(starts, ends, codes, np.concatenate([[0], np.flatnonzero(last) + 1]))
+
 
+def run_hashes(data: bytes, text: Sentences) -> np.ndarray:
+    """Hash of the ``RUN`` sentences from each sentence on."""
+    low, digest = data.lower(), xxhash.xxh3_64_intdigest
+    firsts, lasts = text.starts[text.edges[:-RUN]], text.ends[text.edges[RUN:] - 1]
+    return np.array([digest(low[s:e]) for s, e in zip(firsts.tolist(), lasts.tolist())], np.uint64).view(np.int64)
 
-def drop_runs(text: str, removed: set[tuple[int, int]]) -> tuple[str, int, int]:
-    """Text without the sentences that ``removed`` runs cover (first sentence
-    and hash), with the numbers of sentences before and removed."""
+
+def words_around(text: Sentences, at: np.ndarray, step: int) -> np.ndarray:
+    """The ``WINDOW`` words from word ``at`` on, backwards if ``step`` is -1:
+    six bits each, the first one lowest, and 0 beyond the text."""
+    none = np.zeros(WINDOW + 1, np.int64)
+    codes = np.concatenate([none, 1 + text.codes.astype(np.int64) % 63, none])
+    return sum((codes[at + WINDOW + 1 + step * k] << 6 * k for k in range(WINDOW)), np.zeros(len(at), np.int64))
+
+
+def _equal_words(a: int, b: int) -> int:
+    n = 0
+    while n < WINDOW and (a >> 6 * n) & 63 == (b >> 6 * n) & 63 != 0:
+        n += 1
+    return n
+
+
+def drop_runs(text: str, removed: dict[tuple[int, int], tuple[int, int]], min_words: int) -> tuple[str, int, int]:
+    """Text without the passages that ``removed`` runs cover, with the numbers
+    of sentences before and removed.
+
+    ``removed`` gives, by first sentence and hash, the words before and after
+    the run where it occurred first.
+    """
     data = text.encode()
-    starts, ends, words = sentence_bounds(data)
-    at, hashes = run_hashes(data, starts, ends, words) if removed else ((), ())
-    covered = np.zeros(len(starts), bool)
-    for i, code in zip(at, hashes):
-        if (int(i), int(code)) in removed:
-            covered[i:i + RUN] = True
-    if not covered.any():
-        return text, len(starts), 0
-    following = np.append(starts[1:], len(data))
-    kept = b"".join(data[s:e] for s, e, gone in zip(starts.tolist(), following.tolist(), covered) if not gone)
-    return (data[:starts[0]] + kept).decode(), len(starts), int(covered.sum())
-
-
-_RUNS = StructType([StructField("doc_id", LongType()), StructField("at", IntegerType()), StructField("run", LongType())])
+    parts = split_sentences(data)
+    starts, edges = parts.starts, parts.edges
+    sentences, dropped = len(edges) - 1, 0
+    hashes = run_hashes(data, parts).tolist() if removed else []
+    found = {i: removed[i, code] for i, code in enumerate(hashes) if (i, code) in removed}
+    covered = np.zeros(sentences + 2, np.int8)
+    for i in found:
+        covered[i + 1:i + 1 + RUN] = 1
+    gone = np.zeros(len(starts) + 2, np.int8)
+    for i, j in np.flatnonzero(np.diff(covered)).reshape(-1, 2).tolist():
+        first, end = int(edges[i]), int(edges[j])
+        before, after = words_around(parts, np.array([first - 1]), -1)[0], words_around(parts, np.array([end]), 1)[0]
+        first -= _equal_words(int(before), found[i][0])
+        end += _equal_words(int(after), found[j - RUN][1])
+        if end - first >= min(min_words, len(starts)):
+            gone[first + 1:end + 1] = 1
+            dropped += j - i
+    if not dropped:
+        return text, sentences, 0
+    places = np.append(starts, len(data))
+    bounds = [0, *places[np.flatnonzero(np.diff(gone))].tolist(), len(data)]
+    return b"".join(data[s:e] for s, e in zip(bounds[::2], bounds[1::2])).decode(), sentences, dropped
+
+
+_RUNS = StructType([StructField("doc_id", LongType()), StructField("at", IntegerType()), StructField("run", LongType()),
+                    StructField("before", LongType()), StructField("after", LongType())])
 CLEAN_SCHEMA = StructType([
     StructField("doc_id", LongType()), StructField("text", StringType()), StructField("n_sentences", LongType()),
     StructField("n_removed", LongType())])
 
 
 def sentence_runs(rows: DataFrame) -> DataFrame:
-    """Every hashed run of ``rows`` (doc_id, text): doc_id, at, run."""
+    """Every run of ``rows`` (doc_id, text): doc_id, first sentence, hash, and the words around it."""
     def make():
         def apply(batch):
-            ids, places, codes = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            ids, columns = [], [[np.zeros(0, np.int64)] for _ in range(4)]
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = (text or "").encode()
-                at, hashes = run_hashes(data, *sentence_bounds(data))
-                ids.extend([doc_id] * len(at))
-                places.append(at)
-                codes.append(hashes)
-            return {"doc_id": ids, "at": np.concatenate(places), "run": np.concatenate(codes)}
+                parts = split_sentences(data)
+                hashes = run_hashes(data, parts)
+                ids.extend([doc_id] * len(hashes))
+                if len(hashes):
+                    for column, values in zip(columns, (
+                            np.arange(len(hashes)), hashes, words_around(parts, parts.edges[:-RUN] - 1, -1),
+                            words_around(parts, parts.edges[RUN:], 1))):
+                        column.append(values)
+            return {"doc_id": ids} | {f: np.concatenate(c) for f, c in zip(_RUNS.names[1:], columns)}
         return apply
 
     return map_texts(rows, make, _RUNS)
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          others: bool = False) -> DataFrame:
+                          others: bool = False, min_words: int = MIN_WORDS) -> DataFrame:
     """Each text without passages that occurred earlier (doc_id, text,
     n_sentences, n_removed), one row per input row.
 
     The first occurrence of a run stays: that in the smallest id, then the
-    highest up.  Of exact copies all but the first may end up empty; rows
-    are never dropped.  Texts of under three sentences stay as they are, a
+    highest up.  Passages of under ``min_words`` words stay, unless they are
+    a whole text.  Of exact copies all but the first end up empty; rows are
+    never dropped.  Texts of under three sentences stay as they are, a
     null text stays null.  Rows that share an id (or have none) count as
     one document: what repeats only among them stays if it stands at the
     same place.  With ``others``, all columns but the text come back too, in
@@ -118,11 +189,13 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows = id_and_text(docs, id_col, text_col)
     runs = sentence_runs(rows)
-    place = F.struct("doc_id", "at")
-    repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
+    repeated = runs.groupBy("run").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("first")).where("n > 1")
     # Both aggregates are stored before they are joined, so that frequent runs and ids can be split over tasks.
-    later = runs.join(_stored(repeated.select("run", "first"), "repeated-runs"), "run").where(~place.eqNullSafe(F.col("first")))
-    removed = _stored(later.groupBy(F.col("doc_id").alias("own")).agg(F.collect_set(F.struct("at", "run")).alias("removed")), "removed-runs")
+    later = runs.select("doc_id", "at", "run").join(_stored(repeated.select("run", "first"), "repeated-runs"), "run").where(
+        "NOT (doc_id <=> first.doc_id AND at = first.at)")
+    removed = _stored(later.groupBy(F.col("doc_id").alias("own")).agg(
+        F.collect_set(F.struct("at", "run", "first.before", "first.after")).alias("removed")), "removed-runs")
     schema = CLEAN_SCHEMA
     if others:
         kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("others")
@@ -132,7 +205,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def clean(batches):
         for batch in text_slices(batches):
-            found = [(None, 0, 0) if t is None else drop_runs(t, {(x["at"], x["run"]) for x in r or ()})
+            found = [(None, 0, 0) if t is None else
+                     drop_runs(t, {(x["at"], x["run"]): (x["before"], x["after"]) for x in r or ()}, min_words)
                      for t, r in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist())]
             texts, before, gone = zip(*found)
             columns = [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(before, pa.int64()), pa.array(gone, pa.int64())]
