@@ -10,11 +10,11 @@ if it is long enough to be a copy rather than a common phrase.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,15 @@ RUN = 3
 # Shorter repeated passages are common phrases; the usual limit for copies is 50 tokens, about so many words.
 MIN_WORDS = 35
 # Sentences of so many words or more are also cut within, at least once in as many words, so that
-# long ones don't hide a passage.  Also the number of words that a stretch can grow by on each side.
-WINDOW = 10
+# long ones don't hide a passage.
+WINDOW = 12
+# Words that a stretch can grow by on each side, and bits by which each is compared: both sides fit into 64
+# bits.  Different words look alike once in seven times, which costs a sixth of a word a side on average.
+AROUND, BITS = 10, 3
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _STOP = np.isin(np.arange(256), [ord(c) for c in ".!?"])
-_WIDE_STOPS = [int.from_bytes(c.encode(), "big") for c in "。！？"]
+_WIDE_STOPS = [c.encode() for c in "。！？"]
 
 
 class Sentences(NamedTuple):
@@ -72,12 +75,15 @@ def split_sentences(data: bytes) -> Sentences:
     starts, ends = _words(low, a)
     if not len(starts):
         return Sentences(starts, ends, starts, np.zeros(1, np.int64))
-    tail = [np.where(ends - k >= starts, a[np.maximum(ends - k, 0)], 0).astype(np.uint32) for k in (1, 2, 3, 4)]
+    lengths = ends - starts
+    tail = [a[ends - k].astype(np.uint32) * (lengths >= k) for k in (1, 2, 3, 4)] if len(a) > 3 else [
+        np.where(lengths >= k, a[np.maximum(ends - k, 0)], 0).astype(np.uint32) for k in (1, 2, 3, 4)]
     codes = (tail[0] | tail[1] << np.uint32(8) | tail[2] << np.uint32(16) | tail[3] << np.uint32(24)) * np.uint32(0x9E3779B1)
     codes ^= codes >> np.uint32(15)
     last = _STOP[a[ends - 1]]
-    if not low.isascii():
-        last |= np.isin(tail[2] << np.uint32(16) | tail[1] << np.uint32(8) | tail[0], _WIDE_STOPS)
+    for stop in _WIDE_STOPS:
+        if stop in low:
+            last |= (tail[2] == stop[0]) & (tail[1] == stop[1]) & (tail[0] == stop[2])
     line = np.searchsorted(np.flatnonzero(a == 10), starts)
     last[:-1] |= line[1:] > line[:-1]
     last[-1] = True
@@ -85,8 +91,10 @@ def split_sentences(data: bytes) -> Sentences:
     if n > 0:
         sentence = np.cumsum(last) - last
         order = codes.astype(np.uint64) << np.uint64(32) | np.arange(len(codes), dtype=np.uint64)
-        lowest = reduce(np.minimum, (order[k:n + k] for k in range(WINDOW)))[sentence[WINDOW - 1:] == sentence[:n]]
-        cuts = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        while len(order) > n:  # each value becomes the lowest of twice as many, up to WINDOW
+            step = min(len(codes) - len(order) + 1, len(order) - n)
+            order = np.minimum(order[:-step], order[step:])
+        cuts = (order[sentence[WINDOW - 1:] == sentence[:n]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         last[cuts[(cuts == 0) | (codes[cuts] != codes[cuts - 1])]] = True  # a word that only repeats is no cut
     return Sentences(starts, ends, codes, np.concatenate([[0], np.flatnonzero(last) + 1]))
 
@@ -98,27 +106,34 @@ def run_hashes(data: bytes, text: Sentences) -> np.ndarray:
     return np.array([digest(low[s:e]) for s, e in zip(firsts.tolist(), lasts.tolist())], np.uint64).view(np.int64)
 
 
-def words_around(text: Sentences, at: np.ndarray, step: int) -> np.ndarray:
-    """The ``WINDOW`` words from word ``at`` on, backwards if ``step`` is -1:
-    six bits each, the first one lowest, and 0 beyond the text."""
-    none = np.zeros(WINDOW + 1, np.int64)
-    codes = np.concatenate([none, 1 + text.codes.astype(np.int64) % 63, none])
-    return sum((codes[at + WINDOW + 1 + step * k] << 6 * k for k in range(WINDOW)), np.zeros(len(at), np.int64))
+def words_around(text: Sentences, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Short codes of the ``AROUND`` words before word ``first`` and of those
+    from word ``end`` on, the nearest lowest; 0 beyond the text."""
+    none = np.zeros(AROUND, np.int64)
+    codes = np.concatenate([none, 1 + text.codes.astype(np.int64) % ((1 << BITS) - 1), none])
+    out = np.zeros(len(first), np.int64)
+    for k in range(AROUND):
+        out |= codes[first + (AROUND - 1 - k)] << BITS * k | codes[end + (AROUND + k)] << BITS * (AROUND + k)
+    return out
 
 
-def _equal_words(a: int, b: int) -> int:
-    n = 0
-    while n < WINDOW and (a >> 6 * n) & 63 == (b >> 6 * n) & 63 != 0:
-        n += 1
-    return n
+def _equal_words(a: int, b: int) -> tuple[int, int]:
+    """How many words before and after are the same in two such codes."""
+    mask, found = (1 << BITS) - 1, []
+    for side in (0, AROUND):
+        n = 0
+        while n < AROUND and (a >> BITS * (side + n)) & mask == (b >> BITS * (side + n)) & mask != 0:
+            n += 1
+        found.append(n)
+    return found[0], found[1]
 
 
-def drop_runs(text: str, removed: dict[tuple[int, int], tuple[int, int]], min_words: int) -> tuple[str, int, int]:
+def drop_runs(text: str, removed: dict[tuple[int, int], int], min_words: int) -> tuple[str, int, int]:
     """Text without the passages that ``removed`` runs cover, with the numbers
     of sentences before and removed.
 
-    ``removed`` gives, by first sentence and hash, the words before and after
-    the run where it occurred first.
+    ``removed`` gives, by first sentence and hash, the words around the run
+    where it occurred first.
     """
     data = text.encode()
     parts = split_sentences(data)
@@ -132,9 +147,9 @@ def drop_runs(text: str, removed: dict[tuple[int, int], tuple[int, int]], min_wo
     gone = np.zeros(len(starts) + 2, np.int8)
     for i, j in np.flatnonzero(np.diff(covered)).reshape(-1, 2).tolist():
         first, end = int(edges[i]), int(edges[j])
-        before, after = words_around(parts, np.array([first - 1]), -1)[0], words_around(parts, np.array([end]), 1)[0]
-        first -= _equal_words(int(before), found[i][0])
-        end += _equal_words(int(after), found[j - RUN][1])
+        around = int(words_around(parts, edges[i:i + 1], edges[j:j + 1])[0])
+        first -= _equal_words(around, found[i])[0]
+        end += _equal_words(around, found[j - RUN])[1]
         if end - first >= min(min_words, len(starts)):
             gone[first + 1:end + 1] = 1
             dropped += j - i
@@ -146,7 +161,7 @@ def drop_runs(text: str, removed: dict[tuple[int, int], tuple[int, int]], min_wo
 
 
 _RUNS = StructType([StructField("doc_id", LongType()), StructField("at", IntegerType()), StructField("run", LongType()),
-                    StructField("before", LongType()), StructField("after", LongType())])
+                    StructField("around", LongType())])
 CLEAN_SCHEMA = StructType([
     StructField("doc_id", LongType()), StructField("text", StringType()), StructField("n_sentences", LongType()),
     StructField("n_removed", LongType())])
@@ -156,7 +171,7 @@ def sentence_runs(rows: DataFrame) -> DataFrame:
     """Every run of ``rows`` (doc_id, text): doc_id, first sentence, hash, and the words around it."""
     def make():
         def apply(batch):
-            ids, columns = [], [[np.zeros(0, np.int64)] for _ in range(4)]
+            ids, columns = [], [[np.zeros(0, np.int64)] for _ in range(3)]
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = (text or "").encode()
                 parts = split_sentences(data)
@@ -164,8 +179,7 @@ def sentence_runs(rows: DataFrame) -> DataFrame:
                 ids.extend([doc_id] * len(hashes))
                 if len(hashes):
                     for column, values in zip(columns, (
-                            np.arange(len(hashes)), hashes, words_around(parts, parts.edges[:-RUN] - 1, -1),
-                            words_around(parts, parts.edges[RUN:], 1))):
+                            np.arange(len(hashes)), hashes, words_around(parts, parts.edges[:-RUN], parts.edges[RUN:]))):
                         column.append(values)
             return {"doc_id": ids} | {f: np.concatenate(c) for f, c in zip(_RUNS.names[1:], columns)}
         return apply
@@ -190,12 +204,12 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = id_and_text(docs, id_col, text_col)
     runs = sentence_runs(rows)
     repeated = runs.groupBy("run").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("first")).where("n > 1")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "around")).alias("first")).where("n > 1")
     # Both aggregates are stored before they are joined, so that frequent runs and ids can be split over tasks.
     later = runs.select("doc_id", "at", "run").join(_stored(repeated.select("run", "first"), "repeated-runs"), "run").where(
         "NOT (doc_id <=> first.doc_id AND at = first.at)")
     removed = _stored(later.groupBy(F.col("doc_id").alias("own")).agg(
-        F.collect_set(F.struct("at", "run", "first.before", "first.after")).alias("removed")), "removed-runs")
+        F.collect_set(F.struct("at", "run", "first.around")).alias("removed")), "removed-runs")
     schema = CLEAN_SCHEMA
     if others:
         kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("others")
@@ -205,9 +219,11 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def clean(batches):
         for batch in text_slices(batches):
-            found = [(None, 0, 0) if t is None else
-                     drop_runs(t, {(x["at"], x["run"]): (x["before"], x["after"]) for x in r or ()}, min_words)
-                     for t, r in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist())]
+            lists = batch.column("removed")
+            at, run, around = (c.to_pylist() for c in lists.flatten().flatten())
+            stops = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            found = [(None, 0, 0) if t is None else drop_runs(t, dict(zip(zip(at[s:e], run[s:e]), around[s:e])), min_words)
+                     for t, s, e in zip(batch.column("text").to_pylist(), [0, *stops], stops)]
             texts, before, gone = zip(*found)
             columns = [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(before, pa.int64()), pa.array(gone, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns + ([batch.column("others")] if others else []), names=schema.names)
