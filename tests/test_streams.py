@@ -304,3 +304,24 @@ def test_closed_hours_appear_once_and_late_messages_are_dropped(spark):
     assert send(5, 0, 9) == {1: (2, 5.0)}
     assert send(1, 20, 50) == {1: (2, 5.0)}
     assert send(9, 0, 1) == {1: (2, 5.0), 5: (1, 9.0)}
+
+
+def _landed_in_several_files(spark, table, texts):
+    """A tables folder whose topic is itself a folder, with a file per message."""
+    tables = work_folder(spark, "test-landed-folder")
+    rows = spark.createDataFrame(list(enumerate(texts)), "offset bigint, value string").repartition(len(texts), "offset")
+    rows.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary"), F.lit(table).alias("topic"),
+                F.lit(0).alias("partition"), "offset", (F.lit(1740790800) + F.col("offset") * 7200).cast("timestamp").alias("timestamp"),
+                F.lit(0).alias("timestampType")).write.parquet(f"{tables}/{table}.parquet")
+    spark.range(1).write.parquet(f"{tables}/other.parquet")
+    return tables
+
+
+def test_income_is_streamed_from_a_topic_of_several_files(spark):
+    # Messages made up for the test.
+    tables = _landed_in_several_files(spark, "customer_messages", [
+        f'{{"number": {n}, "age": {age}, "income": {income}, "spending_score": 1, "membership_years": 1, '
+        f'"purchase_frequency": 1, "last_purchase_amount": 1}}' for n, age, income in [(1, 30, 100), (2, 30, 300), (3, 41, 50)]])
+    got = C.income_by_age_stream(spark, tables).collect()
+    assert sorted((r.Age, r.rows, r.AverageIncome) for r in got) == [(30, 2, 200.0), (41, 1, 50.0)]
+    assert C.typed_messages(read_topic(spark, C.landed_topic(tables)), keep=()).count() == 3
