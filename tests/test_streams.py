@@ -325,3 +325,12 @@ def test_income_is_streamed_from_a_topic_of_several_files(spark):
     got = C.income_by_age_stream(spark, tables).collect()
     assert sorted((r.Age, r.rows, r.AverageIncome) for r in got) == [(30, 2, 200.0), (41, 1, 50.0)]
     assert C.typed_messages(read_topic(spark, C.landed_topic(tables)), keep=()).count() == 3
+
+
+# Made up for the test: readings two hours apart.
+READINGS = [f'{{"city": "{city}", "temperature": {temp}, "condition": "rain"}}' for city, temp in [("Oslo", 4), ("Oslo", 8), ("Bergen", 5)]]
+
+
+def test_city_statistics_are_streamed_from_a_topic_of_several_files(spark):
+    got = W.weather_city_stats_stream(spark, _landed_in_several_files(spark, "weather_messages", READINGS)).collect()
+    assert sorted((r.city, r.readings, r.mean_temp) for r in got) == [("Bergen", 1, 5.0), ("Oslo", 2, 6.0)]
