@@ -334,3 +334,9 @@ READINGS = [f'{{"city": "{city}", "temperature": {temp}, "condition": "rain"}}'
 def test_city_statistics_are_streamed_from_a_topic_of_several_files(spark):
     got = W.weather_city_stats_stream(spark, _landed_in_several_files(spark, "weather_messages", READINGS)).collect()
     assert sorted((r.city, r.readings, r.mean_temp) for r in got) == [("Bergen", 1, 5.0), ("Oslo", 2, 6.0)]
+
+
+def test_hours_are_streamed_from_a_topic_of_several_files(spark):
+    got = W.weather_hourly_stream(spark, _landed_in_several_files(spark, "weather_messages", READINGS)).collect()
+    assert sorted((r.city, r.hour.hour, r.readings, r.mean_temp) for r in got) == [
+        ("Bergen", 5, 1, 5.0), ("Oslo", 1, 1, 4.0), ("Oslo", 3, 1, 8.0)]
