@@ -340,3 +340,9 @@ def test_hours_are_streamed_from_a_topic_of_several_files(spark):
     got = W.weather_hourly_stream(spark, _landed_in_several_files(spark, "weather_messages", READINGS)).collect()
     assert sorted((r.city, r.hour.hour, r.readings, r.mean_temp) for r in got) == [
         ("Bergen", 5, 1, 5.0), ("Oslo", 1, 1, 4.0), ("Oslo", 3, 1, 8.0)]
+
+
+def test_final_hours_are_streamed_from_a_topic_of_several_files(spark):
+    got = W.weather_hourly_watermarked(spark, _landed_in_several_files(spark, "weather_messages", READINGS)).collect()
+    # The hours from 3 on stay open: no later message closes them.
+    assert sorted((r.city, r.hour.hour, r.mean_temp) for r in got) == [("Oslo", 1, 4.0)]
