@@ -45,7 +45,8 @@ def fetch_per_key(keys: DataFrame, key_col: str, fetch: Fetch, keep: Sequence[st
     ``key`` and status, body and error.  ``partitions`` sets how many
     tasks (and so concurrent transports) share the keys; by default a key
     table arriving in fewer partitions than the cluster has cores is spread
-    over them."""
+    over them.  Each task fetches its keys in order, so a transport can keep
+    what neighbouring keys share."""
     cols = [*keep, key_col]
     fields = [f for f in keys.schema.fields if f.name in cols]
     schema = ", ".join(f"`{f.name if f.name != key_col else 'key'}` {f.dataType.simpleString()}"
@@ -59,7 +60,7 @@ def fetch_per_key(keys: DataFrame, key_col: str, fetch: Fetch, keep: Sequence[st
 
     src = keys.select(*cols)
     src = src.repartition(partitions) if partitions else spread(src)
-    return src.mapInPandas(run, schema)
+    return src.sortWithinPartitions(key_col).mapInPandas(run, schema)
 
 
 class RoundPartition(InputPartition):

@@ -31,6 +31,15 @@ def test_fetch_per_key_turns_failures_into_rows(spark):
     assert got[3].key == " Bergen " and '"temp": 10' in got[3].body
 
 
+def test_each_task_fetches_its_keys_in_order(spark):
+    keys = spark.createDataFrame([(i, f"city{i * 37 % 100:02}") for i in range(100)], "city_id bigint, name string")
+    got = fetch_per_key(keys, "name", fake_fetch, partitions=3).withColumn("task", F.spark_partition_id()).collect()
+    assert len(got) == 100
+    for task in range(3):
+        fetched = [r.key for r in got if r.task == task]
+        assert fetched and fetched == sorted(fetched)
+
+
 def test_poll_stream_resumes_at_first_uncommitted_round(spark):
     keys = spark.createDataFrame([(i, f"city{i}") for i in range(20)] + [(99, "Nowhere")],
                                  "city_id bigint, name string")
