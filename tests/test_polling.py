@@ -96,3 +96,21 @@ def test_flattened_publish_round_trips(spark, sf_dir):
     assert back.where(~(F.col("city").eqNullSafe(F.col("j.city"))
                         & F.col("temperature").eqNullSafe(F.col("j.temperature"))
                         & F.col("condition").eqNullSafe(F.col("j.condition")))).isEmpty()
+
+
+class OrderedFetch:
+    """Made-up transport for the test: it answers the keys of a task in order only."""
+    last = ""
+
+    def __call__(self, key, round_no):
+        if key < self.last:
+            raise RuntimeError("out of order")
+        self.last = key
+        return fake_fetch(key, round_no)
+
+
+def test_every_reply_is_published_by_a_transport_that_needs_order(spark):
+    keys = spark.createDataFrame([(i, f"city{i * 37 % 100:02}") for i in range(100)], "city_id bigint, name string")
+    folder = work_folder(spark, "test-ordered-topic")
+    got = W.poll_to_topic(spark, keys, f"{folder}/poll", OrderedFetch(), Topic("weather", path=f"{folder}/topic"), rounds=2)
+    assert got.count() == 200
