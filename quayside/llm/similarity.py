@@ -204,7 +204,11 @@ def index_reach(n: int, single: np.ndarray) -> int:
 
 def shared_entries(rows: DataFrame, classes: np.ndarray, levels: np.ndarray) -> DataFrame:
     """Index entries that at least two different sets have: entry, key, n,
-    reach (see ``index_reach``) and rare."""
+    reach (see ``index_reach``) and tokens.
+
+    Near copies share many rare tokens that no other set has.  Tokens found in
+    the same sets lead to the same pairs, so one entry stands for all of them;
+    ``tokens`` is their number, and 0 for a combination."""
     known = rows.sparkSession.sparkContext.broadcast((classes, levels))
 
     def index(batches):
@@ -220,12 +224,14 @@ def shared_entries(rows: DataFrame, classes: np.ndarray, levels: np.ndarray) ->
     found = rows.select("text").mapInArrow(index, _ENTRIES)
     sets = F.collect_set(F.struct("key", "n", "reach"))  # a rare token is in few sets
     rare = (found.where("rare").select("entry", "key", "n", "reach").repartition("entry").groupBy("entry")
-            .agg(sets.alias("own")).where(F.size("own") > 1).select("entry", F.inline("own"), F.lit(True).alias("rare")))
+            .agg(F.array_sort(sets).alias("own")).where(F.size("own") > 1)
+            .groupBy("own").agg(F.min("entry").alias("entry"), F.count(F.lit(1)).alias("tokens"))
+            .select("entry", F.inline("own"), "tokens"))
     rare.write.parquet(path)
     usual = _stored(found.where("NOT rare").distinct(), "combinations")
     several = usual.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b")
     usual.join(several.select("entry"), "entry", "left_semi").select(
-        "entry", "key", "n", "reach", "rare").write.mode("append").parquet(path)
+        "entry", "key", "n", "reach", F.lit(0).cast("long").alias("tokens")).write.mode("append").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -333,7 +339,7 @@ def link_sets(rows: DataFrame, members: DataFrame, frequent: int = FREQUENT) ->
     # hold it, but only behind its own last indexed token: of two sets, the one whose
     # index ends first shares none of its alone tokens, which limits the other's size.
     known = entries.groupBy("key").agg(F.first("n").alias("n"), F.first("reach").alias("reach"),
-                                       F.sum(F.col("rare").cast("int")).alias("shared")).withColumns({
+                                       F.sum("tokens").alias("shared")).withColumns({
         "n_rare": F.expr("IF(reach < 0, -1 - reach, n DIV 4 + 1)"), "end": F.expr(f"IF(reach < 0, {_ALL}, reach)")})
     limits = known.select("key", "n_rare", "end", F.expr("n_rare - shared").alias("alone"),
                           F.expr("7 * (n - n_rare + shared) DIV 3 - n").alias("most"))
