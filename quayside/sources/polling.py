@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceStreamReader,
                                     InputPartition)
 
-from quayside.session import spread
+from quayside.session import task_count
 
 Fetch = Callable[[str, int], tuple]
 RESULT_FIELDS = "status int, body string, error string"
@@ -43,10 +43,10 @@ def fetch_per_key(keys: DataFrame, key_col: str, fetch: Fetch, keep: Sequence[st
                   round_no: int = 0, partitions: int | None = None) -> DataFrame:
     """One fetch per key row, run on executors; returns ``keep`` columns,
     ``key`` and status, body and error.  ``partitions`` sets how many
-    tasks (and so concurrent transports) share the keys; by default a key
-    table arriving in fewer partitions than the cluster has cores is spread
-    over them.  Each task fetches its keys in order, so a transport can keep
-    what neighbouring keys share."""
+    tasks (and so concurrent transports) share the keys; by default as many
+    as read the key table, but at least one for each of the cluster's cores.
+    Each task fetches a range of neighbouring keys in order, so a transport can
+    keep what these share, however many tasks there are."""
     cols = [*keep, key_col]
     fields = [f for f in keys.schema.fields if f.name in cols]
     schema = ", ".join(f"`{f.name if f.name != key_col else 'key'}` {f.dataType.simpleString()}"
@@ -59,7 +59,8 @@ def fetch_per_key(keys: DataFrame, key_col: str, fetch: Fetch, keep: Sequence[st
             yield pd.concat([out, got], axis=1)
 
     src = keys.select(*cols)
-    src = src.repartition(partitions) if partitions else spread(src)
+    # The row id lets many rows with one key be shared out, too.
+    src = src.repartitionByRange(partitions or task_count(src), key_col, F.monotonically_increasing_id())
     return src.sortWithinPartitions(key_col).mapInPandas(run, schema)
 
 

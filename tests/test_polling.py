@@ -40,6 +40,19 @@ def test_each_task_fetches_its_keys_in_order(spark):
         assert fetched and fetched == sorted(fetched)
 
 
+def test_tasks_fetch_separate_ranges_of_keys(spark):
+    rows = [(i, f"city{i * 37 % 100:02}") for i in range(100)] + [(i, "city50") for i in range(100, 200)]
+    keys = spark.createDataFrame(rows, "city_id bigint, name string").repartition(20)
+    got = fetch_per_key(keys, "name", fake_fetch, ("city_id",)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.city_id, r.key) for r in got) == sorted(rows)
+    tasks = {}
+    for r in got:
+        tasks.setdefault(r.task, []).append(r.key)
+    ranges = sorted((min(keys), max(keys)) for keys in tasks.values())
+    assert all(end <= start for (_, end), (start, _) in zip(ranges, ranges[1:]))
+    assert sum("city50" in keys for keys in tasks.values()) > 1
+
+
 def test_poll_stream_resumes_at_first_uncommitted_round(spark):
     keys = spark.createDataFrame([(i, f"city{i}") for i in range(20)] + [(99, "Nowhere")],
                                  "city_id bigint, name string")
