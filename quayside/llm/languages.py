@@ -59,6 +59,23 @@ def gram_codes(text: str | None) -> np.ndarray:
     return sum(padded[k:k + n] << np.uint32(BITS * (ORDER - 1 - k)) for k in range(ORDER))
 
 
+class GramIndex:
+    """Place of any 4-gram among sorted codes, or -1, in 3 MB: a bit for each
+    possible one, in words of 64, and how many codes come before each word."""
+
+    def __init__(self, known: np.ndarray):
+        codes = known.astype(np.uint64)
+        self.words = np.zeros(1 << BITS * ORDER - 6, np.uint64)
+        np.bitwise_or.at(self.words, codes >> np.uint64(6), np.uint64(1) << (codes & np.uint64(63)))
+        counts = np.bitwise_count(self.words)
+        self.before = np.cumsum(counts, dtype=np.int32) - counts
+
+    def __getitem__(self, codes: np.ndarray) -> np.ndarray:
+        at, bit = codes >> 6, np.uint64(1) << (codes & 63).astype(np.uint64)
+        word = self.words[at]
+        return np.where(word & bit, self.before[at] + np.bitwise_count(word & (bit - np.uint64(1))), -1)
+
+
 @dataclass
 class LanguageModels:
     """Kneser-Ney models of all languages in sorted hash arrays.
@@ -76,11 +93,9 @@ class LanguageModels:
     mean: np.ndarray
     deviation: np.ndarray
 
-    def index(self) -> np.ndarray:
+    def index(self) -> GramIndex:
         """Place of each possible 4-gram in the top array, or -1."""
-        places = np.full(1 << BITS * ORDER, -1, np.int32)
-        places[self.keys[-1]] = np.arange(len(self.keys[-1]), dtype=np.int32)
-        return places
+        return GramIndex(self.keys[-1])
 
     def log_probabilities(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Log probability of each gram's last symbol, a column per language."""

@@ -31,6 +31,16 @@ def test_top_array_agrees_with_backing_off(spark):
     assert np.allclose(models.log_probabilities(models.keys[-1]), models.logs[-1])
 
 
+def test_index_finds_every_code_and_stays_small():
+    known = np.unique(np.random.default_rng(5).integers(0, 1 << 24, 300_000))
+    known = np.union1d(known, [0, 63, 64, (1 << 24) - 1])
+    index = languages.GramIndex(known)
+    wanted = np.full(1 << 24, -1)
+    wanted[known] = np.arange(len(known))
+    assert np.array_equal(index[np.arange(1 << 24, dtype=np.uint32)], wanted)
+    assert sum(a.nbytes for a in vars(index).values()) < 4 << 20
+
+
 def test_odd_rows_have_a_defined_result(spark):
     texts = [None, "", "12 !?", "the dog and the cat", "der hund und die katze", "the dog " * 30_000,
              "qzxv jqkx zzqv xkjq vvxz qqjz " * 20, "\U0001F600 \U00020000"]
