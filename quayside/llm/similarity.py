@@ -282,13 +282,15 @@ def whole_sets(rows: DataFrame, members: DataFrame, keys: DataFrame) -> DataFram
 
 def compare(pairs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
     """Size of the intersection for each pair of different sets (key, hub,
-    both, linked).  Sets that are the hub of many pairs are sent once."""
+    both, linked).  Sets that are the hub of many pairs are sent once.  Both
+    joins read the sets by the same columns, so that Spark shuffles them once."""
     pairs = _stored(pairs.toDF("key", "hub"), "pairs")
     if pairs.isEmpty():
         return pairs.select("key", "hub", F.lit(0).alias("both"), F.lit(False).alias("linked"))
-    hubs = pairs.select("hub").distinct()
-    sets = _stored(whole_sets(rows, members, pairs.select("key").union(hubs).distinct()), "sets")
-    return (pairs.join(sets.toDF("key", "x"), "key").join(sets.toDF("hub", "y").join(hubs, "hub", "left_semi"), "hub")
+    hubs = pairs.select(F.col("hub").alias("node")).distinct()
+    sets = _stored(whole_sets(rows, members, pairs.select("key").union(hubs).distinct()).toDF("node", "own"), "sets")
+    return (pairs.join(sets, F.col("key") == F.col("node")).select("key", "hub", F.col("own").alias("x"))
+            .join(sets.join(hubs, "node", "left_semi"), F.col("hub") == F.col("node")).withColumnRenamed("own", "y")
             .withColumn("both", F.size(F.array_intersect("x", "y")))
             .select("key", "hub", "both", F.expr("4 * both >= 3 * (size(x) + size(y) - both)").alias("linked")).distinct())
 
