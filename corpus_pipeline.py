@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import languages, packing, quality, similarity, spans
-from quayside.session import read_table, work_folder
+from quayside.session import read_table, store, stored, work_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +34,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """One row of each group of near duplicates: that with the smallest id,
     or one without an id if the group has no other."""
     # Each row gets a number, stored so that it stays the same; the struct keeps it apart from other columns.
-    rows = _stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
     groups = similarity.link_similar_texts(rows, "row", "doc.text").select(F.col("doc_id").alias("row"), "component_id")
     first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
-    # Stored first: while its size is small, Spark sends the list to all tasks instead of shuffling texts.
-    return rows.join(_stored(first.select("first.row"), "chosen"), "row", "left_semi").select("doc.*")
+    # One bit a row, in parts of 4 KB: small enough for all tasks to get them, so that no text is shuffled.
+    chosen = stored(first.select((F.col("first.row") + 1).alias("place")).groupBy(F.expr("bitmap_bucket_number(place)").alias("part"))
+                    .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("bits")), "chosen")
+    at = "bitmap_bit_position(row + 1)"
+    byte = f"int(conv(hex(substring(bits, int({at} DIV 8) + 1, 1)), 16, 10))"
+    return rows.join(F.broadcast(chosen), F.expr("bitmap_bucket_number(row + 1) = part")).where(
+        f"getbit({byte}, int({at} % 8)) = 1").select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +58,6 @@ def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 STAGES = [
     ("language ID", known_language),
     ("quality rules", good_quality),
@@ -73,7 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     folder = work_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = store(stage(spark, docs, sf_dir), f"{folder}/{number}")
     return docs

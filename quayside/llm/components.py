@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import work_folder
+from quayside.session import store, work_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so a component is never gathered in one place; each round's edges are
     written to the shared folder.
     """
-    spark = edges.sparkSession
-    folder = work_folder(spark, "components")
+    folder = work_folder(edges.sparkSession, "components")
     pairs = edges.toDF("a", "b").where("a <> b")
     pairs = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     last, turn = None, 0
     while True:
-        pairs.write.parquet(f"{folder}/{turn}")
-        pairs = spark.read.parquet(f"{folder}/{turn}")
+        pairs = store(pairs, f"{folder}/{turn}")
         state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == last or state[0] == 0:
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(

@@ -31,7 +31,7 @@ from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, St
 
 from quayside.llm.batches import id_and_text, map_texts, text_slices
 from quayside.llm.components import connected_components
-from quayside.session import read_table, work_folder
+from quayside.session import read_table, store, stored, work_folder
 
 SHINGLE = 5
 # Sets link when 4 * intersection >= 3 * union; the bounds below follow from it.
@@ -155,10 +155,8 @@ def frequent_tokens(rows: DataFrame, total: int, frequent: int = FREQUENT) -> tu
         often = counts >= frequent
         return pd.DataFrame({"class": classes[starts[often]], "level": np.log2(counts[often]).astype(np.int32)})
 
-    path = work_folder(rows.sparkSession, "frequent-shingles")
-    (rows.select("text").mapInArrow(send, "part int, first long, narrow boolean, steps binary")
-     .groupBy("part").applyInPandas(count, "class long, level int").write.parquet(path))
-    found = rows.sparkSession.read.parquet(path)
+    found = stored(rows.select("text").mapInArrow(send, "part int, first long, narrow boolean, steps binary")
+                   .groupBy("part").applyInPandas(count, "class long, level int"), "frequent-shingles")
     lowest, kept = 0, 0
     for level, n in sorted(found.groupBy("level").count().collect(), reverse=True):
         if kept + n > MAX_FREQUENT:
@@ -227,18 +225,11 @@ def shared_entries(rows: DataFrame, classes: np.ndarray, levels: np.ndarray) ->
             .agg(F.array_sort(sets).alias("own")).where(F.size("own") > 1)
             .groupBy("own").agg(F.min("entry").alias("entry"), F.count(F.lit(1)).alias("tokens"))
             .select("entry", F.inline("own"), "tokens"))
-    rare.write.parquet(path)
-    usual = _stored(found.where("NOT rare").distinct(), "combinations")
+    store(rare, path)
+    usual = stored(found.where("NOT rare").distinct(), "combinations")
     several = usual.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b")
-    usual.join(several.select("entry"), "entry", "left_semi").select(
-        "entry", "key", "n", "reach", F.lit(0).cast("long").alias("tokens")).write.mode("append").parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return store(usual.join(several.select("entry"), "entry", "left_semi").select(
+        "entry", "key", "n", "reach", F.lit(0).cast("long").alias("tokens")), path, "append")
 
 
 def _slot(column: str):
@@ -284,11 +275,11 @@ def compare(pairs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
     """Size of the intersection for each pair of different sets (key, hub,
     both, linked).  Sets that are the hub of many pairs are sent once.  Both
     joins read the sets by the same columns, so that Spark shuffles them once."""
-    pairs = _stored(pairs.toDF("key", "hub"), "pairs")
+    pairs = stored(pairs.toDF("key", "hub"), "pairs")
     if pairs.isEmpty():
         return pairs.select("key", "hub", F.lit(0).alias("both"), F.lit(False).alias("linked"))
     hubs = pairs.select(F.col("hub").alias("node")).distinct()
-    sets = _stored(whole_sets(rows, members, pairs.select("key").union(hubs).distinct()).toDF("node", "own"), "sets")
+    sets = stored(whole_sets(rows, members, pairs.select("key").union(hubs).distinct()).toDF("node", "own"), "sets")
     return (pairs.join(sets, F.col("key") == F.col("node")).select("key", "hub", F.col("own").alias("x"))
             .join(sets.join(hubs, "node", "left_semi"), F.col("hub") == F.col("node")).withColumnRenamed("own", "y")
             .withColumn("both", F.size(F.array_intersect("x", "y")))
@@ -312,9 +303,9 @@ def may_link(x: bytes, y: bytes, total: int) -> bool:
 
 def likely_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of sets (key, hub) whose sketches don't rule a link out."""
-    pairs = _stored(pairs.toDF("key", "hub"), "candidates")
+    pairs = stored(pairs.toDF("key", "hub"), "candidates")
     keys = pairs.select("key").union(pairs.select("hub")).distinct()
-    sketches = _stored(members.join(keys, "key", "left_semi").groupBy("key").agg(
+    sketches = stored(members.join(keys, "key", "left_semi").groupBy("key").agg(
         F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "sketches")
 
     def check(batches):
@@ -345,16 +336,16 @@ def link_sets(rows: DataFrame, members: DataFrame, frequent: int = FREQUENT) ->
         "n_rare": F.expr("IF(reach < 0, -1 - reach, n DIV 4 + 1)"), "end": F.expr(f"IF(reach < 0, {_ALL}, reach)")})
     limits = known.select("key", "n_rare", "end", F.expr("n_rare - shared").alias("alone"),
                           F.expr("7 * (n - n_rare + shared) DIV 3 - n").alias("most"))
-    nodes = _stored(entries.select("entry", "key", "n").join(limits, "key"), "nodes")
+    nodes = stored(entries.select("entry", "key", "n").join(limits, "key"), "nodes")
 
     # First, each entry's sets are compared with its most typical one.
-    typical = _stored(nodes.groupBy("entry").agg(F.min(F.struct("n_rare", "alone", "key", "n", "most", "end")).alias("t")).select(
+    typical = stored(nodes.groupBy("entry").agg(F.min(F.struct("n_rare", "alone", "key", "n", "most", "end")).alias("t")).select(
         "entry", F.col("t.key").alias("hub"), F.col("t.n").alias("hub_n"), F.col("t.most").alias("hub_most"),
         F.col("t.end").alias("hub_end")), "typical")
     near = nodes.join(typical, "entry").where(
         f"key <> hub AND 4 * n >= 3 * hub_n AND 4 * hub_n >= 3 * n AND (hub_n <= most OR NOT {_ends_first('end', 'hub_end')})"
         f" AND (n <= hub_most OR NOT {_ends_first('hub_end', 'end')})")
-    first = _stored(compare(near.select("key", "hub").distinct(), rows, members), "compared")
+    first = stored(compare(near.select("key", "hub").distinct(), rows, members), "compared")
     links = first.where("linked").select("key", "hub")
 
     # Then only entries whose sets aren't connected yet are looked at.
@@ -367,7 +358,7 @@ def link_sets(rows: DataFrame, members: DataFrame, frequent: int = FREQUENT) ->
     apart = apart.join(first.select("key", "hub", "both"), ["key", "hub"], "left").withColumns({
             "within": F.expr("CASE WHEN key = hub THEN n ELSE coalesce(both, least(n, hub_n)) END"),
             "outside": F.expr("CASE WHEN key = hub THEN 0 ELSE n - coalesce(both, 0) END")})
-    apart = _stored(apart.select("hub", "key", "n", "most", "end", "component", "within", "outside", F.expr(
+    apart = stored(apart.select("hub", "key", "n", "most", "end", "component", "within", "outside", F.expr(
         f"IF(key <> hub AND (both IS NULL OR {_ends_first('end', 'hub_end')}), outside - alone, outside)").alias("beyond")).distinct(),
         "apart")
 
@@ -413,12 +404,12 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     "sketch": [parity_sketch(s) if len(s) else None for s in sets]}
         return apply
 
-    members = _stored(map_texts(rows, make, _MEMBERS), "members")
+    members = stored(map_texts(rows, make, _MEMBERS), "members")
     named = "doc_id IS NOT NULL"
     groups = link_sets(rows.where(named), members.where(named), frequent).toDF("key", "component")
     placed = members.drop("sketch").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     # Stored first, so that a very large component can be split over tasks.
-    smallest = _stored(placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest")
+    smallest = stored(placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest")
     return placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quayside.llm.batches import id_and_text, map_texts, text_slices
-from quayside.session import read_table, work_folder
+from quayside.session import read_table, stored
 
 RUN = 3
 # Shorter repeated passages are common phrases; the usual limit for copies is 50 tokens, about so many words.
@@ -206,9 +206,9 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = runs.groupBy("run").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at", "around")).alias("first")).where("n > 1")
     # Both aggregates are stored before they are joined, so that frequent runs and ids can be split over tasks.
-    later = runs.select("doc_id", "at", "run").join(_stored(repeated.select("run", "first"), "repeated-runs"), "run").where(
+    later = runs.select("doc_id", "at", "run").join(stored(repeated.select("run", "first"), "repeated-runs"), "run").where(
         "NOT (doc_id <=> first.doc_id AND at = first.at)")
-    removed = _stored(later.groupBy(F.col("doc_id").alias("own")).agg(
+    removed = stored(later.groupBy(F.col("doc_id").alias("own")).agg(
         F.collect_set(F.struct("at", "run", "first.around")).alias("removed")), "removed-runs")
     schema = CLEAN_SCHEMA
     if others:
@@ -231,12 +231,6 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return marked.mapInArrow(clean, schema)
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
     return remove_repeated_spans(read_table(spark, tables_dir, "documents"))

@@ -39,6 +39,19 @@ def test_one_row_of_each_group(spark, docs):
     assert pairs(got) == pairs(docs.distinct().exceptAll(copies))
 
 
+def test_rows_are_chosen_without_shuffling_texts(spark):
+    # Made-up texts: each occurs twice, and every row has its own id.
+    docs = spark.range(0, 40_000, 1, 3).selectExpr("id AS doc_id", "concat('text ', id % 20000, ' of the test') AS text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the list of rows were long
+    try:
+        got = corpus_pipeline.one_of_each_group(spark, docs, "")
+        assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in got.select("doc_id").collect()) == list(range(20_000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_passages_are_cut_row_by_row(spark, docs):
     got = corpus_pipeline.without_repeated_passages(spark, docs, "")
     assert got.columns == docs.columns and got.count() == docs.count()
