weather_hourly_stream: check each message once

Symptom: Decoding weather messages ran every validity check twice, and landing the first batch of a topic read the decoded rows once more than needed.
Evidence: The plan repeated all checks of a message in the filter for valid ones and in the columns after it; the scan with both took 70 of the query's task seconds over 2.5 million messages. The first batch was also read for its offset ranges, although no earlier batch could hold any of its messages.
Fix: decode_json computes the reason for a refusal once per row and filters read that column. unseen_messages returns a batch unread while its tables hold nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1115 -> 975 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.56 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9227 -> 7217 s, shuffle 18.18 -> 18.05 GB, spill 1.85 -> 2.47 GB, read 25.33 -> 17.97 GB, longest task 131 -> 53 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1028 -> 960 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.56 GB, longest task 47 -> 37 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -136,7 +136,8 @@ def decode_json(df: DataFrame, text_col: str, fields: Mapping[str, str],
 
     The text is parsed once, in its own projection, and every check reads
     the parsed value; the fields are read in place, without copying the
-    object out of the parse.
+    object out of the parse.  The checks too run once a row, also when the
+    result is filtered on ``reason``.
     """
     keys = list(fields)
     text = F.col(text_col)
@@ -155,7 +156,7 @@ def decode_json(df: DataFrame, text_col: str, fields: Mapping[str, str],
               .when(~_starts_object(text), "not_object")
               .when(~_all(present), "missing_key")
               .when(~_all(typed_ok), "wrong_type"))
-    checked = kinds.select("*", reason.alias("reason"))
+    checked = evaluate_once(kinds, "reason", reason)
     decoded = [F.when(F.col("reason").isNull(),
                       F.try_variant_get(F.col(f"__f{i}"), "$", _SPARK_TYPES[k_kind])).alias(k)
                for i, (k, k_kind) in enumerate(fields.items())]

@@ -104,14 +104,17 @@ def unseen_messages(batch: DataFrame, batch_id: int, tables: list[str]) -> DataF
     write their files sorted by (partition, offset), so Parquet statistics
     skip the rest of the table.  Batches from ``batch_id`` on are ignored, so
     a replayed batch does not see its own earlier attempt.  Copies within the
-    batch must already be dropped (``one_per_message``).
+    batch must already be dropped (``one_per_message``).  While the tables
+    hold nothing yet, the batch comes back as it is, without being read.
     """
     spark = batch.sparkSession
+    stored = [t for t in tables if path_exists(spark, t)]
+    if not stored:
+        return batch
     source = [c for c in ("topic", "partition") if c in batch.columns]
     ranges = batch.groupBy(*source).agg(F.min("offset").alias("lo"),
                                              F.max("offset").alias("hi")).collect()
-    stored = [t for t in tables if path_exists(spark, t)]
-    if not ranges or not stored:
+    if not ranges:
         return batch
     in_range = F.lit(False)
     for r in ranges:

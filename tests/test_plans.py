@@ -33,3 +33,9 @@ def test_decode_has_no_python_in_plan(spark, sf_dir):
     plan = _plan(W.weather_decode(spark, sf_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Generate inline" in plan
+
+
+def test_valid_messages_are_checked_once(spark, sf_dir):
+    """Choosing the valid messages reads the outcome of the checks instead of repeating them."""
+    plan = _plan(W.weather_decode(spark, sf_dir))
+    assert plan.count("SchemaOfVariant.schemaOfVariant(") == len(W.MESSAGE_FIELDS)

@@ -189,6 +189,26 @@ def test_unseen_messages_drops_positions_of_earlier_batches(spark):
     assert got == [(0, 3, "e"), (2, 0, "f")]
 
 
+def test_first_batch_is_not_read_for_its_offset_ranges(spark):
+    from quayside.streaming.sinks import batch_folder, unseen_messages
+    table = f"{work_folder(spark, 'test-unseen')}/t"
+    batch = spark.createDataFrame([(0, 1, "b"), (0, None, None)], "partition int, offset bigint, v string")
+
+    def jobs(group, batch_id):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            fresh = unseen_messages(batch, batch_id, [table])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)), fresh
+
+    ran, fresh = jobs("first batch", 0)
+    assert ran == 0 and fresh.count() == 2
+    fresh.write.parquet(batch_folder(table, 0))
+    ran, fresh = jobs("second batch", 1)
+    assert ran > 0 and [tuple(r) for r in fresh.collect()] == [(0, None, None)]
+
+
 def test_stream_dedupe_modes_drop_landed_copies(spark, sf_dir):
     from quayside.sources.topics import read_topic_stream
     from quayside.streaming.sinks import foreach_batch, run_to_end, stream_to_table
