weather_assign_ids: shuffle each message once

Symptom: Numbering the valid weather messages shuffled every one of them twice, first to drop landed copies and then to count the ids.
Evidence: Over 2.5 million messages (0.06 GB), the first shuffle wrote 118 MB, dealt by all columns, and the second one 96 MB, dealt by blocks of offsets.
Fix: Copies have the same offset, so they are now dropped within the same blocks in which ids are counted. The blocks hold 20,000 offsets instead of a million, which spreads them evenly over the tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 525 s, shuffle 2.05 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 54 -> 29 s, peak JVM execution memory of a task 436 -> 370 MB; at 6 GB of input CPU 3987 -> 2549 s, shuffle 12.34 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 84 -> 48 s, peak JVM execution memory of a task 570 -> 370 MB; with hot keys, at 1 GB of input CPU 777 -> 526 s, shuffle 2.05 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 436 -> 370 MB.

@@ -45,6 +45,8 @@ EXPORT_SCHEMA = "id bigint, city string, temperature double, condition string, t
 # Offsets (and ids) per block of an ordered scan; bounds the rows one task
 # orders at a time.
 BLOCK = 1_000_000
+# The same where whole messages are shuffled by block: small enough to spread them evenly.
+MESSAGE_BLOCK = 20_000
 
 
 def landed_topic(tables_dir: str) -> Topic:
@@ -67,11 +69,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_json(texts, "text", MESSAGE_FIELDS, keep=keep)
 
 
-def valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded valid messages, one per message position."""
+def valid_messages(spark: SparkSession, tables_dir: str, block: F.Column | None = None) -> DataFrame:
+    """Decoded valid messages, one per message position (see ``one_per_message``)."""
     decoded = decode_messages(read_topic(spark, landed_topic(tables_dir)))
     return one_per_message(decoded.where(F.col("reason").isNull()).select(
-        *POSITION, "timestamp", "city", "temperature", "condition")).drop("topic")
+        *POSITION, "timestamp", "city", "temperature", "condition"), block).drop("topic")
 
 
 def weather_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,16 +107,21 @@ def stored_max_id(spark: SparkSession, tables_dir: str) -> int:
     return 0 if bounds["hi"] is None else int(bounds["hi"])
 
 
-def assign_ids(valid: DataFrame, after: int) -> DataFrame:
+def topic_block(size: int = BLOCK) -> F.Column:
+    """Block of a message: its partition and a range of ``size`` offsets."""
+    return F.struct("partition", block_of("offset", size))
+
+
+def assign_ids(valid: DataFrame, after: int, block: F.Column | None = None) -> DataFrame:
     """Ids after+1, after+2, ... in (partition, offset) order."""
-    block = F.struct("partition", block_of("offset", BLOCK))
-    return number_rows(valid, ["partition", "offset"], block, start=after, name="id")
+    return number_rows(valid, ["partition", "offset"], topic_block() if block is None else block, start=after, name="id")
 
 
 def weather_assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid messages numbered in (partition, offset) order after the store's highest id."""
-    valid = valid_messages(spark, tables_dir)
-    numbered = assign_ids(valid, stored_max_id(spark, tables_dir))
+    # Copies are dropped and ids counted in the same blocks, so messages are shuffled once.
+    valid = valid_messages(spark, tables_dir, topic_block(MESSAGE_BLOCK))
+    numbered = assign_ids(valid, stored_max_id(spark, tables_dir), F.col("block"))
     return numbered.select("id", "partition", "offset", "city", "temperature", "condition")
 
 

@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.session import spread
@@ -76,18 +76,30 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return spread(df)
 
 
-def one_per_message(df: DataFrame) -> DataFrame:
+def one_per_message(df: DataFrame, block: Column | None = None) -> DataFrame:
     """Drop landed copies: one row per (topic, partition, offset).
 
     Copies are identical records, so any projection that keeps the position
     columns keeps them identical, and a distinct over the projected rows
     leaves one row per message.  Apply it after projecting (decoding,
     typing): the shuffle then carries the few projected columns instead of
-    whole message bodies, and it stays a hash aggregate."""
+    whole message bodies, and it stays a hash aggregate.
+
+    With ``block``, a function of the position, the rows are shuffled and
+    sorted by it instead, and come back with it as column ``block``.  A later
+    window over these blocks, in order of partition and offset, then needs no
+    shuffle or sort of its own."""
     missing = [c for c in POSITION if c not in df.columns]
     if missing:
         raise ValueError(f"one_per_message needs the position columns; missing {missing}")
-    return df.distinct()
+    if block is None:
+        return df.distinct()
+    # Adding zero turns -0.0 into 0.0, as distinct() does.
+    rows = df.select(*[(F.col(c) + F.lit(0).cast(kind)).alias(c) if kind in ("float", "double") else c
+                       for c, kind in df.dtypes], block.alias("block"))
+    same = Window.partitionBy("block", "partition", "offset", *[c for c in df.columns if c not in ("partition", "offset")])
+    copy = F.count(F.lit(1)).over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.repartition("block").withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, dedupe: str | None = None,

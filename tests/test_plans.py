@@ -3,6 +3,8 @@ are read, and aggregates are partial before their shuffle."""
 
 from __future__ import annotations
 
+import re
+
 from quayside.plans import customers as C
 from quayside.plans import weather as W
 
@@ -39,3 +41,9 @@ def test_valid_messages_are_checked_once(spark, sf_dir):
     """Choosing the valid messages reads the outcome of the checks instead of repeating them."""
     plan = _plan(W.weather_decode(spark, sf_dir))
     assert plan.count("SchemaOfVariant.schemaOfVariant(") == len(W.MESSAGE_FIELDS)
+
+
+def test_numbering_shuffles_messages_once(spark, sf_dir):
+    """Copies are dropped and ids counted in the same blocks of offsets."""
+    plan = _plan(W.weather_assign_ids(spark, sf_dir)).split("Initial Plan")[0]
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"block"}

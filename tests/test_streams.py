@@ -173,6 +173,19 @@ def test_periodic_refresh_adds_a_run_when_the_table_has_grown(spark, sf_dir):
     assert batches == [logged + 1, logged + 2]
 
 
+def test_copies_are_dropped_alike_with_and_without_blocks(spark):
+    from quayside.sources.topics import one_per_message
+    rows = [("t", 0, 1, "a", 1.5), ("t", 0, 1, "a", 1.5), ("t", 0, 1, "b", 1.5), ("t", 0, 2, None, 0.0), ("t", 0, 2, None, -0.0),
+            ("t", 1, 1, "a", None), ("t", None, None, "a", 2.0), ("t", None, None, "a", 2.0), ("t", None, None, "c", 2.0),
+            ("u", 0, 1, "a", 1.5), ("t", 0, 3, "d", float("nan")), ("t", 0, 3, "d", float("nan")), ("t", 0, 4, "e", -0.0)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, v string, x double")
+    for some in (df, df.limit(0)):
+        want = sorted(map(str, one_per_message(some).collect()))
+        got = one_per_message(some, W.topic_block(2)).drop("block")
+        assert sorted(map(str, got.collect())) == want
+    assert len(rows) - len(one_per_message(df).collect()) == 4
+
+
 def test_unseen_messages_drops_positions_of_earlier_batches(spark):
     from quayside.streaming.sinks import batch_folder, unseen_messages
     table = f"{work_folder(spark, 'test-unseen')}/t"
